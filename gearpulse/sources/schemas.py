@@ -1,0 +1,43 @@
+"""The declared schemas of the input tables. Timestamps carry no zone and mean UTC."""
+
+from gearpulse.functions.readings import CHANNELS
+
+CHANNEL_COLUMNS = ", ".join(f"{name} double" for name in CHANNELS)
+
+SAMPLES = f"id bigint, {CHANNEL_COLUMNS}, reading_type string"
+
+# Ids start again in each class, so only class and id together identify a labelled sample.
+SAMPLE_KEY = ("reading_type", "id")
+
+FLEET_READINGS = (
+    "reading_id bigint, asset_id bigint, ts timestamp_ntz, sent_at timestamp_ntz, "
+    f"{CHANNEL_COLUMNS}, reading_type string"
+)
+
+LABEL_REVIEWS = (
+    "review_id bigint, reading_id bigint, reviewed_at timestamp_ntz, reading_type string, "
+    "review_note string"
+)
+
+UPLOAD_LINES = "file_name string, line_no bigint, line_text string"
+
+GATEWAY_MESSAGES = "message_id bigint, received_at timestamp_ntz, payload string"
+
+ASSET_RECORDS = "record_id bigint, asset_id bigint, modified_at timestamp_ntz, record_json string"
+
+MODEL_TREES = (
+    "tree_id bigint, model_name string, model_kind string, tree_weight double, "
+    "nodes array<struct<node_no: int, channel: string, threshold: double, "
+    "left_no: int, right_no: int, leaf_value: double>>"
+)
+
+TABLES = {
+    "healthy_readings": SAMPLES,
+    "damaged_readings": SAMPLES,
+    "fleet_readings": FLEET_READINGS,
+    "label_reviews": LABEL_REVIEWS,
+    "upload_lines": UPLOAD_LINES,
+    "gateway_messages": GATEWAY_MESSAGES,
+    "asset_records": ASSET_RECORDS,
+    "model_trees": MODEL_TREES,
+}
