@@ -23,12 +23,10 @@ MIN_FLAGS = 2
 def is_finite(*names: str) -> Column:
     """True if none of the named columns is null, NaN or infinite; never null.
 
-    Spark orders NaN above infinity, so plain comparisons suffice, and they reach the file scan.
+    Spark orders NaN above infinity. The test is on the absolute value because a plain range test
+    is answered from min/max statistics, which leave NaN out, so its negation would miss rows.
     """
-    tests = (
-        f"`{name}` IS NOT NULL AND `{name}` > double('-inf') AND `{name}` < double('inf')"
-        for name in names
-    )
+    tests = (f"`{name}` IS NOT NULL AND abs(`{name}`) < double('inf')" for name in names)
     return F.expr(" AND ".join(tests))
 
 

@@ -74,7 +74,7 @@ def early_warnings(readings: DataFrame, horizon_days: int = 3) -> DataFrame:
     """The chance ``p_onset`` that a turbine's first damage follows within ``horizon_days``.
 
     There is one row per turbine-day before any damage whose outcome ``label`` is already known.
-    Each is scored by a model that never saw its turbine.
+    Each is scored by a model that never saw its turbine; with no other turbine, the odds are even.
     """
     today = F.col("reading_date")
     onset = F.min(F.when(F.col("n_damaged") > 0, today)).over(Window.partitionBy("asset_id"))
@@ -86,7 +86,8 @@ def early_warnings(readings: DataFrame, horizon_days: int = 3) -> DataFrame:
     )
     learner = LogisticRegression(regParam=1e-3, tol=1e-4)
     scored = score_unseen_assets(cases, _TURBINE_DAY, learner, VIBRATION_FEATURES)
-    return scored.select(*_TURBINE_DAY, "label", "fold", F.col("p_damaged").alias("p_onset"))
+    p_onset = F.coalesce("p_damaged", F.lit(0.5)).alias("p_onset")
+    return scored.select(*_TURBINE_DAY, "label", "fold", p_onset)
 
 
 def life_histories(readings: DataFrame, services: DataFrame) -> DataFrame:

@@ -41,13 +41,16 @@ def daily_energy(timeline: DataFrame) -> DataFrame:
 def level_trend(timeline: DataFrame, span_days: int = 7, min_days: int = 3) -> DataFrame:
     """A line through each turbine's recent daily levels, and when it reaches the alert level."""
     day, level = F.col("day"), F.col("level")
-    recent = Window.partitionBy("asset_id").orderBy(day).rangeBetween(1 - span_days, 0)
+    turbine = Window.partitionBy("asset_id")
+    recent = turbine.orderBy(day).rangeBetween(1 - span_days, 0)
+    # Days are counted from the turbine's first, as large day numbers cost the fit precision.
+    first_date = F.min("reading_date").over(turbine)
     rise = F.regr_slope(level, day).over(recent)
     fitted = F.avg(level).over(recent) + rise * (day - F.avg(day).over(recent))
     slope, headroom = F.col("slope"), ALERT_LEVEL - F.col("fitted_level")
     return (
         daily_energy(timeline)
-        .withColumn("day", F.unix_date("reading_date"))
+        .withColumn("day", F.datediff("reading_date", first_date))
         .withColumn("level", F.sqrt(F.col("energy") / F.col("n")))
         .select(
             "asset_id",

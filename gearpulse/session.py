@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session; master, memory and partitions come from ``spark-submit``.
+def build_session(name: str) -> SparkSession:
+    """Start a session or join the active one; master and memory come from ``spark-submit``.
 
     The library works in any session. This one has Spark discard checkpoints that are no longer
     used, which keeps long-running streams from filling the shared folder.
     """
-    defaults = {
+    settings = {
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
-    return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=settings)
+    return SparkSession.getActiveSession() or builder.getOrCreate()

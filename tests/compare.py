@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB and with plain Python."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -49,6 +51,13 @@ def frame(result):
     return result.toArrow().to_pandas()
 
 
+def plan_of(result):
+    """The formatted physical plan of a Spark result."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def _tuples(table):
     return zip(*(column.to_pylist() for column in table.columns))
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gearpulse.sources.outputs import Outputs
+from tests.awkward_tables import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +49,32 @@ def small_dir(data_root):
 @pytest.fixture
 def outputs(spark, tmp_path):
     return Outputs(spark, str(tmp_path / "outputs"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    """Hand-built tables with hot keys, ties, repeats, nulls and corrupted text."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def sparse_dir(spark, tmp_path_factory):
+    """Tables without a single row, but for one healthy sample and the deployed trees."""
+    tables = awkward_tables()
+    return write_tables(
+        tmp_path_factory.mktemp("sparse"),
+        healthy_readings=tables["healthy_readings"][:1],
+        model_trees=tables["model_trees"],
+    )
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def filled_dir(request):
+    """In turn, each data folder that has rows in all tables."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir", "sparse_dir"])
+def any_dir(request):
+    """In turn, each data folder."""
+    return request.getfixturevalue(request.param)
