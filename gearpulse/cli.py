@@ -56,7 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` name."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("gearpulse").setLevel(logging.INFO if options.pop("verbose") else logging.WARNING)
+    if options.pop("verbose"):
+        logging.getLogger("gearpulse").setLevel(logging.INFO)
     command = options.pop("command")
     if command == "generate":
         _generate(**options)
@@ -80,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
         command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--save-to", help="write the result to this new folder, not the screen")
+        command.add_argument("--save-to", help="write the result to this new folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             kind = str if parameter.default is None else type(parameter.default)
             flag = "--" + parameter.name.replace("_", "-")

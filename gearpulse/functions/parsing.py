@@ -38,7 +38,8 @@ def parse_integer(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number; sign and exponent are allowed, commas and units are not."""
-    return _finite(_matching(text, DECIMAL).try_cast("double"))
+    number = _matching(text, DECIMAL).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_date(text: Column) -> Column:
@@ -76,7 +77,7 @@ def parse_json_object(text: Column, fields: Sequence[str] = ()) -> Column:
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
     members = ", ".join([*(f"`{name}`: variant" for name in fields), "_seal: string"])
-    parsed = F.from_json(sealed, f"array<struct<{members}>>", _STRICT_JSON)
+    parsed = parse_json_fields(sealed, f"array<struct<{members}>>")
 
     def unsealed(elements: Column) -> Column:
         is_whole = (F.size(elements) == 2) & (F.get(elements, 1)["_seal"] == seal)
@@ -91,16 +92,11 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def json_number(value: Column) -> Column:
-    """A variant that is a finite JSON number; numbers in quotes and booleans are not."""
-    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_number, _finite(value.try_cast("double")))
+def parse_json_fields(text: Column, schema: str) -> Column:
+    """A JSON object's declared fields; one of another type, such as a quoted number, is null."""
+    return F.from_json(text, schema, _STRICT_JSON)
 
 
 def _matching(text: Column, pattern: str) -> Column:
     trimmed = F.trim(text)
     return F.when(trimmed.rlike(pattern), trimmed)
-
-
-def _finite(number: Column) -> Column:
-    return F.when(F.abs(number) < math.inf, number)

@@ -23,8 +23,8 @@ MIN_FLAGS = 2
 def is_finite(*names: str) -> Column:
     """True if none of the named columns is null, NaN or infinite; never null.
 
-    Spark orders NaN above infinity. The test is on the absolute value because a plain range test
-    is answered from min/max statistics, which leave NaN out, so its negation would miss rows.
+    Spark orders NaN above infinity. The test is on the absolute value because a cache answers a
+    plain range test from min/max statistics that leave NaN out, so its negation would miss rows.
     """
     tests = (f"`{name}` IS NOT NULL AND abs(`{name}`) < double('inf')" for name in names)
     return F.expr(" AND ".join(tests))
@@ -50,6 +50,11 @@ def has_time() -> Column:
     return F.isnotnull("ts")
 
 
+def is_usable() -> Column:
+    """True if the reading has all that monitoring needs: a turbine, a time and all channels."""
+    return has_asset() & has_time() & has_all_channels()
+
+
 def has_label() -> Column:
     """True if ``reading_type`` names one of the two classes."""
     return F.isnotnull(label_number())

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -20,7 +19,7 @@ from gearpulse.functions.readings import (
     has_all_channels,
     predicted_label,
 )
-from gearpulse.ml.features import feature_pipeline
+from gearpulse.ml.features import feature_stages
 from gearpulse.sources.outputs import Outputs
 from gearpulse.workspace import cached
 
@@ -46,14 +45,8 @@ def boosted_trees(max_depth: int = 5, seed: int = DEFAULT_SEED) -> GBTClassifier
     return GBTClassifier(maxIter=5, maxDepth=max_depth, seed=seed)
 
 
-LEARNERS = {"gbt": boosted_trees, "forest": random_forest}
-
-
-@contextmanager
-def training_set(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> Iterator[DataFrame]:
-    """Cache ``columns`` and ``label`` of stored rows for the passes of one or more learners.
+def training_layout(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread stored, labelled rows over tasks of a good size for learning.
 
     MLlib draws its samples by partition and position. Placing and sorting the rows by their
     ``keys`` makes a seeded model the same for any input layout, and after a lost executor.
@@ -65,27 +58,18 @@ def training_set(
     worthwhile = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
     n_partitions = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
     placed = rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
-    with cached(placed.select(*columns, "label").withMetadata("label", _TWO_CLASSES)) as ready:
-        yield ready
-
-
-def fit_model(
-    ready: DataFrame, learner: Estimator, columns: Sequence[str] = CHANNELS, scale: bool = True
-) -> PipelineModel:
-    """Fit feature preparation and ``learner`` on a :func:`training_set`."""
-    return fit_on_features(ready, feature_pipeline(columns, scale).fit(ready), learner)
+    return placed.withMetadata("label", _TWO_CLASSES)
 
 
-def fit_on_features(
-    ready: DataFrame, featurizer: PipelineModel, learner: Estimator
-) -> PipelineModel:
-    """Extend a fitted ``featurizer`` by a copy of ``learner``, so fits can run side by side."""
-    fitted = learner.copy().fit(featurizer.transform(ready))
-    if getattr(fitted, "hasSummary", False):
-        # The summary holds on to the session, which would travel with every scoring task and
-        # cannot be serialized once anything in the application has used an Observation.
-        fitted._java_obj.setSummary(ready.sparkSession._jvm.scala.Option.empty())
-    return PipelineModel([*featurizer.stages, fitted])
+def fit_stages(rows: DataFrame, stages: Sequence[Estimator | Transformer]) -> list[Transformer]:
+    """Fit copies of ``stages`` one after the other, so that several such fits can run at once."""
+    fitted = Pipeline(stages=[stage.copy() for stage in stages]).fit(rows).stages
+    for stage in fitted:
+        if getattr(stage, "hasSummary", False):
+            # The summary holds on to the session, which would travel with every scoring task and
+            # cannot be serialized once anything in the application has used an Observation.
+            stage._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return fitted
 
 
 def train_model(
@@ -94,12 +78,16 @@ def train_model(
     learner: Estimator,
     columns: Sequence[str] = CHANNELS,
     scale: bool = True,
+    also_needs: Sequence[str] = (),
 ) -> PipelineModel:
-    """Train one model on all of ``rows``, which need ``label`` and any weight column it names."""
-    is_weighted = learner.hasParam("weightCol") and learner.isSet("weightCol")
-    weights = [learner.getOrDefault("weightCol")] if is_weighted else []
-    with training_set(rows, keys, [*columns, *weights]) as ready:
-        return fit_model(ready, learner, columns, scale)
+    """Train one model on ``columns`` and ``label`` of all ``rows``.
+
+    ``also_needs`` names further columns that the learner reads, such as weights.
+    """
+    assembler, *scaling = feature_stages(columns, scale)
+    assembled = assembler.transform(training_layout(rows, keys))
+    with cached(assembled.select(assembler.getOutputCol(), "label", *also_needs)) as vectors:
+        return PipelineModel([assembler, *fit_stages(vectors, [*scaling, learner])])
 
 
 def save_model(model: PipelineModel, outputs: Outputs, name: str = "model") -> str:
@@ -121,11 +109,11 @@ def score_readings(readings: DataFrame, model: PipelineModel) -> DataFrame:
     and its score is discarded, which keeps scoring to a single pass.
     """
     is_scored = F.col("is_scored")
-    guarded = readings.select(
-        F.struct(*readings.columns).alias("reading"), *CHANNELS, has_all_channels().alias("is_scored")
-    ).withColumns({name: F.when(is_scored, F.col(name)).otherwise(0.0) for name in CHANNELS})
+    original = F.struct(*readings.columns).alias("reading")
+    guarded = readings.select(original, *CHANNELS).withColumn("is_scored", has_all_channels())
+    zeroed = {name: F.when(is_scored, F.col(name)).otherwise(0.0) for name in CHANNELS}
     return (
-        with_probability(guarded, model)
+        with_probability(guarded.withColumns(zeroed), model)
         .select("reading.*", is_scored, F.when(is_scored, F.col("p_damaged")).alias("p_damaged"))
         .withColumn("prediction", predicted_label(F.col("p_damaged")))
     )

@@ -7,6 +7,7 @@ of generated methods.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -21,6 +22,8 @@ from gearpulse.ml.kernels import as_matrix, find_leaves, leaf_paths, pack_tree
 from gearpulse.operators.metrics import share_of
 from gearpulse.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # About 50 MB once packed. Larger model tables are applied in several passes over the readings.
 MAX_BROADCAST_NODES = 1_000_000
 
@@ -51,7 +54,8 @@ def score_with_trees(
         .collect()
     )
     if not models:
-        return readings.limit(0).selectExpr("*", "'' AS model_name", "0D AS p_damaged")
+        log.warning("There are no trees to score with.")
+        return readings.where("false").selectExpr("*", "'' AS model_name", "0D AS p_damaged")
     names = [model.model_name for model in models]
 
     batches = _tree_batches(trees, sum(model.n_nodes for model in models), max_nodes)
@@ -68,9 +72,9 @@ def score_with_trees(
     probability = F.when(of_model("is_boosted"), 1 / (1 + F.exp(-2 * total))).otherwise(
         total / of_model("n_trees")
     )
-    return rows.select(*readings.columns, F.posexplode(sums).alias("_model_no", "_sum")).select(
-        *readings.columns, of_model("model_name").alias("model_name"), probability.alias("p_damaged")
-    )
+    scores = of_model("model_name").alias("model_name"), probability.alias("p_damaged")
+    per_model = rows.select(*readings.columns, F.posexplode(sums).alias("_model_no", "_sum"))
+    return per_model.select(*readings.columns, *scores)
 
 
 def count_leaf_readings(

@@ -18,13 +18,14 @@ def with_label(samples: DataFrame) -> DataFrame:
     return samples.withColumn("label", label_number())
 
 
-def feature_pipeline(columns: Sequence[str] = CHANNELS, scale: bool = True) -> Pipeline:
-    """Pack ``columns`` into ``features``, each divided by its standard deviation but not centred."""
+def feature_stages(columns: Sequence[str] = CHANNELS, scale: bool = True) -> list:
+    """Stages that pack ``columns`` into ``features``, scaled to unit deviation but not centred."""
     if not scale:
-        return Pipeline(stages=[VectorAssembler(inputCols=list(columns), outputCol="features")])
-    assembler = VectorAssembler(inputCols=list(columns), outputCol="unscaled_features")
-    scaler = StandardScaler(inputCol="unscaled_features", outputCol="features", withMean=False)
-    return Pipeline(stages=[assembler, scaler])
+        return [VectorAssembler(inputCols=list(columns), outputCol="features")]
+    return [
+        VectorAssembler(inputCols=list(columns), outputCol="unscaled_features"),
+        StandardScaler(inputCol="unscaled_features", outputCol="features", withMean=False),
+    ]
 
 
 def fit_featurizer(samples: DataFrame) -> PipelineModel:
@@ -33,7 +34,7 @@ def fit_featurizer(samples: DataFrame) -> PipelineModel:
     It also transforms readings that have no ``reading_type``; those get no ``label``.
     """
     indexer = StringIndexer(inputCol="reading_type", outputCol="label")
-    return Pipeline(stages=[*feature_pipeline().getStages(), indexer]).fit(samples)
+    return Pipeline(stages=[*feature_stages(), indexer]).fit(samples)
 
 
 def scaled_channels(featurized: DataFrame, before: Sequence[str], *after: str) -> DataFrame:

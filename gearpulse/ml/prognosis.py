@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gearpulse.functions.readings import ALERT_CHANNEL, CHANNELS, has_all_channels
 from gearpulse.functions.times import date_of
-from gearpulse.ml.classifiers import fit_model
+from gearpulse.ml.classifiers import train_model
 from gearpulse.ml.validation import score_unseen_assets
 from gearpulse.operators.joins import latest_per_key
 from gearpulse.operators.servicing import with_service_age
@@ -129,12 +129,19 @@ def with_days_left(history: DataFrame, days: DataFrame, risk: float = 0.1) -> Da
     else:
         learner = AFTSurvivalRegression(
             labelCol="days_survived",
-            censorCol="failed",
+            censorCol="label",
             quantileProbabilities=[risk, 0.5],
             quantilesCol="times",
             tol=1e-4,
         )
-        model = fit_model(spells, learner, LIFE_FEATURES, scale=False)
+        model = train_model(
+            spells.withColumnRenamed("failed", "label"),
+            _TURBINE_DAY,
+            learner,
+            LIFE_FEATURES,
+            scale=False,
+            also_needs=["days_survived"],
+        )
         forecast = model.transform(days).withColumn("times", vector_to_array("times"))
     times = [
         F.when(F.col("is_damaged"), 0.0).otherwise(F.get("times", place)).alias(name)

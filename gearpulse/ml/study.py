@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
@@ -9,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearpulse.functions.randomness import DEFAULT_SEED
-from gearpulse.ml.classifiers import random_forest, save_model, score_readings, train_model
+from gearpulse.ml.classifiers import (
+    boosted_trees,
+    random_forest,
+    save_model,
+    score_readings,
+    train_model,
+)
 from gearpulse.ml.explain import export_trees, importance_table, ranked_importances
 from gearpulse.ml.features import with_label
 from gearpulse.ml.tuning import Search, depth_table, tune
@@ -25,6 +32,37 @@ SUMMARY = (
 )
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """How a model is made: its learner, the seed of its split and folds, and how it is scaled."""
+
+    name: str
+    learner: Callable[[], Estimator]
+    seed: int = DEFAULT_SEED
+    scale_per_fold: bool = False
+
+    def split(self, samples: DataFrame) -> DataFrame:
+        """The samples with ``label`` and ``split``."""
+        return with_split(with_label(samples), SAMPLE_KEY, seed=self.seed)
+
+    def train(self, samples: DataFrame, scale: bool = True) -> PipelineModel:
+        """Fit the learner as it is on the training side of the split."""
+        train = self.split(samples).where(in_split(TRAIN))
+        return train_model(train, SAMPLE_KEY, self.learner(), scale=scale)
+
+    def tune(self, samples: DataFrame) -> Search:
+        """Choose the learner's depth on the training side of the split."""
+        train, learner = self.split(samples).where(in_split(TRAIN)), self.learner()
+        return tune(train, SAMPLE_KEY, learner, seed=self.seed, scale_per_fold=self.scale_per_fold)
+
+
+# The two learners are compared on one split. The deployable model is tested on a split of its
+# own, and tuned together with its scaling.
+GBT = Recipe("gbt", boosted_trees)
+FOREST = Recipe("forest", random_forest)
+FINAL = Recipe("final", random_forest, seed=DEFAULT_SEED + 1, scale_per_fold=True)
+
+
 @dataclass(frozen=True)
 class Study:
     """A tuned model, its stored prediction for every sample, and a one-row summary."""
@@ -39,28 +77,15 @@ def build_fleet_model(samples: DataFrame, outputs: Outputs) -> str:
     return save_model(train_model(with_label(samples), SAMPLE_KEY, random_forest()), outputs)
 
 
-def split_samples(samples: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The samples with ``label`` and ``split``."""
-    return with_split(with_label(samples), SAMPLE_KEY, seed=seed)
-
-
-def tune_depth(rows: DataFrame, learner: Estimator, seed: int = DEFAULT_SEED) -> Search:
-    """Choose an ensemble's depth on the training side of :func:`split_samples`."""
-    return tune(rows.where(in_split(TRAIN)), SAMPLE_KEY, learner, seed=seed)
-
-
-def run_study(
-    samples: DataFrame, name: str, learner: Estimator, outputs: Outputs, seed: int = DEFAULT_SEED
-) -> Study:
+def run_study(samples: DataFrame, recipe: Recipe, outputs: Outputs) -> Study:
     """Tune a tree ensemble and store all there is to know about it.
 
     ``outputs`` receives ``model`` and the tables ``predictions``, ``cross_validation``,
     ``importances``, ``trees`` and ``summary``. Test rows take part in nothing but the summary's
     AUROC and accuracy.
     """
-    spark = samples.sparkSession
-    rows = split_samples(samples, seed)
-    search = tune_depth(rows, learner, seed)
+    spark, name = samples.sparkSession, recipe.name
+    rows, search = recipe.split(samples), recipe.tune(samples)
     model, depth = search.model, search.scores.best()
 
     def explain() -> None:

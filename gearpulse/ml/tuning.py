@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import product
 from statistics import fmean
 from typing import Any
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gearpulse.functions.aggregates import varies
 from gearpulse.functions.randomness import DEFAULT_SEED
-from gearpulse.functions.readings import CHANNELS
-from gearpulse.ml.classifiers import fit_on_features, training_set, with_probability
-from gearpulse.ml.features import feature_pipeline
-from gearpulse.operators.metrics import exact_auroc
+from gearpulse.ml.classifiers import fit_stages, training_layout
+from gearpulse.ml.features import feature_stages
 from gearpulse.operators.sampling import N_FOLDS, with_fold
-from gearpulse.workspace import run_concurrently, small_table
+from gearpulse.workspace import MAX_CONCURRENT_JOBS, cached, run_concurrently, small_table
 
 DEPTHS = (4, 5, 6)
 
@@ -57,53 +56,55 @@ def tune(
     candidates: Sequence[Any] = DEPTHS,
     n_folds: int = N_FOLDS,
     seed: int = DEFAULT_SEED,
+    scale_per_fold: bool = False,
+    parallelism: int = MAX_CONCURRENT_JOBS,
 ) -> Search:
     """Try each candidate value of one ``setting`` of any probabilistic MLlib classifier.
 
-    All candidates see the same folds, and scaling is refitted within each fold. Unlike MLlib's
-    ``CrossValidator`` this fits all folds side by side from one cached copy of the rows, validates
-    them in one job, keeps each fold's score, and leaves a fold that lacks a class out of the mean.
+    All candidates see the same folds. Scaling is fitted once on ``train``, or with
+    ``scale_per_fold`` anew within each fold. Unlike MLlib's ``CrossValidator`` this fits all folds
+    side by side from one cached copy of the rows, keeps each fold's score, and leaves a fold that
+    lacks a class out of the mean. Each running fit caches its own binned rows, so lower
+    ``parallelism`` where executor storage is short.
     """
-    spark = train.sparkSession
-    fold = F.col("fold")
-
-    def configured(candidate: Any) -> Estimator:
-        return learner.copy({learner.getParam(setting): candidate})
-
-    with training_set(with_fold(train, keys, n_folds, seed), keys, [*CHANNELS, "fold"]) as rows:
-        sizes = dict(rows.groupBy(fold).count().collect())
-        folds = sorted(sizes) if len(sizes) > 1 else []
-        fitting_rows = {None: rows} | {number: rows.where(fold != number) for number in folds}
-        fitted = run_concurrently(spark, lambda r: feature_pipeline().fit(r), fitting_rows.values())
-        featurizers = dict(zip(fitting_rows, fitted))
-
-        def fit(trial: tuple[Any, int | None]) -> PipelineModel:
-            candidate, held_out = trial
-            return fit_on_features(
-                fitting_rows[held_out], featurizers[held_out], configured(candidate)
-            )
-
-        trials = list(product(candidates, folds))
-        validation_rows = [rows.where(fold == number) for _, number in trials]
-        found = dict(zip(trials, aurocs_of(run_concurrently(spark, fit, trials), validation_rows)))
+    spark, fold = train.sparkSession, F.col("fold")
+    assembler, scaler = feature_stages()
+    folded = with_fold(training_layout(train, keys), keys, n_folds, seed)
+    shared = [assembler] if scale_per_fold else fit_stages(train, [assembler, scaler])
+    prepared = PipelineModel(shared).transform(folded)
+
+    def fit(rows: DataFrame, candidate: Any) -> list[Transformer]:
+        configured = learner.copy({learner.getParam(setting): candidate})
+        return fit_stages(rows, [scaler, configured] if scale_per_fold else [configured])
+
+    with cached(prepared.select(shared[-1].getOutputCol(), "label", fold)) as rows:
+        census = rows.groupBy(fold).agg(F.count("*"), varies(F.col("label"))).collect()
+        sizes = {number: size for number, size, _ in census}
+        usable = [number for number, _, has_both in census if has_both and len(census) > 1]
+
+        def validate(trial: tuple[Any, int]) -> float:
+            candidate, number = trial
+            model = PipelineModel(fit(rows.where(fold != number), candidate))
+            return model_auroc(model, rows.where(fold == number))
+
+        trials = list(product(candidates, usable))
+        found = dict(zip(trials, run_concurrently(spark, validate, trials, parallelism)))
         scores = Scores(
             [sizes.get(number, 0) for number in range(n_folds)],
             {value: [found.get((value, k)) for k in range(n_folds)] for value in candidates},
         )
-        return Search(fit((scores.best(), None)), scores)
+        return Search(PipelineModel([*shared, *fit(rows, scores.best())]), scores)
 
 
-def aurocs_of(models: Sequence[PipelineModel], tables: Sequence[DataFrame]) -> list[float | None]:
-    """The exact AUROC of each model on its own table of labelled rows, all in one job."""
-    if not models:
-        return []
-    scored = [
-        with_probability(rows, model).select(F.lit(number).alias("model_no"), "label", "p_damaged")
-        for number, (model, rows) in enumerate(zip(models, tables))
-    ]
-    measured = exact_auroc(reduce(DataFrame.union, scored), "p_damaged", ["model_no"])
-    found = dict(measured.select("model_no", "auroc").collect())
-    return [found.get(number) for number in range(len(models))]
+def has_both_classes(rows: DataFrame) -> bool:
+    """Whether an AUROC is defined on these labelled rows."""
+    return bool(rows.agg(varies(F.col("label"))).first()[0])
+
+
+def model_auroc(model: PipelineModel, rows: DataFrame) -> float:
+    """A model's exact AUROC on labelled rows of both classes."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+    return evaluator.evaluate(model.transform(rows))
 
 
 def depth_table(spark: SparkSession, scores: Scores) -> DataFrame:

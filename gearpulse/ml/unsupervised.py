@@ -84,7 +84,10 @@ def fit_normal(readings: DataFrame) -> Normal | None:
 
 
 def with_healthy_distance(readings: DataFrame, healthy: DataFrame) -> DataFrame:
-    """Add ``distance_sq`` from the healthy samples and ``is_anomaly``; null if they span no space."""
+    """Add ``distance_sq`` from the healthy samples and ``is_anomaly``.
+
+    Both are null if the samples' covariance is undefined or singular.
+    """
     normal = fit_normal(healthy)
     is_usable = normal is not None and not normal.is_singular()
     distance = normal.squared_distance() if is_usable else F.lit(None).cast("double")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +15,16 @@ from gearpulse.functions.readings import CHANNELS
 from gearpulse.functions.times import week_of
 from gearpulse.ml.classifiers import (
     NoTrainingRows,
-    fit_model,
+    fit_stages,
     train_model,
-    training_set,
+    training_layout,
     with_probability,
 )
 from gearpulse.ml.explain import ranked_importances
-from gearpulse.ml.tuning import aurocs_of
+from gearpulse.ml.features import feature_stages
+from gearpulse.ml.tuning import has_both_classes, model_auroc
 from gearpulse.operators.sampling import N_FOLDS, TEST, TRAIN, in_split, with_group_fold
-from gearpulse.workspace import materialize, run_concurrently, small_table
+from gearpulse.workspace import cached, materialize, run_concurrently, small_table
 
 
 def train_and_score(
@@ -47,8 +48,8 @@ def score_unseen_assets(
     folded = with_group_fold(materialize(rows), "asset_id")
 
     def held_out(number: int) -> DataFrame:
-        is_held = F.col("fold") == number
-        return train_and_score(folded.where(~is_held), folded.where(is_held), keys, learner, columns)
+        others, own = folded.where(F.col("fold") != number), folded.where(F.col("fold") == number)
+        return train_and_score(others, own, keys, learner, columns)
 
     return reduce(DataFrame.union, run_concurrently(rows.sparkSession, held_out, range(N_FOLDS)))
 
@@ -58,10 +59,9 @@ def replay_weekly_training(readings: DataFrame, learner: Estimator) -> DataFrame
 
     Weeks whose past lacks a class give no rows.
     """
-    last_week = F.greatest(week_of("ts"), week_of("sent_at")).alias("last_week")
-    rows = materialize(
-        readings.select("reading_id", week_of("ts").alias("week_start"), last_week, "label", *CHANNELS)
-    )
+    measured, sent = week_of("ts"), week_of("sent_at")
+    timing = measured.alias("week_start"), F.greatest(measured, sent).alias("last_week")
+    rows = materialize(readings.select("reading_id", *timing, "label", *CHANNELS))
     calendar = rows.groupBy("week_start", "last_week", "label").count().collect()
     known = {entry.week_start: Counter() for entry in calendar}
     for week, classes in known.items():
@@ -70,7 +70,8 @@ def replay_weekly_training(readings: DataFrame, learner: Estimator) -> DataFrame
                 classes[entry.label] += entry["count"]
 
     def replay(week: date) -> DataFrame:
-        past, present = rows.where(F.col("last_week") < week), rows.where(F.col("week_start") == week)
+        past = rows.where(F.col("last_week") < week)
+        present = rows.where(F.col("week_start") == week)
         n_train = F.lit(known[week].total()).cast("bigint").alias("n_train")
         scored = train_and_score(past, present, ["reading_id"], learner)
         return scored.select("reading_id", "week_start", n_train, "label", "p_damaged")
@@ -87,13 +88,18 @@ def eliminate_channels(rows: DataFrame, keys: Sequence[str], learner: Estimator)
     ``rows`` need ``label`` and ``split``.
     """
     remaining, steps, models = list(CHANNELS), [], []
-    with training_set(rows.where(in_split(TRAIN)), keys, CHANNELS) as ready:
+    train, test = training_layout(rows.where(in_split(TRAIN)), keys), rows.where(in_split(TEST))
+    with cached(train.select(*CHANNELS, "label")) as ready:
         while remaining:
-            models.append(fit_model(ready, learner, remaining, scale=False))
+            stages = [*feature_stages(remaining, scale=False), learner]
+            models.append(PipelineModel(fit_stages(ready, stages)))
             weakest, _ = ranked_importances(models[-1])[-1]
             dropped = weakest if len(remaining) > 1 else None
             steps.append((len(remaining), ",".join(remaining), dropped))
             remaining.remove(weakest)
-    aurocs = aurocs_of(models, [rows.where(in_split(TEST))] * len(models))
+    aurocs = [None] * len(models)
+    if has_both_classes(test):
+        aurocs = run_concurrently(rows.sparkSession, lambda model: model_auroc(model, test), models)
+    records = [(*step, auroc) for step, auroc in zip(steps, aurocs)]
     schema = "n_channels int, channels string, dropped string, auroc double"
-    return small_table(rows.sparkSession, [(*s, a) for s, a in zip(steps, aurocs)], schema)
+    return small_table(rows.sparkSession, records, schema)

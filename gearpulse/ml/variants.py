@@ -75,7 +75,9 @@ def amplitude_coefficients(rows: DataFrame, penalty: float = 0.0005) -> DataFram
         name: F.abs(name) / deviation if deviation else F.lit(0.0)
         for name, deviation in zip(CHANNELS, deviations)
     }
-    learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=500)
+    learner = LogisticRegression(
+        regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=500
+    )
     fitted = train_model(rows.withColumns(amplitudes), SAMPLE_KEY, learner, scale=False).stages[-1]
-    terms = [("intercept", fitted.intercept), *zip(CHANNELS, fitted.coefficients.toArray().tolist())]
-    return small_table(spark, terms, schema)
+    weights = zip(CHANNELS, fitted.coefficients.toArray().tolist())
+    return small_table(spark, [("intercept", fitted.intercept), *weights], schema)

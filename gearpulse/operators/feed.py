@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,22 @@ from gearpulse.functions.readings import (
 from gearpulse.workspace import small_table
 
 
-def drop_repeats(feed: DataFrame) -> DataFrame:
-    """Keep one delivery of each reading, in a table or a stream.
+def drop_repeats(deliveries: DataFrame, key: str = "reading_id") -> DataFrame:
+    """Keep one delivery per integer ``key``, in a table or a stream.
 
-    Deliveries of one reading are equal in all columns, so filters belong before this step, where
-    they reach the scan. Only the columns that later steps use are shuffled.
+    Deliveries of one key are equal in all columns, so filters belong before this step, where they
+    reach the scan. Repeats are thinned out before the shuffle, so a sender stuck in a loop does
+    not flood one task. Spark does that by itself for a table, but not for a stream.
     """
-    return feed.dropDuplicates(["reading_id"])
+
+    def first_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    if deliveries.isStreaming:
+        deliveries = deliveries.mapInArrow(first_per_batch, deliveries.schema)
+    return deliveries.dropDuplicates([key])
 
 
 def distinct_readings(feed: DataFrame, *conditions: Column) -> DataFrame:

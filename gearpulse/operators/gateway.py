@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearpulse.functions.parsing import json_integer, json_number, parse_instant, parse_json_object
+from gearpulse.functions import parsing
 from gearpulse.functions.readings import CHANNELS, has_all_channels, has_time
 
+# One element of a message's list of readings.
+ELEMENT_SCHEMA = ", ".join(["ts string", *(f"{name.upper()} double" for name in CHANNELS)])
+
 
 def unpack_messages(messages: DataFrame) -> DataFrame:
     """One row per element of a usable message, and one per unusable message; also for streams.
@@ -16,8 +19,27 @@ def unpack_messages(messages: DataFrame) -> DataFrame:
     rows give their ``reason`` and the offending ``raw_text``. ``reading_no`` is an element's place
     in its list, and null for a whole message.
     """
-    asset_id = json_integer(F.col("body.asset_id"))
-    elements = F.col("body.readings").try_cast("array<variant>")
+    element = parsing.parse_json_fields(F.col("element_text"), ELEMENT_SCHEMA)
+    channels = {name: F.col(f"element.{name.upper()}") for name in CHANNELS}
+    element_fault = F.when(~has_time(), "bad_time").when(~has_all_channels(), "bad_channel")
+    raw_text = F.when(F.isnotnull("reason"), F.coalesce("element_text", "payload"))
+    return (
+        _element_texts(messages)
+        .withColumn("element", element)
+        .withColumns({"ts": parsing.parse_instant(F.col("element.ts")), **channels})
+        .withColumn("reason", F.coalesce("message_fault", element_fault))
+        .withColumn("raw_text", raw_text)
+        .select("message_id", "reading_no", "asset_id", "ts", *CHANNELS, "reason", "raw_text")
+    )
+
+
+def _element_texts(messages: DataFrame) -> DataFrame:
+    """Each list element as JSON of its own, so that a bad one cannot spoil its neighbours."""
+    body = parsing.parse_json_object(F.col("payload"), ["asset_id", "readings"])
+    members = {
+        "asset_id": parsing.json_integer(F.col("body.asset_id")),
+        "elements": F.col("body.readings").try_cast("array<variant>"),
+    }
     message_fault = (
         F.when(F.isnull("body"), "not_a_json_object")
         .when(F.isnull("asset_id"), "no_asset")
@@ -25,37 +47,12 @@ def unpack_messages(messages: DataFrame) -> DataFrame:
     )
     is_usable = F.isnull("message_fault")
     placeholder = F.array(F.lit(None).cast("variant"))
-
-    def member(name: str, data_type: str) -> Column:
-        return F.try_variant_get("element", f"$.{name}", data_type)
-
-    reason = (
-        F.when(~is_usable, F.col("message_fault"))
-        .when(~has_time(), "bad_time")
-        .when(~has_all_channels(), "bad_channel")
-    )
-    element_text = F.when(F.isnotnull("reason"), F.to_json("element"))
     return (
-        messages.withColumn("body", parse_json_object(F.col("payload"), ["asset_id", "readings"]))
-        .withColumns({"asset_id": asset_id, "elements": elements})
+        messages.withColumn("body", body)
+        .withColumns(members)
         .withColumn("message_fault", message_fault)
-        .select(
-            "message_id",
-            "asset_id",
-            "message_fault",
-            F.when(~is_usable, F.col("payload")).alias("payload"),
-            F.posexplode(F.when(is_usable, F.col("elements")).otherwise(placeholder)).alias(
-                "place", "element"
-            ),
-        )
-        .withColumns(
-            {
-                "reading_no": F.when(is_usable, F.col("place")),
-                "ts": parse_instant(member("ts", "string")),
-                **{name: json_number(member(name.upper(), "variant")) for name in CHANNELS},
-            }
-        )
-        .withColumn("reason", reason)
-        .withColumn("raw_text", F.coalesce("payload", element_text))
-        .select("message_id", "reading_no", "asset_id", "ts", *CHANNELS, "reason", "raw_text")
+        .withColumn("payload", F.when(~is_usable, F.col("payload")))
+        .select("*", F.posexplode(F.when(is_usable, F.col("elements")).otherwise(placeholder)))
+        .withColumn("reading_no", F.when(is_usable, F.col("pos")))
+        .withColumn("element_text", F.to_json("col"))
     )

@@ -40,7 +40,7 @@ def lookup_join(
     ``left`` or ``inner``.
     """
     table, size = materialize_and_measure(table, F.sum(_row_bytes(table)))
-    if (size or 0) <= max_broadcast_bytes:
+    if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), list(keys), how)
     return _salted_join(rows, table, keys, how, rows_per_salt)
 

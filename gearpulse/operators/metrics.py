@@ -33,7 +33,7 @@ def _class_counts() -> list[Column]:
 
 
 def confusion_counts(is_alarm: Column, weight: Column | int = 1) -> list[Column]:
-    """The aggregates ``tp``, ``fp``, ``fn`` and ``tn`` of an alarm; a row counts ``weight`` times."""
+    """The aggregates ``tp``, ``fp``, ``fn`` and ``tn``; a row counts ``weight`` times."""
 
     def count(alarm: bool, label: int) -> Column:
         in_cell = (is_alarm == alarm) & (F.col("label") == label)

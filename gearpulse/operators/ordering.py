@@ -9,27 +9,30 @@ wherever the cuts fall.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from gearpulse.workspace import materialize_and_measure
 
 SLICE = "_slice"
 IS_CUT = "_is_cut"
 
-ROWS_PER_SLICE = 2_000_000
+MIN_ROWS_PER_SLICE = 25_000
+MAX_ROWS_PER_SLICE = 2_000_000
 SLICES_PER_CORE = 4
 SAMPLES_PER_SLICE = 20
 
 # Bounds the sample, the list of cuts and the table of slice summaries that is broadcast.
 MAX_SLICES = 50_000
 
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 @dataclass(frozen=True)
 class SlicedRows:
@@ -57,43 +60,52 @@ def slice_groups(
     """
     if n_rows is None:
         rows, n_rows = materialize_and_measure(rows, F.count("*"))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_slices = min(max(SLICES_PER_CORE * cores, math.ceil(n_rows / ROWS_PER_SLICE)), MAX_SLICES)
-
     group_id = F.xxhash64(F.lit(0), *group)
     key = F.struct(group_id.alias("_group"), *order)
-    cuts, cut_groups = _sample_cuts(rows.select(key.alias("key")), n_rows, n_slices)
-    # A group that holds a single cut is smaller than two slices and can stay whole.
-    oversized = [found for found, count in Counter(cut_groups).items() if count > 1]
-    if not oversized:
+    cuts = _sample_cuts(rows.select(key.alias("key")), n_rows)
+    if not cuts:
         whole = rows.withColumns({IS_CUT: F.lit(False), SLICE: F.lit(0)})
         return SlicedRows(whole, group, order, has_cuts=False)
 
-    is_cut = group_id.isin(oversized)
-    slice_no = F.when(is_cut, _count_below(key, cuts, len(cut_groups))).otherwise(0)
-    sliced = rows.withColumns({IS_CUT: is_cut, SLICE: slice_no})
+    marked = rows.withColumn(IS_CUT, group_id.isin(sorted({cut.group for cut in cuts})))
+    keyed = marked.withColumn("_key", F.when(F.col(IS_CUT), key))
+    sliced = _with_slice(keyed, [cut.text for cut in cuts]).drop("_key")
     return SlicedRows(sliced, group, order, has_cuts=True)
 
 
-def _sample_cuts(keys: DataFrame, n_rows: int, n_slices: int) -> tuple[Column, list[int]]:
-    """Evenly spaced sort keys as a constant array, and the group id of each."""
-    fraction = min(1.0, n_slices * SAMPLES_PER_SLICE / max(n_rows, 1))
+def _sample_cuts(keys: DataFrame, n_rows: int) -> list[Row]:
+    """Evenly spaced sort keys of the oversized groups, in order: ``group`` id and JSON ``text``."""
+    cores = keys.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(SLICES_PER_CORE * cores, n_rows // MIN_ROWS_PER_SLICE)
+    n_slices = min(max(worthwhile, n_rows // MAX_ROWS_PER_SLICE), MAX_SLICES)
+    if n_slices <= 2:
+        return []
     ordered = F.sort_array(F.collect_list("key"))
     spaced = F.filter(ordered, lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
-    cuts = keys.sample(fraction, seed=0).agg(spaced.alias("cuts"))
-    precise = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    text, groups = cuts.select(F.to_json("cuts", precise), "cuts._group").first()
-    return F.from_json(F.lit(text), cuts.schema["cuts"].dataType, precise), groups
-
+    cuts = (
+        keys.sample(min(1.0, n_slices * SAMPLES_PER_SLICE / n_rows), seed=0)
+        .agg(F.explode(spaced).alias("key"))
+        .select(F.col("key._group").alias("group"), F.to_json("key", _EXACT_JSON).alias("text"))
+        .collect()
+    )
+    # A group that holds a single cut is smaller than two slices and can stay whole.
+    cuts_per_group = Counter(cut.group for cut in cuts)
+    return [cut for cut in cuts if cuts_per_group[cut.group] > 1]
 
-def _count_below(key: Column, cuts: Column, n_cuts: int) -> Column:
-    """The number of sorted ``cuts`` that are less than ``key``, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(n_cuts.bit_length()))])
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, count + step - 1) < key, count + step).otherwise(count)
+def _with_slice(rows: DataFrame, cuts: list[str]) -> DataFrame:
+    """Add as ``SLICE`` the number of sorted ``cuts`` below ``_key``, by binary search.
 
-    return F.aggregate(steps, F.lit(0), advance)
+    Each step is a projection that decides one bit of that number against a constant array, so the
+    search stays in generated code.
+    """
+    cuts_type = ArrayType(rows.schema["_key"].dataType)
+    rows, found = rows.withColumn(SLICE, F.lit(0)), F.col(SLICE)
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 ** (bit + 1)])}]")
+        is_above = F.get(F.from_json(midpoints, cuts_type, _EXACT_JSON), found) < F.col("_key")
+        rows = rows.withColumn(SLICE, found + found + F.when(is_above, 1).otherwise(0))
+    return rows
 
 
 @dataclass(frozen=True)

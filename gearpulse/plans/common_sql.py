@@ -61,8 +61,8 @@ def record_number(path: str) -> str:
 
 def record_date(path: str) -> str:
     """A master record's value as a date."""
-    text = record_text(path)
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') THEN try_cast({text} AS DATE) END"
+    text, pattern = record_text(path), r"\d{4}-\d\d-\d\d"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS DATE) END"
 
 
 def channel_values(readings: str) -> str:
@@ -92,7 +92,8 @@ VALID_RECORDS = f"(FROM {RECORDS} WHERE body IS NOT NULL)"
 
 CURRENT_RECORDS = f"""(
     FROM {VALID_RECORDS}
-    QUALIFY row_number() OVER (PARTITION BY asset_id ORDER BY modified_at DESC, record_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY asset_id ORDER BY modified_at DESC, record_id DESC) = 1)"""
 
 SERVICES = f"""(
     SELECT DISTINCT asset_id, {record_date("data.LastMaintenanceDate")} AS service_date

@@ -29,7 +29,8 @@ FLEET_FEATURES = f"SELECT reading_id, asset_id, {_SCALED} FROM {COMPLETE}"
 
 LABEL_NUMBERS = """
     WITH readings AS (
-        SELECT DISTINCT reading_id, reading_type FROM fleet_readings WHERE reading_type IS NOT NULL),
+        SELECT DISTINCT reading_id, reading_type
+        FROM fleet_readings WHERE reading_type IS NOT NULL),
     counted AS (SELECT *, count(*) OVER (PARTITION BY reading_type) AS n FROM readings)
     SELECT reading_id, reading_type,
            (dense_rank() OVER (ORDER BY n DESC, reading_type) - 1)::DOUBLE AS label

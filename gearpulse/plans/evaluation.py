@@ -25,7 +25,7 @@ from gearpulse.operators.feed import all_channels, channel_values, distinct_read
 from gearpulse.sources.tables import read_feed, read_table
 
 
-def _judged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _flag_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_readings(read_feed(spark, data_dir), is_finite(ALERT_CHANNEL), has_label())
 
 
@@ -59,20 +59,20 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the flag's confusion counts, precision, recall and F1, which accuracy hides."""
-    readings = _judged_readings(spark, data_dir)
-    return metrics.classification_summary(readings.withColumn("prediction", is_flagged().cast("int")))
+    predicted = _flag_examples(spark, data_dir).withColumn("prediction", is_flagged().cast("int"))
+    return metrics.classification_summary(predicted)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the full ROC and precision-recall curves of the alert channel's amplitude."""
-    scored = _judged_readings(spark, data_dir).withColumn("score", amplitude())
+    scored = _flag_examples(spark, data_dir).withColumn("score", amplitude())
     return metrics.roc_points(scored, "score")
 
 
 def metrics_by_gearbox_maker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for which gearbox makers the flag misses damage or raises false alarms."""
     maker = "gearbox_manufacturer"
-    readings = _judged_readings(spark, data_dir).withColumn("is_flagged", is_flagged())
+    readings = _flag_examples(spark, data_dir).withColumn("is_flagged", is_flagged())
     assets = current_versions(read_table(spark, data_dir, "asset_records"), maker)
     return metrics.alarm_quality_by(readings, assets.withColumn(maker, F.upper(maker)), maker)
 

@@ -8,7 +8,7 @@ from gearpulse.functions.readings import CHANNELS, has_all_channels, has_asset,
 from gearpulse.ml import validation, variants
 from gearpulse.ml.classifiers import random_forest, score_readings, train_model
 from gearpulse.ml.features import with_label
-from gearpulse.ml.study import split_samples
+from gearpulse.ml.study import FOREST
 from gearpulse.operators.feed import distinct_readings
 from gearpulse.operators.sampling import TRAIN, in_split
 from gearpulse.sources.schemas import SAMPLE_KEY
@@ -22,9 +22,10 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a forest that weighs both classes equally, so rare damage is not mostly missed."""
-    rows = variants.with_class_weight(split_samples(read_samples(spark, data_dir)))
+    rows = variants.with_class_weight(FOREST.split(read_samples(spark, data_dir)))
     learner = random_forest().setWeightCol("class_weight")
-    model = train_model(rows.where(in_split(TRAIN)), SAMPLE_KEY, learner, scale=False)
+    train = rows.where(in_split(TRAIN))
+    model = train_model(train, SAMPLE_KEY, learner, scale=False, also_needs=["class_weight"])
     return score_readings(rows, model).select(
         *SAMPLE_KEY, "label", "split", "class_weight", "p_damaged", "prediction"
     )
@@ -32,7 +33,7 @@ def class_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how few sensors suffice, by dropping the least important channel again and again."""
-    rows = split_samples(read_samples(spark, data_dir))
+    rows = FOREST.split(read_samples(spark, data_dir))
     return validation.eliminate_channels(rows, SAMPLE_KEY, random_forest())
 
 

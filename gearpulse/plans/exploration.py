@@ -84,7 +84,9 @@ def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = _labelled_fleet(spark, data_dir)
     quartiles = distributions.quartiles(ranked_values(readings))
     found = distributions.outliers(readings, quartiles, ["reading_id", "asset_id"])
-    return found.select("reading_id", "channel", "asset_id", "reading_type", "channel_value", "side")
+    return found.select(
+        "reading_id", "channel", "asset_id", "reading_type", "channel_value", "side"
+    )
 
 
 def class_distance_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearpulse.functions.readings import CHANNELS, has_all_channels, has_asset, has_time
+from gearpulse.functions.readings import CHANNELS, has_asset, has_time, is_usable
 from gearpulse.operators import quality, uploads
 from gearpulse.operators.feed import distinct_readings
 from gearpulse.operators.profiles import count_labels
@@ -29,7 +29,7 @@ def bronze_load(
     ``class_counts``. Returns the stored table.
     """
     outputs = Outputs(spark, output_dir)
-    bronze = load_bronze(*read_classes(spark, data_dir), database, outputs.path("warehouse"))
+    bronze = load_bronze(*read_classes(spark, data_dir), database, outputs.uri("warehouse"))
     outputs.report("class_counts", count_labels(bronze))
     return bronze
 
@@ -78,10 +78,10 @@ def ingest_fleet_readings(
     A reading is rejected for lacking a turbine, a time or a finite channel, never for its label
     or lateness. Returns the outcome of every reading, read back from both tables.
     """
-    feed, is_usable = read_feed(spark, data_dir), has_asset() & has_time() & has_all_channels()
+    feed = read_feed(spark, data_dir)
     stored = Outputs(spark, output_dir).write_all(
-        clean=distinct_readings(feed, is_usable).drop("label"),
-        quarantine=quality.with_outcome(distinct_readings(feed, ~is_usable).drop("label")),
+        clean=distinct_readings(feed, is_usable()).drop("label"),
+        quarantine=quality.with_outcome(distinct_readings(feed, ~is_usable()).drop("label")),
     )
     no_fault = {"outcome": F.lit(quality.ACCEPTED), "bad_channels": F.lit(None)}
     everything = stored["quarantine"].unionByName(stored["clean"].withColumns(no_fault))

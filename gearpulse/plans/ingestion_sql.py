@@ -53,7 +53,7 @@ UPLOAD_OUTCOMES = f"""
            count(*) FILTER (outcome = 'accepted') AS n_accepted
     FROM {_CHECKED_LINES} GROUP BY file_name"""
 
-_BAD_NAMES = ", ".join(f"CASE WHEN isfinite({name}) THEN NULL ELSE '{name}' END" for name in CHANNELS)
+_BAD_NAMES = ", ".join(f"CASE WHEN isfinite({c}) THEN NULL ELSE '{c}' END" for c in CHANNELS)
 
 READING_OUTCOMES = f"""
     SELECT reading_id, asset_id, ts, reading_type,
@@ -93,7 +93,8 @@ FEED_QUALITY = f"""
 FROZEN_RUNS = f"""
     WITH runs AS (
         SELECT *, row_number() OVER (PARTITION BY asset_id, channel ORDER BY ts, reading_id)
-                - row_number() OVER (PARTITION BY asset_id, channel, x ORDER BY ts, reading_id) AS run
+                - row_number() OVER (PARTITION BY asset_id, channel, x ORDER BY ts, reading_id)
+                  AS run
         FROM {channel_values(PLACED)})
     SELECT asset_id, channel, first(reading_id ORDER BY ts, reading_id) AS first_reading_id,
            min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n, x AS frozen_value

@@ -19,7 +19,7 @@ from gearpulse.sources.tables import read_feed, read_samples, read_table, stream
 from gearpulse.streaming.alerting import ProviderAlerts, SlidingAlerts
 from gearpulse.streaming.ingestion import GatewayIngestion
 from gearpulse.streaming.retraining import RetrainingLoop
-from gearpulse.streaming.runtime import await_all
+from gearpulse.streaming.runtime import await_all, has_started
 from gearpulse.streaming.scoring import LiveScoring
 from gearpulse.streaming.status import TurbineStatus
 from gearpulse.streaming.verdicts import LiveMetrics
@@ -43,11 +43,13 @@ def stream_score_fleet(
 ) -> DataFrame:
     """Score arriving readings with the same saved model that batch scoring uses.
 
-    Without ``model_dir`` a forest is first trained on the samples and saved as ``model``. The
-    result shows that model's batch probability ``p_batch`` beside the stream's.
+    Without ``model_dir`` the first run trains a forest on the samples and saves it as ``model``,
+    which later runs keep. The result shows its batch probability ``p_batch`` beside the stream's.
     """
     outputs = Outputs(spark, output_dir)
-    model = PipelineModel.load(model_dir or build_fleet_model(read_samples(spark, data_dir), outputs))
+    if model_dir is None and not has_started(outputs):
+        build_fleet_model(read_samples(spark, data_dir), outputs)
+    model = PipelineModel.load(model_dir or outputs.path("model"))
     service = LiveScoring(outputs, current_model=lambda: (0, model))
     await_all(service.start(_live_feed(spark, data_dir)))
     readings = distinct_readings(read_feed(spark, data_dir), has_all_channels())

@@ -41,7 +41,8 @@ GATEWAY_READINGS = rf"""
 SLIDING_ALERTS = f"""
     SELECT asset_id, window_start, window_start + INTERVAL 24 HOUR AS window_end, count(*) AS n,
            count(*) FILTER (flagged) AS n_flagged
-    FROM (SELECT *, time_bucket(INTERVAL 6 HOUR, ts) - to_hours(unnest([0, 6, 12, 18])) AS window_start
+    FROM (SELECT *,
+                 time_bucket(INTERVAL 6 HOUR, ts) - to_hours(unnest([0, 6, 12, 18])) AS window_start
           FROM {TIMELINE})
     GROUP BY asset_id, window_start HAVING n_flagged >= 2"""
 

@@ -20,14 +20,14 @@ def _services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maintenance_priority(spark: SparkSession, data_dir: str, lookback_days: int = 7) -> DataFrame:
-    """List the twenty turbines to service first, by their share of flags in the feed's last days."""
+    """List the twenty turbines to service first, by their recent share of flagged readings."""
     feed = read_feed(spark, data_dir)
     since = on_timeline(feed).agg(F.max("ts") - hours(24 * lookback_days)).scalar()
     return service_order(flag_timeline(feed.where(F.col("ts") > since)))
 
 
 def maintenance_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether each service lowered vibration, comparing the week after with the week before."""
+    """Check whether each service lowered vibration, from the week before to the week after."""
     timeline = flag_timeline(read_feed(spark, data_dir))
     return servicing.service_effects(timeline, _services(spark, data_dir))
 

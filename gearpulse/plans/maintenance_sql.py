@@ -8,7 +8,8 @@ SERVICE_ORDER = f"""
                n_flagged / n AS flagged_share, min(ts) FILTER (flagged) AS first_flag_ts
         FROM {TIMELINE} WHERE ts > (SELECT max(ts) FROM {TIMELINE}) - INTERVAL 7 DAY
         GROUP BY asset_id)
-    SELECT asset_id, row_number() OVER (ORDER BY flagged_share DESC, asset_id)::INT AS priority_rank,
+    SELECT asset_id,
+           row_number() OVER (ORDER BY flagged_share DESC, asset_id)::INT AS priority_rank,
            n, n_flagged, flagged_share, first_flag_ts
     FROM shares QUALIFY priority_rank <= 20"""
 

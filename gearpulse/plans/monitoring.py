@@ -36,7 +36,7 @@ def rolling_vibration_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def degradation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how fast each turbine's level rose over a week, and when it will reach the alert level."""
+    """Track how fast each turbine's level rises, and when it will reach the alert level."""
     return vibration.level_trend(flag_timeline(read_feed(spark, data_dir)))
 
 

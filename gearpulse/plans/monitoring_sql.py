@@ -11,7 +11,8 @@ EPISODES = f"""
     WITH flags AS (
         SELECT *, coalesce(ts > lag(ts) OVER in_order + INTERVAL 24 HOUR, true)::INT AS opens
         FROM {TIMELINE} WHERE flagged WINDOW in_order AS (PARTITION BY asset_id ORDER BY ts)),
-    numbered AS (SELECT *, sum(opens) OVER (PARTITION BY asset_id ORDER BY ts) AS episode FROM flags)
+    numbered AS (
+        SELECT *, sum(opens) OVER (PARTITION BY asset_id ORDER BY ts) AS episode FROM flags)
     SELECT asset_id, min(ts) AS start_ts, max(ts) AS end_ts, list(ts ORDER BY ts)[2] AS notify_ts,
            count(*) AS n_flagged, max(abs(an9)) AS peak
     FROM numbered GROUP BY asset_id, episode HAVING n_flagged >= 2"""

@@ -21,7 +21,9 @@ from gearpulse.workspace import shared_folder
 
 FALSE_ALARM_BUDGETS_PER_MILLE = (1, 10, 50)
 
-_HISTORY = "model_name string, run_id string, n bigint, auroc double, accuracy double, is_best boolean"
+_HISTORY = (
+    "model_name string, run_id string, n bigint, auroc double, accuracy double, is_best boolean"
+)
 
 
 def _complete_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,8 @@ def batch_score_fleet(
     with a bad channel stay, unscored.
     """
     outputs = Outputs(spark, output_dir)
-    model = PipelineModel.load(model_dir or build_fleet_model(read_samples(spark, data_dir), outputs))
+    model_dir = model_dir or build_fleet_model(read_samples(spark, data_dir), outputs)
+    model = PipelineModel.load(model_dir)
     feed = read_feed(spark, data_dir).select("reading_id", "asset_id", "ts", *CHANNELS)
     return outputs.write("predictions", score_readings(drop_repeats(feed), model).drop(*CHANNELS))
 
@@ -54,12 +57,12 @@ def stored_model_scores(
     """Score the fleet with every deployed model, and store the result as ``predictions``."""
     readings = _complete_readings(spark, data_dir).select("reading_id", *CHANNELS)
     scored = deployed.score_with_trees(readings, read_table(spark, data_dir, "model_trees"))
-    predictions = scored.drop(*CHANNELS).withColumn("prediction", predicted_label(F.col("p_damaged")))
-    return Outputs(spark, output_dir).write("predictions", predictions)
+    predictions = scored.withColumn("prediction", predicted_label(F.col("p_damaged")))
+    return Outputs(spark, output_dir).write("predictions", predictions.drop(*CHANNELS))
 
 
 def stored_model_leaf_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fleet readings, and the damaged ones, that reach each leaf of the deployed trees."""
+    """Count the fleet readings, and the damaged ones, in each leaf of the deployed trees."""
     trees = read_table(spark, data_dir, "model_trees")
     return deployed.count_leaf_readings(_complete_readings(spark, data_dir), trees)
 

@@ -4,37 +4,25 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearpulse.functions.randomness import DEFAULT_SEED
 from gearpulse.functions.readings import DAMAGED
-from gearpulse.ml.classifiers import (
-    LEARNERS,
-    boosted_trees,
-    random_forest,
-    save_model,
-    score_readings,
-    train_model,
-    with_probability,
-)
+from gearpulse.ml.classifiers import save_model, score_readings, with_probability
 from gearpulse.ml.deployed import count_leaf_readings, leaf_rules
 from gearpulse.ml.explain import export_trees, importance_table
 from gearpulse.ml.features import with_label
-from gearpulse.ml.study import run_study, split_samples, tune_depth
+from gearpulse.ml.study import FINAL, FOREST, GBT, Recipe, run_study
 from gearpulse.ml.tuning import depth_table
 from gearpulse.operators.profiles import count_labels, describe_channels
-from gearpulse.operators.sampling import TEST, TRAIN, in_split
+from gearpulse.operators.sampling import TEST, in_split
 from gearpulse.sources.database import load_bronze
 from gearpulse.sources.outputs import Outputs
 from gearpulse.sources.schemas import SAMPLE_KEY
 from gearpulse.sources.tables import read_classes, read_samples
 from gearpulse.workspace import run_concurrently
 
-# The deployable model is judged on a split of its own, not the one that compared the learners.
-FINAL_SEED = DEFAULT_SEED + 1
-
 
 def full_study_run(
     spark: SparkSession,
@@ -49,20 +37,14 @@ def full_study_run(
     replaces them. Returns one row per model.
     """
     outputs = Outputs(spark, output_dir)
-    bronze = load_bronze(*read_classes(spark, data_dir), database, outputs.path("warehouse"))
+    bronze = load_bronze(*read_classes(spark, data_dir), database, outputs.uri("warehouse"))
     sizes = dict(outputs.report("class_counts", count_labels(bronze)).drop("n").collect())
     outputs.report("class_summaries", describe_channels(bronze))
-    studies = {
-        "gbt": (boosted_trees(), DEFAULT_SEED),
-        "forest": (random_forest(), DEFAULT_SEED),
-        "final": (random_forest(), FINAL_SEED),
-    }
 
-    def summary_of(name: str) -> DataFrame:
-        learner, seed = studies[name]
-        return run_study(bronze, name, learner, outputs.section(name), seed).summary
+    def summary_of(recipe: Recipe) -> DataFrame:
+        return run_study(bronze, recipe, outputs.section(recipe.name)).summary
 
-    summaries = reduce(DataFrame.union, run_concurrently(spark, summary_of, studies))
+    summaries = reduce(DataFrame.union, run_concurrently(spark, summary_of, [GBT, FOREST, FINAL]))
     overview = summaries.select(
         "model_name",
         F.lit(sum(sizes.values())).cast("bigint").alias("n_rows"),
@@ -75,17 +57,15 @@ def full_study_run(
 def gbt_tune_and_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Tune boosted trees by cross-validation; save, evaluate and explain them; score all samples."""
-    samples, outputs = read_samples(spark, data_dir), Outputs(spark, output_dir)
-    return run_study(samples, "gbt", boosted_trees(), outputs).predictions
+    """Tune, save, evaluate and explain boosted trees, and score all samples with them."""
+    return run_study(read_samples(spark, data_dir), GBT, Outputs(spark, output_dir)).predictions
 
 
 def forest_tune_and_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Tune a forest by cross-validation; save, evaluate and explain it; score all samples."""
-    samples, outputs = read_samples(spark, data_dir), Outputs(spark, output_dir)
-    return run_study(samples, "forest", random_forest(), outputs).predictions
+    """Tune, save, evaluate and explain a random forest, and score all samples with it."""
+    return run_study(read_samples(spark, data_dir), FOREST, Outputs(spark, output_dir)).predictions
 
 
 def final_model_build(
@@ -95,10 +75,10 @@ def final_model_build(
 
     ``p_damaged`` comes from the loaded model and ``p_before_save`` from the one that was saved.
     """
-    rows = split_samples(read_samples(spark, data_dir), FINAL_SEED)
-    search = tune_depth(rows, random_forest(), FINAL_SEED)
+    samples = read_samples(spark, data_dir)
+    search = FINAL.tune(samples)
     loaded = PipelineModel.load(save_model(search.model, Outputs(spark, output_dir)))
-    raw = rows.drop("label")
+    raw = FINAL.split(samples).drop("label")
     scored = score_readings(with_probability(raw, search.model, "p_before_save"), loaded)
     best_depth = F.lit(search.scores.best()).alias("best_depth")
     return with_label(scored).select(
@@ -106,46 +86,45 @@ def final_model_build(
     )
 
 
-def _depth_search(
-    samples: DataFrame, learner: Estimator, output_dir: str | None, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    search = tune_depth(split_samples(samples, seed), learner, seed)
+def _depth_search(samples: DataFrame, recipe: Recipe, output_dir: str | None) -> DataFrame:
+    search = recipe.tune(samples)
     save_model(search.model, Outputs(samples.sparkSession, output_dir))
     return depth_table(samples.sparkSession, search.scores)
 
 
 def gbt_grid_cv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show each boosted-tree depth's AUROC per fold, and save the refitted winner as ``model``."""
-    return _depth_search(read_samples(spark, data_dir), boosted_trees(), output_dir)
+    return _depth_search(read_samples(spark, data_dir), GBT, output_dir)
 
 
 def rf_grid_cv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show each forest depth's AUROC per fold, and save the refitted winner as ``model``."""
-    return _depth_search(read_samples(spark, data_dir), random_forest(), output_dir)
+    return _depth_search(read_samples(spark, data_dir), FOREST, output_dir)
 
 
-def _held_out_scores(samples: DataFrame, learner: Estimator) -> DataFrame:
-    rows = split_samples(samples)
-    model = train_model(rows.where(in_split(TRAIN)), SAMPLE_KEY, learner)
-    scored = score_readings(rows.where(in_split(TEST)), model)
+def _held_out_scores(samples: DataFrame, recipe: Recipe) -> DataFrame:
+    scored = score_readings(recipe.split(samples).where(in_split(TEST)), recipe.train(samples))
     return scored.select(*SAMPLE_KEY, "label", "p_damaged", "prediction")
 
 
 def gbt_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train boosted trees of depth 5 without tuning, and score the held-out samples."""
-    return _held_out_scores(read_samples(spark, data_dir), boosted_trees())
+    return _held_out_scores(read_samples(spark, data_dir), GBT)
 
 
 def rf_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a forest of depth 5 without tuning, and score the held-out samples."""
-    return _held_out_scores(read_samples(spark, data_dir), random_forest())
+    return _held_out_scores(read_samples(spark, data_dir), FOREST)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the channels by their importance to the tuned boosted trees and the tuned forest."""
-    rows = split_samples(read_samples(spark, data_dir))
-    searches = run_concurrently(spark, lambda make: tune_depth(rows, make()), LEARNERS.values())
-    return importance_table(spark, {name: found.model for name, found in zip(LEARNERS, searches)})
+    samples = read_samples(spark, data_dir)
+
+    def tuned(recipe: Recipe) -> tuple[str, PipelineModel]:
+        return recipe.name, recipe.tune(samples).model
+
+    return importance_table(spark, dict(run_concurrently(spark, tuned, [GBT, FOREST])))
 
 
 def tree_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -153,14 +132,15 @@ def tree_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
     The explained models are saved as ``gbt`` and ``forest``.
     """
-    outputs, rows = Outputs(spark, output_dir), split_samples(read_samples(spark, data_dir))
+    outputs, samples = Outputs(spark, output_dir), read_samples(spark, data_dir)
 
-    def rules_of(name: str) -> DataFrame:
-        model = train_model(rows.where(in_split(TRAIN)), SAMPLE_KEY, LEARNERS[name](), scale=False)
-        trees = export_trees(spark, model, save_model(model, outputs, name), name)
-        return count_leaf_readings(rows, trees).join(leaf_rules(trees), ["tree_id", "node_no"])
+    def rules_of(recipe: Recipe) -> DataFrame:
+        model = recipe.train(samples, scale=False)
+        trees = export_trees(spark, model, save_model(model, outputs, recipe.name), recipe.name)
+        counts = count_leaf_readings(with_label(samples), trees)
+        return counts.join(leaf_rules(trees), ["tree_id", "node_no"])
 
     tree_no = F.col("tree_id").cast("int").alias("tree_no")
-    return reduce(DataFrame.union, run_concurrently(spark, rules_of, LEARNERS)).select(
+    return reduce(DataFrame.union, run_concurrently(spark, rules_of, [GBT, FOREST])).select(
         "model_name", tree_no, "leaf_no", "rule_text", "leaf_value", "n", "n_damaged"
     )

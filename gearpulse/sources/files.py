@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gearpulse.functions.readings import CHANNELS
 from gearpulse.operators.ordering import sum_up_to_row, with_running
@@ -24,9 +25,11 @@ def read_labelled_files(
     ``columns`` gives the files' names for id, channels and label, such as ``EXPORT_COLUMNS``, if
     they differ from the library's. CSV files have a header and are read by position.
     """
-    names, types = zip(*(field.split() for field in SAMPLES.split(",")))
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in zip(columns or names, types, strict=True))
-    return spark.read.load(path, file_format, schema, header=True).toDF(*names)
+    declared = StructType.fromDDL(SAMPLES)
+    schema = StructType()
+    for name, field in zip(columns or declared.names, declared, strict=True):
+        schema.add(name, field.dataType)
+    return spark.read.load(path, file_format, schema, header=True).toDF(*declared.names)
 
 
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -26,23 +27,22 @@ class IncrementalTable:
     def __init__(
         self, outputs: Outputs, name: str, schema: str, partition_by: Sequence[str] = ()
     ) -> None:
-        self.spark = outputs.spark
+        self.outputs = outputs
         self.path = outputs.path(name)
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.partition_by = list(partition_by)
-        self._markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_complete")
-        self._files = self._markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        self._markers = f"{name}/_complete"
 
     def increments(self) -> list[str]:
         """The names of the complete increments, in text order."""
-        if not self._files.exists(self._markers):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._markers))
+        return self.outputs.names_in(self._markers)
 
     def has(self, name: str) -> bool:
         """Whether the named increment is complete."""
-        return self._files.exists(self._markers.suffix(f"/{name}"))
+        if not re.fullmatch(r"[\w-]+", name, re.ASCII):
+            raise ValueError(f"{name!r} is not a name of letters, digits, '_' and '-'.")
+        return self.outputs.exists(f"{self._markers}/{name}")
 
     def add(self, name: str, rows: DataFrame) -> None:
         """Store ``rows`` as the named increment, unless it is complete already."""
@@ -50,7 +50,7 @@ class IncrementalTable:
             return
         writer = rows.select(self.columns).write.partitionBy(self.partition_by)
         writer.option("partitionOverwriteMode", "static").parquet(self._folder(name), "overwrite")
-        self._files.create(self._markers.suffix(f"/{name}")).close()
+        self.outputs.touch(f"{self._markers}/{name}")
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named increments, or of all complete ones."""
@@ -58,10 +58,10 @@ class IncrementalTable:
 
     def read_tagged(self, names: Sequence[str]) -> DataFrame:
         """The rows of the named increments, each with its increment's name."""
-        schema = f"{self.schema}, {INCREMENT} string"
+        spark, schema = self.outputs.spark, f"{self.schema}, {INCREMENT} string"
         if not names:
-            return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+            return small_table(spark, [], schema)
+        reader = spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, names))
 
     def _folder(self, name: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from gearpulse.workspace import run_concurrently, shared_folder
@@ -24,6 +25,27 @@ class Outputs:
         """Where the named result lies."""
         return f"{self.folder.rstrip('/')}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The absolute form of :meth:`path`, with its file system's scheme."""
+        files, path = self._locate(name)
+        return files.makeQualified(path).toString()
+
+    def exists(self, name: str) -> bool:
+        """Whether the named file or folder exists."""
+        files, path = self._locate(name)
+        return files.exists(path)
+
+    def names_in(self, name: str) -> list[str]:
+        """The sorted entries of the named folder; none if it does not exist."""
+        files, path = self._locate(name)
+        entries = files.listStatus(path) if files.exists(path) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def touch(self, name: str) -> None:
+        """Create an empty file."""
+        files, path = self._locate(name)
+        files.createNewFile(path)
+
     def section(self, name: str) -> Outputs:
         """The outputs of one step of a larger job."""
         return Outputs(self.spark, self.path(name))
@@ -46,3 +68,8 @@ class Outputs:
             for row in stored.take(20):
                 log.info("%s: %s", name, row.asDict())
         return stored
+
+    def _locate(self, name: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path, which reach every store that Spark itself can write to."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gearpulse.functions.times import date_of, week_of
 from gearpulse.operators.assets import VERSION_ORDER, malformed_records, valid_versions
-from gearpulse.operators.feed import distinct_readings, drop_repeats
+from gearpulse.operators.feed import distinct_readings
 from gearpulse.operators.labels import REVIEW_ORDER, latest_verdicts, unusable_reviews
 from gearpulse.sources.increments import IncrementalTable, KeyedTable, numbered
 from gearpulse.sources.outputs import Outputs
@@ -18,7 +18,7 @@ from gearpulse.workspace import run_together
 
 
 class WeeklyArchive:
-    """Every fleet reading once, loaded by the week it was sent and filed by the date it was taken."""
+    """Every fleet reading once, loaded by week of sending and filed by date of measurement."""
 
     def __init__(self, outputs: Outputs) -> None:
         schema = f"{FLEET_READINGS}, load_week date, reading_date date"
@@ -38,7 +38,7 @@ class WeeklyArchive:
     def _missing_readings(self, feed: DataFrame, week: date) -> DataFrame:
         """Repeats share their ``sent_at``, so only the same week can hold a reading already."""
         start, end = (F.lit(day).cast("timestamp_ntz") for day in (week, week + timedelta(weeks=1)))
-        readings = drop_repeats(feed.where((F.col("sent_at") >= start) & (F.col("sent_at") < end)))
+        readings = feed.where((F.col("sent_at") >= start) & (F.col("sent_at") < end)).distinct()
         earlier = [name for name in self.readings.increments() if name.startswith(str(week))]
         if earlier:
             readings = readings.join(self.readings.read(earlier), "reading_id", "left_anti")
@@ -70,11 +70,17 @@ class ReviewedReadings:
         Each reading remembers its winning review, so batches may come in any order, or twice.
         """
         stored = self.readings.read()
-        unlabelled = stored.drop("reading_type", *REVIEW_ORDER)
-        relabelled = unlabelled.join(latest_verdicts(reviews), "reading_id")
+        verdict = F.struct(*REVIEW_ORDER, "reading_type")
+        verdicts = latest_verdicts(reviews).select("reading_id", verdict.alias("offered"))
+        relabelled = (
+            stored.join(verdicts, "reading_id")
+            .where(F.col("offered") > verdict)
+            .drop(*REVIEW_ORDER, "reading_type")
+            .select("*", "offered.*")
+        )
         run_together(
             reviews.sparkSession,
-            lambda: self.readings.merge_newer(relabelled, REVIEW_ORDER),
+            lambda: self.readings.upsert(relabelled),
             lambda: self.unusable.upsert(unusable_reviews(reviews, stored)),
         )
 
@@ -95,7 +101,7 @@ class AssetMaster:
         self.quarantine = KeyedTable(outputs, "quarantine", ASSET_RECORDS, keys=["record_id"])
 
     def apply(self, records: DataFrame) -> None:
-        """Take in a batch of versions; one that is older than the stored version changes nothing."""
+        """Take in a batch of versions; one older than the stored version changes nothing."""
         run_together(
             records.sparkSession,
             lambda: self.current.merge_newer(valid_versions(records, *self.COLUMNS), VERSION_ORDER),

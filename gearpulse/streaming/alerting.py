@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gearpulse.functions.readings import (
-    CHANNELS,
-    MIN_FLAGS,
-    has_all_channels,
-    has_asset,
-    has_time,
-    predicted_label,
-)
+from gearpulse.functions.readings import CHANNELS, MIN_FLAGS, is_usable, predicted_label
 from gearpulse.functions.times import date_of
 from gearpulse.ml.deployed import score_with_trees
 from gearpulse.operators.alerts import flag_counts, window_alerts
@@ -73,9 +66,8 @@ class ProviderAlerts:
 
     def start(self, feed: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Follow a stream of fleet readings."""
-        is_usable = has_asset() & has_time() & has_all_channels()
-        day = date_of("ts").alias("alert_date")
-        readings = drop_repeats(feed.where(is_usable).select("reading_id", "asset_id", day, *CHANNELS))
+        dated = feed.where(is_usable()).withColumn("alert_date", date_of("ts"))
+        readings = drop_repeats(dated.select("reading_id", "asset_id", "alert_date", *CHANNELS))
         alerts = (
             score_with_trees(readings, self.trees)
             .withColumn("is_flagged", predicted_label(F.col("p_damaged")) == 1)
@@ -83,7 +75,7 @@ class ProviderAlerts:
             .agg(*flag_counts(), F.max("p_damaged").alias("max_p"))
             .where(F.col("n_flagged") >= MIN_FLAGS)
         )
-        unusable = with_outcome(drop_repeats(feed.where(~is_usable)))
+        unusable = with_outcome(drop_repeats(feed.where(~is_usable())))
         return [
             start_query(alerts, self._address, self.outputs, "alerts", interval, "update"),
             start_query(unusable, self._set_aside, self.outputs, "quarantine", interval),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gearpulse.operators.feed import drop_repeats
 from gearpulse.operators.gateway import unpack_messages
 from gearpulse.sources.increments import IncrementalTable, numbered
 from gearpulse.sources.outputs import Outputs
@@ -14,7 +15,7 @@ from gearpulse.streaming.runtime import start_query
 
 
 class GatewayIngestion:
-    """Appends each message's good elements to ``readings`` and everything else to ``quarantine``."""
+    """Appends each message's good elements to ``readings`` and the rest to ``quarantine``."""
 
     def __init__(self, outputs: Outputs) -> None:
         self.outputs = outputs
@@ -28,7 +29,7 @@ class GatewayIngestion:
 
     def start(self, messages: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Follow a stream of messages; one that is sent again is ignored, however much later."""
-        unpacked = unpack_messages(messages.dropDuplicates(["message_id"]))
+        unpacked = unpack_messages(drop_repeats(messages.drop("received_at"), "message_id"))
         return [start_query(unpacked, self._store, self.outputs, "messages", interval)]
 
     def _store(self, batch: DataFrame, number: int) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gearpulse.functions.readings import CHANNELS
 from gearpulse.ml.classifiers import random_forest, save_model, train_model
 from gearpulse.ml.features import with_label
-from gearpulse.ml.tuning import aurocs_of
+from gearpulse.ml.tuning import has_both_classes, model_auroc
 from gearpulse.operators.joins import lookup_join
 from gearpulse.operators.labels import REVIEW_ORDER, latest_verdicts
 from gearpulse.operators.sampling import TEST, TRAIN, in_split, split_sizes, with_split
@@ -133,5 +133,7 @@ class RetrainingLoop:
             train = self.samples.unionByName(examples.where(in_split(TRAIN)), True)
             challenger = train_model(train, [*SAMPLE_KEY, "reading_id"], random_forest())
             _, incumbent = self.versions.current()
-            aurocs = aurocs_of([challenger, incumbent], [examples.where(in_split(TEST))] * 2)
+            holdout = examples.where(in_split(TEST))
+            rivals = [challenger, incumbent] if has_both_classes(holdout) else []
+            aurocs = [model_auroc(model, holdout) for model in rivals]
         self.versions.consider(version, challenger, sizes, *aurocs)

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gearpulse.sources.outputs import Outputs
-from gearpulse.workspace import cached
+from gearpulse.workspace import cached, is_single_machine
+
+PROGRESS = "progress"
 
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,8 +48,13 @@ def start_query(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    with _defaults(rows.sparkSession, STATE_ON_DISK):
-        return writer.start(checkpointLocation=outputs.path(f"progress/{name}"))
+    with _state_defaults(rows.sparkSession):
+        return writer.start(checkpointLocation=outputs.path(f"{PROGRESS}/{name}"))
+
+
+def has_started(outputs: Outputs) -> bool:
+    """Whether an earlier run has left progress among ``outputs``."""
+    return outputs.exists(PROGRESS)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -62,8 +69,12 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a query to copy them."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, while a query copies them."""
+    settings = dict(STATE_ON_DISK)
+    if is_single_machine(spark):
+        # Streams never merge shuffle partitions, and each one costs a state store.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     open_keys = [key for key in settings if spark.conf.get(key, None) is None]
     for key in open_keys:
         spark.conf.set(key, settings[key])

@@ -56,8 +56,8 @@ class TurbineStatus:
 
         with cached(self._updated_totals(readings)) as totals:
             is_open = F.isnull("last_unflagged") | (F.col("place") > F.col("last_unflagged"))
-            ends = totals.select("asset_id", "last_unflagged")
-            self._streaks.add(numbered(number), lookup_join(flags, ends, ["asset_id"]).where(is_open))
+            flags = lookup_join(flags, totals.select("asset_id", "last_unflagged"), ["asset_id"])
+            self._streaks.add(numbered(number), flags.where(is_open))
             streaks = self._streaks.read([numbered(number)]).groupBy("asset_id").count()
             status = totals.join(streaks, "asset_id", "left")
             self.status.upsert(status.withColumn("flag_streak", F.zeroifnull("count")), number)

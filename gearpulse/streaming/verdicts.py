@@ -75,7 +75,8 @@ def _counted_verdicts(reviews: DataFrame) -> DataFrame:
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted = pa.table(batch).group_by(keys, use_threads=False).aggregate([([], "count_all")])
+            groups = pa.table(batch).group_by(keys, use_threads=False)
+            counted = groups.aggregate([([], "count_all")]).select([*keys, "count_all"])
             yield from counted.rename_columns([*keys, "n_reviews"]).to_batches()
 
     schema = "reading_id bigint, review_date date, label double, n_reviews bigint"

@@ -127,23 +127,29 @@ def label_reviews(rng, reading_ids):
 
 
 def upload_lines():
+    """CSV lines with corruptions made up for the tests."""
     header, values = "id,AN3,AN4,AN5,AN6,AN7,AN8,AN9,AN10,ReadingType", "1,2,3,4,5,6,7"
-    ids = ["1", "1", "+2", "-3", " 4 ", '"5"', ' " 6" ', str(2**63 - 1), str(2**63), "1.0", "", "1e2"]
-    numbers = ["1.", ".5", "-1E-2", "+3", '"1,5"', "1e999", "NaN", "Inf", "1d", "0x1p1", "", "2 m", "\t1"]
+    good_ids = ["1", "1", "+2", "-3", " 4 ", '"5"', ' " 6" ', str(2**63 - 1)]
+    bad_ids = [str(2**63), "1.0", "", "1e2"]
+    good_numbers = ["1.", ".5", "-1E-2", "+3"]
+    bad_numbers = ['"1,5"', "1e999", "NaN", "Inf", "1d", "0x1p1", "", "2 m", "\t1"]
     labels = ["healthy", ' "Damaged" ', "", "beschädigt", '"a,b"', '"a ""b"", c"', "HEALTHY,more"]
     lines = [
         header,
-        *(f"{text},{values},8,HEALTHY" for text in ids),
-        *(f"7,{values},{text},DAMAGED" for text in numbers),
+        *(f"{text},{values},8,HEALTHY" for text in good_ids + bad_ids),
+        *(f"7,{values},{text},DAMAGED" for text in good_numbers + bad_numbers),
         *(f"8,{values},8,{text}" for text in labels),
-        *["", "   ", header, header.lower(), "9,1,2", "1;2;3", "," * 30_000, '"' * 30_001, "# note"],
+        *["", "   ", header, header.lower()],
+        *["9,1,2", "1;2;3", "," * 30_000, '"' * 30_001, "# note"],
     ]
-    without_header = [f"1,{values},8,HEALTHY", f"2,{values},8,HEALTHY", f"1,{values},8,HEALTHY", header]
+    without_header = [*(f"{number},{values},8,HEALTHY" for number in (1, 2, 1)), header]
     files = {"mixed.csv": lines, "no_header.csv": without_header, "only_header.csv": [header]}
     return [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, 1)]
 
 
 def gateway_messages():
+    """JSON messages with corruptions made up for the tests."""
+
     def element(**changes):
         reading = {"ts": "2025-03-09T02:30:00Z", **{name.upper(): 0.1 for name in CHANNELS}}
         return {key: value for key, value in (reading | changes).items() if value != "absent"}
@@ -151,20 +157,21 @@ def gateway_messages():
     def message(*elements, **changes):
         return json.dumps({"asset_id": BUSY, "firmware": "1", "readings": elements} | changes)
 
-    times = ["2025-03-09T07:30:00.250+05:30", "2025-02-30T00:00:00Z", "2025-03-09T02:30:00", 5, None]
+    times = ["2025-03-09T07:30:00.250+05:30", "2025-02-30T00:00:00Z", "2025-03-09T02:30:00"]
     values = [3, -1.5e-7, 10**30, "1.5", "NaN", True, None, [1], {"x": 1}, "absent"]
     good = message(element())
     payloads = [
         good,
         f" \n{good} ",
-        message(*(element(ts=ts) for ts in times), element(rpm=9)),
+        message(*(element(ts=ts) for ts in [*times, 5, None]), element(rpm=9)),
         message(*(element(AN7=value) for value in values)),
         message(None, 7, "text", [element()], json.dumps(element()), element()),
         message(element(AN3="absent", an3=1.0), element()),
         message(),
         *(message(element(), asset_id=value) for value in ["7", 7.5, None, 2**63, -(2**63), True]),
         *(message(readings=value) for value in [None, "none", element()]),
-        *[None, "", "[]", "null", f"[{good}]", good[:-1], good + "x", good + good, good[:-1] + ",}"],
+        *[None, "", "[]", "null", f"[{good}]"],
+        *[good[:-1], good + "x", good + good, good[:-1] + ",}"],
         *[good.replace('"', "'"), good.replace("0.1", "NaN"), good.replace("asset_id", "Asset_Id")],
         *[good.replace("0.1", "1e999", 1), good + "]", f"{good},{good}"],
     ]
@@ -173,10 +180,11 @@ def gateway_messages():
 
 
 def asset_records(rng):
-    """Versions that tie, come late, leave gaps and break; one turbine has a great many."""
+    """Made-up versions that tie, come late, leave gaps and break; one turbine has a great many."""
 
     def record():
-        dates = ["2025-03-10", " 2025-03-14 ", "2024-09-01", "2025-02-30", "2025-3-1", "1/2/2025", ""]
+        real_dates = ["2025-03-10", " 2025-03-14 ", "2024-09-01"]
+        dates = [*real_dates, "2025-02-30", "2025-3-1", "1/2/2025", ""]
         numbers = ["90.5", " 1e2 ", "-.5", "90,5", "ca. 90", "NaN", "1e999", "", None]
         data = {
             "OEM": rng.choice(["Véntor", " Aero ", " "]),
@@ -189,7 +197,8 @@ def asset_records(rng):
             "Blade": rng.choice([{"Model": "B1", "Pitch": rng.choice(numbers)}, None, "none"]),
         }
         legal = {"legaltags": rng.choice([[], ["a", " b"], ["", None]]), "status": "compliant"}
-        text = json.dumps({"kind": "turbine", "legal": legal, "data": data}, indent=rng.choice([None, 1]))
+        content = {"kind": "turbine", "legal": legal, "data": data}
+        text = json.dumps(content, indent=rng.choice([None, 1]))
         broken = [None, text[:-9], text[:-1] + ",}", text + " x", f"[{text}]", "null", "{}"]
         return text if rng.random() < 0.75 else rng.choice(broken)
 

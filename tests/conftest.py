@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from gearpulse.operators import ordering
 from gearpulse.sources.outputs import Outputs
 from tests.awkward_tables import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose zone changes to summer time within the data's dates, which must not matter."""
+    """A session whose zone enters summer time within the data's dates, which must not matter."""
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
@@ -28,6 +29,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def small_slices(monkeypatch):
+    """Have even the tests' few rows cut into slices, as large tables are."""
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_SLICE", 1)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the example tables at their different sizes."""
@@ -36,7 +43,7 @@ def data_root():
 
 @pytest.fixture(scope="session")
 def data_dir(data_root):
-    """Example tables just large enough to judge a model."""
+    """Example tables just large enough to measure a model."""
     return str(data_root / "sf0.01")
 
 

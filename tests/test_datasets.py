@@ -10,7 +10,8 @@ from gearpulse.functions.readings import CHANNELS, DAMAGED, HEALTHY
 from gearpulse.ml.features import fit_featurizer, scaled_channels
 from gearpulse.operators import sampling
 from gearpulse.operators.generation import PROFILES, ChannelProfile, generate_readings
-from gearpulse.plans import common_sql, datasets, datasets_sql
+from gearpulse.plans import datasets, datasets_sql
+from gearpulse.plans.common_sql import COMPLETE
 from gearpulse.sources.schemas import SAMPLE_KEY, SAMPLES
 from gearpulse.sources.tables import read_samples
 from tests.compare import assert_matches_sql, assert_same_rows, frame
@@ -21,7 +22,8 @@ def assert_share(is_in, share, deviations):
 
 
 @pytest.mark.parametrize(
-    "job, reading_type", [(datasets.generate_damaged, DAMAGED), (datasets.generate_healthy, HEALTHY)]
+    "job, reading_type",
+    [(datasets.generate_damaged, DAMAGED), (datasets.generate_healthy, HEALTHY)],
 )
 def test_generated_readings_follow_their_profiles(spark, data_dir, job, reading_type):
     generated = job(spark, data_dir)
@@ -75,7 +77,7 @@ def test_shuffle_is_a_permutation_unrelated_to_the_rows(spark, data_dir):
 
 def test_fleet_split_takes_each_usable_reading_once(spark, data_dir, outputs):
     split = datasets.train_test_split(spark, data_dir, outputs.folder)
-    usable = f"SELECT reading_id, reading_type FROM {common_sql.COMPLETE} WHERE reading_type NOTNULL"
+    usable = f"SELECT reading_id, reading_type FROM {COMPLETE} WHERE reading_type IS NOT NULL"
     assert_matches_sql(split.drop("split"), data_dir, usable)
     rows = frame(split)
     for _, members in rows.groupby("reading_type"):
@@ -105,7 +107,7 @@ def test_group_folds_hold_equally_many_keys(spark, n_keys, sizes):
 
 
 def test_scaling_does_not_centre_and_tied_classes_go_by_name(spark):
-    rows = [(1, 2.0, *[5.0] * 7, HEALTHY), (2, 4.0, *[5.0] * 7, DAMAGED), (3, 6.0, *[5.0] * 7, "WORN")]
+    rows = [(n, 2.0 * n, *[5.0] * 7, name) for n, name in enumerate([HEALTHY, DAMAGED, "WORN"], 1)]
     samples = spark.createDataFrame(rows, SAMPLES)
     features = scaled_channels(fit_featurizer(samples).transform(samples), ["id"], "label")
     found = features.select("id", "scaled_an3", "scaled_an4", "label").collect()

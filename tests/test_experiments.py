@@ -1,4 +1,4 @@
-"""Model variants and validations use the rows that they should, and nothing that they should not."""
+"""Model variants and validations learn from the rows that they should, and from no others."""
 
 import numpy as np
 import pytest
@@ -16,7 +16,8 @@ from gearpulse.sources.tables import read_feed, read_samples
 from tests.compare import assert_matches_sql, assert_same_rows, auroc, frame
 
 EXAMPLES = f"""(
-    SELECT *, (reading_type = 'DAMAGED')::DOUBLE AS label, date_trunc('week', ts)::DATE AS week_start
+    SELECT *, (reading_type = 'DAMAGED')::DOUBLE AS label,
+           date_trunc('week', ts)::DATE AS week_start
     FROM {COMPLETE} WHERE reading_type IS NOT NULL)"""
 
 
@@ -29,7 +30,8 @@ def test_logistic_coefficients_are_the_minimum_found_by_newtons_method(spark, fi
     for _ in range(40):
         p = 1 / (1 + np.exp(-design @ expected))
         curvature = (design.T * p * (1 - p)) @ design / len(labels) + ridge
-        expected -= np.linalg.solve(curvature, design.T @ (p - labels) / len(labels) + ridge @ expected)
+        gradient = design.T @ (p - labels) / len(labels) + ridge @ expected
+        expected -= np.linalg.solve(curvature, gradient)
     found = dict(experiments.logistic_baseline(spark, filled_dir).collect())
     assert [found[term] for term in ("intercept", *CHANNELS)] == pytest.approx(expected, rel=1e-3)
 
@@ -91,20 +93,25 @@ def test_each_week_is_trained_on_what_had_arrived(spark, any_dir):
             FROM (SELECT DISTINCT week_start FROM {EXAMPLES}) w
             JOIN {EXAMPLES} ON ts < w.week_start AND sent_at < w.week_start
             GROUP BY ALL HAVING count(DISTINCT label) = 2)
-        SELECT reading_id, week_start, n_train, label FROM {EXAMPLES} JOIN weeks USING (week_start)"""
+        SELECT reading_id, week_start, n_train, label
+        FROM {EXAMPLES} JOIN weeks USING (week_start)"""
     scored = experiments.weekly_retrain_backtest(spark, any_dir)
     assert_matches_sql(scored.drop("p_damaged"), any_dir, expected)
 
 
 def test_a_weeks_own_labels_do_not_affect_its_scores(spark, data_dir):
-    readings = distinct_readings(read_feed(spark, data_dir), has_time(), has_all_channels(), has_label())
+    feed = read_feed(spark, data_dir)
+    readings = distinct_readings(feed, has_time(), has_all_channels(), has_label())
     flipped = readings.withColumn("label", F.expr("IF(date(ts) >= '2025-03-24', 1 - label, label)"))
-    honest, tampered = (replay_weekly_training(rows, random_forest()) for rows in (readings, flipped))
+    honest = replay_weekly_training(readings, random_forest())
+    tampered = replay_weekly_training(flipped, random_forest())
     assert_same_rows(honest.drop("label").collect(), tampered.drop("label").collect())
     rows = frame(honest)
     assert auroc(rows.p_damaged, rows.label) >= 0.85
 
 
-@pytest.mark.parametrize("job", [experiments.logistic_baseline, experiments.unseen_asset_validation])
+@pytest.mark.parametrize(
+    "job", [experiments.logistic_baseline, experiments.unseen_asset_validation]
+)
 def test_nothing_to_learn_gives_no_rows(spark, sparse_dir, job):
     assert job(spark, sparse_dir).collect() == []

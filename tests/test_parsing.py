@@ -50,5 +50,5 @@ def test_only_one_complete_json_object_is_valid(spark):
         *[None, "", "null", "5", "[]", "[{}]", '{"a": 1', '{"a": 1,}', '{"a": [1,]}', "{'a': 1}"],
         *['{"a": NaN}', '{"a": 01}', '{"a": "x\ny"}', "{} x", "{}{}", "{},{}", "{}]", "{},{}]"],
     ]
-    found = convert(spark, lambda text: parsing.parse_json_object(text).isNotNull(), valid + invalid)
-    assert found == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
+    parsed = convert(spark, parsing.parse_json_object, valid + invalid)
+    assert {text for text, body in parsed.items() if body is not None} == set(valid)

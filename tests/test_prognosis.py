@@ -66,21 +66,24 @@ def test_features_ignore_labels_and_later_readings(readings):
 
 def test_a_life_runs_to_the_next_damage_or_to_the_last_reading(spark):
     history = prognosis.life_histories(*one_turbine(spark, [None, 0, 1, None, 0, 0]))
-    days = history.orderBy("reading_date").select("is_damaged", "failed", "days_survived").collect()
-    assert days == [(False, 1, 2), (False, 1, 1), (True, 1, 0), (True, 0, 2), (False, 0, 1), (False, 0, 0)]
+    days = frame(history.orderBy("reading_date"))
+    assert days.is_damaged.tolist() == [False, False, True, True, False, False]
+    assert days.failed.tolist() == [1, 1, 1, 0, 0, 0]
+    assert days.days_survived.tolist() == [2, 1, 0, 2, 1, 0]
 
 
 def test_short_forecasts_go_to_held_out_turbines_that_fail_soon(spark, data_dir, readings):
     services = service_dates(read_table(spark, data_dir, "asset_records"))
     history = with_group_fold(materialize(prognosis.life_histories(readings, services)), "asset_id")
-    judged = history.where("fold = 0 AND NOT is_damaged AND (failed = 1 OR days_survived > 5)")
-    days = frame(prognosis.with_days_left(history.where("fold > 0"), judged))
+    unseen = history.where("fold = 0 AND NOT is_damaged AND (failed = 1 OR days_survived > 5)")
+    days = frame(prognosis.with_days_left(history.where("fold > 0"), unseen))
     assert auroc(-days.days_left, days.days_survived <= 5) >= 0.7
 
 
 def test_every_turbine_gets_a_window_that_closes_in_time(spark, any_dir):
     forecast = maintenance.remaining_life_forecast(spark, any_dir)
-    latest = f"SELECT asset_id, max(ts)::DATE AS as_of_date FROM {PLACED} WHERE {ALL_FINITE} GROUP BY 1"
+    latest = f"""
+        SELECT asset_id, max(ts)::DATE AS as_of_date FROM {PLACED} WHERE {ALL_FINITE} GROUP BY 1"""
     assert_matches_sql(forecast.select("asset_id", "as_of_date"), any_dir, latest)
     for row in forecast.collect():
         assert 0 <= row.safe_days <= row.days_left and (row.days_left == 0) == row.is_damaged

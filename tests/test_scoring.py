@@ -27,7 +27,7 @@ def fleet_auroc(rows, score):
     return auroc(labelled[score], labelled.reading_type == DAMAGED)
 
 
-def test_the_saved_model_ranks_the_fleet_and_skips_bad_channels(spark, data_dir, awkward_dir, outputs):
+def test_a_saved_model_ranks_damage_and_skips_bad_channels(spark, data_dir, awkward_dir, outputs):
     scored = scoring.batch_score_fleet(spark, data_dir, outputs.folder)
     assert fleet_auroc(with_readings(scored.where("is_scored"), data_dir), "p_damaged") >= 0.86
 
@@ -45,7 +45,8 @@ def test_trees_beyond_the_broadcast_limit_are_applied_in_batches(spark, awkward_
     trees = read_table(spark, awkward_dir, "model_trees")
     scores = deployed.score_with_trees(readings, trees, max_nodes=60)
     expected = f"SELECT * EXCLUDE (prediction) FROM ({scoring_sql.MODEL_SCORES})"
-    assert_matches_sql(scores.select("reading_id", "model_name", "p_damaged"), awkward_dir, expected)
+    columns = ["reading_id", "model_name", "p_damaged"]
+    assert_matches_sql(scores.select(columns), awkward_dir, expected)
     counts = deployed.count_leaf_readings(readings, trees, max_nodes=60)
     assert_matches_sql(counts, awkward_dir, scoring_sql.LEAF_COUNTS)
 
@@ -106,10 +107,12 @@ def test_rough_running_is_damage_and_spikes_are_rough(spark, data_dir):
 
 
 def test_the_mixture_copes_with_any_feed(spark, any_dir):
-    assert with_readings(scoring.vibration_mixture(spark, any_dir), any_dir).p_rough.between(0, 1).all()
+    rows = with_readings(scoring.vibration_mixture(spark, any_dir), any_dir)
+    assert rows.p_rough.between(0, 1).all()
 
 
 @pytest.mark.parametrize("n_rows", [1, 5])
 def test_identical_readings_are_calm(spark, n_rows):
     readings = spark.range(n_rows).withColumns(dict.fromkeys(CHANNELS, F.lit(0.1)))
-    assert [row.is_rough for row in unsupervised.with_roughness(readings).collect()] == [False] * n_rows
+    rows = unsupervised.with_roughness(readings).collect()
+    assert [row.is_rough for row in rows] == [False] * n_rows

@@ -20,7 +20,8 @@ def samples_of(spark, values, reading_type="HEALTHY"):
 
 
 def test_box_of_five_values(spark):
-    boxes = distributions.box_ranges(distributions.ranked_values(samples_of(spark, [1, 2, 3, 4, 100])))
+    ranked = distributions.ranked_values(samples_of(spark, [1, 2, 3, 4, 100]))
+    boxes = distributions.box_ranges(ranked)
     assert {tuple(row)[2:] for row in boxes.collect()} == {(5, 2, 3, 4, 1, 4, 1)}
 
 
@@ -37,13 +38,15 @@ def test_a_constant_healthy_channel_has_no_spread_ratio(spark):
 
 
 def test_auroc_counts_ties_half_and_needs_both_classes(spark):
-    scored = spark.createDataFrame([(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1)], "score double, label int")
+    rows = [(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1)]
+    scored = spark.createDataFrame(rows, "score double, label int")
     assert metrics.exact_auroc(scored, "score").first() == (2, 2, 0.875)
     assert metrics.exact_auroc(scored.where("label = 0"), "score").first() == (0, 2, None)
 
 
 def test_a_missing_prediction_is_wrong(spark):
-    predicted = spark.createDataFrame([(1, 1), (0, 0), (0, 1), (None, 1)], "prediction int, label int")
+    rows = [(1, 1), (0, 0), (0, 1), (None, 1)]
+    predicted = spark.createDataFrame(rows, "prediction int, label int")
     assert metrics.accuracy_summary(predicted).first() == (4, 1, 0.5, 0.25)
 
 
@@ -53,7 +56,8 @@ def test_binned_auroc_turns_exact_where_scores_crowd_into_one_bin(spark):
         (F.col("id") * 7 % 2000 + F.col("id") > 2500).cast("int").alias("label"),
         F.expr("IF(id % 2 = 1, 1000 + id * 1e-9, id * id)").alias("score"),
     )
-    found = {row.crowded: row.auroc for row in metrics.binned_auroc(scored, "score", ["crowded"], 0.002).collect()}
+    estimates = metrics.binned_auroc(scored, "score", ["crowded"], 0.002)
+    found = dict(estimates.select("crowded", "auroc").collect())
     for crowded, rows in frame(scored).groupby("crowded"):
         tolerance = 1e-12 if crowded else 0.002
         assert found[crowded] == pytest.approx(auroc(rows.score, rows.label), rel=tolerance)
@@ -74,7 +78,8 @@ def sorted_values(data_dir, readings, key):
     sql = f"""
         SELECT {key} AS key, channel, list(x ORDER BY x) AS sorted
         FROM {common_sql.channel_values(readings)} WHERE {key} IS NOT NULL GROUP BY ALL"""
-    return {(r["key"], r["channel"]): np.array(r["sorted"]) for r in run_sql(data_dir, sql).to_pylist()}
+    groups = run_sql(data_dir, sql).to_pylist()
+    return {(group["key"], group["channel"]): np.array(group["sorted"]) for group in groups}
 
 
 def assert_rank_within(values, estimate, p, error):

@@ -31,7 +31,7 @@ def inbox(spark, tmp_path):
 
 
 def deliver(inbox, part, n_parts=3):
-    """Add every third row of the streamed tables: out of order, late, and with earlier rows again."""
+    """Add a share of the streamed tables: out of order, late, and with earlier rows again."""
     for name, rows in awkward_tables().items():
         if name in STREAMED:
             write_table(inbox, name, rows[part::n_parts], part)
@@ -111,6 +111,20 @@ def test_monitoring_sets_unusable_readings_aside(spark, awkward_dir, outputs):
     assert_matches_sql(set_aside, awkward_dir, expected)
 
 
+def test_an_unknown_model_raises_no_alerts_but_a_warning(spark, awkward_dir, caplog):
+    assert live.stream_monitor_and_notify(spark, awkward_dir, model_name="none").collect() == []
+    assert "no trees" in caplog.text
+
+
+def test_repeats_are_thinned_out_before_they_reach_the_state(spark, inbox, outputs):
+    write_table(inbox, "fleet_readings", [reading(1, 9)] * 30_000)
+    queries = SlidingAlerts(outputs).start(stream_table(spark, inbox, "fleet_readings"))
+    await_all(queries)
+    operators = queries[0].recentProgress[0].stateOperators
+    (seen_ids,) = [operator for operator in operators if operator.operatorName == "dedupe"]
+    assert seen_ids.numRowsUpdated == 1 and seen_ids.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_stream_and_batch_give_the_same_scores(spark, inbox, outputs):
     for part in range(2):
         deliver(inbox, part, n_parts=2)
@@ -119,7 +133,8 @@ def test_stream_and_batch_give_the_same_scores(spark, inbox, outputs):
     expected = f"SELECT reading_id, asset_id, ts FROM {COMPLETE}"
     assert_matches_sql(agreeing.select("reading_id", "asset_id", "ts"), inbox, expected)
     set_aside = spark.read.parquet(outputs.path("quarantine")).select("reading_id")
-    assert_matches_sql(set_aside, inbox, f"SELECT reading_id FROM {READINGS} WHERE NOT {ALL_FINITE}")
+    faulty = f"SELECT reading_id FROM {READINGS} WHERE NOT {ALL_FINITE}"
+    assert_matches_sql(set_aside, inbox, faulty)
 
 
 def test_only_a_better_model_takes_over_the_running_stream(spark, inbox, outputs):
@@ -128,11 +143,13 @@ def test_only_a_better_model_takes_over_the_running_stream(spark, inbox, outputs
     write_table(inbox, "damaged_readings", [(n, *[9.0] * 8, "DAMAGED") for n in range(50)])
     loop = RetrainingLoop(outputs, read_samples(spark, inbox))
     write_table(inbox, "fleet_readings", [], part="none")
-    (scoring,) = loop.start_scoring(stream_table(spark, inbox, "fleet_readings"), "100 milliseconds")
+    feed = stream_table(spark, inbox, "fleet_readings")
+    (scoring,) = loop.start_scoring(feed, "100 milliseconds")
     try:
         for part in range(2):
             ids = range(100 * part, 100 * (part + 1))
-            write_table(inbox, "fleet_readings", [reading(n, -9 * (n % 2)) for n in [0, *ids]], part)
+            readings = [reading(n, -9 * (n % 2)) for n in [0, *ids]]
+            write_table(inbox, "fleet_readings", readings, part)
             scoring.processAllAvailable()
             reviews = [(n, n, START, ["HEALTHY", "DAMAGED"][n % 2], None) for n in ids]
             write_table(inbox, "label_reviews", reviews, part)
@@ -143,7 +160,7 @@ def test_only_a_better_model_takes_over_the_running_stream(spark, inbox, outputs
     assert dict(decisions) == {0: True, 1: True, 2: False}
 
     write_table(inbox, "fleet_readings", [reading(200, 0), reading(201, -9)], part="after_restart")
-    rows = frame(live.stream_retrain_and_swap(spark, inbox, outputs.folder)).sort_values("reading_id")
+    rows = frame(live.stream_retrain_and_swap(spark, inbox, outputs.folder).sort("reading_id"))
     assert rows.reading_id.tolist() == list(range(202))
     assert rows.model_version.tolist() == [0] * 100 + [1] * 102
     assert rows.prediction.tolist() == [0] * 100 + [0, 1] * 51

@@ -10,16 +10,10 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from gearpulse.functions.readings import CHANNELS
-from gearpulse.ml.classifiers import (
-    LEARNERS,
-    NoTrainingRows,
-    random_forest,
-    score_readings,
-    train_model,
-)
+from gearpulse.ml.classifiers import NoTrainingRows, random_forest, score_readings, train_model
 from gearpulse.ml.deployed import score_with_trees
 from gearpulse.ml.features import with_label
-from gearpulse.ml.study import split_samples, tune_depth
+from gearpulse.ml.study import FINAL, GBT
 from gearpulse.ml.tuning import Scores, tune
 from gearpulse.plans import training
 from gearpulse.plans.common_sql import SAMPLES
@@ -27,7 +21,8 @@ from gearpulse.sources.schemas import SAMPLE_KEY
 from gearpulse.sources.tables import read_samples
 from tests.compare import assert_matches_sql, assert_same_rows, auroc, frame
 
-SAMPLE_LABELS = f"SELECT reading_type, id, (reading_type = 'DAMAGED')::DOUBLE AS label FROM {SAMPLES}"
+SAMPLE_LABELS = f"""
+    SELECT reading_type, id, (reading_type = 'DAMAGED')::DOUBLE AS label FROM {SAMPLES}"""
 
 
 def checked_test_rows(predictions, data_dir, floor):
@@ -76,7 +71,7 @@ def test_final_model_loads_in_plain_spark_and_scores_alike(spark, data_dir, outp
 def test_depth_search_refits_the_best_mean(spark, data_dir, outputs, job, floor):
     grid = frame(job(spark, data_dir, outputs.folder))
     means = grid.groupby("max_depth").auroc.mean()
-    n_train = split_samples(read_samples(spark, data_dir)).where("split = 'train'").count()
+    n_train = GBT.split(read_samples(spark, data_dir)).where("split = 'train'").count()
     assert len(grid) == 9 and set(grid.groupby("max_depth").n_validation.sum()) == {n_train}
     assert np.allclose(grid.mean_auroc, means[grid.max_depth])
     assert means.between(floor, 1, inclusive="left").all()
@@ -92,7 +87,8 @@ def test_untuned_models_clear_the_floor(spark, data_dir, job, floor):
 
 def test_full_study_replaces_an_earlier_run(spark, awkward_dir, data_dir, outputs):
     training.full_study_run(spark, awkward_dir, outputs.folder)
-    overview = frame(training.full_study_run(spark, data_dir, outputs.folder)).set_index("model_name")
+    overview = frame(training.full_study_run(spark, data_dir, outputs.folder))
+    overview = overview.set_index("model_name")
     labels = frame(with_label(read_samples(spark, data_dir))).label
     assert sorted(overview.index) == ["final", "forest", "gbt"]
     assert set(overview.n_rows) == set(overview.n_train + overview.n_test) == {len(labels)}
@@ -147,18 +143,19 @@ def test_models_score_in_a_session_that_has_used_an_observation(spark, small_dir
     assert score_readings(rows, train_model(rows, SAMPLE_KEY, random_forest())).first().is_scored
 
 
-@pytest.mark.parametrize("learner", LEARNERS)
-def test_one_class_gives_unknown_scores_and_the_least_depth(spark, awkward_dir, learner):
-    healthy = split_samples(read_samples(spark, awkward_dir)).where("label = 0")
-    search = tune_depth(healthy, LEARNERS[learner]())
+@pytest.mark.parametrize("recipe", [GBT, FINAL], ids=lambda recipe: recipe.name)
+def test_one_class_gives_unknown_scores_and_the_least_depth(spark, awkward_dir, recipe):
+    healthy = read_samples(spark, awkward_dir).where("reading_type = 'HEALTHY'")
+    search = recipe.tune(healthy)
     assert search.scores.aurocs == dict.fromkeys((4, 5, 6), [None] * 3)
     assert search.scores.best() == 4
     assert score_readings(healthy, search.model).where("prediction = 1").isEmpty()
 
 
 def test_no_rows_cannot_be_learnt_from(spark, small_dir):
+    no_rows = with_label(read_samples(spark, small_dir)).limit(0)
     with pytest.raises(NoTrainingRows):
-        train_model(with_label(read_samples(spark, small_dir)).limit(0), SAMPLE_KEY, random_forest())
+        train_model(no_rows, SAMPLE_KEY, random_forest())
 
 
 def test_unknown_folds_are_left_out_of_the_mean_and_ties_go_to_the_first():

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from gearpulse.functions.readings import is_finite
 from gearpulse.sources.outputs import Outputs
 from gearpulse.workspace import cached, materialize_and_measure, run_together, shared_folder
 
@@ -38,3 +39,9 @@ def test_a_cache_is_released_even_after_an_error(spark):
         assert rows.storageLevel.useMemory
         run_together(spark, rows.count, lambda: 1 / 0)
     assert not rows.storageLevel.useMemory
+
+
+def test_nan_is_found_although_the_statistics_of_a_cache_hide_it(spark):
+    rows = spark.range(2, numPartitions=1).selectExpr("id", "IF(id = 1, double('nan'), 1D) AS x")
+    with cached(rows):
+        assert [row.id for row in rows.where(~is_finite("x")).collect()] == [1]
