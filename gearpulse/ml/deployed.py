@@ -14,10 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gearpulse.functions.readings import CHANNELS
+from gearpulse.functions.readings import CHANNELS, predicted_label
 from gearpulse.ml.kernels import as_matrix, find_leaves, leaf_paths, pack_tree
 from gearpulse.operators.metrics import share_of
 from gearpulse.workspace import materialize
@@ -102,6 +102,22 @@ def count_leaf_readings(
     )
 
 
+def recall_with_dead_sensors(damaged: DataFrame, trees: DataFrame) -> DataFrame:
+    """Per model and channel, the share of ``damaged`` readings detected if that channel reads 0."""
+    channel = F.col("channel")
+    variants = damaged.select(*CHANNELS, F.explode(F.lit([None, *CHANNELS])).alias("channel"))
+    zeroed = {name: F.when(channel == name, 0.0).otherwise(F.col(name)) for name in CHANNELS}
+    recall = F.avg(predicted_label(F.col("p_damaged"))).alias("recall")
+    intact = F.max(F.when(channel.isNull(), F.col("recall"))).over(Window.partitionBy("model_name"))
+    return (
+        score_with_trees(variants.withColumns(zeroed), trees)
+        .groupBy("model_name", channel)
+        .agg(F.count("*").alias("n_damaged"), recall)
+        .withColumn("recall_lost", intact - F.col("recall"))
+        .where(channel.isNotNull())
+    )
+
+
 def leaf_rules(trees: DataFrame) -> DataFrame:
     """One row per leaf: its place ``leaf_no`` from the left, and its conditions as SQL text."""
 

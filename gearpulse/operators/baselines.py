@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gearpulse.functions.readings import CHANNELS
-from gearpulse.operators.feed import aggregate_channels, channel_values
+from gearpulse.operators.feed import aggregate_channels, channel_name, channel_values
 from gearpulse.operators.joins import lookup_join
 from gearpulse.workspace import materialize, materialize_and_measure
 
@@ -64,8 +64,9 @@ def _clip_distributed(readings: DataFrame) -> DataFrame:
     size, count = F.col("size"), F.col("count")
     sizes = materialize(
         channel_values(readings, ["asset_id"])
-        .groupBy(*_SENSOR, F.abs("value").alias("size"))
+        .groupBy("asset_id", "channel_no", F.abs("value").alias("size"))
         .count()
+        .select("asset_id", channel_name(), size, count)
     )
     is_kept = size <= F.col("limit")
     n_kept = F.sum(F.when(is_kept, count))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gearpulse.functions.readings import DAMAGED, HEALTHY
-from gearpulse.operators.feed import all_channels, channel_values
+from gearpulse.operators.feed import all_channels, channel_name, channel_values
 from gearpulse.operators.joins import lookup_join
 from gearpulse.operators.ordering import sum_of_group, sum_up_to_row, with_running
 from gearpulse.workspace import materialize
@@ -33,10 +33,10 @@ def ranked_values(readings: DataFrame, by: Sequence[str] = ("reading_type",)) ->
 
     ``n`` counts the value, ``n_up_to`` all values not greater, and ``n_all`` the whole group.
     """
-    group = [*by, "channel"]
+    group = [*by, "channel_no"]
     counts = channel_values(readings, by).groupBy(*group, "value").agg(F.count("*").alias("n"))
     ranks = {"n_up_to": sum_up_to_row("n"), "n_all": sum_of_group("n")}
-    return with_running(counts, group, ["value"], ranks)
+    return with_running(counts, group, ["value"], ranks).select("*", channel_name())
 
 
 def quantiles(
@@ -107,7 +107,7 @@ def box_ranges(ranked: DataFrame) -> DataFrame:
 
 def outliers(readings: DataFrame, boxes: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The channel values outside the fences of their class, given ``q1`` and ``q3`` of each."""
-    values = channel_values(readings, [*keep, "reading_type"])
+    values = channel_values(readings, [*keep, "reading_type"]).select("*", channel_name())
     return (
         lookup_join(values, boxes.select(*CLASS_CHANNEL, "q1", "q3"), CLASS_CHANNEL, "inner")
         .withColumn("side", _outlier_side())
@@ -120,7 +120,7 @@ def class_distance(samples: DataFrame) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov statistic per channel, and the least value reaching it."""
     counts = (
         channel_values(samples, ["reading_type"])
-        .groupBy("channel", "value")
+        .groupBy("channel_no", "value")
         .agg(
             F.count_if(F.col("reading_type") == HEALTHY).alias("healthy"),
             F.count_if(F.col("reading_type") == DAMAGED).alias("damaged"),
@@ -134,17 +134,17 @@ def class_distance(samples: DataFrame) -> DataFrame:
     }
     healthy_share = F.try_divide("healthy_up_to", "healthy_all")
     damaged_share = F.try_divide("damaged_up_to", "damaged_all")
-    gaps = with_running(counts, ["channel"], ["value"], totals).select(
-        "channel", "value", F.abs(healthy_share - damaged_share).alias("gap")
+    gaps = with_running(counts, ["channel_no"], ["value"], totals).select(
+        "channel_no", "value", F.abs(healthy_share - damaged_share).alias("gap")
     )
-    widest = gaps.groupBy("channel").agg(F.max("gap").alias("distance"))
+    widest = gaps.groupBy("channel_no").agg(F.max("gap").alias("distance"))
     located = (
-        lookup_join(gaps, widest, ["channel"], "inner")
+        lookup_join(gaps, widest, ["channel_no"], "inner")
         .where(F.col("gap") >= F.col("distance") - GAP_TOLERANCE)
-        .groupBy("channel", "distance")
+        .groupBy("channel_no", "distance")
         .agg(F.min("value").alias("at_value"))
     )
-    return all_channels(samples.sparkSession).join(located, "channel", "left")
+    return all_channels(samples.sparkSession).join(located, "channel_no", "left").drop("channel_no")
 
 
 def population_stability(
@@ -152,40 +152,43 @@ def population_stability(
 ) -> DataFrame:
     """The population stability index per ``period`` and channel, on the baseline's quantile bins.
 
-    Every bin gets half a count more, so empty bins keep the logarithm finite.
+    Both sides are counted cumulatively, as the number of values up to each cut point. Every bin
+    gets half a count more, so empty bins keep the logarithm finite.
     """
-    edges = range(1, n_bins)
-    cuts = [f"cut_{edge}" for edge in edges]
-
-    def at_edge(edge: int, column: str) -> Column:
-        reaches_edge = F.col("n_up_to") * n_bins >= F.col("n_all") * edge
-        return F.min(F.when(reaches_edge, F.col(column)))
-
-    expected = (
-        ranked_values(baseline, by=[])
-        .groupBy("channel")
-        .agg(
-            *[at_edge(edge, "value").alias(cut) for edge, cut in zip(edges, cuts)],
-            F.array(*[at_edge(edge, "n_up_to") for edge in edges], F.max("n_all")).alias("base"),
-        )
-    )
-    bins = materialize(expected)
-    up_to_cuts = [F.count("*") - F.count_if(F.col("value") > F.col(cut)) for cut in cuts]
-    observed = (
-        lookup_join(channel_values(readings, [period]), bins.drop("base"), ["channel"])
-        .groupBy(period, "channel")
-        .agg(F.count("*").alias("n"), F.array(*up_to_cuts, F.count("*")).alias("seen"))
+    bins = materialize(_quantile_bins(baseline, n_bins))
+    values = lookup_join(channel_values(readings, [period]), bins.drop("base"), ["channel_no"])
+    n = F.count("*")
+    up_to_cuts = [n - F.count_if(F.col("value") > F.get("cuts", k)) for k in range(n_bins - 1)]
+    observed = values.groupBy(period, "channel_no").agg(
+        n.alias("n"), F.array(*up_to_cuts, n).alias("seen")
     )
 
     def share(cumulative: str, bin_no: Column) -> Column:
-        def up_to(index: Column | int) -> Column:
-            return F.zeroifnull(F.get(cumulative, index))
-
-        return (up_to(bin_no) - up_to(bin_no - 1) + 0.5) / (up_to(n_bins - 1) + n_bins / 2)
+        up_to_bin, below_bin, total = (
+            F.zeroifnull(F.get(cumulative, index)) for index in (bin_no, bin_no - 1, n_bins - 1)
+        )
+        return (up_to_bin - below_bin + 0.5) / (total + n_bins / 2)
 
     def add_bin(psi: Column, bin_no: Column) -> Column:
         seen, base = share("seen", bin_no), share("base", bin_no)
         return psi + (seen - base) * F.log(seen / base)
 
-    psi = F.aggregate(F.lit(list(range(n_bins))), F.lit(0.0), add_bin)
-    return observed.join(bins, "channel", "left").select(period, "channel", "n", psi.alias("psi"))
+    psi = F.aggregate(F.lit(list(range(n_bins))), F.lit(0.0), add_bin).alias("psi")
+    return observed.join(bins, "channel_no", "left").select(period, channel_name(), "n", psi)
+
+
+def _quantile_bins(baseline: DataFrame, n_bins: int) -> DataFrame:
+    """Per channel, the ``cuts`` between bins of equal size and the cumulative counts ``base``."""
+
+    def at_cuts(column: str) -> list[Column]:
+        reached = [f"n_up_to * {n_bins:d} >= n_all * {k}" for k in range(1, n_bins)]
+        return [F.expr(f"min({column}) FILTER (WHERE {condition})") for condition in reached]
+
+    return (
+        ranked_values(baseline, by=[])
+        .groupBy("channel_no")
+        .agg(
+            F.array(*at_cuts("value")).alias("cuts"),
+            F.array(*at_cuts("n_up_to"), F.max("n_all")).alias("base"),
+        )
+    )

@@ -41,10 +41,15 @@ def drop_repeats(deliveries: DataFrame, key: str = "reading_id") -> DataFrame:
     return deliveries.dropDuplicates([key])
 
 
+def with_clean_label(feed: DataFrame) -> DataFrame:
+    """Make ``reading_type`` HEALTHY, DAMAGED or null, and add ``label`` as 0, 1 or null."""
+    labelled = feed.withColumn("label", label_number())
+    return labelled.withColumn("reading_type", class_name(F.col("label")))
+
+
 def distinct_readings(feed: DataFrame, *conditions: Column) -> DataFrame:
-    """The distinct readings that meet all ``conditions``, with their label cleaned.
+    """The distinct readings that meet all ``conditions``, as by :func:`with_clean_label`.
 
-    ``reading_type`` becomes HEALTHY, DAMAGED or null, and ``label`` is 0, 1 or null accordingly.
     Only the number crosses the shuffle: without a text column Spark needs no sort to drop repeats.
     """
     for condition in conditions:
@@ -64,12 +69,18 @@ def flag_timeline(feed: DataFrame) -> DataFrame:
     return drop_repeats(on_timeline(feed)).withColumn("is_flagged", is_flagged())
 
 
-def channel_values(
-    readings: DataFrame, keep: Sequence[str], channels: Sequence[str] = CHANNELS
-) -> DataFrame:
-    """One row per reading and finite channel: the ``keep`` columns, ``channel`` and ``value``."""
-    pairs = ", ".join(f"struct('{name}' AS channel, `{name}` AS value)" for name in channels)
-    return readings.select(*keep, F.expr(f"inline(array({pairs}))")).where(is_finite("value"))
+def channel_values(readings: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per reading and finite channel: the ``keep`` columns, ``channel_no`` and ``value``.
+
+    Numbers are cheaper to group and join on; :func:`channel_name` names them afterwards.
+    """
+    values = F.posexplode(F.array(*CHANNELS)).alias("channel_no", "value")
+    return readings.select(*keep, values).where(is_finite("value"))
+
+
+def channel_name() -> Column:
+    """The ``channel`` that ``channel_no`` stands for."""
+    return F.get(F.lit(list(CHANNELS)), "channel_no").alias("channel")
 
 
 def aggregate_channels(
@@ -93,5 +104,5 @@ def aggregate_channels(
 
 
 def all_channels(spark: SparkSession) -> DataFrame:
-    """A table of the channel names, for reports that list a channel even without data."""
-    return small_table(spark, [(name,) for name in CHANNELS], "channel string")
+    """A table of ``channel_no`` and ``channel``, for reports that list a channel without data."""
+    return small_table(spark, enumerate(CHANNELS), "channel_no int, channel string")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearpulse.functions.readings import class_name, has_label, label_number
+from gearpulse.functions.readings import class_name, has_label, label_number, predicted_label
 from gearpulse.operators.joins import latest_per_key, lookup_join
 from gearpulse.operators.ordering import sum_up_to_row, with_running
 
@@ -48,3 +48,22 @@ def unusable_reviews(reviews: DataFrame, readings: DataFrame) -> DataFrame:
     invalid = F.when(F.isnotnull("reading_type") & ~has_label(), "invalid_label")
     judged = lookup_join(reviews, unknown, ["reading_id"])
     return judged.withColumn("reason", F.coalesce("reason", invalid)).dropna(subset="reason")
+
+
+def contradicted_labels(scored: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The readings whose label all models contradict and that have no counting review yet.
+
+    ``scored`` has one row per labelled reading and model. ``p_label`` is the greatest probability
+    that any model gives to the reading's own label.
+    """
+    p, label = F.col("p_damaged"), F.col("label")
+    return (
+        scored.groupBy("reading_id", "asset_id", "ts", "reading_type")
+        .agg(
+            F.bool_and(predicted_label(p) != label).alias("is_contradicted"),
+            F.max(F.when(label == 1, p).otherwise(1 - p)).alias("p_label"),
+        )
+        .where("is_contradicted")
+        .drop("is_contradicted")
+        .join(latest_verdicts(reviews), "reading_id", "left_anti")
+    )

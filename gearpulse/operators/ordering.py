@@ -50,19 +50,22 @@ class SlicedRows:
 
 
 def slice_groups(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], n_rows: int | None = None
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], guide: DataFrame | None = None
 ) -> SlicedRows:
     """Cut the oversized groups of ``rows`` into slices along ``order``.
 
     Rows with equal sort keys stay together, so ``order`` should end with a column that tells them
-    apart. The rows are read several times and are therefore materialized first. A caller whose
-    rows are already cheap to read passes their approximate number as ``n_rows`` to skip that.
+    apart. The cuts are sampled from ``guide``, a table that is cheap to read and has about the
+    same keys as ``rows``. Without one, ``rows`` are materialized and sampled themselves.
     """
-    if n_rows is None:
+    if guide is None:
         rows, n_rows = materialize_and_measure(rows, F.count("*"))
+        guide = rows
+    else:
+        n_rows = guide.count()
     group_id = F.xxhash64(F.lit(0), *group)
     key = F.struct(group_id.alias("_group"), *order)
-    cuts = _sample_cuts(rows.select(key.alias("key")), n_rows)
+    cuts = _sample_cuts(guide.select(key.alias("key")), n_rows)
     if not cuts:
         whole = rows.withColumns({IS_CUT: F.lit(False), SLICE: F.lit(0)})
         return SlicedRows(whole, group, order, has_cuts=False)
@@ -147,13 +150,14 @@ def with_running(
     group: Sequence[str],
     order: Sequence[str],
     columns: dict[str, Running],
-    n_rows: int | None = None,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Add running aggregates per ``group`` along ``order``, as a window would, without its skew.
 
-    An empty ``group`` orders the whole table. See :func:`slice_groups` for ``n_rows``.
+    An empty ``group`` orders the whole table. The rows are read several times, so they are
+    materialized first unless ``is_stored`` says that they come straight from stored data.
     """
-    sliced = slice_groups(rows, group, order, n_rows)
+    sliced = slice_groups(rows, group, order, guide=rows if is_stored else None)
     in_slice = Window.partitionBy(*group, SLICE)
     frames = {
         "up_to_row": _leading_rows(in_slice.orderBy(*order), last=0),

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gearpulse.functions.aggregates import sample_deviation, varies
-from gearpulse.functions.readings import CHANNELS, DAMAGED, HEALTHY, is_finite
-from gearpulse.operators.feed import aggregate_channels, all_channels, channel_values
-from gearpulse.operators.joins import lookup_join
+from gearpulse.functions.readings import CHANNELS, DAMAGED, HEALTHY, finite_or_null, is_finite
+from gearpulse.operators.feed import aggregate_channels, all_channels, channel_name, channel_values
 
 
 def count_labels(readings: DataFrame) -> DataFrame:
@@ -48,6 +47,7 @@ def spread_ranking(samples: DataFrame) -> DataFrame:
     widest_first = Window.orderBy(F.desc_nulls_last("spread_ratio"), "channel")
     return (
         all_channels(samples.sparkSession)
+        .drop("channel_no")
         .join(spreads, "channel", "left")
         .withColumn("spread_ratio", F.try_divide("stddev_damaged", "stddev_healthy"))
         .withColumn("spread_rank", F.row_number().over(widest_first))
@@ -56,21 +56,19 @@ def spread_ranking(samples: DataFrame) -> DataFrame:
 
 def histogram(samples: DataFrame, n_bins: int = 40) -> DataFrame:
     """The filled bins of each class and channel; the classes share a channel's equal-width bins."""
-    ranges = aggregate_channels(samples, [], _extremes).select(
-        "channel",
-        F.col("min_value").alias("lo"),
-        ((F.col("max_value") - F.col("min_value")) / n_bins).alias("width"),
-    )
-    lo, width, bin_no = F.col("lo"), F.col("width"), F.col("bin_no")
+    finite = [finite_or_null(name) for name in CHANNELS]
+    extremes = samples.agg(F.array(*map(F.min, finite)), F.array(*map(F.max, finite))).first()
+    lo, hi = (F.get(F.lit(values).cast("array<double>"), "channel_no") for values in extremes)
+    width, bin_no = (hi - lo) / n_bins, F.col("bin_no")
     steps = F.zeroifnull(F.floor(F.try_divide(F.col("value") - lo, width)))
-    class_size = F.sum("n").over(Window.partitionBy("reading_type", "channel"))
+    class_size = F.sum("n").over(Window.partitionBy("reading_type", "channel_no"))
     return (
-        lookup_join(channel_values(samples, ["reading_type"]), ranges, ["channel"], "inner")
-        .groupBy("reading_type", "channel", F.least(steps, F.lit(n_bins - 1)).alias("bin_no"))
-        .agg(F.first(lo).alias("lo"), F.first(width).alias("width"), F.count("*").alias("n"))
+        channel_values(samples, ["reading_type"])
+        .groupBy("reading_type", "channel_no", F.least(steps, F.lit(n_bins - 1)).alias("bin_no"))
+        .agg(F.count("*").alias("n"))
         .select(
             "reading_type",
-            "channel",
+            channel_name(),
             bin_no.cast("int"),
             (lo + bin_no * width).alias("bin_lo"),
             (lo + (bin_no + 1) * width).alias("bin_hi"),

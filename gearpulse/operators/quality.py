@@ -10,10 +10,15 @@ from gearpulse.functions.readings import (
     bad_channels,
     finite_or_null,
     has_all_channels,
+    has_asset,
+    has_time,
+    is_usable,
     rejection_reason,
 )
 from gearpulse.functions.times import hours, seconds_between
+from gearpulse.operators.feed import drop_repeats
 from gearpulse.operators.ordering import IS_CUT, SLICE, SlicedRows, slice_groups
+from gearpulse.workspace import materialize
 
 ACCEPTED = "accepted"
 
@@ -41,7 +46,7 @@ def feed_quality(feed: DataFrame, late_after_hours: int = 1) -> DataFrame:
         "n_bad_channel": F.count_if("has_bad_channel"),
         "n_late": F.count_if("is_late"),
     }
-    sliced = slice_groups(readings, ["asset_id"], ["ts", "reading_id"])
+    sliced = slice_groups(readings, ["asset_id"], ["ts", "reading_id"], guide=feed)
     slices = (
         sliced.rows.withColumn("previous_ts", F.lag("ts").over(sliced.window()))
         .groupBy("asset_id", SLICE)
@@ -63,7 +68,23 @@ def feed_quality(feed: DataFrame, late_after_hours: int = 1) -> DataFrame:
     )
 
 
-def frozen_runs(readings: DataFrame, min_length: int = 5) -> DataFrame:
+def silent_assets(feed: DataFrame, assets: DataFrame, min_hours: int) -> DataFrame:
+    """The ``assets`` with no usable reading within ``min_hours`` of the feed's latest one.
+
+    ``last_ts`` and ``silent_hours`` are null for a turbine that never sent one. Repeats cannot
+    change a maximum, so the feed is reduced to one row per turbine as it is scanned.
+    """
+    latest = feed.where(is_usable()).groupBy("asset_id").agg(F.max("ts").alias("last_ts"))
+    heard = materialize(latest)
+    now = heard.agg(F.max("last_ts")).scalar()
+    return (
+        assets.join(heard, "asset_id", "left")
+        .withColumn("silent_hours", seconds_between(F.col("last_ts"), now) / 3600)
+        .where(F.isnull("last_ts") | (F.col("silent_hours") > min_hours))
+    )
+
+
+def frozen_runs(feed: DataFrame, min_length: int = 5) -> DataFrame:
     """Stretches of at least ``min_length`` readings in which a sensor repeats one value.
 
     Values that are not finite are passed over. Runs are found within time slices, and those that
@@ -71,9 +92,11 @@ def frozen_runs(readings: DataFrame, min_length: int = 5) -> DataFrame:
     """
     if min_length < 2:
         raise ValueError("It takes at least two readings to repeat a value.")
+    placed = feed.where(has_asset() & has_time())
     finite = [finite_or_null(name).alias(name) for name in CHANNELS]
-    rows = readings.select("asset_id", "ts", "reading_id", *finite)
-    pieces = _runs_within_slices(slice_groups(rows, ["asset_id"], ["ts", "reading_id"]))
+    readings = drop_repeats(placed.select("asset_id", "ts", "reading_id", *finite))
+    sliced = slice_groups(readings, ["asset_id"], ["ts", "reading_id"], guide=placed)
+    pieces = _runs_within_slices(sliced)
     candidates = pieces.where(F.col("at_edge") | (F.col("n") >= min_length))
     return _join_across_slices(candidates).where(F.col("n") >= min_length)
 

@@ -34,7 +34,7 @@ def with_random_position(
         group=[],
         order=["_draw", *keys],
         columns={"row_position": sum_up_to_row(F.lit(1))},
-        n_rows=rows.count(),
+        is_stored=True,
     )
     return numbered.select("row_position", *rows.columns)
 

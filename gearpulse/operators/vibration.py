@@ -10,7 +10,7 @@ from gearpulse.functions.readings import ALERT_CHANNEL, ALERT_LEVEL
 from gearpulse.functions.times import date_of, hours
 from gearpulse.operators.feed import aggregate_channels
 from gearpulse.operators.ordering import sum_from_row, sum_up_to_row, with_running
-from gearpulse.workspace import materialize_and_measure
+from gearpulse.workspace import materialize
 
 # A slope this small is rounding noise, not a rise.
 FLAT_SLOPE = 1e-9
@@ -73,11 +73,10 @@ def rolling_day_level(timeline: DataFrame) -> DataFrame:
     takes linear time however many readings a day holds, and as nothing is ever subtracted, a spike
     leaves no rounding error behind.
     """
-    readings, n_readings = materialize_and_measure(timeline, F.count("*"))
     part, ts, value = F.col("part"), F.col("ts"), F.col(ALERT_CHANNEL)
-    parts = [_ENTERS, _EXPIRES, _REPORTS]
     events = (
-        readings.withColumn("part", F.explode(F.lit(parts)))
+        materialize(timeline)
+        .withColumn("part", F.explode(F.lit([_ENTERS, _EXPIRES, _REPORTS])))
         .withColumn("at", F.when(part == _EXPIRES, ts + hours(24)).otherwise(ts))
         .withColumn("date", date_of("at"))
     )
@@ -91,7 +90,7 @@ def rolling_day_level(timeline: DataFrame) -> DataFrame:
         return F.col(f"{name}_today") + F.zeroifnull(f"{name}_yesterday")
 
     order = ["at", "part", "reading_id"]
-    summed = with_running(events, ["asset_id", "date"], order, sums, len(parts) * n_readings)
+    summed = with_running(events, ["asset_id", "date"], order, sums, is_stored=True)
     return summed.where(part == _REPORTS).select(
         "reading_id",
         "asset_id",

@@ -101,25 +101,31 @@ SERVICES = f"""(
 
 _NODE_VALUE = "CASE n.channel " + " ".join(f"WHEN '{c}' THEN r.{c}" for c in CHANNELS) + " END"
 
-# Defines nodes, leaves (one row per reading and tree) and scores (per reading and model).
-WITH_MODEL_SCORES = f"""
-    WITH RECURSIVE
-    readings AS MATERIALIZED {COMPLETE},
-    nodes AS MATERIALIZED (
-        SELECT * EXCLUDE (nodes), unnest(nodes, recursive := true) FROM model_trees),
-    visits AS (
-        SELECT reading_id, unnest((SELECT list(tree_id) FROM model_trees)) AS tree_id, 0 AS node_no
-        FROM readings
-        UNION ALL
-        SELECT reading_id, tree_id,
-               CASE WHEN {_NODE_VALUE} <= n.threshold THEN n.left_no ELSE n.right_no END
-        FROM visits JOIN nodes n USING (tree_id, node_no) JOIN readings r USING (reading_id)
-        WHERE n.channel IS NOT NULL),
-    leaves AS (
-        FROM visits JOIN nodes USING (tree_id, node_no) JOIN readings USING (reading_id)
-        WHERE channel IS NULL),
-    scores AS (
-        SELECT reading_id, asset_id, ts, reading_type, model_name,
-               CASE model_kind WHEN 'forest' THEN avg(leaf_value)
-                    ELSE 1 / (1 + exp(-2 * sum(tree_weight * leaf_value))) END AS score
-        FROM leaves GROUP BY reading_id, asset_id, ts, reading_type, model_name, model_kind)"""
+
+def with_model_scores(readings: str) -> str:
+    """Defines nodes, leaves (per reading and tree) and scores (per reading and model)."""
+    return f"""
+        WITH RECURSIVE
+        readings AS MATERIALIZED {readings},
+        nodes AS MATERIALIZED (
+            SELECT * EXCLUDE (nodes), unnest(nodes, recursive := true) FROM model_trees),
+        visits AS (
+            SELECT reading_id, unnest((SELECT list(tree_id) FROM model_trees)) AS tree_id,
+                   0 AS node_no
+            FROM readings
+            UNION ALL
+            SELECT reading_id, tree_id,
+                   CASE WHEN {_NODE_VALUE} <= n.threshold THEN n.left_no ELSE n.right_no END
+            FROM visits JOIN nodes n USING (tree_id, node_no) JOIN readings r USING (reading_id)
+            WHERE n.channel IS NOT NULL),
+        leaves AS (
+            FROM visits JOIN nodes USING (tree_id, node_no) JOIN readings USING (reading_id)
+            WHERE channel IS NULL),
+        scores AS (
+            SELECT reading_id, asset_id, ts, reading_type, model_name,
+                   CASE model_kind WHEN 'forest' THEN avg(leaf_value)
+                        ELSE 1 / (1 + exp(-2 * sum(tree_weight * leaf_value))) END AS score
+            FROM leaves GROUP BY reading_id, asset_id, ts, reading_type, model_name, model_kind)"""
+
+
+WITH_MODEL_SCORES = with_model_scores(COMPLETE)

@@ -32,19 +32,19 @@ def _flag_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def auroc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how well each channel's amplitude ranks damaged above healthy readings."""
     values = channel_values(distinct_readings(read_feed(spark, data_dir), has_label()), ["label"])
-    measured = metrics.exact_auroc(values.withColumn("score", F.abs("value")), "score", ["channel"])
-    listed = all_channels(spark).join(measured, "channel", "left")
+    amplitudes = values.withColumn("score", F.abs("value"))
+    measured = metrics.exact_auroc(amplitudes, "score", ["channel_no"])
+    listed = all_channels(spark).join(measured, "channel_no", "left").drop("channel_no")
     return listed.fillna(0, ["n_damaged", "n_healthy"])
 
 
 def approx_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per week, within 0.2%, the AUROC of a reading's energy over all channels."""
-    feed = read_feed(spark, data_dir)
+    feed = read_feed(spark, data_dir).where(has_time() & has_all_channels())
     energy = sum(F.col(name) * F.col(name) for name in CHANNELS)
-    scored = distinct_readings(feed, has_time(), has_all_channels(), has_label()).select(
-        week_of("ts").alias("week_start"), energy.alias("energy"), "label"
-    )
-    return metrics.binned_auroc(scored, "energy", ["week_start"], relative_error=0.002)
+    scored = feed.withColumns({"week_start": week_of("ts"), "energy": energy})
+    readings = distinct_readings(scored, has_label())
+    return metrics.binned_auroc(readings, "energy", ["week_start"], relative_error=0.002)
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from gearpulse.functions.readings import has_asset, has_label, has_time
 from gearpulse.functions.times import date_of
 from gearpulse.operators import distributions, profiles
 from gearpulse.operators.distributions import CLASS_CHANNEL, ranked_values
-from gearpulse.operators.feed import distinct_readings
+from gearpulse.operators.feed import distinct_readings, with_clean_label
 from gearpulse.sources.outputs import Outputs
 from gearpulse.sources.tables import read_feed, read_samples
 from gearpulse.workspace import materialize, run_together
@@ -81,9 +81,10 @@ def box_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fleet's channel values that lie beyond the box-plot fences of their class."""
-    readings = _labelled_fleet(spark, data_dir)
-    quartiles = distributions.quartiles(ranked_values(readings))
-    found = distributions.outliers(readings, quartiles, ["reading_id", "asset_id"])
+    quartiles = distributions.quartiles(ranked_values(_labelled_fleet(spark, data_dir)))
+    # Outliers are few, so it is cheaper to drop repeats among them than in the whole feed.
+    deliveries = with_clean_label(read_feed(spark, data_dir))
+    found = distributions.outliers(deliveries, quartiles, ["reading_id", "asset_id"]).distinct()
     return found.select(
         "reading_id", "channel", "asset_id", "reading_type", "channel_value", "side"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearpulse.functions.readings import CHANNELS, has_asset, has_time, is_usable
+from gearpulse.functions.readings import CHANNELS, is_usable
 from gearpulse.operators import quality, uploads
 from gearpulse.operators.feed import distinct_readings
 from gearpulse.operators.profiles import count_labels
@@ -129,5 +129,4 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frozen_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sensors stuck on one value for five readings or more, which would pass for healthy."""
-    readings = distinct_readings(read_feed(spark, data_dir), has_asset(), has_time())
-    return quality.frozen_runs(readings)
+    return quality.frozen_runs(read_feed(spark, data_dir))

@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gearpulse.functions.readings import has_asset, has_time, is_flagged
-from gearpulse.operators import alerts, vibration
+from gearpulse.operators import alerts, quality, vibration
+from gearpulse.operators.assets import current_versions
 from gearpulse.operators.baselines import clipped_baselines
 from gearpulse.operators.feed import distinct_readings, flag_timeline
-from gearpulse.sources.tables import read_feed
+from gearpulse.sources.tables import read_feed, read_table
 
 
 def damage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +44,10 @@ def degradation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def clipped_asset_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each turbine's normal level per channel, by dropping outliers until none is left."""
     return clipped_baselines(distinct_readings(read_feed(spark, data_dir), has_asset()))
+
+
+def silent_turbines(spark: SparkSession, data_dir: str, min_hours: int = 48) -> DataFrame:
+    """List the registered turbines that send nothing usable, and so can raise no alert."""
+    assets = current_versions(read_table(spark, data_dir, "asset_records"), "provider")
+    providers = assets.select("asset_id", "provider")
+    return quality.silent_assets(read_feed(spark, data_dir), providers, min_hours)

@@ -1,6 +1,14 @@
 """The results of the monitoring jobs, stated in DuckDB SQL."""
 
-from gearpulse.plans.common_sql import PLACED, READINGS, TIMELINE, channel_values
+from gearpulse.plans.common_sql import (
+    ALL_FINITE,
+    CURRENT_RECORDS,
+    PLACED,
+    READINGS,
+    TIMELINE,
+    channel_values,
+    record_text,
+)
 
 DAILY_ALERTS = f"""
     SELECT asset_id, ts::DATE::TIMESTAMP AS window_start, count(*) AS n,
@@ -59,3 +67,11 @@ CLIPPED_BASELINES = f"""
         WHERE len(rest) < len(kept))
     SELECT asset_id, channel, n, len(kept) AS n_kept, level AS baseline_rms, pass AS n_rounds
     FROM passes QUALIFY pass = max(pass) OVER (PARTITION BY asset_id, channel)"""
+
+SILENT_TURBINES = f"""
+    WITH usable AS (FROM {PLACED} WHERE {ALL_FINITE})
+    SELECT asset_id, {record_text("data.ContractedMaintenanceProvider")} AS provider, last_ts,
+           (epoch_us((SELECT max(ts) FROM usable)) - epoch_us(last_ts)) / 3.6e9 AS silent_hours
+    FROM {CURRENT_RECORDS}
+    LEFT JOIN (SELECT asset_id, max(ts) AS last_ts FROM usable GROUP BY ALL) USING (asset_id)
+    WHERE last_ts IS NULL OR last_ts + INTERVAL 48 HOUR < (SELECT max(ts) FROM usable)"""

@@ -8,12 +8,19 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gearpulse.functions.readings import CHANNELS, has_all_channels, has_label, predicted_label
+from gearpulse.functions.readings import (
+    CHANNELS,
+    has_all_channels,
+    has_label,
+    label_number,
+    predicted_label,
+)
 from gearpulse.ml import deployed, unsupervised
 from gearpulse.ml.classifiers import score_readings
 from gearpulse.ml.study import build_fleet_model
 from gearpulse.operators import metrics
 from gearpulse.operators.feed import distinct_readings, drop_repeats
+from gearpulse.operators.labels import contradicted_labels
 from gearpulse.sources.increments import IncrementalTable
 from gearpulse.sources.outputs import Outputs
 from gearpulse.sources.tables import read_feed, read_samples, read_table
@@ -104,11 +111,30 @@ def model_comparison(
     return history.read([run_id])
 
 
+def dead_sensor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much damage each deployed model would miss if one sensor were stuck at zero.
+
+    That tells which frozen sensors need repair first. ``recall_lost`` is the fall in the share of
+    damaged readings that the model detects.
+    """
+    feed = read_feed(spark, data_dir)
+    damaged = distinct_readings(feed, has_all_channels(), label_number() == 1)
+    return deployed.recall_with_dead_sensors(damaged, read_table(spark, data_dir, "model_trees"))
+
+
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue for review the readings whose hand-entered label every deployed model contradicts."""
+    readings = distinct_readings(read_feed(spark, data_dir), has_all_channels(), has_label())
+    scored = deployed.score_with_trees(readings, read_table(spark, data_dir, "model_trees"))
+    return contradicted_labels(scored, read_table(spark, data_dir, "label_reviews"))
+
+
 def healthy_distance_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect anomalies by each fleet reading's Mahalanobis distance from the healthy samples."""
     healthy = read_table(spark, data_dir, "healthy_readings")
-    measured = unsupervised.with_healthy_distance(_complete_readings(spark, data_dir), healthy)
-    return measured.select("reading_id", "asset_id", "distance_sq", "is_anomaly")
+    deliveries = read_feed(spark, data_dir).where(has_all_channels())
+    measured = unsupervised.with_healthy_distance(deliveries, healthy)
+    return drop_repeats(measured.select("reading_id", "asset_id", "distance_sq", "is_anomaly"))
 
 
 def vibration_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

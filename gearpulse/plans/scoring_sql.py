@@ -1,6 +1,13 @@
 """The results of the jobs on deployed models, stated in DuckDB SQL."""
 
-from gearpulse.plans.common_sql import WITH_MODEL_SCORES, rank_auroc
+from gearpulse.functions.readings import CHANNELS
+from gearpulse.plans.common_sql import (
+    CLEAN_LABEL,
+    COMPLETE,
+    WITH_MODEL_SCORES,
+    rank_auroc,
+    with_model_scores,
+)
 
 _LABELLED_SCORES = "(FROM scores WHERE reading_type IS NOT NULL)"
 _MODELS = "(SELECT DISTINCT model_name FROM model_trees)"
@@ -48,3 +55,29 @@ MODEL_QUALITY = f"""{WITH_MODEL_SCORES},
     SELECT model_name, n, auroc, accuracy,
            row_number() OVER (ORDER BY auroc DESC NULLS LAST, model_name) = 1 AS is_best
     FROM accuracies LEFT JOIN {rank_auroc(_LABELLED_SCORES, "model_name")} USING (model_name)"""
+
+SUSPECT_LABELS = f"""{WITH_MODEL_SCORES}
+    SELECT reading_id, asset_id, ts, reading_type,
+           CASE reading_type WHEN 'DAMAGED' THEN max(score) ELSE 1 - min(score) END AS p_label
+    FROM {_LABELLED_SCORES}
+    WHERE reading_id NOT IN (SELECT reading_id FROM label_reviews
+                             WHERE reading_type IS NULL OR {CLEAN_LABEL} IS NOT NULL)
+    GROUP BY reading_id, asset_id, ts, reading_type
+    HAVING CASE reading_type WHEN 'DAMAGED' THEN max(score) <= 0.5 ELSE min(score) > 0.5 END"""
+
+_ZEROED = ", ".join(f"CASE dead WHEN '{c}' THEN 0 ELSE {c} END AS {c}" for c in CHANNELS)
+
+_DAMAGED_VARIANTS = f"""(
+    SELECT * REPLACE ({{id: reading_id, dead: dead}} AS reading_id, {_ZEROED})
+    FROM (SELECT *, unnest({["none", *CHANNELS]}) AS dead
+          FROM {COMPLETE} WHERE reading_type = 'DAMAGED'))"""
+
+DEAD_SENSOR_RECALL = f"""{with_model_scores(_DAMAGED_VARIANTS)},
+    recalls AS (
+        SELECT model_name, reading_id.dead AS channel, count(*) AS n_damaged,
+               avg((score > 0.5)::INT) AS recall
+        FROM scores GROUP BY ALL)
+    SELECT impaired.*, intact.recall - impaired.recall AS recall_lost
+    FROM recalls AS impaired JOIN recalls AS intact USING (model_name)
+    WHERE impaired.channel <> 'none' AND intact.channel = 'none'
+"""

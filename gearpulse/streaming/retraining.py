@@ -130,10 +130,18 @@ class RetrainingLoop:
         examples = with_split(reviewed.select("reading_id", *CHANNELS, "label"), ["reading_id"])
         with cached(examples):
             sizes = dict(split_sizes(examples).collect())
-            train = self.samples.unionByName(examples.where(in_split(TRAIN)), True)
-            challenger = train_model(train, [*SAMPLE_KEY, "reading_id"], random_forest())
+            challenger = self._train_with(examples.where(in_split(TRAIN)), sizes.get(TRAIN, 0))
             _, incumbent = self.versions.current()
             holdout = examples.where(in_split(TEST))
             rivals = [challenger, incumbent] if has_both_classes(holdout) else []
             aurocs = [model_auroc(model, holdout) for model in rivals]
         self.versions.consider(version, challenger, sizes, *aurocs)
+
+    def _train_with(self, reviewed: DataFrame, n_reviewed: int) -> PipelineModel:
+        """Reviews are few, so together they are given as much weight as all the samples."""
+        weight = max(1.0, self.samples.count() / max(n_reviewed, 1))
+        rows = self.samples.withColumn("weight", F.lit(1.0)).unionByName(
+            reviewed.withColumn("weight", F.lit(weight)), allowMissingColumns=True
+        )
+        learner = random_forest().setWeightCol("weight")
+        return train_model(rows, [*SAMPLE_KEY, "reading_id"], learner, also_needs=["weight"])

@@ -67,6 +67,7 @@ STATEMENTS = {
     monitoring.rolling_vibration_level: monitoring_sql.ROLLING_LEVELS,
     monitoring.degradation_trend: monitoring_sql.LEVEL_TRENDS,
     monitoring.clipped_asset_baseline: monitoring_sql.CLIPPED_BASELINES,
+    monitoring.silent_turbines: monitoring_sql.SILENT_TURBINES,
     maintenance.maintenance_priority: maintenance_sql.SERVICE_ORDER,
     maintenance.maintenance_effect: maintenance_sql.SERVICE_EFFECTS,
     maintenance.damage_by_service_age: maintenance_sql.DAMAGE_BY_SERVICE_AGE,
@@ -74,6 +75,8 @@ STATEMENTS = {
     scoring.stored_model_leaf_counts: scoring_sql.LEAF_COUNTS,
     scoring.stored_model_calibration: scoring_sql.CALIBRATION,
     scoring.alert_threshold_choice: scoring_sql.ALERT_CUTOFFS,
+    scoring.dead_sensor_impact: scoring_sql.DEAD_SENSOR_RECALL,
+    scoring.suspect_labels: scoring_sql.SUSPECT_LABELS,
     live.stream_ingest_gateway: live_sql.GATEWAY_READINGS,
     live.stream_damage_alerts: live_sql.SLIDING_ALERTS,
     live.stream_monitor_and_notify: live_sql.PROVIDER_ALERTS,
