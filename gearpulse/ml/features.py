@@ -10,7 +10,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearpulse.functions.readings import CHANNELS, label_number
+from gearpulse.functions.readings import CHANNELS, HEALTHY, label_number
+from gearpulse.sources.schemas import SAMPLES
+from gearpulse.workspace import small_table
 
 
 def with_label(samples: DataFrame) -> DataFrame:
@@ -31,8 +33,12 @@ def feature_stages(columns: Sequence[str] = CHANNELS, scale: bool = True) -> lis
 def fit_featurizer(samples: DataFrame) -> PipelineModel:
     """Fit channel order, scaling and the numbering of classes by falling frequency as one model.
 
-    It also transforms readings that have no ``reading_type``; those get no ``label``.
+    It also transforms readings that have no ``reading_type``; those get no ``label``. A channel
+    whose deviation is 0 or undefined is scaled to 0.
     """
+    if samples.isEmpty():
+        # MLlib cannot fit on nothing, and a single row leaves all deviations just as undefined.
+        samples = small_table(samples.sparkSession, [(0, *[0.0] * len(CHANNELS), HEALTHY)], SAMPLES)
     indexer = StringIndexer(inputCol="reading_type", outputCol="label")
     return Pipeline(stages=[*feature_stages(), indexer]).fit(samples)
 

@@ -14,6 +14,7 @@ from gearpulse.plans import datasets, datasets_sql
 from gearpulse.plans.common_sql import COMPLETE
 from gearpulse.sources.schemas import SAMPLE_KEY, SAMPLES
 from gearpulse.sources.tables import read_samples
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, frame
 
 
@@ -112,3 +113,10 @@ def test_scaling_does_not_centre_and_tied_classes_go_by_name(spark):
     features = scaled_channels(fit_featurizer(samples).transform(samples), ["id"], "label")
     found = features.select("id", "scaled_an3", "scaled_an4", "label").collect()
     assert_same_rows(found, [(1, 1.0, 0.0, 1.0), (2, 2.0, 0.0, 0.0), (3, 3.0, 0.0, 2.0)])
+
+
+def test_without_samples_all_features_are_zero(spark, tmp_path):
+    folder = write_tables(tmp_path, fleet_readings=awkward_tables()["fleet_readings"])
+    features = datasets.featurize_new_readings(spark, folder)
+    assert_matches_sql(features, folder, datasets_sql.FLEET_FEATURES)
+    assert datasets.featurize_readings(spark, folder).collect() == []
