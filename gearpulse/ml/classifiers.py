@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -21,12 +21,14 @@ from gearpulse.functions.readings import (
 )
 from gearpulse.ml.features import feature_stages
 from gearpulse.sources.outputs import Outputs
-from gearpulse.workspace import cached
+from gearpulse.workspace import MAX_CONCURRENT_JOBS, Item, Result, cached, run_concurrently
 
 # Learners make dozens of passes, so small tasks cost more to launch than they save.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
 
+CONCURRENT_ROWS_PER_CORE = 200_000
+
 # Tells MLlib that there are two classes, also when the training rows hold only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "vals": [HEALTHY, DAMAGED]}}
 
@@ -61,6 +63,18 @@ def training_layout(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return placed.withMetadata("label", _TWO_CLASSES)
 
 
+def run_fits(
+    spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item], n_rows: int
+) -> list[Result]:
+    """Run one fit per item, each on about ``n_rows`` rows, and return the results in order.
+
+    Small fits leave cores idle, so they run side by side. A large one fills the cluster by itself
+    and caches its own copy of the rows, so large fits take turns.
+    """
+    room = spark.sparkContext.defaultParallelism * CONCURRENT_ROWS_PER_CORE // max(n_rows, 1)
+    return run_concurrently(spark, fit, items, max(1, min(room, MAX_CONCURRENT_JOBS)))
+
+
 def fit_stages(rows: DataFrame, stages: Sequence[Estimator | Transformer]) -> list[Transformer]:
     """Fit copies of ``stages`` one after the other, so that several such fits can run at once."""
     fitted = Pipeline(stages=[stage.copy() for stage in stages]).fit(rows).stages

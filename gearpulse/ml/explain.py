@@ -54,7 +54,8 @@ def export_trees(
         return node.id, channels[feature], threshold, node.leftChild, node.rightChild, None
 
     nodes = defaultdict(list)
-    for row in spark.read.parquet(f"{saved_at}/stages/*_{ensemble.uid}/data").collect():
+    stage_folder = f"{saved_at}/stages/{len(model.stages) - 1}_{ensemble.uid}"
+    for row in spark.read.parquet(f"{stage_folder}/data").collect():
         nodes[row.treeID].append(exported(row.nodeData))
     kind = "gbt" if is_boosted else "forest"
     trees = [

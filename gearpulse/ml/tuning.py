@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from gearpulse.functions.aggregates import varies
 from gearpulse.functions.randomness import DEFAULT_SEED
-from gearpulse.ml.classifiers import fit_stages, training_layout
+from gearpulse.ml.classifiers import fit_stages, run_fits, training_layout
 from gearpulse.ml.features import feature_stages
 from gearpulse.operators.sampling import N_FOLDS, with_fold
-from gearpulse.workspace import MAX_CONCURRENT_JOBS, cached, run_concurrently, small_table
+from gearpulse.workspace import cached, small_table
 
 DEPTHS = (4, 5, 6)
 
@@ -57,15 +57,13 @@ def tune(
     n_folds: int = N_FOLDS,
     seed: int = DEFAULT_SEED,
     scale_per_fold: bool = False,
-    parallelism: int = MAX_CONCURRENT_JOBS,
 ) -> Search:
     """Try each candidate value of one ``setting`` of any probabilistic MLlib classifier.
 
     All candidates see the same folds. Scaling is fitted once on ``train``, or with
-    ``scale_per_fold`` anew within each fold. Unlike MLlib's ``CrossValidator`` this fits all folds
-    side by side from one cached copy of the rows, keeps each fold's score, and leaves a fold that
-    lacks a class out of the mean. Each running fit caches its own binned rows, so lower
-    ``parallelism`` where executor storage is short.
+    ``scale_per_fold`` anew within each fold. Unlike MLlib's ``CrossValidator`` this serves all
+    folds from one cached copy of the rows, keeps each fold's score, and leaves a fold that lacks a
+    class out of the mean.
     """
     spark, fold = train.sparkSession, F.col("fold")
     assembler, scaler = feature_stages()
@@ -88,7 +86,7 @@ def tune(
             return model_auroc(model, rows.where(fold == number))
 
         trials = list(product(candidates, usable))
-        found = dict(zip(trials, run_concurrently(spark, validate, trials, parallelism)))
+        found = dict(zip(trials, run_fits(spark, validate, trials, sum(sizes.values()))))
         scores = Scores(
             [sizes.get(number, 0) for number in range(n_folds)],
             {value: [found.get((value, k)) for k in range(n_folds)] for value in candidates},

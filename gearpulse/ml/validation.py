@@ -16,6 +16,7 @@ from gearpulse.functions.times import week_of
 from gearpulse.ml.classifiers import (
     NoTrainingRows,
     fit_stages,
+    run_fits,
     train_model,
     training_layout,
     with_probability,
@@ -24,7 +25,13 @@ from gearpulse.ml.explain import ranked_importances
 from gearpulse.ml.features import feature_stages
 from gearpulse.ml.tuning import has_both_classes, model_auroc
 from gearpulse.operators.sampling import N_FOLDS, TEST, TRAIN, in_split, with_group_fold
-from gearpulse.workspace import cached, materialize, run_concurrently, small_table
+from gearpulse.workspace import (
+    cached,
+    materialize,
+    materialize_and_measure,
+    run_concurrently,
+    small_table,
+)
 
 
 def train_and_score(
@@ -45,13 +52,14 @@ def score_unseen_assets(
     rows: DataFrame, keys: Sequence[str], learner: Estimator, columns: Sequence[str] = CHANNELS
 ) -> DataFrame:
     """Add a ``fold`` per turbine, and ``p_damaged`` from a model that never saw that fold."""
-    folded = with_group_fold(materialize(rows), "asset_id")
+    stored, n_rows = materialize_and_measure(rows, F.count("*"))
+    folded = with_group_fold(stored, "asset_id")
 
     def held_out(number: int) -> DataFrame:
         others, own = folded.where(F.col("fold") != number), folded.where(F.col("fold") == number)
         return train_and_score(others, own, keys, learner, columns)
 
-    return reduce(DataFrame.union, run_concurrently(rows.sparkSession, held_out, range(N_FOLDS)))
+    return reduce(DataFrame.union, run_fits(rows.sparkSession, held_out, range(N_FOLDS), n_rows))
 
 
 def replay_weekly_training(readings: DataFrame, learner: Estimator) -> DataFrame:
@@ -78,8 +86,8 @@ def replay_weekly_training(readings: DataFrame, learner: Estimator) -> DataFrame
 
     weeks = sorted(week for week, classes in known.items() if len(classes) == 2)
     schema = "reading_id bigint, week_start date, n_train bigint, label double, p_damaged double"
-    nothing = small_table(rows.sparkSession, [], schema)
-    return reduce(DataFrame.union, run_concurrently(rows.sparkSession, replay, weeks), nothing)
+    replayed = run_fits(rows.sparkSession, replay, weeks, sum(entry["count"] for entry in calendar))
+    return reduce(DataFrame.union, replayed, small_table(rows.sparkSession, [], schema))
 
 
 def eliminate_channels(rows: DataFrame, keys: Sequence[str], learner: Estimator) -> DataFrame:

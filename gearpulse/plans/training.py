@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearpulse.functions.readings import DAMAGED
-from gearpulse.ml.classifiers import save_model, score_readings, with_probability
+from gearpulse.ml.classifiers import run_fits, save_model, score_readings, with_probability
 from gearpulse.ml.deployed import count_leaf_readings, leaf_rules
 from gearpulse.ml.explain import export_trees, importance_table
 from gearpulse.ml.features import with_label
@@ -21,7 +21,6 @@ from gearpulse.sources.database import load_bronze
 from gearpulse.sources.outputs import Outputs
 from gearpulse.sources.schemas import SAMPLE_KEY
 from gearpulse.sources.tables import read_classes, read_samples
-from gearpulse.workspace import run_concurrently
 
 
 def full_study_run(
@@ -44,10 +43,11 @@ def full_study_run(
     def summary_of(recipe: Recipe) -> DataFrame:
         return run_study(bronze, recipe, outputs.section(recipe.name)).summary
 
-    summaries = reduce(DataFrame.union, run_concurrently(spark, summary_of, [GBT, FOREST, FINAL]))
+    n_rows = sum(sizes.values())
+    summaries = reduce(DataFrame.union, run_fits(spark, summary_of, [GBT, FOREST, FINAL], n_rows))
     overview = summaries.select(
         "model_name",
-        F.lit(sum(sizes.values())).cast("bigint").alias("n_rows"),
+        F.lit(n_rows).cast("bigint").alias("n_rows"),
         F.lit(sizes.get(DAMAGED, 0)).cast("bigint").alias("n_damaged"),
         *summaries.drop("model_name").columns,
     )
@@ -124,7 +124,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     def tuned(recipe: Recipe) -> tuple[str, PipelineModel]:
         return recipe.name, recipe.tune(samples).model
 
-    return importance_table(spark, dict(run_concurrently(spark, tuned, [GBT, FOREST])))
+    return importance_table(spark, dict(run_fits(spark, tuned, [GBT, FOREST], samples.count())))
 
 
 def tree_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -141,6 +141,7 @@ def tree_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None
         return counts.join(leaf_rules(trees), ["tree_id", "node_no"])
 
     tree_no = F.col("tree_id").cast("int").alias("tree_no")
-    return reduce(DataFrame.union, run_concurrently(spark, rules_of, [GBT, FOREST])).select(
+    rules = run_fits(spark, rules_of, [GBT, FOREST], samples.count())
+    return reduce(DataFrame.union, rules).select(
         "model_name", tree_no, "leaf_no", "rule_text", "leaf_value", "n", "n_damaged"
     )
