@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from gearpulse.functions.readings import (
     is_flagged,
     label_number,
 )
+from gearpulse.operators.ordering import SLICE, SlicedRows, slice_groups
 from gearpulse.workspace import small_table
 
 
@@ -58,6 +60,26 @@ def distinct_readings(feed: DataFrame, *conditions: Column) -> DataFrame:
     return readings.withColumn("reading_type", class_name(F.col("label")))
 
 
+def readings_by_turbine(feed: DataFrame) -> SlicedRows:
+    """The distinct readings of a stored feed, partitioned by turbine and time slice.
+
+    ``deliveries`` counts each reading's rows. Repeats share turbine and time, so one shuffle serves
+    both to drop them and to bring a turbine's readings together for windows and aggregates. Only
+    if the sample shows a flood of one reading are repeats combined in a shuffle of their own.
+    """
+    sliced = slice_groups(feed, ["asset_id"], ["ts", "reading_id"], guide=feed)
+    key = ["asset_id", SLICE, "reading_id"]
+    firsts = [F.first(name).alias(name) for name in sliced.rows.columns if name not in key]
+
+    def combined(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(*firsts, F.sum("deliveries").alias("deliveries"))
+
+    deliveries = sliced.rows.withColumn("deliveries", F.lit(1))
+    if sliced.has_oversized_tie():
+        deliveries = combined(deliveries)
+    return replace(sliced, rows=combined(deliveries.repartition("asset_id", SLICE)))
+
+
 def on_timeline(feed: DataFrame) -> DataFrame:
     """The deliveries that have a turbine, a time and a finite alert channel."""
     usable = feed.where(has_asset() & has_time() & is_finite(ALERT_CHANNEL))

@@ -36,13 +36,20 @@ _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class SlicedRows:
-    """Rows with two more columns: ``SLICE``, which never falls along a group's order, and
-    ``IS_CUT``, which is false if the row's group lies wholly in one slice."""
+    """Rows whose oversized groups are cut into slices.
+
+    They have two more columns: ``SLICE`` never falls along a group's order, and ``IS_CUT`` is
+    false if the row's group lies wholly in one slice. ``cuts`` are the sort keys between slices.
+    """
 
     rows: DataFrame
     group: Sequence[str]
     order: Sequence[str]
-    has_cuts: bool
+    cuts: Sequence[str]
+
+    def has_oversized_tie(self) -> bool:
+        """Whether one sort key fills a slice by itself, so that no cut can divide its rows."""
+        return len(set(self.cuts)) < len(self.cuts)
 
     def window(self) -> WindowSpec:
         """The rows of one group within one slice, in order."""
@@ -68,12 +75,12 @@ def slice_groups(
     cuts = _sample_cuts(guide.select(key.alias("key")), n_rows)
     if not cuts:
         whole = rows.withColumns({IS_CUT: F.lit(False), SLICE: F.lit(0)})
-        return SlicedRows(whole, group, order, has_cuts=False)
+        return SlicedRows(whole, group, order, cuts=[])
 
     marked = rows.withColumn(IS_CUT, group_id.isin(sorted({cut.group for cut in cuts})))
     keyed = marked.withColumn("_key", F.when(F.col(IS_CUT), key))
-    sliced = _with_slice(keyed, [cut.text for cut in cuts]).drop("_key")
-    return SlicedRows(sliced, group, order, has_cuts=True)
+    texts = [cut.text for cut in cuts]
+    return SlicedRows(_with_slice(keyed, texts).drop("_key"), group, order, texts)
 
 
 def _sample_cuts(keys: DataFrame, n_rows: int) -> list[Row]:
@@ -167,7 +174,7 @@ def with_running(
     result = sliced.rows.withColumns(
         {name: spec.aggregate(spec.value).over(frames[spec.span]) for name, spec in columns.items()}
     )
-    if sliced.has_cuts:
+    if sliced.cuts:
         others = F.broadcast(_other_slices(sliced, columns))
         same_slice = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in (*group, SLICE)]
         result = result.join(others, same_slice, "left").withColumns(

@@ -16,8 +16,8 @@ from gearpulse.functions.readings import (
     rejection_reason,
 )
 from gearpulse.functions.times import hours, seconds_between
-from gearpulse.operators.feed import drop_repeats
-from gearpulse.operators.ordering import IS_CUT, SLICE, SlicedRows, slice_groups
+from gearpulse.operators.feed import readings_by_turbine
+from gearpulse.operators.ordering import IS_CUT, SLICE, SlicedRows
 from gearpulse.workspace import materialize
 
 ACCEPTED = "accepted"
@@ -32,13 +32,8 @@ def with_outcome(readings: DataFrame) -> DataFrame:
 def feed_quality(feed: DataFrame, late_after_hours: int = 1) -> DataFrame:
     """Per turbine: deliveries, readings, faulty and late readings, and the longest silence."""
     is_late = F.col("sent_at") > F.col("ts") + hours(late_after_hours)
-    readings = feed.groupBy("reading_id").agg(
-        F.first("asset_id").alias("asset_id"),
-        F.first("ts").alias("ts"),
-        F.first(~has_all_channels()).alias("has_bad_channel"),
-        F.first(is_late).alias("is_late"),
-        F.count("*").alias("deliveries"),
-    )
+    faults = {"has_bad_channel": ~has_all_channels(), "is_late": is_late}
+    sliced = readings_by_turbine(feed.withColumns(faults))
     counts = {
         "n_rows": F.sum("deliveries"),
         "n_readings": F.count("*"),
@@ -46,7 +41,6 @@ def feed_quality(feed: DataFrame, late_after_hours: int = 1) -> DataFrame:
         "n_bad_channel": F.count_if("has_bad_channel"),
         "n_late": F.count_if("is_late"),
     }
-    sliced = slice_groups(readings, ["asset_id"], ["ts", "reading_id"], guide=feed)
     slices = (
         sliced.rows.withColumn("previous_ts", F.lag("ts").over(sliced.window()))
         .groupBy("asset_id", SLICE)
@@ -92,11 +86,8 @@ def frozen_runs(feed: DataFrame, min_length: int = 5) -> DataFrame:
     """
     if min_length < 2:
         raise ValueError("It takes at least two readings to repeat a value.")
-    placed = feed.where(has_asset() & has_time())
-    finite = [finite_or_null(name).alias(name) for name in CHANNELS]
-    readings = drop_repeats(placed.select("asset_id", "ts", "reading_id", *finite))
-    sliced = slice_groups(readings, ["asset_id"], ["ts", "reading_id"], guide=placed)
-    pieces = _runs_within_slices(sliced)
+    finite = feed.withColumns({name: finite_or_null(name) for name in CHANNELS})
+    pieces = _runs_within_slices(readings_by_turbine(finite.where(has_asset() & has_time())))
     candidates = pieces.where(F.col("at_edge") | (F.col("n") >= min_length))
     return _join_across_slices(candidates).where(F.col("n") >= min_length)
 

@@ -35,3 +35,6 @@ LABEL_NUMBERS = """
     SELECT reading_id, reading_type,
            (dense_rank() OVER (ORDER BY n DESC, reading_type) - 1)::DOUBLE AS label
     FROM counted"""
+
+READINGS_TO_SPLIT = f"""
+    SELECT reading_id, reading_type FROM {COMPLETE} WHERE reading_type IS NOT NULL"""

@@ -1,6 +1,8 @@
 """The exact results of the evaluation jobs, stated in DuckDB SQL."""
 
+from gearpulse.functions.readings import CHANNELS
 from gearpulse.plans.common_sql import (
+    ALL_FINITE,
     CHANNEL_NAMES,
     CONFUSION,
     CURRENT_RECORDS,
@@ -11,13 +13,21 @@ from gearpulse.plans.common_sql import (
     record_text,
 )
 
-_JUDGED = f"(FROM {LABELLED} WHERE isfinite(an9))"
+_FLAG_EXAMPLES = f"(FROM {LABELLED} WHERE isfinite(an9))"
 _AMPLITUDES = f"(SELECT *, abs(x) AS score FROM {channel_values(LABELLED)})"
 
 CHANNEL_AUROCS = f"""
     SELECT channel, coalesce(n_damaged, 0) AS n_damaged, coalesce(n_healthy, 0) AS n_healthy, auroc
     FROM {CHANNEL_NAMES} LEFT JOIN {rank_auroc(_AMPLITUDES, "channel")} USING (channel)"""
 
+_ENERGIES = f"""(
+    SELECT date_trunc('week', ts)::DATE AS week_start, reading_type,
+           {" + ".join(f"{name} * {name}" for name in CHANNELS)} AS score
+    FROM {LABELLED} WHERE ts IS NOT NULL AND {ALL_FINITE})"""
+
+# The exact values that the weekly estimates must come close to.
+WEEKLY_ENERGY_AUROCS = f"SELECT * FROM {rank_auroc(_ENERGIES, 'week_start')} ORDER BY week_start"
+
 FLAG_ACCURACY = f"""
     SELECT count(*) AS n, count(*) - count(*) FILTER (isfinite(an9)) AS n_unscored,
            avg(CASE WHEN isfinite(an9) AND flagged = (reading_type = 'DAMAGED') THEN 1 ELSE 0 END)
@@ -28,14 +38,14 @@ FLAG_ACCURACY = f"""
 FLAG_METRICS = f"""
     SELECT *, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall,
            2 * tp / nullif(2 * tp + fp + fn, 0) AS f1
-    FROM (SELECT {CONFUSION} FROM {_JUDGED})"""
+    FROM (SELECT {CONFUSION} FROM {_FLAG_EXAMPLES})"""
 
 ROC_POINTS = f"""
     WITH points AS (
         SELECT DISTINCT abs(an9) AS threshold,
                count(*) FILTER (reading_type = 'DAMAGED') OVER falling AS tp,
                count(*) FILTER (reading_type = 'HEALTHY') OVER falling AS fp
-        FROM {_JUDGED} WINDOW falling AS (ORDER BY abs(an9) DESC))
+        FROM {_FLAG_EXAMPLES} WINDOW falling AS (ORDER BY abs(an9) DESC))
     SELECT *, tp / nullif(max(tp) OVER (), 0) AS tpr, fp / nullif(max(fp) OVER (), 0) AS fpr,
            tp / (tp + fp) AS precision
     FROM points"""
@@ -46,7 +56,7 @@ FLAG_METRICS_BY_MAKER = f"""
         FROM {CURRENT_RECORDS})
     SELECT *, tp / nullif(tp + fn, 0) AS recall, fp / nullif(fp + tn, 0) AS false_alarm_rate
     FROM (SELECT gearbox_manufacturer, count(DISTINCT asset_id) AS n_assets, {CONFUSION}
-          FROM {_JUDGED} LEFT JOIN makers USING (asset_id) GROUP BY gearbox_manufacturer)"""
+          FROM {_FLAG_EXAMPLES} LEFT JOIN makers USING (asset_id) GROUP BY gearbox_manufacturer)"""
 
 DETECTION_DELAYS = f"""
     WITH onsets AS (

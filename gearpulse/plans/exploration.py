@@ -12,7 +12,7 @@ from gearpulse.functions.readings import has_asset, has_label, has_time
 from gearpulse.functions.times import date_of
 from gearpulse.operators import distributions, profiles
 from gearpulse.operators.distributions import CLASS_CHANNEL, ranked_values
-from gearpulse.operators.feed import distinct_readings, with_clean_label
+from gearpulse.operators.feed import distinct_readings, readings_by_turbine, with_clean_label
 from gearpulse.sources.outputs import Outputs
 from gearpulse.sources.tables import read_feed, read_samples
 from gearpulse.workspace import materialize, run_together
@@ -120,7 +120,7 @@ def approx_quantiles_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_asset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every turbine's usual range per channel, each quantile within 0.5% in rank."""
     named = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
-    readings = distinct_readings(read_feed(spark, data_dir), has_asset())
+    readings = readings_by_turbine(read_feed(spark, data_dir).where(has_asset())).rows
     sketched = profiles.sketch_quantiles(readings, ["asset_id"], named.values(), rank_error=0.005)
     estimates = [F.get("estimates", place).alias(name) for place, name in enumerate(named)]
     return sketched.select("asset_id", "channel", "n", "min_value", *estimates, "max_value")

@@ -121,3 +121,12 @@ DAILY_DRIFT = f"""
         FROM grid LEFT JOIN binned USING (reading_date, channel, bin)
                   LEFT JOIN baseline USING (channel, bin))
     SELECT reading_date, channel, n, sum((a - b) * ln(a / b)) AS psi FROM shares GROUP BY ALL"""
+
+# The sorted values in which the ranks of estimated quantiles are looked up.
+SORTED_VALUES_BY_CLASS = f"""
+    SELECT reading_type AS key, channel, list(x ORDER BY x) AS sorted
+    FROM {_FLEET_VALUES} GROUP BY ALL"""
+
+SORTED_VALUES_BY_TURBINE = f"""
+    SELECT asset_id AS key, channel, list(x ORDER BY x) AS sorted
+    FROM {channel_values(READINGS)} WHERE asset_id IS NOT NULL GROUP BY ALL"""

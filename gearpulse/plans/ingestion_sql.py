@@ -62,6 +62,8 @@ READING_OUTCOMES = f"""
            nullif(concat_ws(',', {_BAD_NAMES}), '') AS bad_channels
     FROM {READINGS}"""
 
+ARCHIVED_READINGS = "SELECT DISTINCT * FROM fleet_readings"
+
 ARCHIVE_CONTENTS = f"""
     SELECT date_trunc('week', sent_at)::DATE AS load_week, ts::DATE AS reading_date,
            count(*) AS n_readings, count(DISTINCT asset_id) AS n_assets,
@@ -78,6 +80,15 @@ REVIEWED_LABELS = f"""
            CASE WHEN review_id IS NULL THEN reading_type ELSE verdict END AS reading_type, review_id
     FROM {READINGS} LEFT JOIN winners USING (reading_id)"""
 
+READINGS_WITHOUT_LABEL = "SELECT DISTINCT * EXCLUDE (reading_type) FROM fleet_readings"
+
+UNUSABLE_REVIEWS = f"""
+    SELECT *, CASE WHEN reading_id NOT IN (SELECT reading_id FROM fleet_readings)
+                   THEN 'unknown_reading'
+                   WHEN reading_type IS NOT NULL AND {CLEAN_LABEL} IS NULL
+                   THEN 'invalid_label' END AS reason
+    FROM label_reviews WHERE reason IS NOT NULL"""
+
 FEED_QUALITY = f"""
     WITH readings AS (SELECT *, count(*) AS copies FROM fleet_readings GROUP BY ALL),
     gaps AS (

@@ -12,6 +12,7 @@ from gearpulse.plans.common_sql import (
     is_json_object,
     record_text,
 )
+from gearpulse.plans.ingestion_sql import READING_OUTCOMES
 
 _ELEMENT_CHANNELS = ", ".join(
     f"""CASE WHEN json_type(element, '$.{name.upper()}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
@@ -38,6 +39,14 @@ GATEWAY_READINGS = rf"""
         FROM elements)
     SELECT * FROM typed WHERE asset_id IS NOT NULL AND ts IS NOT NULL AND {ALL_FINITE}"""
 
+SCORED_READINGS = f"SELECT reading_id, asset_id, ts FROM {READINGS} WHERE {ALL_FINITE}"
+
+UNSCORED_READINGS = f"SELECT reading_id FROM {READINGS} WHERE NOT {ALL_FINITE}"
+
+UNMONITORED_READINGS = f"""
+    SELECT reading_id, outcome FROM ({READING_OUTCOMES}) WHERE outcome <> 'accepted'
+"""
+
 SLIDING_ALERTS = f"""
     SELECT asset_id, window_start, window_start + INTERVAL 24 HOUR AS window_end, count(*) AS n,
            count(*) FILTER (flagged) AS n_flagged

@@ -11,7 +11,13 @@ from gearpulse.ml import prognosis
 from gearpulse.operators import servicing
 from gearpulse.operators.alerts import service_order
 from gearpulse.operators.assets import service_dates
-from gearpulse.operators.feed import distinct_readings, flag_timeline, on_timeline
+from gearpulse.operators.feed import (
+    distinct_readings,
+    flag_timeline,
+    on_timeline,
+    readings_by_turbine,
+    with_clean_label,
+)
 from gearpulse.sources.tables import read_feed, read_table
 
 
@@ -19,6 +25,11 @@ def _services(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_dates(read_table(spark, data_dir, "asset_records"))
 
 
+def _turbine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    placed = read_feed(spark, data_dir).where(has_asset() & has_time())
+    return readings_by_turbine(with_clean_label(placed)).rows
+
+
 def maintenance_priority(spark: SparkSession, data_dir: str, lookback_days: int = 7) -> DataFrame:
     """List the twenty turbines to service first, by their recent share of flagged readings."""
     feed = read_feed(spark, data_dir)
@@ -40,11 +51,10 @@ def damage_by_service_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def damage_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict, day by day, which still healthy turbines will show damage within three days."""
-    readings = distinct_readings(read_feed(spark, data_dir), has_asset(), has_time())
-    return prognosis.early_warnings(readings)
+    return prognosis.early_warnings(_turbine_readings(spark, data_dir))
 
 
 def remaining_life_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each turbine's days until damage, and propose a window in which to service it."""
-    readings = distinct_readings(read_feed(spark, data_dir), has_asset(), has_time())
+    readings = _turbine_readings(spark, data_dir)
     return prognosis.maintenance_windows(readings, _services(spark, data_dir))

@@ -1,6 +1,6 @@
-"""The results of the maintenance jobs that involve no model, stated in DuckDB SQL."""
+"""The maintenance jobs' results, as far as they involve no model, stated in DuckDB SQL."""
 
-from gearpulse.plans.common_sql import PLACED, SERVICES, TIMELINE
+from gearpulse.plans.common_sql import ALL_FINITE, PLACED, SERVICES, TIMELINE
 
 SERVICE_ORDER = f"""
     WITH shares AS (
@@ -31,3 +31,14 @@ DAMAGE_BY_SERVICE_AGE = f"""
     FROM (SELECT *, ts::DATE AS date FROM {PLACED} WHERE reading_type IS NOT NULL) r
     ASOF LEFT JOIN {SERVICES} s ON r.asset_id = s.asset_id AND r.date > s.service_date
     GROUP BY age_from_days"""
+
+DAYS_BEFORE_DAMAGE = f"""
+    SELECT DISTINCT asset_id, ts::DATE AS reading_date,
+           coalesce(onset - ts::DATE <= 3, false)::DOUBLE AS label
+    FROM (SELECT *, min(ts::DATE) FILTER (reading_type = 'DAMAGED') OVER turbine AS onset,
+                 max(ts::DATE) OVER () AS last_date
+          FROM {PLACED} WINDOW turbine AS (PARTITION BY asset_id))
+    WHERE {ALL_FINITE} AND coalesce(ts::DATE < onset, true) AND ts::DATE <= last_date - 3"""
+
+LATEST_TURBINE_DAYS = f"""
+    SELECT asset_id, max(ts)::DATE AS as_of_date FROM {PLACED} WHERE {ALL_FINITE} GROUP BY ALL"""

@@ -46,6 +46,8 @@ FLAT_RECORDS = f"""
            {record_date("data.InstallationDate")} AS installation_date
     FROM {RECORDS}"""
 
+MALFORMED_RECORDS = f"SELECT * EXCLUDE (body) FROM {RECORDS} WHERE body IS NULL"
+
 CURRENT_ASSETS = f"""
     SELECT asset_id, record_id, modified_at,
            {record_text("data.ContractedMaintenanceProvider")} AS provider,

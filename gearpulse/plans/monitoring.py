@@ -11,7 +11,7 @@ from gearpulse.functions.readings import has_asset, has_time, is_flagged
 from gearpulse.operators import alerts, quality, vibration
 from gearpulse.operators.assets import current_versions
 from gearpulse.operators.baselines import clipped_baselines
-from gearpulse.operators.feed import distinct_readings, flag_timeline
+from gearpulse.operators.feed import flag_timeline, readings_by_turbine
 from gearpulse.sources.tables import read_feed, read_table
 
 
@@ -27,8 +27,8 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_daily_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the feed to level, peak and crest factor per turbine, day and channel."""
-    readings = distinct_readings(read_feed(spark, data_dir), has_asset(), has_time())
-    return vibration.daily_indicators(readings)
+    feed = read_feed(spark, data_dir).where(has_asset() & has_time())
+    return vibration.daily_indicators(readings_by_turbine(feed).rows)
 
 
 def rolling_vibration_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def degradation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_asset_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each turbine's normal level per channel, by dropping outliers until none is left."""
-    return clipped_baselines(distinct_readings(read_feed(spark, data_dir), has_asset()))
+    feed = read_feed(spark, data_dir).where(has_asset())
+    return clipped_baselines(readings_by_turbine(feed).rows)
 
 
 def silent_turbines(spark: SparkSession, data_dir: str, min_hours: int = 48) -> DataFrame:

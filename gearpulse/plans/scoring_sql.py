@@ -1,9 +1,12 @@
-"""The results of the jobs on deployed models, stated in DuckDB SQL."""
+"""The scoring jobs' results, as far as they involve no training, stated in DuckDB SQL."""
 
 from gearpulse.functions.readings import CHANNELS
 from gearpulse.plans.common_sql import (
+    ALL_FINITE,
+    CHANNEL_LIST,
     CLEAN_LABEL,
     COMPLETE,
+    READINGS,
     WITH_MODEL_SCORES,
     rank_auroc,
     with_model_scores,
@@ -12,6 +15,14 @@ from gearpulse.plans.common_sql import (
 _LABELLED_SCORES = "(FROM scores WHERE reading_type IS NOT NULL)"
 _MODELS = "(SELECT DISTINCT model_name FROM model_trees)"
 
+SCORABLE_READINGS = f"SELECT reading_id, {CHANNEL_LIST}, reading_type FROM {COMPLETE}"
+
+# Which readings get a score: in place of the two scores stands whether each is there.
+SCORE_COVERAGE = f"""
+    SELECT reading_id, asset_id, ts, {ALL_FINITE} AS is_scored,
+           is_scored AS p_damaged, is_scored AS prediction
+    FROM {READINGS}"""
+
 MODEL_SCORES = f"""{WITH_MODEL_SCORES}
     SELECT reading_id, model_name, score AS p_damaged, (score > 0.5)::DOUBLE AS prediction
     FROM scores"""

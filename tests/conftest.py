@@ -1,5 +1,6 @@
 """The Spark session and the folders that the tests share."""
 
+import math
 import os
 from pathlib import Path
 
@@ -21,6 +22,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -30,8 +33,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(autouse=True)
-def small_slices(monkeypatch):
-    """Have even the tests' few rows cut into slices, as large tables are."""
+def small_slices(spark, monkeypatch):
+    """Have even the tests' few rows cut into slices, as large tables are, on any machine."""
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(ordering, "SLICES_PER_CORE", math.ceil(32 / cores))
     monkeypatch.setattr(ordering, "MIN_ROWS_PER_SLICE", 1)
 
 

@@ -11,9 +11,8 @@ from gearpulse.ml.features import fit_featurizer, scaled_channels
 from gearpulse.operators import sampling
 from gearpulse.operators.generation import PROFILES, ChannelProfile, generate_readings
 from gearpulse.plans import datasets, datasets_sql
-from gearpulse.plans.common_sql import COMPLETE
 from gearpulse.sources.schemas import SAMPLE_KEY, SAMPLES
-from gearpulse.sources.tables import read_samples
+from gearpulse.sources.tables import read_samples, read_table
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, frame
 
@@ -28,8 +27,8 @@ def assert_share(is_in, share, deviations):
 )
 def test_generated_readings_follow_their_profiles(spark, data_dir, job, reading_type):
     generated = job(spark, data_dir)
-    source = f"SELECT id, reading_type FROM {reading_type.lower()}_readings"
-    assert_matches_sql(generated.select("id", "reading_type"), data_dir, source)
+    source = read_table(spark, data_dir, f"{reading_type.lower()}_readings")
+    assert_same_rows(generated.select(*SAMPLE_KEY).collect(), source.select(*SAMPLE_KEY).collect())
     rows = frame(generated)[list(CHANNELS)]
     noise = 5 / math.sqrt(len(rows))
     for channel, profile in PROFILES[reading_type].items():
@@ -78,8 +77,7 @@ def test_shuffle_is_a_permutation_unrelated_to_the_rows(spark, data_dir):
 
 def test_fleet_split_takes_each_usable_reading_once(spark, data_dir, outputs):
     split = datasets.train_test_split(spark, data_dir, outputs.folder)
-    usable = f"SELECT reading_id, reading_type FROM {COMPLETE} WHERE reading_type IS NOT NULL"
-    assert_matches_sql(split.drop("split"), data_dir, usable)
+    assert_matches_sql(split.drop("split"), data_dir, datasets_sql.READINGS_TO_SPLIT)
     rows = frame(split)
     for _, members in rows.groupby("reading_type"):
         assert_share(members.split == "test", 0.2, 2)

@@ -9,17 +9,10 @@ from gearpulse.ml.classifiers import random_forest
 from gearpulse.ml.features import with_label
 from gearpulse.ml.validation import replay_weekly_training, score_unseen_assets
 from gearpulse.operators.feed import distinct_readings
-from gearpulse.plans import experiments
-from gearpulse.plans.common_sql import COMPLETE
-from gearpulse.plans.master_data_sql import READINGS_WITH_RECORD_IN_FORCE
+from gearpulse.plans import experiments, experiments_sql
 from gearpulse.sources.tables import read_feed, read_samples
 from tests.compare import assert_matches_sql, assert_same_rows, auroc, frame
 
-EXAMPLES = f"""(
-    SELECT *, (reading_type = 'DAMAGED')::DOUBLE AS label,
-           date_trunc('week', ts)::DATE AS week_start
-    FROM {COMPLETE} WHERE reading_type IS NOT NULL)"""
-
 
 def test_logistic_coefficients_are_the_minimum_found_by_newtons_method(spark, filled_dir):
     samples = frame(with_label(read_samples(spark, filled_dir)))
@@ -58,10 +51,8 @@ def test_channels_are_eliminated_one_by_one(spark, data_dir):
 
 def test_asset_features_come_from_the_record_in_force(spark, any_dir):
     scored = experiments.forest_with_asset_features(spark, any_dir)
-    expected = f"""
-        SELECT reading_id, record_id, label
-        FROM {EXAMPLES} JOIN ({READINGS_WITH_RECORD_IN_FORCE}) USING (reading_id)"""
-    assert_matches_sql(scored.where("p_damaged >= 0").drop("split", "p_damaged"), any_dir, expected)
+    fixed = scored.where("p_damaged BETWEEN 0 AND 1").drop("split", "p_damaged")
+    assert_matches_sql(fixed, any_dir, experiments_sql.EXAMPLES_WITH_RECORD)
 
 
 def test_asset_features_keep_the_model_good(spark, data_dir):
@@ -71,8 +62,8 @@ def test_asset_features_keep_the_model_good(spark, data_dir):
 
 def test_the_model_carries_over_to_unseen_turbines(spark, data_dir):
     scored = experiments.unseen_asset_validation(spark, data_dir)
-    expected = f"SELECT reading_id, asset_id, label FROM {EXAMPLES} WHERE asset_id IS NOT NULL"
-    assert_matches_sql(scored.drop("fold", "p_damaged"), data_dir, expected)
+    fixed = scored.drop("fold", "p_damaged")
+    assert_matches_sql(fixed, data_dir, experiments_sql.EXAMPLES_WITH_TURBINE)
     rows = frame(scored)
     assert set(rows.groupby("asset_id").fold.nunique()) == {1} and set(rows.fold) == {0, 1, 2}
     assert auroc(rows.p_damaged, rows.label) >= 0.84
@@ -87,16 +78,8 @@ def test_a_turbine_is_scored_only_by_what_others_teach(spark):
 
 
 def test_each_week_is_trained_on_what_had_arrived(spark, any_dir):
-    expected = f"""
-        WITH weeks AS (
-            SELECT w.week_start, count(*) AS n_train
-            FROM (SELECT DISTINCT week_start FROM {EXAMPLES}) w
-            JOIN {EXAMPLES} ON ts < w.week_start AND sent_at < w.week_start
-            GROUP BY ALL HAVING count(DISTINCT label) = 2)
-        SELECT reading_id, week_start, n_train, label
-        FROM {EXAMPLES} JOIN weeks USING (week_start)"""
     scored = experiments.weekly_retrain_backtest(spark, any_dir)
-    assert_matches_sql(scored.drop("p_damaged"), any_dir, expected)
+    assert_matches_sql(scored.drop("p_damaged"), any_dir, experiments_sql.EXAMPLES_WITH_PAST)
 
 
 def test_a_weeks_own_labels_do_not_affect_its_scores(spark, data_dir):

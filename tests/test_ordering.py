@@ -50,10 +50,10 @@ def test_running_aggregates_equal_a_plain_window(skewed, group):
     assert_same_rows(with_running(skewed, group, order, running).collect(), expected.collect())
 
 
-def test_hot_groups_are_cut_and_small_ones_stay_whole(spark, skewed):
+def test_hot_groups_are_cut_and_small_ones_stay_whole(skewed):
     rows = slice_groups(skewed, ["key"], ["time", "id"]).rows
     largest = rows.groupBy("key", SLICE).count().agg(F.max("count")).first()[0]
-    assert largest < N_ROWS / spark.sparkContext.defaultParallelism
+    assert largest < N_ROWS / 8
     assert {row.key for row in rows.where(IS_CUT).select("key").distinct().collect()} == {1, None}
 
 

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from gearpulse.operators.feed import readings_by_turbine
 from gearpulse.plans import datasets, evaluation, exploration, ingestion, master_data, monitoring
+from gearpulse.sources.tables import read_feed
 from tests.compare import plan_of
 
 
@@ -39,3 +41,9 @@ def test_a_busy_turbine_is_spread_over_slices(spark, awkward_dir, job):
     plan = plan_of(job(spark, awkward_dir))
     assert re.search(r"hashpartitioning\(asset_id#\w+, (date#\w+, )?_slice", plan)
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_repeats_get_a_shuffle_of_their_own_only_in_a_flood(spark, small_dir, awkward_dir):
+    for folder, n_shuffles in ((small_dir, 1), (awkward_dir, 2)):
+        plan = plan_of(readings_by_turbine(read_feed(spark, folder)).rows)
+        assert len(re.findall(r"\) Exchange", plan)) == n_shuffles

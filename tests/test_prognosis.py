@@ -11,8 +11,7 @@ from gearpulse.ml import prognosis
 from gearpulse.operators.assets import service_dates
 from gearpulse.operators.feed import distinct_readings
 from gearpulse.operators.sampling import with_group_fold
-from gearpulse.plans import maintenance
-from gearpulse.plans.common_sql import ALL_FINITE, PLACED
+from gearpulse.plans import maintenance, maintenance_sql
 from gearpulse.sources.schemas import CHANNEL_COLUMNS
 from gearpulse.sources.tables import read_feed, read_table
 from gearpulse.workspace import materialize
@@ -34,15 +33,9 @@ def one_turbine(spark, labels):
 
 
 def test_warnings_cover_the_days_whose_outcome_is_known(spark, any_dir):
-    expected = f"""
-        SELECT DISTINCT asset_id, ts::DATE AS reading_date,
-               coalesce(onset - ts::DATE <= 3, false)::DOUBLE AS label
-        FROM (SELECT *, min(ts::DATE) FILTER (reading_type = 'DAMAGED') OVER turbine AS onset,
-                     max(ts::DATE) OVER () AS last_date
-              FROM {PLACED} WINDOW turbine AS (PARTITION BY asset_id))
-        WHERE {ALL_FINITE} AND coalesce(ts::DATE < onset, true) AND ts::DATE <= last_date - 3"""
     warnings = maintenance.damage_early_warning(spark, any_dir).where("p_onset BETWEEN 0 AND 1")
-    assert_matches_sql(warnings.drop("fold", "p_onset"), any_dir, expected)
+    fixed = warnings.drop("fold", "p_onset")
+    assert_matches_sql(fixed, any_dir, maintenance_sql.DAYS_BEFORE_DAMAGE)
 
 
 def test_warnings_foresee_damage_on_unseen_turbines(spark, data_dir):
@@ -82,9 +75,8 @@ def test_short_forecasts_go_to_held_out_turbines_that_fail_soon(spark, data_dir,
 
 def test_every_turbine_gets_a_window_that_closes_in_time(spark, any_dir):
     forecast = maintenance.remaining_life_forecast(spark, any_dir)
-    latest = f"""
-        SELECT asset_id, max(ts)::DATE AS as_of_date FROM {PLACED} WHERE {ALL_FINITE} GROUP BY 1"""
-    assert_matches_sql(forecast.select("asset_id", "as_of_date"), any_dir, latest)
+    fixed = forecast.select("asset_id", "as_of_date")
+    assert_matches_sql(fixed, any_dir, maintenance_sql.LATEST_TURBINE_DAYS)
     for row in forecast.collect():
         assert 0 <= row.safe_days <= row.days_left and (row.days_left == 0) == row.is_damaged
         assert row.as_of_date < row.window_start <= row.window_end < row.window_start + timedelta(7)

@@ -9,14 +9,13 @@ from gearpulse.ml import deployed, unsupervised
 from gearpulse.operators.feed import distinct_readings
 from gearpulse.operators.generation import PROFILES, generate_readings
 from gearpulse.plans import scoring, scoring_sql
-from gearpulse.plans.common_sql import ALL_FINITE, COMPLETE, READINGS
 from gearpulse.sources.tables import read_feed, read_table
 from tests.compare import assert_matches_sql, auroc, frame, run_sql
 
 
 def with_readings(result, data_dir):
     """The result beside the channels and clean label of its readings, which must all be there."""
-    readings = run_sql(data_dir, f"SELECT * EXCLUDE (asset_id, ts) FROM {COMPLETE}").to_pandas()
+    readings = run_sql(data_dir, scoring_sql.SCORABLE_READINGS).to_pandas()
     rows = frame(result)
     assert sorted(rows.reading_id) == sorted(readings.reading_id)
     return rows.merge(readings, on="reading_id")
@@ -33,20 +32,17 @@ def test_a_saved_model_ranks_damage_and_skips_bad_channels(spark, data_dir, awkw
 
     rescored = scoring.batch_score_fleet(spark, awkward_dir, outputs.folder, outputs.path("model"))
     filled = rescored.withColumns({name: F.isnotnull(name) for name in ("p_damaged", "prediction")})
-    expected = f"""
-        SELECT reading_id, asset_id, ts, {ALL_FINITE} AS is_scored, is_scored AS p_damaged,
-               is_scored AS prediction
-        FROM {READINGS}"""
-    assert_matches_sql(filled, awkward_dir, expected)
+    assert_matches_sql(filled, awkward_dir, scoring_sql.SCORE_COVERAGE)
 
 
 def test_trees_beyond_the_broadcast_limit_are_applied_in_batches(spark, awkward_dir):
     readings = distinct_readings(read_feed(spark, awkward_dir), has_all_channels())
     trees = read_table(spark, awkward_dir, "model_trees")
     scores = deployed.score_with_trees(readings, trees, max_nodes=60)
-    expected = f"SELECT * EXCLUDE (prediction) FROM ({scoring_sql.MODEL_SCORES})"
-    columns = ["reading_id", "model_name", "p_damaged"]
-    assert_matches_sql(scores.select(columns), awkward_dir, expected)
+    predicted = scores.selectExpr(
+        "reading_id", "model_name", "p_damaged", "double(p_damaged > 0.5) AS prediction"
+    )
+    assert_matches_sql(predicted, awkward_dir, scoring_sql.MODEL_SCORES)
     counts = deployed.count_leaf_readings(readings, trees, max_nodes=60)
     assert_matches_sql(counts, awkward_dir, scoring_sql.LEAF_COUNTS)
 

@@ -8,7 +8,7 @@ from gearpulse.functions.readings import CHANNELS, has_asset
 from gearpulse.operators import distributions, metrics, profiles
 from gearpulse.operators.baselines import clipped_baselines
 from gearpulse.operators.feed import distinct_readings
-from gearpulse.plans import common_sql, evaluation, exploration, monitoring_sql
+from gearpulse.plans import evaluation, evaluation_sql, exploration, exploration_sql, monitoring_sql
 from gearpulse.sources.schemas import SAMPLES
 from gearpulse.sources.tables import read_feed
 from tests.compare import assert_matches_sql, auroc, frame, run_sql
@@ -64,20 +64,13 @@ def test_binned_auroc_turns_exact_where_scores_crowd_into_one_bin(spark):
 
 
 def test_weekly_auroc_is_within_its_error(spark, any_dir):
-    energy = " + ".join(f"{name} * {name}" for name in CHANNELS)
-    scored = f"""(
-        SELECT date_trunc('week', ts)::DATE AS week_start, reading_type, {energy} AS score
-        FROM {common_sql.COMPLETE} WHERE ts IS NOT NULL AND reading_type IS NOT NULL)"""
-    exact = run_sql(any_dir, f"FROM {common_sql.rank_auroc(scored, 'week_start')} ORDER BY 1")
+    exact = run_sql(any_dir, evaluation_sql.WEEKLY_ENERGY_AUROCS)
     estimates = sorted(evaluation.approx_auroc(spark, any_dir).collect())
     for estimate, truth in zip(estimates, exact.to_pylist(), strict=True):
         assert estimate.asDict() == truth | {"auroc": pytest.approx(truth["auroc"], rel=0.002)}
 
 
-def sorted_values(data_dir, readings, key):
-    sql = f"""
-        SELECT {key} AS key, channel, list(x ORDER BY x) AS sorted
-        FROM {common_sql.channel_values(readings)} WHERE {key} IS NOT NULL GROUP BY ALL"""
+def sorted_values(data_dir, sql):
     groups = run_sql(data_dir, sql).to_pylist()
     return {(group["key"], group["channel"]): np.array(group["sorted"]) for group in groups}
 
@@ -89,7 +82,7 @@ def assert_rank_within(values, estimate, p, error):
 
 
 def test_class_percentiles_are_within_their_rank_error(spark, any_dir):
-    groups = sorted_values(any_dir, common_sql.READINGS, "reading_type")
+    groups = sorted_values(any_dir, exploration_sql.SORTED_VALUES_BY_CLASS)
     estimates = frame(exploration.approx_quantiles_by_label(spark, any_dir)).sort_values("pct")
     assert len(estimates) == 99 * len(groups)
     for key, rows in estimates.groupby(["reading_type", "channel"]):
@@ -99,7 +92,7 @@ def test_class_percentiles_are_within_their_rank_error(spark, any_dir):
 
 
 def test_turbine_ranges_are_within_their_rank_error(spark, any_dir):
-    groups = sorted_values(any_dir, common_sql.READINGS, "asset_id")
+    groups = sorted_values(any_dir, exploration_sql.SORTED_VALUES_BY_TURBINE)
     ranges = exploration.approx_asset_ranges(spark, any_dir).collect()
     assert len(ranges) == len(groups)
     for asset_id, channel, n, *points in ranges:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from gearpulse.operators.uploads import check_samples
 from gearpulse.plans import ingestion, ingestion_sql, master_data, master_data_sql, scoring
-from gearpulse.plans.common_sql import READINGS, RECORDS
 from gearpulse.sources.database import reset_database
 from gearpulse.sources.files import EXPORT_COLUMNS, read_labelled_files, read_upload_lines
 from gearpulse.sources.increments import IncrementalTable, KeyedTable
@@ -98,7 +97,7 @@ def test_weekly_load_tops_up_an_open_week_and_redoes_a_broken_one(spark, awkward
         contents = ingestion.incremental_fleet_load(spark, awkward_dir, outputs.folder)
     assert_matches_sql(contents, awkward_dir, ingestion_sql.ARCHIVE_CONTENTS)
     stored = archive.readings.read().select(feed.columns)
-    assert_matches_sql(stored, awkward_dir, "SELECT DISTINCT * FROM fleet_readings")
+    assert_matches_sql(stored, awkward_dir, ingestion_sql.ARCHIVED_READINGS)
     assert first_week_files <= set(stored.inputFiles())
 
 
@@ -113,15 +112,8 @@ def test_reviews_merge_in_any_order_and_change_only_labels(spark, awkward_dir, o
     labels = stored.select("reading_id", "reading_type", "review_id")
     assert_matches_sql(labels, awkward_dir, ingestion_sql.REVIEWED_LABELS)
     others = stored.select(feed.drop("reading_type").columns)
-    unchanged = f"SELECT * EXCLUDE (reading_type, flagged) FROM {READINGS}"
-    assert_matches_sql(others, awkward_dir, unchanged)
-    unusable = """
-        SELECT *, CASE WHEN reading_id NOT IN (SELECT reading_id FROM fleet_readings)
-                       THEN 'unknown_reading'
-                       WHEN upper(trim(reading_type)) NOT IN ('HEALTHY', 'DAMAGED')
-                       THEN 'invalid_label' END AS reason
-        FROM label_reviews WHERE reason IS NOT NULL"""
-    assert_matches_sql(store.unusable.read(), awkward_dir, unusable)
+    assert_matches_sql(others, awkward_dir, ingestion_sql.READINGS_WITHOUT_LABEL)
+    assert_matches_sql(store.unusable.read(), awkward_dir, ingestion_sql.UNUSABLE_REVIEWS)
 
 
 def test_master_versions_apply_in_any_order(spark, awkward_dir, outputs):
@@ -129,8 +121,7 @@ def test_master_versions_apply_in_any_order(spark, awkward_dir, outputs):
     for remainder in (1, 2, 0, 2):
         master.apply(records.where(F.col("record_id") % 3 == remainder))
     assert_matches_sql(master.current.read(), awkward_dir, master_data_sql.CURRENT_ASSETS)
-    malformed = f"SELECT * EXCLUDE (body) FROM {RECORDS} WHERE body IS NULL"
-    assert_matches_sql(master.quarantine.read(), awkward_dir, malformed)
+    assert_matches_sql(master.quarantine.read(), awkward_dir, master_data_sql.MALFORMED_RECORDS)
     again = master_data.asset_master_upsert(spark, awkward_dir, outputs.folder, n_increments=3)
     assert_matches_sql(again, awkward_dir, master_data_sql.CURRENT_ASSETS)
 

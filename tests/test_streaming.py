@@ -4,8 +4,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gearpulse.plans import live, live_sql
-from gearpulse.plans.common_sql import ALL_FINITE, COMPLETE, READINGS
-from gearpulse.plans.ingestion_sql import READING_OUTCOMES
 from gearpulse.sources.increments import IncrementalTable
 from gearpulse.sources.tables import read_samples, stream_table
 from gearpulse.streaming.alerting import SlidingAlerts
@@ -107,8 +105,7 @@ def test_gateway_faults_are_quarantined_with_their_reason(spark, awkward_dir, ou
 def test_monitoring_sets_unusable_readings_aside(spark, awkward_dir, outputs):
     live.stream_monitor_and_notify(spark, awkward_dir, outputs.folder)
     set_aside = spark.read.parquet(outputs.path("quarantine")).select("reading_id", "outcome")
-    expected = f"SELECT reading_id, outcome FROM ({READING_OUTCOMES}) WHERE outcome <> 'accepted'"
-    assert_matches_sql(set_aside, awkward_dir, expected)
+    assert_matches_sql(set_aside, awkward_dir, live_sql.UNMONITORED_READINGS)
 
 
 def test_an_unknown_model_raises_no_alerts_but_a_warning(spark, awkward_dir, caplog):
@@ -130,11 +127,10 @@ def test_stream_and_batch_give_the_same_scores(spark, inbox, outputs):
         deliver(inbox, part, n_parts=2)
         scored = live.stream_score_fleet(spark, inbox, outputs.folder)
     agreeing = scored.where("p_damaged = p_batch AND prediction = int(p_damaged > 0.5)")
-    expected = f"SELECT reading_id, asset_id, ts FROM {COMPLETE}"
-    assert_matches_sql(agreeing.select("reading_id", "asset_id", "ts"), inbox, expected)
+    fixed = agreeing.select("reading_id", "asset_id", "ts")
+    assert_matches_sql(fixed, inbox, live_sql.SCORED_READINGS)
     set_aside = spark.read.parquet(outputs.path("quarantine")).select("reading_id")
-    faulty = f"SELECT reading_id FROM {READINGS} WHERE NOT {ALL_FINITE}"
-    assert_matches_sql(set_aside, inbox, faulty)
+    assert_matches_sql(set_aside, inbox, live_sql.UNSCORED_READINGS)
 
 
 def test_only_a_better_model_takes_over_the_running_stream(spark, inbox, outputs):

@@ -16,14 +16,11 @@ from gearpulse.ml.features import with_label
 from gearpulse.ml.study import FINAL, GBT
 from gearpulse.ml.tuning import Scores, tune
 from gearpulse.plans import training
-from gearpulse.plans.common_sql import SAMPLES
+from gearpulse.plans.training_sql import SAMPLE_LABELS
 from gearpulse.sources.schemas import SAMPLE_KEY
 from gearpulse.sources.tables import read_samples
 from tests.compare import assert_matches_sql, assert_same_rows, auroc, frame
 
-SAMPLE_LABELS = f"""
-    SELECT reading_type, id, (reading_type = 'DAMAGED')::DOUBLE AS label FROM {SAMPLES}"""
-
 
 def checked_test_rows(predictions, data_dir, floor):
     """Check what all scored samples have in common, and return the held-out ones."""
