@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import decimal
 from collections import defaultdict
 
 from pyspark.ml import PipelineModel
@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from gearpulse.sources.schemas import MODEL_TREES
 from gearpulse.workspace import small_table
 
+# More digits than a sensor gives, and few enough for any SQL engine to read a threshold exactly.
+_SHORT_DECIMALS = decimal.Context(prec=12)
+
 
 def ranked_importances(model: PipelineModel) -> list[tuple[str, float]]:
     """Each input column with its impurity importance to ten decimals, the greatest first."""
@@ -71,12 +74,7 @@ def _weight(leaf: Row) -> float:
 
 
 def _in_sensor_units(scaled_threshold: float, deviation: float) -> float:
-    """The greatest raw value that the scaler maps to at most the threshold."""
-    if scaled_threshold == 0:
-        return 0.0
-    factor, value = 1 / deviation, scaled_threshold * deviation
-    while value * factor <= scaled_threshold:
-        value = math.nextafter(value, math.inf)
-    while value * factor > scaled_threshold:
-        value = math.nextafter(value, -math.inf)
-    return value
+    """The greatest short decimal that the scaler maps to at most the threshold."""
+    nearest = _SHORT_DECIMALS.create_decimal(scaled_threshold * deviation)
+    goes_left = float(nearest) * (1 / deviation) <= scaled_threshold
+    return float(nearest if goes_left else _SHORT_DECIMALS.next_minus(nearest))

@@ -50,20 +50,19 @@ def unusable_reviews(reviews: DataFrame, readings: DataFrame) -> DataFrame:
     return judged.withColumn("reason", F.coalesce("reason", invalid)).dropna(subset="reason")
 
 
-def contradicted_labels(scored: DataFrame, reviews: DataFrame) -> DataFrame:
+def contradicted_labels(scored: DataFrame, n_models: int, reviews: DataFrame) -> DataFrame:
     """The readings whose label all models contradict and that have no counting review yet.
 
-    ``scored`` has one row per labelled reading and model. ``p_label`` is the greatest probability
-    that any model gives to the reading's own label.
+    ``scored`` has one row per labelled reading and model; only the disagreements are shuffled.
+    ``p_label`` is the greatest probability that any model gives to the reading's own label.
     """
     p, label = F.col("p_damaged"), F.col("label")
+    p_label = F.max(F.when(label == 1, p).otherwise(1 - p))
     return (
-        scored.groupBy("reading_id", "asset_id", "ts", "reading_type")
-        .agg(
-            F.bool_and(predicted_label(p) != label).alias("is_contradicted"),
-            F.max(F.when(label == 1, p).otherwise(1 - p)).alias("p_label"),
-        )
-        .where("is_contradicted")
-        .drop("is_contradicted")
+        scored.where(predicted_label(p) != label)
+        .groupBy("reading_id", "asset_id", "ts", "reading_type")
+        .agg(F.count("*").alias("n_against"), p_label.alias("p_label"))
+        .where(F.col("n_against") == n_models)
+        .drop("n_against")
         .join(latest_verdicts(reviews), "reading_id", "left_anti")
     )

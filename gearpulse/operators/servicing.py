@@ -21,8 +21,10 @@ def service_effects(timeline: DataFrame, services: DataFrame, span_days: int = 7
     def total(name: str, period: str) -> Column:
         return F.sum(F.when(periods[period], F.col(name)))
 
+    # Spark's size estimate ignores the explode, so it must not decide on a broadcast.
     return (
-        nearby_days.join(daily_energy(timeline), ["asset_id", "reading_date"])
+        nearby_days.hint("merge")
+        .join(daily_energy(timeline), ["asset_id", "reading_date"])
         .groupBy("asset_id", "service_date")
         .agg(
             *[F.zeroifnull(total("n", period)).alias(f"n_{period}") for period in periods],

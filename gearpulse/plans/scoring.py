@@ -125,8 +125,10 @@ def dead_sensor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue for review the readings whose hand-entered label every deployed model contradicts."""
     readings = distinct_readings(read_feed(spark, data_dir), has_all_channels(), has_label())
-    scored = deployed.score_with_trees(readings, read_table(spark, data_dir, "model_trees"))
-    return contradicted_labels(scored, read_table(spark, data_dir, "label_reviews"))
+    trees = read_table(spark, data_dir, "model_trees")
+    scored = deployed.score_with_trees(readings, trees)
+    n_models = deployed.model_names(trees).count()
+    return contradicted_labels(scored, n_models, read_table(spark, data_dir, "label_reviews"))
 
 
 def healthy_distance_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

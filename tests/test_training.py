@@ -2,6 +2,7 @@
 
 import math
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -21,6 +22,9 @@ from gearpulse.sources.schemas import SAMPLE_KEY
 from gearpulse.sources.tables import read_samples
 from tests.compare import assert_matches_sql, assert_same_rows, auroc, frame
 
+CONDITION = r"an\d+ (?:<=|>) -?\d+\.\d+"
+RULE = rf"TRUE|{CONDITION}(?: AND {CONDITION}){{0,4}}"
+
 
 def checked_test_rows(predictions, data_dir, floor):
     """Check what all scored samples have in common, and return the held-out ones."""
@@ -111,8 +115,9 @@ def test_rules_select_exactly_the_rows_that_they_count(spark, data_dir):
     assert rules.groupby("model_name").tree_no.nunique().to_dict() == {"forest": 20, "gbt": 5}
     forest_score = np.zeros(len(samples))
     for (name, _), leaves in rules.groupby(["model_name", "tree_no"]):
+        assert leaves.rule_text.str.fullmatch(RULE).all()
         assert sorted(leaves.leaf_no) == list(range(len(leaves)))
-        hits = np.array([rows_meeting(samples, text) for text in leaves.rule_text])
+        hits = rows_meeting(samples, leaves.rule_text)
         assert (hits.sum(axis=0) == 1).all()
         assert (hits.sum(axis=1) == leaves.n).all()
         assert (hits @ samples.label.to_numpy() == leaves.n_damaged).all()
@@ -120,12 +125,9 @@ def test_rules_select_exactly_the_rows_that_they_count(spark, data_dir):
     assert auroc(forest_score, samples.label) >= 0.88
 
 
-def rows_meeting(samples, rule_text):
-    meets = np.ones(len(samples), dtype=bool)
-    for condition in [] if rule_text == "TRUE" else rule_text.split(" AND "):
-        channel, sign, threshold = condition.split()
-        meets &= (samples[channel].to_numpy() <= float(threshold)) == {"<=": True, ">": False}[sign]
-    return meets
+def rows_meeting(samples, rule_texts):
+    """For each rule, which samples DuckDB finds to meet it."""
+    return duckdb.from_df(samples).project(", ".join(rule_texts)).df().to_numpy().T
 
 
 def test_a_seeded_model_does_not_depend_on_the_input_layout(spark, small_dir):
