@@ -1,21 +1,12 @@
-"""What a trained ensemble has learnt: the weight of each channel, and its trees as a table."""
+"""How much each channel matters to a trained ensemble."""
 
 from __future__ import annotations
 
-import decimal
-from collections import defaultdict
-
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.feature import StandardScalerModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from gearpulse.sources.schemas import MODEL_TREES
 from gearpulse.workspace import small_table
 
-# More digits than a sensor gives, and few enough for any SQL engine to read a threshold exactly.
-_SHORT_DECIMALS = decimal.Context(prec=12)
-
 
 def ranked_importances(model: PipelineModel) -> list[tuple[str, float]]:
     """Each input column with its impurity importance to ten decimals, the greatest first."""
@@ -33,48 +24,3 @@ def importance_table(spark: SparkSession, models: dict[str, PipelineModel]) -> D
     ]
     schema = "model_name string, feature string, weight double, weight_rank int"
     return small_table(spark, records, schema)
-
-
-def export_trees(
-    spark: SparkSession, model: PipelineModel, saved_at: str, name: str, first_tree_id: int = 0
-) -> DataFrame:
-    """A saved ensemble in the layout of ``model_trees``, with thresholds in sensor units.
-
-    The table gives the same probabilities as the model. PySpark has no interface to tree nodes,
-    so they are read from the model's own Parquet files.
-    """
-    ensemble, channels = model.stages[-1], model.stages[0].getInputCols()
-    is_boosted = isinstance(ensemble, GBTClassificationModel)
-    scalers = [stage for stage in model.stages if isinstance(stage, StandardScalerModel)]
-    deviations = scalers[0].std.toArray().tolist() if scalers else [1.0] * len(channels)
-
-    def exported(node: Row) -> tuple:
-        if node.leftChild < 0:
-            value = node.prediction if is_boosted else node.impurityStats[1] / _weight(node)
-            return node.id, None, None, None, None, value
-        feature, scaled_threshold = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
-        threshold = _in_sensor_units(scaled_threshold, deviations[feature])
-        return node.id, channels[feature], threshold, node.leftChild, node.rightChild, None
-
-    nodes = defaultdict(list)
-    stage_folder = f"{saved_at}/stages/{len(model.stages) - 1}_{ensemble.uid}"
-    for row in spark.read.parquet(f"{stage_folder}/data").collect():
-        nodes[row.treeID].append(exported(row.nodeData))
-    kind = "gbt" if is_boosted else "forest"
-    trees = [
-        (first_tree_id + number, name, kind, weight, sorted(nodes[number]))
-        for number, weight in enumerate(ensemble.treeWeights)
-    ]
-    return small_table(spark, trees, MODEL_TREES)
-
-
-def _weight(leaf: Row) -> float:
-    """The weight of a forest leaf's rows; 1 if the tree's bootstrap sample was empty."""
-    return sum(leaf.impurityStats) or 1.0
-
-
-def _in_sensor_units(scaled_threshold: float, deviation: float) -> float:
-    """The greatest short decimal that the scaler maps to at most the threshold."""
-    nearest = _SHORT_DECIMALS.create_decimal(scaled_threshold * deviation)
-    goes_left = float(nearest) * (1 / deviation) <= scaled_threshold
-    return float(nearest if goes_left else _SHORT_DECIMALS.next_minus(nearest))

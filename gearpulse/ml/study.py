@@ -17,7 +17,8 @@ from gearpulse.ml.classifiers import (
     score_readings,
     train_model,
 )
-from gearpulse.ml.explain import export_trees, importance_table, ranked_importances
+from gearpulse.ml.explain import importance_table, ranked_importances
+from gearpulse.ml.export import export_trees
 from gearpulse.ml.features import with_label
 from gearpulse.ml.tuning import Search, depth_table, tune
 from gearpulse.operators.metrics import model_quality
@@ -89,7 +90,7 @@ def run_study(samples: DataFrame, recipe: Recipe, outputs: Outputs) -> Study:
     model, depth = search.model, search.scores.best()
 
     def explain() -> None:
-        outputs.write("trees", export_trees(spark, model, save_model(model, outputs), name))
+        outputs.write("trees", export_trees(spark, model, name))
         outputs.report("cross_validation", depth_table(spark, search.scores))
         outputs.report("importances", importance_table(spark, {name: model}))
 
@@ -104,4 +105,5 @@ def run_study(samples: DataFrame, recipe: Recipe, outputs: Outputs) -> Study:
         summary = outputs.report("summary", small_table(spark, [record], SUMMARY))
         return Study(model, predictions, summary)
 
-    return run_together(spark, evaluate, explain)[0]
+    study, *_ = run_together(spark, evaluate, explain, lambda: save_model(model, outputs))
+    return study

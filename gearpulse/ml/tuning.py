@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -9,6 +10,7 @@ from statistics import fmean
 from typing import Any
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +18,18 @@ from pyspark.sql import functions as F
 from gearpulse.functions.aggregates import varies
 from gearpulse.functions.randomness import DEFAULT_SEED
 from gearpulse.ml.classifiers import fit_stages, run_fits, training_layout
+from gearpulse.ml.deployed import score_with_trees
+from gearpulse.ml.export import export_cut_forests
 from gearpulse.ml.features import feature_stages
+from gearpulse.operators.metrics import exact_auroc
 from gearpulse.operators.sampling import N_FOLDS, with_fold
 from gearpulse.workspace import cached, small_table
 
 DEPTHS = (4, 5, 6)
 
+# A candidate value and the fold that is held out.
+Trial = tuple[Any, int]
+
 
 @dataclass(frozen=True)
 class Scores:
@@ -63,35 +71,70 @@ def tune(
     All candidates see the same folds. Scaling is fitted once on ``train``, or with
     ``scale_per_fold`` anew within each fold. Unlike MLlib's ``CrossValidator`` this serves all
     folds from one cached copy of the rows, keeps each fold's score, and leaves a fold that lacks a
-    class out of the mean.
+    class out of the mean. All depths of a forest are scored from one fit per fold, the deepest.
     """
-    spark, fold = train.sparkSession, F.col("fold")
     assembler, scaler = feature_stages()
-    folded = with_fold(training_layout(train, keys), keys, n_folds, seed)
-    shared = [assembler] if scale_per_fold else fit_stages(train, [assembler, scaler])
-    prepared = PipelineModel(shared).transform(folded)
-
-    def fit(rows: DataFrame, candidate: Any) -> list[Transformer]:
-        configured = learner.copy({learner.getParam(setting): candidate})
-        return fit_stages(rows, [scaler, configured] if scale_per_fold else [configured])
-
-    with cached(prepared.select(shared[-1].getOutputCol(), "label", fold)) as rows:
-        census = rows.groupBy(fold).agg(F.count("*"), varies(F.col("label"))).collect()
-        sizes = {number: size for number, size, _ in census}
-        usable = [number for number, _, has_both in census if has_both and len(census) > 1]
-
-        def validate(trial: tuple[Any, int]) -> float:
-            candidate, number = trial
-            model = PipelineModel(fit(rows.where(fold != number), candidate))
-            return model_auroc(model, rows.where(fold == number))
-
-        trials = list(product(candidates, usable))
-        found = dict(zip(trials, run_fits(spark, validate, trials, sum(sizes.values()))))
+    readings = with_fold(train, keys, n_folds, seed)
+    laid_out = training_layout(readings, keys)
+    if scale_per_fold:
+        shared, refitted = [assembler], [scaler]
+    else:
+        shared, refitted = fit_stages(train, [assembler, scaler]), []
+    stages = {
+        value: [*refitted, learner.copy({learner.getParam(setting): value})] for value in candidates
+    }
+    vectors = PipelineModel(shared).transform(laid_out)
+
+    with cached(vectors.select(shared[-1].getOutputCol(), "label", "fold")) as prepared:
+        census = prepared.groupBy("fold").agg(F.count("*"), varies(F.col("label"))).collect()
+        sizes = {fold: size for fold, size, _ in census}
+        usable = [fold for fold, _, has_both in census if has_both and len(census) > 1]
+
+        trials = _Trials(readings, shared, prepared, stages)
+        score, to_fit = trials.score_one, candidates
+        if isinstance(learner, RandomForestClassifier) and setting == "maxDepth":
+            score, to_fit = trials.score_all_depths, [max(candidates)]
+        results = run_fits(train.sparkSession, score, product(to_fit, usable), sum(sizes.values()))
+
+        found, folds = ChainMap(*results), range(n_folds)
         scores = Scores(
-            [sizes.get(number, 0) for number in range(n_folds)],
-            {value: [found.get((value, k)) for k in range(n_folds)] for value in candidates},
+            [sizes.get(fold, 0) for fold in folds],
+            {value: [found.get((value, fold)) for fold in folds] for value in candidates},
         )
-        return Search(PipelineModel([*shared, *fit(rows, scores.best())]), scores)
+        best = fit_stages(prepared, stages[scores.best()])
+    return Search(PipelineModel([*shared, *best]), scores)
+
+
+@dataclass(frozen=True)
+class _Trials:
+    """Fits a candidate's ``stages`` on all folds but one, and scores it on that one.
+
+    ``prepared`` holds the ``readings`` after the fitted stages that all candidates have ``shared``.
+    """
+
+    readings: DataFrame
+    shared: list[Transformer]
+    prepared: DataFrame
+    stages: dict[Any, list[Estimator]]
+
+    def score_one(self, trial: Trial) -> dict[Trial, float]:
+        """The AUROC of the trial's candidate."""
+        _, fold = trial
+        held_out = self.prepared.where(F.col("fold") == fold)
+        return {trial: model_auroc(PipelineModel(self._fit(trial)), held_out)}
+
+    def score_all_depths(self, trial: Trial) -> dict[Trial, float]:
+        """The AUROC of every candidate depth, by cutting off the trial's deeper forest."""
+        _, fold = trial
+        forest = PipelineModel([*self.shared, *self._fit(trial)])
+        trees = export_cut_forests(self.readings.sparkSession, forest, list(self.stages))
+        scored = score_with_trees(self.readings.where(F.col("fold") == fold), trees)
+        measured = exact_auroc(scored, "p_damaged", ["model_name"]).collect()
+        return {(int(row.model_name), fold): row.auroc for row in measured}
+
+    def _fit(self, trial: Trial) -> list[Transformer]:
+        candidate, fold = trial
+        return fit_stages(self.prepared.where(F.col("fold") != fold), self.stages[candidate])
 
 
 def has_both_classes(rows: DataFrame) -> bool:

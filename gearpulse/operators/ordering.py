@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from gearpulse.workspace import materialize_and_measure
+from gearpulse.workspace import materialize, materialize_and_measure
 
 SLICE = "_slice"
 IS_CUT = "_is_cut"
@@ -175,7 +175,7 @@ def with_running(
         {name: spec.aggregate(spec.value).over(frames[spec.span]) for name, spec in columns.items()}
     )
     if sliced.cuts:
-        others = F.broadcast(_other_slices(sliced, columns))
+        others = F.broadcast(materialize(_other_slices(sliced, columns)))
         same_slice = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in (*group, SLICE)]
         result = result.join(others, same_slice, "left").withColumns(
             {

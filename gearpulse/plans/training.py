@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from gearpulse.functions.readings import DAMAGED
 from gearpulse.ml.classifiers import run_fits, save_model, score_readings, with_probability
 from gearpulse.ml.deployed import count_leaf_readings, leaf_rules
-from gearpulse.ml.explain import export_trees, importance_table
+from gearpulse.ml.explain import importance_table
+from gearpulse.ml.export import export_trees
 from gearpulse.ml.features import with_label
 from gearpulse.ml.study import FINAL, FOREST, GBT, Recipe, run_study
 from gearpulse.ml.tuning import depth_table
@@ -127,16 +128,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance_table(spark, dict(run_fits(spark, tuned, [GBT, FOREST], samples.count())))
 
 
-def tree_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Explain both ensembles as leaf rules in sensor units, with the samples that meet each.
-
-    The explained models are saved as ``gbt`` and ``forest``.
-    """
-    outputs, samples = Outputs(spark, output_dir), read_samples(spark, data_dir)
+def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain both ensembles as leaf rules in sensor units, with the samples that meet each."""
+    samples = read_samples(spark, data_dir)
 
     def rules_of(recipe: Recipe) -> DataFrame:
-        model = recipe.train(samples, scale=False)
-        trees = export_trees(spark, model, save_model(model, outputs, recipe.name), recipe.name)
+        trees = export_trees(spark, recipe.train(samples, scale=False), recipe.name)
         counts = count_leaf_readings(with_label(samples), trees)
         return counts.join(leaf_rules(trees), ["tree_id", "node_no"])
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gearpulse.functions.readings import CHANNELS
 from gearpulse.ml.classifiers import NoTrainingRows, random_forest, score_readings, train_model
 from gearpulse.ml.deployed import score_with_trees
+from gearpulse.ml.export import export_cut_forests
 from gearpulse.ml.features import with_label
 from gearpulse.ml.study import FINAL, GBT
 from gearpulse.ml.tuning import Scores, tune
@@ -80,6 +81,15 @@ def test_depth_search_refits_the_best_mean(spark, data_dir, outputs, job, floor)
     assert PipelineModel.load(outputs.path("model")).stages[-1].getMaxDepth() == means.idxmax()
 
 
+def test_a_cut_forest_is_the_forest_of_that_depth(spark, filled_dir):
+    rows = with_label(read_samples(spark, filled_dir))
+    forests = {depth: train_model(rows, SAMPLE_KEY, random_forest(depth)) for depth in (1, 4, 5, 6)}
+    from_deepest = score_with_trees(rows, export_cut_forests(spark, forests[6], list(forests)))
+    for depth, forest in forests.items():
+        both = from_deepest.where(f"model_name = '{depth}'"), score_readings(rows, forest)
+        assert_same_rows(*(scored.select(*SAMPLE_KEY, "p_damaged").collect() for scored in both))
+
+
 @pytest.mark.parametrize("job, floor", [(training.gbt_train, 0.85), (training.rf_train, 0.88)])
 def test_untuned_models_clear_the_floor(spark, data_dir, job, floor):
     test = frame(job(spark, data_dir))
