@@ -11,8 +11,8 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from gearpulse.schemas import MODEL_TREES
 from gearpulse.sources.outputs import Outputs
-from gearpulse.sources.schemas import MODEL_TREES
 from gearpulse.workspace import small_table
 
 # More digits than a sensor gives, and few enough for any SQL engine to read a threshold exactly.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearpulse.functions.readings import CHANNELS, HEALTHY, label_number
-from gearpulse.sources.schemas import SAMPLES
+from gearpulse.schemas import SAMPLES
 from gearpulse.workspace import small_table
 
 

@@ -23,8 +23,8 @@ from gearpulse.ml.features import with_label
 from gearpulse.ml.tuning import Search, depth_table, tune
 from gearpulse.operators.metrics import model_quality
 from gearpulse.operators.sampling import TEST, TRAIN, in_split, split_sizes, with_split
+from gearpulse.schemas import SAMPLE_KEY
 from gearpulse.sources.outputs import Outputs
-from gearpulse.sources.schemas import SAMPLE_KEY
 from gearpulse.workspace import run_together, small_table
 
 SUMMARY = (

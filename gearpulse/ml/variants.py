@@ -12,7 +12,7 @@ from gearpulse.ml.classifiers import random_forest, train_model
 from gearpulse.ml.validation import train_and_score
 from gearpulse.operators.assets import with_record_in_force
 from gearpulse.operators.sampling import TRAIN, in_split, with_split
-from gearpulse.sources.schemas import SAMPLE_KEY
+from gearpulse.schemas import SAMPLE_KEY
 from gearpulse.workspace import materialize, small_table
 
 # A tree feature can have 32 categories; rarer and unknown makers share category 0.

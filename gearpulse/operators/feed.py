@@ -106,20 +106,17 @@ def channel_name() -> Column:
 
 
 def aggregate_channels(
-    readings: DataFrame,
-    group: Sequence[str],
-    measures: Callable[[Column], Sequence[Column]],
-    channels: Sequence[str] = CHANNELS,
+    readings: DataFrame, group: Sequence[str], measures: Callable[[Column], Sequence[Column]]
 ) -> DataFrame:
     """One row per group and channel with a finite value: ``n`` and the named ``measures``.
 
     All channels are aggregated side by side and unpivoted afterwards, so each reading costs one
     hash lookup instead of eight.
     """
-    finite = readings.select(*group, *[finite_or_null(name).alias(name) for name in channels])
+    finite = readings.select(*group, *[finite_or_null(name).alias(name) for name in CHANNELS])
     summaries = [
         F.struct(F.lit(name).alias("channel"), F.count(name).alias("n"), *measures(F.col(name)))
-        for name in channels
+        for name in CHANNELS
     ]
     wide = finite.groupBy(*group).agg(F.array(*summaries).alias("_channels"))
     return wide.select(*group, F.inline("_channels")).where(F.col("n") > 0)

@@ -114,6 +114,7 @@ def _runs_within_slices(sliced: SlicedRows) -> DataFrame:
     value, before, after = F.col("value"), F.col("before"), F.col("after")
     at_edge = F.col(IS_CUT) & (before.isNull() | after.isNull())
     opens_run = ~value.eqNullSafe(before)
+    # Nearly all values differ from both neighbours, and are dropped ahead of the aggregation.
     return (
         sliced.rows.select("*", *neighbours)
         .select(*place, F.array(*map(channel_entry, CHANNELS)).alias("entries"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from gearpulse.functions.parsing import parse_as
 from gearpulse.functions.readings import class_name, has_all_channels, has_label, label_number
 from gearpulse.operators.joins import lookup_join
-from gearpulse.sources.schemas import SAMPLES
+from gearpulse.schemas import SAMPLES
 
 SKIPPED = "skipped"
 ACCEPTED = "accepted"

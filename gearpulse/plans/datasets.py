@@ -13,9 +13,9 @@ from gearpulse.operators import sampling
 from gearpulse.operators.feed import distinct_readings
 from gearpulse.operators.generation import generate_readings
 from gearpulse.operators.labels import with_label_index
+from gearpulse.schemas import SAMPLE_KEY
 from gearpulse.sources.database import DAMAGED_VIEW, HEALTHY_VIEW, register_sample_views
 from gearpulse.sources.outputs import Outputs
-from gearpulse.sources.schemas import SAMPLE_KEY
 from gearpulse.sources.tables import read_classes, read_feed, read_samples, read_table
 
 

@@ -11,7 +11,7 @@ from gearpulse.ml.features import with_label
 from gearpulse.ml.study import FOREST
 from gearpulse.operators.feed import distinct_readings
 from gearpulse.operators.sampling import TRAIN, in_split
-from gearpulse.sources.schemas import SAMPLE_KEY
+from gearpulse.schemas import SAMPLE_KEY
 from gearpulse.sources.tables import read_feed, read_samples, read_table
 
 

@@ -18,9 +18,9 @@ from gearpulse.ml.study import FINAL, FOREST, GBT, Recipe, run_study
 from gearpulse.ml.tuning import depth_table
 from gearpulse.operators.profiles import count_labels, describe_channels
 from gearpulse.operators.sampling import TEST, in_split
+from gearpulse.schemas import SAMPLE_KEY
 from gearpulse.sources.database import load_bronze
 from gearpulse.sources.outputs import Outputs
-from gearpulse.sources.schemas import SAMPLE_KEY
 from gearpulse.sources.tables import read_classes, read_samples
 
 

@@ -1 +1 @@
-"""Declared schemas, readers and the tables that jobs write."""
+"""Readers of the input, and the tables that jobs write."""

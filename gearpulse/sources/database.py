@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from gearpulse.operators.sampling import shuffled
-from gearpulse.sources.schemas import SAMPLE_KEY
+from gearpulse.schemas import SAMPLE_KEY
 
 # The names under which analysts query the samples in SQL.
 HEALTHY_VIEW = "turbine_healthy"

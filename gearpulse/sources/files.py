@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from gearpulse.functions.readings import CHANNELS
 from gearpulse.operators.ordering import sum_up_to_row, with_running
-from gearpulse.sources.schemas import SAMPLES
+from gearpulse.schemas import SAMPLES
 
 # The column names of a labelled export, in the order of the sample schema.
 EXPORT_COLUMNS = ("id", *(name.upper() for name in CHANNELS), "ReadingType")

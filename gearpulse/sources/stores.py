@@ -11,9 +11,9 @@ from gearpulse.functions.times import date_of, week_of
 from gearpulse.operators.assets import VERSION_ORDER, malformed_records, valid_versions
 from gearpulse.operators.feed import distinct_readings
 from gearpulse.operators.labels import REVIEW_ORDER, latest_verdicts, unusable_reviews
-from gearpulse.sources.increments import IncrementalTable, KeyedTable, numbered
+from gearpulse.schemas import ASSET_RECORDS, FLEET_READINGS, LABEL_REVIEWS
+from gearpulse.sources.increments import IncrementalTable, KeyedTable
 from gearpulse.sources.outputs import Outputs
-from gearpulse.sources.schemas import ASSET_RECORDS, FLEET_READINGS, LABEL_REVIEWS
 from gearpulse.workspace import run_together
 
 
@@ -25,13 +25,14 @@ class WeeklyArchive:
         self.readings = IncrementalTable(outputs, "readings", schema, partition_by=["reading_date"])
 
     def load(self, feed: DataFrame) -> None:
-        """Add the weeks of a growing feed that are not stored yet, oldest first.
+        """Add the readings of the feed, or of any part of it, oldest week first.
 
-        An increment is named after its week and that week's number of deliveries. A week that was
-        loaded while still open therefore gets a further increment, and a finished one is skipped.
+        An increment is named after its week and a checksum of that week's deliveries. A week with
+        new deliveries therefore gets a further increment, and an unchanged one is skipped.
         """
-        for week, n_deliveries in sorted(feed.groupBy(week_of("sent_at")).count().collect()):
-            name = f"{week}_{numbered(n_deliveries)}"
+        checksum = F.hex(F.xxhash64(F.count("*"), F.sum(F.hash("reading_id").cast("decimal(20)"))))
+        for week, content in sorted(feed.groupBy(week_of("sent_at")).agg(checksum).collect()):
+            name = f"{week}_{content}"
             if not self.readings.has(name):
                 self.readings.add(name, self._missing_readings(feed, week))
 

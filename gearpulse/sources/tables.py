@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gearpulse.sources.schemas import TABLES
+from gearpulse.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -13,9 +13,9 @@ from gearpulse.operators.alerts import flag_counts, window_alerts
 from gearpulse.operators.assets import current_versions
 from gearpulse.operators.feed import drop_repeats, flag_timeline
 from gearpulse.operators.quality import with_outcome
+from gearpulse.schemas import FLEET_READINGS
 from gearpulse.sources.increments import IncrementalTable, KeyedTable, numbered
 from gearpulse.sources.outputs import Outputs
-from gearpulse.sources.schemas import FLEET_READINGS
 from gearpulse.streaming.runtime import start_query
 from gearpulse.workspace import materialize
 

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gearpulse.operators.feed import drop_repeats
 from gearpulse.operators.gateway import unpack_messages
+from gearpulse.schemas import CHANNEL_COLUMNS
 from gearpulse.sources.increments import IncrementalTable, numbered
 from gearpulse.sources.outputs import Outputs
-from gearpulse.sources.schemas import CHANNEL_COLUMNS
 from gearpulse.streaming.runtime import start_query
 
 

@@ -14,9 +14,9 @@ from gearpulse.ml.tuning import has_both_classes, model_auroc
 from gearpulse.operators.joins import lookup_join
 from gearpulse.operators.labels import REVIEW_ORDER, latest_verdicts
 from gearpulse.operators.sampling import TEST, TRAIN, in_split, split_sizes, with_split
+from gearpulse.schemas import SAMPLE_KEY
 from gearpulse.sources.increments import IncrementalTable, KeyedTable, numbered
 from gearpulse.sources.outputs import Outputs
-from gearpulse.sources.schemas import SAMPLE_KEY
 from gearpulse.streaming.runtime import start_query
 from gearpulse.streaming.scoring import LiveScoring
 from gearpulse.workspace import cached, small_table

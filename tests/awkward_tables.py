@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gearpulse.functions.readings import CHANNELS
-from gearpulse.sources.schemas import TABLES
+from gearpulse.schemas import TABLES
 
 START = datetime(2025, 3, 3)
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-from gearpulse.sources.schemas import TABLES
+from gearpulse.schemas import TABLES
 
 
 def run_sql(data_dir, sql):

@@ -11,7 +11,7 @@ from gearpulse.ml.features import fit_featurizer, scaled_channels
 from gearpulse.operators import sampling
 from gearpulse.operators.generation import PROFILES, ChannelProfile, generate_readings
 from gearpulse.plans import datasets, datasets_sql
-from gearpulse.sources.schemas import SAMPLE_KEY, SAMPLES
+from gearpulse.schemas import SAMPLE_KEY, SAMPLES
 from gearpulse.sources.tables import read_samples, read_table
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, frame

@@ -12,7 +12,7 @@ from gearpulse.operators.assets import service_dates
 from gearpulse.operators.feed import distinct_readings
 from gearpulse.operators.sampling import with_group_fold
 from gearpulse.plans import maintenance, maintenance_sql
-from gearpulse.sources.schemas import CHANNEL_COLUMNS
+from gearpulse.schemas import CHANNEL_COLUMNS
 from gearpulse.sources.tables import read_feed, read_table
 from gearpulse.workspace import materialize
 from tests.compare import assert_matches_sql, assert_same_rows, auroc, frame

@@ -9,7 +9,7 @@ from gearpulse.operators import distributions, metrics, profiles
 from gearpulse.operators.baselines import clipped_baselines
 from gearpulse.operators.feed import distinct_readings
 from gearpulse.plans import evaluation, evaluation_sql, exploration, exploration_sql, monitoring_sql
-from gearpulse.sources.schemas import SAMPLES
+from gearpulse.schemas import SAMPLES
 from gearpulse.sources.tables import read_feed
 from tests.compare import assert_matches_sql, auroc, frame, run_sql
 

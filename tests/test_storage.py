@@ -101,6 +101,14 @@ def test_weekly_load_tops_up_an_open_week_and_redoes_a_broken_one(spark, awkward
     assert first_week_files <= set(stored.inputFiles())
 
 
+def test_weekly_load_takes_equally_large_parts_of_one_week(spark, awkward_dir, outputs):
+    archive = WeeklyArchive(outputs)
+    one_reading = read_feed(spark, awkward_dir).orderBy("reading_id").limit(1)
+    for reading_id in (1, 2, 1):
+        archive.load(one_reading.withColumn("reading_id", F.lit(reading_id).cast("bigint")))
+    assert sorted(row.reading_id for row in archive.readings.read().collect()) == [1, 2]
+
+
 def test_reviews_merge_in_any_order_and_change_only_labels(spark, awkward_dir, outputs):
     store, feed = ReviewedReadings(outputs), read_feed(spark, awkward_dir)
     reviews = read_table(spark, awkward_dir, "label_reviews")

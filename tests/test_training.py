@@ -19,7 +19,7 @@ from gearpulse.ml.study import FINAL, GBT
 from gearpulse.ml.tuning import Scores, tune
 from gearpulse.plans import training
 from gearpulse.plans.training_sql import SAMPLE_LABELS
-from gearpulse.sources.schemas import SAMPLE_KEY
+from gearpulse.schemas import SAMPLE_KEY
 from gearpulse.sources.tables import read_samples
 from tests.compare import assert_matches_sql, assert_same_rows, auroc, frame
 
