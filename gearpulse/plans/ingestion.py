@@ -52,16 +52,15 @@ def ingest_csv_uploads(
     Writes ``samples`` and ``quarantine`` in place of an earlier run's, and returns the stored
     samples. Repeated lines and ids all stay.
     """
+    outputs = Outputs(spark, output_dir)
     checked = uploads.check_lines(read_table(spark, data_dir, "upload_lines"))
     is_rejected = F.col("outcome").isin(*uploads.REJECTIONS)
     with cached(checked.withColumn("line_text", F.when(is_rejected, F.col("line_text")))) as lines:
         accepted = lines.where(F.col("outcome") == uploads.ACCEPTED)
         rejected = lines.where(is_rejected).withColumnRenamed("outcome", "reason")
-        stored = Outputs(spark, output_dir).write_all(
-            samples=accepted.select("file_name", "id", *CHANNELS, "reading_type"),
-            quarantine=rejected.select("file_name", "line_no", "line_text", "reason"),
-        )
-    return stored["samples"]
+        outputs.write("quarantine", rejected.select("file_name", "line_no", "line_text", "reason"))
+        samples = accepted.select("file_name", "id", *CHANNELS, "reading_type")
+        return outputs.write("samples", samples)
 
 
 def upload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
