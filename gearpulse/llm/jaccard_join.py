@@ -108,7 +108,7 @@ def _outcomes(sets: DataFrame) -> DataFrame:
     """Per digest, the leader of its component and the links of each of its rows."""
     rooted = sets.withColumn("root", F.coalesce("root", "set_id"))
     leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader"))
-    n_links = (F.coalesce("n_matches", "copies") - 1).alias("n_links")
+    n_links = (F.zeroifnull("n_matches") + F.col("copies") - 1).alias("n_links")
     return split_join(rooted.select("digest", "root", n_links), leaders, "root").drop("root")
 
 
@@ -130,7 +130,7 @@ class _BlockJoin:
         self._homes = scratch.store(self._postings.select("token", "block").distinct())
 
     def counted_components(self) -> DataFrame:
-        """Make every visit, and count the rows that each set matches, its own included."""
+        """Make every visit, and count the rows of other sets that each set matches."""
         answers = self._answers(self._visits(self._postings, self._homes))
         counts = answers.groupBy("set_id").agg(F.sum("n_matches").alias("n_matches"))
         return self._connect(self._links(answers)).join(counts, "set_id")
@@ -213,7 +213,7 @@ class _BlockJoin:
 
 
 def _probe_block(table: pa.Table, threshold: Fraction) -> pa.Table:
-    """Per visitor, the rows that it matches, and one partner of each cluster found so far."""
+    """Per visitor, the other rows that it matches, and one partner of each cluster found so far."""
     is_resident = table["resident"].to_numpy()
     residents = table.filter(is_resident)
     visitors = table.filter(~is_resident).sort_by([("family", "ascending"), ("size", "ascending")])
@@ -223,11 +223,12 @@ def _probe_block(table: pa.Table, threshold: Fraction) -> pa.Table:
 
     tokens = (each.values.to_numpy() for each in visitors["tokens"])
     cluster, n_matches, partners = np.arange(len(ids)), [], []
-    for answers in index.answer_all(zip(tokens, visitors["size"].to_pylist())):
+    answered = index.answer_all(zip(tokens, visitors["size"].to_pylist()))
+    for own_id, answers in zip(visitors["set_id"].to_pylist(), answered):
         met = sorted_distinct(cluster[answers])
         if len(met) > 1:
             cluster[np.isin(cluster, met)] = met[0]
-        n_matches.append(copies[answers].sum())
+        n_matches.append(copies[answers] @ (ids[answers] != own_id))
         partners.append(ids[met])
     columns = [visitors["set_id"], pa.array(n_matches, pa.int64()), list_array(partners)]
     return pa.table(columns, ["set_id", "n_matches", "partners"])
