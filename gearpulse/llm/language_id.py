@@ -80,20 +80,25 @@ def fit_languages(
     return LanguageModel(languages, codewords, weights, accuracy / accuracy.sum(1, keepdims=True))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.05) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, min_lead: float = 0.05, max_distance: float = 0.4
+) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``, from the whole text alone.
 
-    A text is ambiguous if the second nearest codeword is less than ``min_lead`` further away, on a
-    scale from 0 to 1; a tie goes to the language that sorts first. A text that is null or has no
-    letter is ``und`` and ambiguous with score 0, as is every text if the model knows no language.
-    Each row is judged alone, so repeated rows agree and an empty table gives an empty result.
+    Distances run from 0 to 1, and are 0.5 where no bit can tell. A text is ambiguous if the second
+    nearest codeword is less than ``min_lead`` further away than the nearest, or if even that is
+    beyond ``max_distance``. A tie goes to the language that sorts first.
+
+    A text that is null or has no letter is ``und`` and ambiguous with score 0, as is every text if
+    the model knows no language. Each row is judged alone, however long it is, so repeated rows
+    agree and an empty table gives an empty result.
     """
     prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
     def predict(texts: pa.Array) -> pa.Array:
-        return _predictions(LanguageModel(*shared.value), texts, min_lead)
+        return _predictions(LanguageModel(*shared.value), texts, min_lead, max_distance)
 
     predicted = pack(docs, predict(_readable_text()).alias("prediction"))
     return unpack(predicted, **fields_of("prediction", "lang_pred", "score", "ambiguous"))
@@ -211,7 +216,9 @@ def _bit_quality(
     return tuple(column.to_numpy().reshape(codewords.shape) for column in cells.columns[1:])
 
 
-def _predictions(model: LanguageModel, texts: pa.Array, min_lead: float) -> pa.Array:
+def _predictions(
+    model: LanguageModel, texts: pa.Array, min_lead: float, max_distance: float
+) -> pa.Array:
     names = np.full(len(texts), UNDETERMINED, object)
     scores, ambiguous = np.zeros(len(texts)), np.ones(len(texts), bool)
     if model.languages:
@@ -221,6 +228,7 @@ def _predictions(model: LanguageModel, texts: pa.Array, min_lead: float) -> pa.A
         behind = distances - distances.min(axis=1, keepdims=True)
         names[known] = np.array(model.languages, object)[distances.argmin(axis=1)]
         scores[known] = 1 / np.exp(-SCORE_SHARPNESS * behind).sum(axis=1)
-        ambiguous[known] = (behind < min_lead).sum(axis=1) > 1
+        has_rival = (behind < min_lead).sum(axis=1) > 1
+        ambiguous[known] = has_rival | (distances.min(axis=1) > max_distance)
     columns = [pa.array(names, pa.string()), scores.round(6), ambiguous]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "ambiguous"])
