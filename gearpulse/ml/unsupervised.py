@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -18,8 +17,6 @@ from gearpulse.functions.readings import CHANNELS
 from gearpulse.ml.kernels import as_matrix, mixture_moments
 from gearpulse.workspace import cached, materialize
 
-log = logging.getLogger(__name__)
-
 # The 99.9% point of the squared distance for eight normal channels.
 ANOMALY_DISTANCE_SQ = 26.12
 
@@ -28,7 +25,6 @@ SINGULAR_EIGENVALUE = 1e-12
 
 # The mixture has settled once a pass improves the mean log likelihood by less than this.
 SETTLED_GAIN = 1e-6
-MAX_PASSES = 500
 
 # The share of its overall variance that a channel keeps in any component, so none collapses.
 VARIANCE_FLOOR = 1e-6
@@ -115,7 +111,10 @@ def with_roughness(readings: DataFrame) -> DataFrame:
 
 
 def fit_two_normals(channels: DataFrame, overall: Normal) -> list[Normal]:
-    """Expectation-maximisation, started from a narrow majority and a wide minority."""
+    """Expectation-maximisation, started from a narrow majority and a wide minority.
+
+    It runs until it has settled. The floor on the variances bounds the likelihood, so it does.
+    """
     variances = np.diag(overall.covariance)
     floor = np.diag(VARIANCE_FLOOR * np.where(variances > 0, variances, 1.0))
     components = [
@@ -123,15 +122,15 @@ def fit_two_normals(channels: DataFrame, overall: Normal) -> list[Normal]:
         Normal(overall.mean, overall.covariance * 3.0 + floor, weight=0.1),
     ]
     previous = -math.inf
-    for _ in range(MAX_PASSES):
+    while True:
         likelihood, moments = _expectation(channels, components)
+        if not math.isfinite(likelihood):
+            raise ArithmeticError("The readings are too large for their likelihood to be finite.")
         n_rows = moments[:, 0, 0].sum()
         components = [_refit(*pair, n_rows, floor) for pair in zip(components, moments)]
         if likelihood - previous < SETTLED_GAIN * n_rows:
             return components
         previous = likelihood
-    log.warning("The mixture had not settled after %d passes.", MAX_PASSES)
-    return components
 
 
 def _expectation(channels: DataFrame, components: Sequence[Normal]) -> tuple[float, np.ndarray]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
@@ -106,8 +106,10 @@ def eliminate_channels(rows: DataFrame, keys: Sequence[str], learner: Estimator)
             steps.append((len(remaining), ",".join(remaining), dropped))
             remaining.remove(weakest)
     aurocs = [None] * len(models)
-    if has_both_classes(test):
-        aurocs = run_concurrently(rows.sparkSession, lambda model: model_auroc(model, test), models)
+    with cached(test.select(*CHANNELS, "label")) as held_out:
+        if has_both_classes(held_out):
+            measure = partial(model_auroc, rows=held_out)
+            aurocs = run_concurrently(rows.sparkSession, measure, models)
     records = [(*step, auroc) for step, auroc in zip(steps, aurocs)]
     schema = "n_channels int, channels string, dropped string, auroc double"
     return small_table(rows.sparkSession, records, schema)

@@ -11,12 +11,13 @@ from gearpulse.functions.readings import CHANNELS
 from gearpulse.ml.classifiers import random_forest, train_model
 from gearpulse.ml.validation import train_and_score
 from gearpulse.operators.assets import with_record_in_force
+from gearpulse.operators.joins import lookup_join
 from gearpulse.operators.sampling import TRAIN, in_split, with_split
 from gearpulse.schemas import SAMPLE_KEY
 from gearpulse.workspace import materialize, small_table
 
-# A tree feature can have 32 categories; rarer and unknown makers share category 0.
-MAX_NAMED_MAKERS = 31
+# A maker's damage rate is drawn towards the fleet's as if by this many average readings.
+PRIOR_READINGS = 20
 
 # Lies below every real value, so a tree can set unknown master data apart with one split.
 UNKNOWN = -1e9
@@ -43,20 +44,24 @@ def score_with_asset_features(readings: DataFrame, records: DataFrame) -> DataFr
         *[F.coalesce(name, F.lit(UNKNOWN)).alias(name) for name in numbers],
         F.upper("gearbox_manufacturer").alias("maker"),
     )
-    rows = _with_maker_category(with_split(materialize(features), ["reading_id"]))
-    columns = [*CHANNELS, *numbers, "maker_category"]
+    rows = _with_maker_rate(with_split(materialize(features), ["reading_id"]))
+    columns = [*CHANNELS, *numbers, "maker_rate"]
     train = rows.where(in_split(TRAIN))
     return train_and_score(train, rows, ["reading_id"], random_forest(), columns)
 
 
-def _with_maker_category(rows: DataFrame) -> DataFrame:
-    counts = rows.where(in_split(TRAIN)).dropna(subset="maker").groupBy("maker").count()
-    frequent = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "maker")
-    makers = [row.maker for row in frequent.take(MAX_NAMED_MAKERS)]
-    category = F.array_position(F.lit(makers).cast("array<string>"), F.col("maker"))
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(makers) + 1}}
-    numbered = rows.withColumn("maker_category", F.zeroifnull(category).cast("double"))
-    return numbered.withMetadata("maker_category", nominal)
+def _with_maker_rate(rows: DataFrame) -> DataFrame:
+    """Stand in for each of any number of makers by its smoothed damage rate on the training rows.
+
+    A maker without training rows gets the fleet's rate, and a missing maker a value of its own.
+    """
+    train = rows.where(in_split(TRAIN))
+    fleet_rate = train.agg(F.zeroifnull(F.avg("label"))).first()[0]
+    smoothed = (F.sum("label") + PRIOR_READINGS * fleet_rate) / (F.count("*") + PRIOR_READINGS)
+    rates = train.dropna(subset="maker").groupBy("maker").agg(smoothed.alias("maker_rate"))
+    otherwise = F.when(F.isnull("maker"), UNKNOWN).otherwise(fleet_rate)
+    rated = lookup_join(rows, rates, ["maker"])
+    return rated.withColumn("maker_rate", F.coalesce("maker_rate", otherwise))
 
 
 def amplitude_coefficients(rows: DataFrame, penalty: float = 0.0005) -> DataFrame:

@@ -1,5 +1,7 @@
 """Model variants and validations learn from the rows that they should, and from no others."""
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from gearpulse.ml.validation import replay_weekly_training, score_unseen_assets
 from gearpulse.operators.feed import distinct_readings
 from gearpulse.plans import experiments, experiments_sql
 from gearpulse.sources.tables import read_feed, read_samples
+from tests.awkward_tables import START, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, auroc, frame
 
 
@@ -60,6 +63,16 @@ def test_asset_features_keep_the_model_good(spark, data_dir):
     assert auroc(test.p_damaged, test.label) >= 0.85
 
 
+def test_damage_that_only_the_maker_explains_is_learnt_for_any_number_of_makers(spark, tmp_path):
+    labels = ["HEALTHY", "DAMAGED"]
+    feed = [(n, n % 41, START, START, *[0.0] * 8, labels[n % 41 % 2]) for n in range(2000)]
+    makers = [{"data": {"GearboxManufacturer": f"Maker {n}"}} for n in range(40)]
+    records = [(n, n, START, json.dumps(maker)) for n, maker in enumerate(makers)]
+    folder = write_tables(tmp_path, fleet_readings=feed, asset_records=records)
+    test = frame(experiments.forest_with_asset_features(spark, folder).where("split = 'test'"))
+    assert ((test.p_damaged > 0.5) == test.label).all()
+
+
 def test_the_model_carries_over_to_unseen_turbines(spark, data_dir):
     scored = experiments.unseen_asset_validation(spark, data_dir)
     fixed = scored.drop("fold", "p_damaged")
