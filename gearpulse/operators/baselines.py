@@ -20,19 +20,20 @@ _RESULT = [*_SENSOR, "n", "n_kept", "baseline_rms", "n_rounds"]
 
 
 def clipped_baselines(
-    readings: DataFrame, max_gathered: int = MAX_GATHERED_READINGS
+    readings: DataFrame, max_gathered: int = MAX_GATHERED_READINGS, guide: DataFrame | None = None
 ) -> DataFrame:
     """Per turbine and channel, drop values beyond three times the level until none is dropped.
 
     Turbines with at most ``max_gathered`` readings are clipped to the end in a single step, each
     within one row. Busier ones are never gathered: all their passes are distributed aggregations.
+    They are told from ``guide``, a table that is cheaper to read and has no fewer rows per turbine.
     """
-    readings = materialize(readings.select("asset_id", *CHANNELS))
-    sizes = readings.groupBy("asset_id").agg((F.count("*") > max_gathered).alias("is_busy"))
+    readings, counted = readings.select("asset_id", *CHANNELS), readings if guide is None else guide
+    sizes = counted.groupBy("asset_id").agg((F.count("*") > max_gathered).alias("is_busy"))
     busy, n_busy = materialize_and_measure(sizes.where("is_busy"), F.count("*"))
     if not n_busy:
         return _clip_gathered(readings)
-    marked = lookup_join(readings, busy, ["asset_id"])
+    marked = lookup_join(materialize(readings), busy, ["asset_id"])
     quiet = _clip_gathered(marked.where(F.isnull("is_busy")))
     return quiet.unionByName(_clip_distributed(marked.where("is_busy")))
 

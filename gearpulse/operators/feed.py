@@ -77,7 +77,9 @@ def readings_by_turbine(feed: DataFrame) -> SlicedRows:
     deliveries = sliced.rows.withColumn("deliveries", F.lit(1))
     if sliced.has_oversized_tie():
         deliveries = combined(deliveries)
-    return replace(sliced, rows=combined(deliveries.repartition("asset_id", SLICE)))
+    # Without cuts the slice is a constant. Catalyst folds it, and would then shuffle again.
+    placement = ["asset_id", SLICE] if sliced.cuts else ["asset_id"]
+    return replace(sliced, rows=combined(deliveries.repartition(*placement)))
 
 
 def on_timeline(feed: DataFrame) -> DataFrame:

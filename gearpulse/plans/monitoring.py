@@ -44,7 +44,7 @@ def degradation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def clipped_asset_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each turbine's normal level per channel, by dropping outliers until none is left."""
     feed = read_feed(spark, data_dir).where(has_asset())
-    return clipped_baselines(readings_by_turbine(feed).rows)
+    return clipped_baselines(readings_by_turbine(feed).rows, guide=feed)
 
 
 def silent_turbines(spark: SparkSession, data_dir: str, min_hours: int = 48) -> DataFrame:

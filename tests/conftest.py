@@ -32,9 +32,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def default_slices():
+    """Asking for this leaves the sizes of slices as users get them."""
+
+
 @pytest.fixture(autouse=True)
-def small_slices(spark, monkeypatch):
+def small_slices(spark, monkeypatch, request):
     """Have even the tests' few rows cut into slices, as large tables are, on any machine."""
+    if "default_slices" in request.fixturenames:
+        return
     cores = spark.sparkContext.defaultParallelism
     monkeypatch.setattr(ordering, "SLICES_PER_CORE", math.ceil(32 / cores))
     monkeypatch.setattr(ordering, "MIN_ROWS_PER_SLICE", 1)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from gearpulse.functions.readings import CHANNELS
 from gearpulse.operators.feed import readings_by_turbine
 from gearpulse.plans import datasets, evaluation, exploration, ingestion, master_data, monitoring
 from gearpulse.sources.tables import read_feed
@@ -47,3 +48,19 @@ def test_repeats_get_a_shuffle_of_their_own_only_in_a_flood(spark, small_dir, aw
     for folder, n_shuffles in ((small_dir, 1), (awkward_dir, 2)):
         plan = plan_of(readings_by_turbine(read_feed(spark, folder)).rows)
         assert len(re.findall(r"\) Exchange", plan)) == n_shuffles
+
+
+@pytest.mark.parametrize("is_skewed", [False, True])
+def test_the_whole_feed_is_shuffled_once(spark, default_slices, tmp_path, is_skewed):
+    spark.range(300_000).selectExpr(
+        "id AS reading_id",
+        f"IF({is_skewed} AND id % 2 = 0, -1, id % 1000) AS asset_id",
+        "timestampadd(SECOND, id, TIMESTAMP_NTZ '2025-03-03') AS ts",
+        *(f"double(id % 7) AS {name}" for name in CHANNELS),
+    ).write.parquet(str(tmp_path / "fleet_readings.parquet"))
+    sliced = readings_by_turbine(read_feed(spark, str(tmp_path)))
+    assert bool(sliced.cuts) == is_skewed
+    assert len(re.findall(r"\) Exchange", plan_of(sliced.rows))) == 1
+    for job in (ingestion.frozen_sensor_runs, ingestion.feed_quality_report):
+        tree = plan_of(job(spark, str(tmp_path))).split("\n\n")[0]
+        assert tree.rpartition("Window")[2].count("Exchange") == 1
