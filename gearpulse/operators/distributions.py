@@ -7,6 +7,7 @@ number of readings nor the number of distinct values is limited by one executor.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from statistics import NormalDist
 
@@ -22,6 +23,7 @@ from gearpulse.workspace import materialize
 CLASS_CHANNEL = ("reading_type", "channel")
 
 WHISKER_REACH = 1.5
+RANK_STEPS = 256
 
 # Differences this small are rounding noise: a value on a fence is inside, equal gaps are a tie.
 FENCE_TOLERANCE = 1e-9
@@ -44,13 +46,23 @@ def quantiles(
 ) -> DataFrame:
     """The ``quantile`` per group and probability, interpolated at position ``p * (n - 1)``.
 
-    ``point_no`` numbers the probabilities from 1.
+    The probabilities must rise; ``point_no`` numbers them from 1. A value is paired only with those
+    that lie in the same steps of rank as it does.
     """
     position = F.col("p") * (F.col("n_all") - 1)
     first_place, last_place = F.col("n_up_to") - F.col("n"), F.col("n_up_to") - 1
     lower, upper = F.min("value"), F.max("value")
+    counts = [bisect_left(probabilities, step / RANK_STEPS) for step in range(RANK_STEPS + 2)]
+    n_before_step = F.expr(f"array{tuple(counts)}")
+
+    def step_of(place: Column) -> Column:
+        share = place / F.greatest(F.col("n_all") - 1, F.lit(1))
+        return (F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * RANK_STEPS).cast("int")
+
+    start, end = n_before_step[step_of(first_place - 1)], n_before_step[step_of(last_place + 1) + 1]
     return (
-        ranked.select("*", F.posexplode(F.lit(list(probabilities))).alias("index", "p"))
+        ranked.withColumn("index", F.explode(F.when(start < end, F.sequence(start, end - 1))))
+        .withColumn("p", F.lit(list(probabilities))[F.col("index")])
         .where((F.ceil(position) >= first_place) & (F.floor(position) <= last_place))
         .groupBy(*group, (F.col("index") + 1).alias("point_no"), "p")
         .agg((lower + F.max(position - F.floor(position)) * (upper - lower)).alias("quantile"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,8 @@ from gearpulse.functions.aggregates import sample_deviation, varies
 from gearpulse.functions.readings import CHANNELS, DAMAGED, HEALTHY, finite_or_null, is_finite
 from gearpulse.operators.feed import aggregate_channels, all_channels, channel_name, channel_values
 
+SKETCH_SALTS = 256
+
 
 def count_labels(readings: DataFrame) -> DataFrame:
     """Per label as written: ``n`` non-null labels and ``n_rows`` rows."""
@@ -112,10 +115,36 @@ def sketch_quantiles(
     Each estimate is a value of the group whose rank is off by at most ``rank_error`` times the
     count. Partitions are sketched separately, so a group's size does not matter.
     """
-    wanted = F.lit(list(probabilities))
+    wanted = _doubles(probabilities)
     accuracy = round(2 / rank_error)
 
     def measures(value: Column) -> list[Column]:
         return [*_extremes(value), F.percentile_approx(value, wanted, accuracy).alias("estimates")]
 
     return aggregate_channels(readings, by, measures)
+
+
+def salted_quantiles(
+    readings: DataFrame, by: Sequence[str], probabilities: Sequence[float], rank_error: float
+) -> DataFrame:
+    """Like :func:`sketch_quantiles`, for a few groups that each span all input partitions.
+
+    Their sketches are merged in ``SKETCH_SALTS`` shares, each of which is reduced to evenly spaced
+    points. The points, weighted by the size of their share, then stand for the whole group. Half of
+    ``rank_error`` is allowed to the sketches and half to the spacing.
+    """
+    n_points = math.ceil(1 / rank_error)
+    midpoints = [(point + 0.5) / n_points for point in range(n_points)]
+    salted = readings.withColumn("salt", F.spark_partition_id() % SKETCH_SALTS)
+    weighted = F.percentile("point", _doubles(probabilities), F.col("n"))
+    return (
+        sketch_quantiles(salted, [*by, "salt"], midpoints, rank_error / 2)
+        .select(*by, "channel", "n", F.posexplode("estimates").alias("place", "point"))
+        .groupBy(*by, "channel")
+        .agg(F.sum(F.when(F.col("place") == 0, F.col("n"))).alias("n"), weighted.alias("estimates"))
+    )
+
+
+def _doubles(values: Iterable[float]) -> Column:
+    """A constant array, passed as one text because a literal per value is slow to plan."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")

@@ -110,7 +110,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_quantiles_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the fleet's percentiles per class and channel, each within 0.1% in rank."""
     probabilities = [percent / 100 for percent in range(1, 100)]
-    sketched = profiles.sketch_quantiles(
+    sketched = profiles.salted_quantiles(
         _labelled_fleet(spark, data_dir), ["reading_type"], probabilities, rank_error=0.001
     )
     spread = sketched.select("*", F.posexplode("estimates").alias("index", "estimate"))

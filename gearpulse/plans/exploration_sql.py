@@ -75,6 +75,10 @@ OUTLIERS = f"""
     SELECT reading_id, channel, asset_id, reading_type, x AS channel_value, side
     FROM {_with_fences(_FLEET_VALUES)} WHERE side IS NOT NULL"""
 
+SAMPLE_OUTLIERS = f"""
+    SELECT reading_type, id, channel, x AS channel_value, side
+    FROM {_with_fences(_SAMPLE_VALUES)} WHERE side IS NOT NULL"""
+
 CLASS_DISTANCES = f"""
     WITH gaps AS (
         SELECT channel, x,

@@ -91,6 +91,19 @@ def test_class_percentiles_are_within_their_rank_error(spark, any_dir):
             assert_rank_within(groups[key], row.estimate, row.pct / 100, 0.001)
 
 
+def test_unequal_shares_of_sketches_combine_within_the_rank_error(spark):
+    # Each partition holds another range of values, and another number of them.
+    rows = spark.range(0, 200_000, 1, 16).where("id % 12500 < 200 + id / 16")
+    values = [f"double(id div 3) * id AS {name}" for name in CHANNELS]
+    readings = rows.selectExpr("'HEALTHY' AS reading_type", *values)
+    probabilities = [percent / 100 for percent in range(1, 100)]
+    found = profiles.salted_quantiles(readings, ["reading_type"], probabilities, 0.001).first()
+    truth = np.sort(frame(readings.select("an3")).an3)
+    assert found.n == len(truth)
+    for estimate, p in zip(found.estimates, probabilities, strict=True):
+        assert_rank_within(truth, estimate, p, 0.001)
+
+
 def test_turbine_ranges_are_within_their_rank_error(spark, any_dir):
     groups = sorted_values(any_dir, exploration_sql.SORTED_VALUES_BY_TURBINE)
     ranges = exploration.approx_asset_ranges(spark, any_dir).collect()
