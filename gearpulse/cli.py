@@ -83,12 +83,20 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save-to", help="write the result to this new folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            kind = str if parameter.default is None else type(parameter.default)
-            flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, type=kind, default=parameter.default)
+            if parameter.kind is not parameter.KEYWORD_ONLY:
+                _add_option(command, parameter.name, parameter.default)
     return parser
 
 
+def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    """An option takes what its default is: text, a number, or several numbers."""
+    flag = "--" + name.replace("_", "-")
+    if isinstance(default, tuple):
+        command.add_argument(flag, type=type(default[0]), nargs="+", default=default)
+    else:
+        command.add_argument(flag, type=str if default is None else type(default), default=default)
+
+
 def _generate(data_dir: str, healthy_rows: int, damaged_rows: int) -> None:
     spark = build_session("gearpulse generate")
     for reading_type, n_rows in ((HEALTHY, healthy_rows), (DAMAGED, damaged_rows)):

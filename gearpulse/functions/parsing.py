@@ -7,7 +7,7 @@ matches the text against the one form that it allows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,8 +67,8 @@ def parse_instant(text: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
 
 
-def parse_json_object(text: Column, fields: Sequence[str] = ()) -> Column:
-    """A struct of the named fields as variants if the text is exactly one valid JSON object.
+def parse_json_object(text: Column, fields: Mapping[str, str] | None = None) -> Column:
+    """A struct of ``fields``, given by name and type, if the text is exactly one valid JSON object.
 
     Spark's JSON readers stop after the first value and ignore what follows. The text is therefore
     read as the first element of a list that ends with the text's own hash: only a single complete
@@ -76,8 +76,8 @@ def parse_json_object(text: Column, fields: Sequence[str] = ()) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    members = ", ".join([*(f"`{name}`: variant" for name in fields), "_seal: string"])
-    parsed = parse_json_fields(sealed, f"array<struct<{members}>>")
+    members = "".join(f"`{name}`: {kind}, " for name, kind in (fields or {}).items())
+    parsed = parse_json_fields(sealed, f"array<struct<{members}_seal: string>>")
 
     def unsealed(elements: Column) -> Column:
         is_whole = (F.size(elements) == 2) & (F.get(elements, 1)["_seal"] == seal)

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearpulse.functions.randomness import DEFAULT_SEED
@@ -23,9 +23,13 @@ from gearpulse.ml.features import feature_stages
 from gearpulse.sources.outputs import Outputs
 from gearpulse.workspace import MAX_CONCURRENT_JOBS, Item, Result, cached, run_concurrently
 
-# Learners make dozens of passes, so small tasks cost more to launch than they save.
+# Learners make dozens of passes, so small tasks cost more to launch than they save. Once there
+# are ``SMALL_TASKS`` of them, tasks grow to their full size before more are added.
 MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 2_000_000
+MAX_ROWS_PER_TASK = 1_000_000
+SMALL_TASKS = 32
+
+BOOSTING_ROUNDS = 5
 
 CONCURRENT_ROWS_PER_CORE = 200_000
 
@@ -42,22 +46,24 @@ def random_forest(max_depth: int = 5, seed: int = DEFAULT_SEED) -> RandomForestC
     return RandomForestClassifier(numTrees=20, maxDepth=max_depth, seed=seed)
 
 
-def boosted_trees(max_depth: int = 5, seed: int = DEFAULT_SEED) -> GBTClassifier:
-    """Five gradient-boosted trees."""
-    return GBTClassifier(maxIter=5, maxDepth=max_depth, seed=seed)
+def boosted_trees(
+    max_depth: int = 5, seed: int = DEFAULT_SEED, rounds: int = BOOSTING_ROUNDS
+) -> GBTClassifier:
+    """Gradient-boosted trees, one per boosting round."""
+    return GBTClassifier(maxIter=rounds, maxDepth=max_depth, seed=seed)
 
 
 def training_layout(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread stored, labelled rows over tasks of a good size for learning.
 
     MLlib draws its samples by partition and position. Placing and sorting the rows by their
-    ``keys`` makes a seeded model the same for any input layout, and after a lost executor.
+    ``keys``, in a number of partitions that follows from the row count alone, makes a seeded model
+    the same for any input layout, on any cluster, and after a lost executor.
     """
     n_rows = rows.count()
     if not n_rows:
         raise NoTrainingRows("There are no rows to train on.")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    worthwhile = min(SMALL_TASKS, math.ceil(n_rows / MIN_ROWS_PER_TASK))
     n_partitions = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
     placed = rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
     return placed.withMetadata("label", _TWO_CLASSES)

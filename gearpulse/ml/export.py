@@ -29,8 +29,9 @@ def export_cut_forests(
 ) -> DataFrame:
     """A forest cut off at each of ``depths``, as models named after their depth.
 
-    A forest's trees grow level by level and do not depend on each other, so each of these is the
-    forest that the same seed would have grown with that depth limit.
+    Each is the forest that the same seed grows with that depth limit, as long as MLlib has the
+    memory to split a whole level at once, as it has for shallow forests with default settings.
+    Otherwise it draws features in another order, and they are equally good but different forests.
     """
     forest = _Ensemble(spark, model)
     trees = [tree for depth in depths for tree in forest.trees(str(depth), depth)]

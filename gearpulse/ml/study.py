@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from gearpulse.functions.randomness import DEFAULT_SEED
 from gearpulse.ml.classifiers import (
+    BOOSTING_ROUNDS,
     boosted_trees,
     random_forest,
+    run_fits,
     save_model,
     score_readings,
     train_model,
@@ -20,10 +23,11 @@ from gearpulse.ml.classifiers import (
 from gearpulse.ml.explain import importance_table, ranked_importances
 from gearpulse.ml.export import export_trees
 from gearpulse.ml.features import with_label
-from gearpulse.ml.tuning import Search, depth_table, tune
+from gearpulse.ml.tuning import DEPTHS, Search, depth_table, tune
 from gearpulse.operators.metrics import model_quality
-from gearpulse.operators.sampling import TEST, TRAIN, in_split, split_sizes, with_split
+from gearpulse.operators.sampling import N_FOLDS, TEST, TRAIN, in_split, split_sizes, with_split
 from gearpulse.schemas import SAMPLE_KEY
+from gearpulse.sources.database import PREDICTIONS_VIEW
 from gearpulse.sources.outputs import Outputs
 from gearpulse.workspace import run_together, small_table
 
@@ -33,41 +37,83 @@ SUMMARY = (
 )
 
 
+@dataclass(frozen=True)
+class Settings:
+    """The depths to try, the number of boosting rounds and folds, and the seed of all chance."""
+
+    depths: Sequence[int] = DEPTHS
+    rounds: int = BOOSTING_ROUNDS
+    folds: int = N_FOLDS
+    seed: int = DEFAULT_SEED
+
+    def __post_init__(self) -> None:
+        if not self.depths or self.rounds < 1 or self.folds < 2:
+            raise ValueError("Tuning needs a depth, a boosting round and two folds at least.")
+
+
 @dataclass(frozen=True)
 class Recipe:
-    """How a model is made: its learner, the seed of its split and folds, and how it is scaled."""
+    """How a model is made from samples, each of which is identified by its ``keys``."""
 
     name: str
-    learner: Callable[[], Estimator]
-    seed: int = DEFAULT_SEED
+    is_boosted: bool = False
+    has_own_split: bool = False
     scale_per_fold: bool = False
+    cut_deepest: bool = False
+    settings: Settings = Settings()
+    keys: Sequence[str] = SAMPLE_KEY
+
+    def using(self, settings: Settings, keys: Sequence[str] = SAMPLE_KEY) -> Recipe:
+        """The recipe with a user's choices. Depths beyond the standard ones are each fitted."""
+        cut_deepest = self.cut_deepest and max(settings.depths) <= max(DEPTHS)
+        return replace(self, settings=settings, keys=keys, cut_deepest=cut_deepest)
+
+    def learner(self) -> Estimator:
+        """The untuned learner."""
+        seed, rounds = self.settings.seed, self.settings.rounds
+        if self.is_boosted:
+            return boosted_trees(seed=seed, rounds=rounds)
+        return random_forest(seed=seed)
 
     def split(self, samples: DataFrame) -> DataFrame:
         """The samples with ``label`` and ``split``."""
-        return with_split(with_label(samples), SAMPLE_KEY, seed=self.seed)
+        return with_split(with_label(samples), self.keys, seed=self._sampling_seed)
 
     def train(self, samples: DataFrame, scale: bool = True) -> PipelineModel:
         """Fit the learner as it is on the training side of the split."""
         train = self.split(samples).where(in_split(TRAIN))
-        return train_model(train, SAMPLE_KEY, self.learner(), scale=scale)
+        return train_model(train, self.keys, self.learner(), scale=scale)
 
     def tune(self, samples: DataFrame) -> Search:
         """Choose the learner's depth on the training side of the split."""
-        train, learner = self.split(samples).where(in_split(TRAIN)), self.learner()
-        return tune(train, SAMPLE_KEY, learner, seed=self.seed, scale_per_fold=self.scale_per_fold)
+        return tune(
+            self.split(samples).where(in_split(TRAIN)),
+            self.keys,
+            self.learner(),
+            candidates=sorted(set(self.settings.depths)),
+            n_folds=self.settings.folds,
+            seed=self._sampling_seed,
+            scale_per_fold=self.scale_per_fold,
+            cut_deepest=self.cut_deepest,
+        )
+
+    @property
+    def _sampling_seed(self) -> int:
+        return self.settings.seed + self.has_own_split
 
 
 # The two learners are compared on one split. The deployable model is tested on a split of its
 # own, and tuned together with its scaling.
-GBT = Recipe("gbt", boosted_trees)
-FOREST = Recipe("forest", random_forest)
-FINAL = Recipe("final", random_forest, seed=DEFAULT_SEED + 1, scale_per_fold=True)
+GBT = Recipe("gbt", is_boosted=True)
+FOREST = Recipe("forest", cut_deepest=True)
+FINAL = Recipe("final", has_own_split=True, scale_per_fold=True, cut_deepest=True)
 
 
 @dataclass(frozen=True)
 class Study:
     """A tuned model, its stored prediction for every sample, and a one-row summary."""
 
+    name: str
     model: PipelineModel
     predictions: DataFrame
     summary: DataFrame
@@ -96,14 +142,31 @@ def run_study(samples: DataFrame, recipe: Recipe, outputs: Outputs) -> Study:
 
     def evaluate() -> Study:
         scored = score_readings(rows, model).withColumn("best_depth", F.lit(depth))
-        columns = [*SAMPLE_KEY, "label", "split", "best_depth", "p_damaged", "prediction"]
+        columns = [*recipe.keys, "label", "split", "best_depth", "p_damaged", "prediction"]
         predictions = outputs.write("predictions", scored.select(columns))
         sizes = dict(split_sizes(predictions).collect())
         quality = model_quality(predictions.where(in_split(TEST))).first()
         top_feature, _ = ranked_importances(model)[0]
         record = name, sizes[TRAIN], quality.n, depth, quality.auroc, quality.accuracy, top_feature
         summary = outputs.report("summary", small_table(spark, [record], SUMMARY))
-        return Study(model, predictions, summary)
+        return Study(name, model, predictions, summary)
 
     study, *_ = run_together(spark, evaluate, explain, lambda: save_model(model, outputs))
     return study
+
+
+def run_studies(samples: DataFrame, recipes: Sequence[Recipe], outputs: Outputs) -> list[Study]:
+    """Run one study per recipe, each into a section of its name."""
+
+    def study_of(recipe: Recipe) -> Study:
+        return run_study(samples, recipe, outputs.section(recipe.name))
+
+    return run_fits(samples.sparkSession, study_of, recipes, samples.count())
+
+
+def offer_predictions(*studies: Study) -> DataFrame:
+    """Offer the studies' test predictions to SQL, and return all predictions by ``model_name``."""
+    named = [study.predictions.withColumn("model_name", F.lit(study.name)) for study in studies]
+    predictions = reduce(DataFrame.union, named)
+    predictions.where(in_split(TEST)).createOrReplaceTempView(PREDICTIONS_VIEW)
+    return predictions

@@ -65,14 +65,20 @@ def tune(
     n_folds: int = N_FOLDS,
     seed: int = DEFAULT_SEED,
     scale_per_fold: bool = False,
+    cut_deepest: bool = False,
 ) -> Search:
     """Try each candidate value of one ``setting`` of any probabilistic MLlib classifier.
 
     All candidates see the same folds. Scaling is fitted once on ``train``, or with
     ``scale_per_fold`` anew within each fold. Unlike MLlib's ``CrossValidator`` this serves all
     folds from one cached copy of the rows, keeps each fold's score, and leaves a fold that lacks a
-    class out of the mean. All depths of a forest are scored from one fit per fold, the deepest.
+    class out of the mean.
+
+    ``cut_deepest`` scores all depths of a forest from one fit per fold, by cutting off the deepest.
+    See :func:`export_cut_forests` for when that gives the scores of separate fits.
     """
+    if cut_deepest and not (isinstance(learner, RandomForestClassifier) and setting == "maxDepth"):
+        raise ValueError("Only the depths of a forest can be scored by cutting off the deepest.")
     assembler, scaler = feature_stages()
     readings = with_fold(train, keys, n_folds, seed)
     laid_out = training_layout(readings, keys)
@@ -92,7 +98,7 @@ def tune(
 
         trials = _Trials(readings, shared, prepared, stages)
         score, to_fit = trials.score_one, candidates
-        if isinstance(learner, RandomForestClassifier) and setting == "maxDepth":
+        if cut_deepest:
             score, to_fit = trials.score_all_depths, [max(candidates)]
         results = run_fits(train.sparkSession, score, product(to_fit, usable), sum(sizes.values()))
 

@@ -11,6 +11,11 @@ from gearpulse.functions.readings import CHANNELS, has_all_channels, has_time
 # One element of a message's list of readings.
 ELEMENT_SCHEMA = ", ".join(["ts string", *(f"{name.upper()} double" for name in CHANNELS)])
 
+# Once decoded, a string that quotes a whole reading looks like a reading. No valid field holds a
+# quotation mark, so escaped ones are swapped for their full-width form before a list is split.
+_ESCAPED_QUOTE = r'(?<!\\)((?:\\\\)*+)\\(?:"|u0022)'
+_INERT_QUOTE = "$1\N{FULLWIDTH QUOTATION MARK}"
+
 
 def unpack_messages(messages: DataFrame) -> DataFrame:
     """One row per element of a usable message, and one per unusable message; also for streams.
@@ -35,10 +40,15 @@ def unpack_messages(messages: DataFrame) -> DataFrame:
 
 def _element_texts(messages: DataFrame) -> DataFrame:
     """Each list element as JSON of its own, so that a bad one cannot spoil its neighbours."""
-    body = parsing.parse_json_object(F.col("payload"), ["asset_id", "readings"])
+    payload = F.col("payload")
+    swapped = F.regexp_replace(payload, _ESCAPED_QUOTE, _INERT_QUOTE)
+    body = parsing.parse_json_object(
+        F.when(payload.contains("\\"), swapped).otherwise(payload),
+        {"asset_id": "variant", "readings": "array<string>"},
+    )
     members = {
         "asset_id": parsing.json_integer(F.col("body.asset_id")),
-        "elements": F.col("body.readings").try_cast("array<variant>"),
+        "elements": F.col("body.readings"),
     }
     message_fault = (
         F.when(F.isnull("body"), "not_a_json_object")
@@ -46,7 +56,7 @@ def _element_texts(messages: DataFrame) -> DataFrame:
         .when(F.isnull("elements"), "no_readings_list")
     )
     is_usable = F.isnull("message_fault")
-    placeholder = F.array(F.lit(None).cast("variant"))
+    placeholder = F.array(F.lit(None).cast("string"))
     return (
         messages.withColumn("body", body)
         .withColumns(members)
@@ -54,5 +64,5 @@ def _element_texts(messages: DataFrame) -> DataFrame:
         .withColumn("payload", F.when(~is_usable, F.col("payload")))
         .select("*", F.posexplode(F.when(is_usable, F.col("elements")).otherwise(placeholder)))
         .withColumn("reading_no", F.when(is_usable, F.col("pos")))
-        .withColumn("element_text", F.to_json("col"))
+        .withColumnRenamed("col", "element_text")
     )

@@ -1,25 +1,37 @@
-"""Users' own labelled CSV files, checked line by line so that no line can spoil another."""
+"""Users' own labelled files, checked line by line so that no line can spoil another."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gearpulse.functions.parsing import parse_as
-from gearpulse.functions.readings import class_name, has_all_channels, has_label, label_number
+from gearpulse.functions.parsing import parse_as, parse_json_object
+from gearpulse.functions.readings import (
+    CHANNELS,
+    class_name,
+    has_all_channels,
+    has_label,
+    label_number,
+)
 from gearpulse.operators.joins import lookup_join
-from gearpulse.schemas import SAMPLES
+from gearpulse.schemas import LINE_KEY, SAMPLES
+from gearpulse.workspace import cached
 
 SKIPPED = "skipped"
 ACCEPTED = "accepted"
 REJECTIONS = ("bad_shape", "bad_id", "bad_channel", "bad_label")
 
-# A CSV field: in double quotes, where commas do not split, or bare. Nothing here backtracks.
-_FIELD = r'(?> *+"[^"]*+(?:""[^"]*+)*+" *+(?=,|\z)|[^,]*+)'
+# The column names of a labelled export, in the order of the sample schema.
+EXPORT_COLUMNS = ("id", *(name.upper() for name in CHANNELS), "ReadingType")
 
-# Spaces ahead of an opening quote would make the CSV reader take the quote for content.
-_SPACES_BEFORE_QUOTE = r'(?<![^,]) ++(?=")'
+# A CSV field is wholly in double quotes, where commas do not split, or else bare: any quote in it
+# is then content. Nothing here backtracks.
+_QUOTED = r' *+"([^"]*+(?:""[^"]*+)*+)" *+'
+_FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 
 
 def sample_outcome() -> Column:
@@ -40,35 +52,63 @@ def check_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Give every line its typed sample columns and an ``outcome``.
+    """Give every line of CSV files its typed sample columns and an ``outcome``.
 
     The outcome is the first that applies: skipped (blank, or equal to its file's header), one of
     ``REJECTIONS``, or accepted.
     """
-    declared = StructType.fromDDL(SAMPLES)
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name", "line_text", F.lit(True).alias("is_header")
     )
-    has_all_fields = F.col("line_text").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(declared) - 1}}}\z")
-    as_text = F.from_csv(
-        F.regexp_replace("line_text", _SPACES_BEFORE_QUOTE, ""),
-        ", ".join(f"{name} string" for name in declared.names),
-        {"escape": '"'},
-    )
+    marked = lookup_join(lines, headers, ["file_name", "line_text"])
+    return _check_fields(marked, _csv_fields(F.col("line_text")), F.col("is_header"))
+
+
+def check_json_lines(lines: DataFrame) -> DataFrame:
+    """Like :func:`check_lines`, for files with one object of ``EXPORT_COLUMNS`` per line."""
+    record = parse_json_object(F.col("line_text"), dict.fromkeys(EXPORT_COLUMNS, "string"))
+    fields = F.when(F.isnotnull("record"), F.array("record.*"))
+    parsed = lines.withColumn("record", record)
+    return _check_fields(parsed, F.slice(fields, 1, len(EXPORT_COLUMNS)), F.lit(False))
+
+
+@contextmanager
+def sorted_out(checked: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The accepted lines as samples, and the rejected ones with their text and ``reason``.
+
+    Within the block, both come from one parse of the lines.
+    """
+    is_rejected = F.col("outcome").isin(*REJECTIONS)
+    with cached(checked.withColumn("line_text", F.when(is_rejected, F.col("line_text")))) as lines:
+        reason = F.col("outcome").alias("reason")
+        yield (
+            lines.where(F.col("outcome") == ACCEPTED).drop("line_text", "outcome"),
+            lines.where(is_rejected).select(*LINE_KEY, "line_text", reason),
+        )
+
+
+def _csv_fields(line: Column) -> Column:
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    unquoted = F.transform(fields, lambda field: F.regexp_replace(field, rf"\A{_QUOTED}\z", "$1"))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+
+
+def _check_fields(lines: DataFrame, fields: Column, is_header: Column) -> DataFrame:
+    declared = StructType.fromDDL(SAMPLES)
     typed = {
-        field.name: parse_as(F.col(f"fields.{field.name}"), field.dataType) for field in declared
+        field.name: parse_as(F.get("fields", place), field.dataType)
+        for place, field in enumerate(declared)
     }
     outcome = (
-        F.when(F.col("is_header") | (F.trim("line_text") == ""), SKIPPED)
-        .when(F.isnull("fields"), "bad_shape")
+        F.when(is_header | (F.trim("line_text") == ""), SKIPPED)
+        .when(~F.array_size("fields").eqNullSafe(len(declared)), "bad_shape")
         .otherwise(sample_outcome())
     )
     return (
-        lookup_join(lines, headers, ["file_name", "line_text"])
-        .withColumn("fields", F.when(has_all_fields, as_text))
+        lines.withColumn("fields", fields)
         .withColumns(typed)
         .withColumns({"outcome": outcome, "reading_type": class_name(label_number())})
-        .select(*lines.columns, *declared.names, "outcome")
+        .select(*LINE_KEY, "line_text", *declared.names, "outcome")
     )
 
 

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearpulse.functions.readings import CHANNELS, is_usable
+from gearpulse.functions.readings import is_usable
 from gearpulse.operators import quality, uploads
 from gearpulse.operators.feed import distinct_readings
 from gearpulse.operators.profiles import count_labels
 from gearpulse.sources.database import load_bronze
-from gearpulse.sources.files import read_labelled_files
+from gearpulse.sources.files import read_checked_lines, read_labelled_files
 from gearpulse.sources.outputs import Outputs
 from gearpulse.sources.stores import ReviewedReadings, WeeklyArchive
 from gearpulse.sources.tables import read_classes, read_feed, read_table, table_path
-from gearpulse.workspace import cached
 
 
 def bronze_load(
@@ -22,51 +21,66 @@ def bronze_load(
     data_dir: str,
     output_dir: str | None = None,
     database: str = "gearpulse_bronze",
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Store the labelled samples, shuffled, as the bronze table of a freshly reset database.
 
     Both classes also become SQL views, and the stored rows per class are reported as
     ``class_counts``. Returns the stored table.
     """
-    outputs = Outputs(spark, output_dir)
-    bronze = load_bronze(*read_classes(spark, data_dir), database, outputs.uri("warehouse"))
+    outputs, classes = Outputs(spark, output_dir), read_classes(spark, data_dir)
+    bronze = load_bronze(*classes, database, outputs.uri("warehouse"), table_format)
     outputs.report("class_counts", count_labels(bronze))
     return bronze
 
 
-def ingest_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_readings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: str | None = None,
+) -> DataFrame:
     """Load labelled sample files, setting aside rows that a learner would choke on.
 
-    Writes ``samples`` and ``quarantine``, and returns the stored samples.
+    With a ``file_format`` (csv, json, orc or parquet), ``data_dir`` names your own exports, whose
+    columns are id, AN3 to AN10 and ReadingType. Otherwise its two sample tables are read. Writes
+    ``samples`` and ``quarantine``, and returns the stored samples.
     """
-    paths = [table_path(data_dir, name) for name in ("healthy_readings", "damaged_readings")]
-    accepted, rejected = uploads.check_samples(read_labelled_files(spark, paths))
+    if file_format:
+        samples = read_labelled_files(spark, data_dir, file_format, uploads.EXPORT_COLUMNS)
+    else:
+        paths = [table_path(data_dir, name) for name in ("healthy_readings", "damaged_readings")]
+        samples = read_labelled_files(spark, paths)
+    accepted, rejected = uploads.check_samples(samples)
     return Outputs(spark, output_dir).write_all(samples=accepted, quarantine=rejected)["samples"]
 
 
 def ingest_csv_uploads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: str | None = None,
 ) -> DataFrame:
     """Turn users' labelled CSV lines into typed samples, and quarantine those that do not fit.
 
-    Writes ``samples`` and ``quarantine`` in place of an earlier run's, and returns the stored
-    samples. Repeated lines and ids all stay.
+    With ``file_format`` csv or json, ``data_dir`` names the files themselves. Writes ``samples``
+    and ``quarantine`` in place of an earlier run's, and returns the stored samples. Repeated lines
+    and ids all stay.
     """
     outputs = Outputs(spark, output_dir)
-    checked = uploads.check_lines(read_table(spark, data_dir, "upload_lines"))
-    is_rejected = F.col("outcome").isin(*uploads.REJECTIONS)
-    with cached(checked.withColumn("line_text", F.when(is_rejected, F.col("line_text")))) as lines:
-        accepted = lines.where(F.col("outcome") == uploads.ACCEPTED)
-        rejected = lines.where(is_rejected).withColumnRenamed("outcome", "reason")
-        outputs.write("quarantine", rejected.select("file_name", "line_no", "line_text", "reason"))
-        samples = accepted.select("file_name", "id", *CHANNELS, "reading_type")
-        return outputs.write("samples", samples)
-
-
-def upload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell users, per uploaded file, how many lines fit and why the others do not."""
-    lines = read_table(spark, data_dir, "upload_lines")
-    return uploads.outcomes_per_file(uploads.check_lines(lines))
+    with uploads.sorted_out(read_checked_lines(spark, data_dir, file_format)) as (usable, bad):
+        outputs.write("quarantine", bad)
+        return outputs.write("samples", usable.drop("line_no"))
+
+
+def upload_validation_report(
+    spark: SparkSession, data_dir: str, file_format: str | None = None
+) -> DataFrame:
+    """Tell users, per uploaded file, how many lines fit and why the others do not.
+
+    With ``file_format`` csv or json, ``data_dir`` names the files themselves.
+    """
+    return uploads.outcomes_per_file(read_checked_lines(spark, data_dir, file_format))
 
 
 def ingest_fleet_readings(

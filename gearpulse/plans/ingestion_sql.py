@@ -18,7 +18,7 @@ _UPLOAD_CHANNELS = ", ".join(
     f"{as_number(f'fields[{place}]')} AS {name}" for place, name in enumerate(CHANNELS, start=2)
 )
 
-_CHECKED_LINES = rf"""(
+CHECKED_LINES = rf"""(
     WITH split AS (
         SELECT *,
                max(line_text) FILTER (line_no = 1) OVER (PARTITION BY file_name) AS header,
@@ -41,7 +41,7 @@ _CHECKED_LINES = rf"""(
 
 ACCEPTED_UPLOAD_ROWS = f"""
     SELECT file_name, id, {CHANNEL_LIST}, reading_type
-    FROM {_CHECKED_LINES} WHERE outcome = 'accepted'"""
+    FROM {CHECKED_LINES} WHERE outcome = 'accepted'"""
 
 UPLOAD_OUTCOMES = f"""
     SELECT file_name, count(*) AS n_lines,
@@ -51,7 +51,7 @@ UPLOAD_OUTCOMES = f"""
            count(*) FILTER (outcome = 'channel') AS n_bad_channel,
            count(*) FILTER (outcome = 'label') AS n_bad_label,
            count(*) FILTER (outcome = 'accepted') AS n_accepted
-    FROM {_CHECKED_LINES} GROUP BY file_name"""
+    FROM {CHECKED_LINES} GROUP BY file_name"""
 
 _BAD_NAMES = ", ".join(f"CASE WHEN isfinite({c}) THEN NULL ELSE '{c}' END" for c in CHANNELS)
 

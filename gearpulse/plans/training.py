@@ -1,25 +1,47 @@
-"""Jobs that train, tune and explain damage models on the labelled samples."""
+"""Jobs that train, tune and explain damage models on labelled samples.
+
+Jobs that tune try each of ``depths`` on ``folds`` folds; equal ``seed`` values give equal results.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gearpulse.functions.randomness import DEFAULT_SEED
 from gearpulse.functions.readings import DAMAGED
-from gearpulse.ml.classifiers import run_fits, save_model, score_readings, with_probability
+from gearpulse.ml.classifiers import (
+    BOOSTING_ROUNDS,
+    run_fits,
+    save_model,
+    score_readings,
+    with_probability,
+)
 from gearpulse.ml.deployed import count_leaf_readings, leaf_rules
 from gearpulse.ml.explain import importance_table
 from gearpulse.ml.export import export_trees
 from gearpulse.ml.features import with_label
-from gearpulse.ml.study import FINAL, FOREST, GBT, Recipe, run_study
-from gearpulse.ml.tuning import depth_table
+from gearpulse.ml.study import (
+    FINAL,
+    FOREST,
+    GBT,
+    Recipe,
+    Settings,
+    offer_predictions,
+    run_studies,
+    run_study,
+)
+from gearpulse.ml.tuning import DEPTHS, depth_table
+from gearpulse.operators import uploads
 from gearpulse.operators.profiles import count_labels, describe_channels
-from gearpulse.operators.sampling import TEST, in_split
-from gearpulse.schemas import SAMPLE_KEY
-from gearpulse.sources.database import load_bronze
+from gearpulse.operators.sampling import N_FOLDS, TEST, in_split
+from gearpulse.schemas import LINE_KEY, SAMPLE_KEY
+from gearpulse.sources.database import load_bronze, store_bronze
+from gearpulse.sources.files import read_checked_lines
 from gearpulse.sources.outputs import Outputs
 from gearpulse.sources.tables import read_classes, read_samples
 
@@ -29,57 +51,131 @@ def full_study_run(
     data_dir: str,
     output_dir: str | None = None,
     database: str = "gearpulse_study",
+    table_format: str = "parquet",
+    depths: Sequence[int] = DEPTHS,
+    rounds: int = BOOSTING_ROUNDS,
+    folds: int = N_FOLDS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Run the whole study: load, profile, tune both learners, and save the deployable model.
 
     Resets ``database``, reports ``class_counts`` and ``class_summaries``, and fills the sections
     ``gbt``, ``forest`` and ``final`` with a model, its predictions and its explanations. A rerun
-    replaces them. Returns one row per model.
+    replaces them. The test rows become the SQL view ``predictions``. Returns one row per model.
     """
-    outputs = Outputs(spark, output_dir)
-    bronze = load_bronze(*read_classes(spark, data_dir), database, outputs.uri("warehouse"))
+    outputs, settings = Outputs(spark, output_dir), Settings(depths, rounds, folds, seed)
+    classes = read_classes(spark, data_dir)
+    bronze = load_bronze(*classes, database, outputs.uri("warehouse"), table_format)
     sizes = dict(outputs.report("class_counts", count_labels(bronze)).drop("n").collect())
     outputs.report("class_summaries", describe_channels(bronze))
 
-    def summary_of(recipe: Recipe) -> DataFrame:
-        return run_study(bronze, recipe, outputs.section(recipe.name)).summary
-
-    n_rows = sum(sizes.values())
-    summaries = reduce(DataFrame.union, run_fits(spark, summary_of, [GBT, FOREST, FINAL], n_rows))
+    studies = run_studies(bronze, [each.using(settings) for each in (GBT, FOREST, FINAL)], outputs)
+    offer_predictions(*studies)
+    summaries = reduce(DataFrame.union, [study.summary for study in studies])
     overview = summaries.select(
         "model_name",
-        F.lit(n_rows).cast("bigint").alias("n_rows"),
+        F.lit(sum(sizes.values())).cast("bigint").alias("n_rows"),
         F.lit(sizes.get(DAMAGED, 0)).cast("bigint").alias("n_damaged"),
         *summaries.drop("model_name").columns,
     )
     return outputs.report("overview", overview)
 
 
+def own_data_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: str | None = None,
+    database: str = "gearpulse_own_data",
+    table_format: str = "parquet",
+    depths: Sequence[int] = DEPTHS,
+    rounds: int = BOOSTING_ROUNDS,
+    folds: int = N_FOLDS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Tune boosted trees and a forest on your own labelled files, and score every usable line.
+
+    With ``file_format`` csv or json, ``data_dir`` names the files themselves; otherwise its table
+    ``upload_lines`` is read. Bad lines go to ``quarantine``, and the others replace the bronze
+    table of ``database``, from which both models learn on one split. The sections ``gbt`` and
+    ``forest`` receive each model with its scaling and its reports, and the test rows become the
+    SQL view ``predictions``. Returns one row per usable line and model.
+    """
+    outputs, settings = Outputs(spark, output_dir), Settings(depths, rounds, folds, seed)
+    with uploads.sorted_out(read_checked_lines(spark, data_dir, file_format)) as (usable, bad):
+        outputs.write("quarantine", bad)
+        bronze = store_bronze(usable, LINE_KEY, database, outputs.uri("warehouse"), table_format)
+
+    recipes = [recipe.using(settings, LINE_KEY) for recipe in (GBT, FOREST)]
+    studies = run_studies(bronze, recipes, outputs)
+    accuracies = [
+        F.when(F.col("model_name") == study.name, study.summary.first().accuracy)
+        for study in studies
+    ]
+    return offer_predictions(*studies).select(
+        *LINE_KEY,
+        "model_name",
+        *studies[0].predictions.drop(*LINE_KEY).columns,
+        F.coalesce(*accuracies).cast("double").alias("test_accuracy"),
+    )
+
+
+def _scored_samples(samples: DataFrame, recipe: Recipe, output_dir: str | None) -> DataFrame:
+    study = run_study(samples, recipe, Outputs(samples.sparkSession, output_dir))
+    offer_predictions(study)
+    return study.predictions
+
+
 def gbt_tune_and_score(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    depths: Sequence[int] = DEPTHS,
+    rounds: int = BOOSTING_ROUNDS,
+    folds: int = N_FOLDS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Tune, save, evaluate and explain boosted trees, and score all samples with them."""
-    return run_study(read_samples(spark, data_dir), GBT, Outputs(spark, output_dir)).predictions
+    """Tune, save, evaluate and explain boosted trees, and score all samples with them.
+
+    The test rows also become the SQL view ``predictions``.
+    """
+    recipe = GBT.using(Settings(depths, rounds, folds, seed))
+    return _scored_samples(read_samples(spark, data_dir), recipe, output_dir)
 
 
 def forest_tune_and_score(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    depths: Sequence[int] = DEPTHS,
+    folds: int = N_FOLDS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Tune, save, evaluate and explain a random forest, and score all samples with it."""
-    return run_study(read_samples(spark, data_dir), FOREST, Outputs(spark, output_dir)).predictions
+    """Tune, save, evaluate and explain a random forest, and score all samples with it.
+
+    The test rows also become the SQL view ``predictions``.
+    """
+    recipe = FOREST.using(Settings(depths, folds=folds, seed=seed))
+    return _scored_samples(read_samples(spark, data_dir), recipe, output_dir)
 
 
 def final_model_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    depths: Sequence[int] = DEPTHS,
+    folds: int = N_FOLDS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tune scaling and forest as one ``model`` for raw readings; save it, load it and score.
 
     ``p_damaged`` comes from the loaded model and ``p_before_save`` from the one that was saved.
     """
+    recipe = FINAL.using(Settings(depths, folds=folds, seed=seed))
     samples = read_samples(spark, data_dir)
-    search = FINAL.tune(samples)
+    search = recipe.tune(samples)
     loaded = PipelineModel.load(save_model(search.model, Outputs(spark, output_dir)))
-    raw = FINAL.split(samples).drop("label")
+    raw = recipe.split(samples).drop("label")
     scored = score_readings(with_probability(raw, search.model, "p_before_save"), loaded)
     best_depth = F.lit(search.scores.best()).alias("best_depth")
     return with_label(scored).select(
@@ -93,14 +189,31 @@ def _depth_search(samples: DataFrame, recipe: Recipe, output_dir: str | None) ->
     return depth_table(samples.sparkSession, search.scores)
 
 
-def gbt_grid_cv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gbt_grid_cv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    depths: Sequence[int] = DEPTHS,
+    rounds: int = BOOSTING_ROUNDS,
+    folds: int = N_FOLDS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Show each boosted-tree depth's AUROC per fold, and save the refitted winner as ``model``."""
-    return _depth_search(read_samples(spark, data_dir), GBT, output_dir)
+    recipe = GBT.using(Settings(depths, rounds, folds, seed))
+    return _depth_search(read_samples(spark, data_dir), recipe, output_dir)
 
 
-def rf_grid_cv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rf_grid_cv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    depths: Sequence[int] = DEPTHS,
+    folds: int = N_FOLDS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Show each forest depth's AUROC per fold, and save the refitted winner as ``model``."""
-    return _depth_search(read_samples(spark, data_dir), FOREST, output_dir)
+    recipe = FOREST.using(Settings(depths, folds=folds, seed=seed))
+    return _depth_search(read_samples(spark, data_dir), recipe, output_dir)
 
 
 def _held_out_scores(samples: DataFrame, recipe: Recipe) -> DataFrame:

@@ -1,6 +1,12 @@
 """The columns of the training jobs' results that involve no chance, stated in DuckDB SQL."""
 
 from gearpulse.plans.common_sql import SAMPLES
+from gearpulse.plans.ingestion_sql import CHECKED_LINES
 
 SAMPLE_LABELS = f"""
     SELECT reading_type, id, (reading_type = 'DAMAGED')::DOUBLE AS label FROM {SAMPLES}"""
+
+LINE_LABELS = f"""
+    SELECT file_name, line_no, unnest(['gbt', 'forest']) AS model_name,
+           (reading_type = 'DAMAGED')::DOUBLE AS label
+    FROM {CHECKED_LINES} WHERE outcome = 'accepted'"""

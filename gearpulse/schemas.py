@@ -20,11 +20,14 @@ LABEL_REVIEWS = (
 )
 
 UPLOAD_LINES = "file_name string, line_no bigint, line_text string"
+LINE_KEY = ("file_name", "line_no")
 
 GATEWAY_MESSAGES = "message_id bigint, received_at timestamp_ntz, payload string"
 
 ASSET_RECORDS = "record_id bigint, asset_id bigint, modified_at timestamp_ntz, record_json string"
 
+SERVICE_LOG = "event_id bigint, asset_id bigint, event_at timestamp_ntz, event_type string"
+
 MODEL_TREES = (
     "tree_id bigint, model_name string, model_kind string, tree_weight double, "
     "nodes array<struct<node_no: int, channel: string, threshold: double, "
@@ -39,5 +42,6 @@ TABLES = {
     "upload_lines": UPLOAD_LINES,
     "gateway_messages": GATEWAY_MESSAGES,
     "asset_records": ASSET_RECORDS,
+    "service_log": SERVICE_LOG,
     "model_trees": MODEL_TREES,
 }

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gearpulse.operators.sampling import shuffled
 from gearpulse.schemas import SAMPLE_KEY
 
-# The names under which analysts query the samples in SQL.
+# The names under which analysts query the samples and their predictions in SQL.
 HEALTHY_VIEW = "turbine_healthy"
 DAMAGED_VIEW = "turbine_damaged"
 BRONZE_TABLE = "bronze_wt_data"
+PREDICTIONS_VIEW = "predictions"
 
 _OWNER_NOTE = "Created by gearpulse and dropped again by its next load"
 
@@ -47,11 +49,17 @@ def load_bronze(
     parent_folder: str,
     table_format: str = "parquet",
 ) -> DataFrame:
-    """Store both classes in random order as the bronze table of a reset database; read it back."""
-    spark = healthy.sparkSession
+    """Offer both classes to SQL, and store them together as by :func:`store_bronze`."""
     register_sample_views(healthy, damaged)
+    samples = healthy.unionByName(damaged)
+    return store_bronze(samples, SAMPLE_KEY, database, parent_folder, table_format)
+
+
+def store_bronze(
+    samples: DataFrame, keys: Sequence[str], database: str, parent_folder: str, table_format: str
+) -> DataFrame:
+    """Store samples in random order as the bronze table of a reset database, and read it back."""
+    spark, table = samples.sparkSession, f"`{database}`.{BRONZE_TABLE}"
     reset_database(spark, database, parent_folder)
-    table = f"`{database}`.{BRONZE_TABLE}"
-    mixed = shuffled(healthy.unionByName(damaged), SAMPLE_KEY)
-    mixed.write.format(table_format).mode("overwrite").saveAsTable(table)
+    shuffled(samples, keys).write.format(table_format).mode("overwrite").saveAsTable(table)
     return spark.table(table)

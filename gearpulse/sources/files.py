@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gearpulse.functions.readings import CHANNELS
 from gearpulse.operators.ordering import sum_up_to_row, with_running
+from gearpulse.operators.uploads import check_json_lines, check_lines
 from gearpulse.schemas import SAMPLES
+from gearpulse.sources.tables import read_table
 
-# The column names of a labelled export, in the order of the sample schema.
-EXPORT_COLUMNS = ("id", *(name.upper() for name in CHANNELS), "ReadingType")
+LINE_CHECKS = {"csv": check_lines, "json": check_json_lines}
 
 
 def read_labelled_files(
@@ -43,3 +43,12 @@ def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
     line_no = {"line_no": sum_up_to_row(F.lit(1))}
     numbered = with_running(lines, ["file_name"], ["block", "place"], line_no)
     return numbered.select("file_name", "line_no", "line_text")
+
+
+def read_checked_lines(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+    """The typed lines and outcomes of CSV or JSON files, or else of a folder's ``upload_lines``."""
+    if file_format is None:
+        return check_lines(read_table(spark, path, "upload_lines"))
+    if file_format not in LINE_CHECKS:
+        raise ValueError(f"Lines are read as {' or '.join(LINE_CHECKS)}, not as {file_format!r}.")
+    return LINE_CHECKS[file_format](read_upload_lines(spark, path))

@@ -62,6 +62,7 @@ def awkward_tables():
         "gateway_messages": gateway_messages(),
         "asset_records": asset_records(rng),
         "model_trees": model_trees(rng),
+        "service_log": service_log(rng),
     }
 
 
@@ -134,6 +135,7 @@ def upload_lines():
     good_numbers = ["1.", ".5", "-1E-2", "+3"]
     bad_numbers = ['"1,5"', "1e999", "NaN", "Inf", "1d", "0x1p1", "", "2 m", "\t1"]
     labels = ["healthy", ' "Damaged" ', "", "beschädigt", '"a,b"', '"a ""b"", c"', "HEALTHY,more"]
+    labels += ['"HEALTHY', 'HEALTHY"', '"HEALTHY"\t', '"HEAL""THY"']
     lines = [
         header,
         *(f"{text},{values},8,HEALTHY" for text in good_ids + bad_ids),
@@ -168,8 +170,9 @@ def gateway_messages():
         message(None, 7, "text", [element()], json.dumps(element()), element()),
         message(element(AN3="absent", an3=1.0), element()),
         message(),
+        message(element(), element(x=1), element(note='a "b" \\')).replace('"x"', '"x": 2, "x"'),
         *(message(element(), asset_id=value) for value in ["7", 7.5, None, 2**63, -(2**63), True]),
-        *(message(readings=value) for value in [None, "none", element()]),
+        *(message(readings=value) for value in [None, "none", element(), f"[{good}]"]),
         *[None, "", "[]", "null", f"[{good}]"],
         *[good[:-1], good + "x", good + good, good[:-1] + ",}"],
         *[good.replace('"', "'"), good.replace("0.1", "NaN"), good.replace("asset_id", "Asset_Id")],
@@ -223,3 +226,18 @@ def model_trees(rng):
         ("stump", "forest", 1.0, grow(0, 0, 0)),
     ]
     return [(2**37 - n, *tree) for n, tree in enumerate(trees)]
+
+
+def service_log(rng):
+    """Events that tie with each other and with readings, repeat, and leave outages open."""
+    kinds = ["FAILURE", " failure", "REPAIR", "Repair  ", "SERVICE", "", None, "reparé"]
+    times = [SKIPPED_HOUR, *(START + timedelta(hours=36 * step) for step in range(-3, 18))]
+    owners = [BUSY] * 120 + [STUCK_CLOCK, 5] * 8 + QUIET[:10] * 4
+    events = [(owner, rng.choice(times), rng.choice(kinds)) for owner in owners] + [
+        (DAILY, datetime(2024, 10, 31, 23), "FAILURE"),
+        (DAILY, datetime(2025, 2, 1), "REPAIR"),
+        (DAILY, START + timedelta(days=2), "FAILURE"),
+        (SILENT, datetime(2025, 4, 1), None),
+    ]
+    event_ids = rng.sample(range(2**38, 2**38 + 1000), len(events))
+    return [(event_id, *event) for event_id, event in zip(event_ids, events)]

@@ -1,8 +1,14 @@
 """The command line."""
 
+import random
+
 import pytest
+from pyspark.ml import PipelineModel
 
 from gearpulse.cli import all_jobs, main
+from gearpulse.operators.sampling import with_split
+from gearpulse.operators.uploads import EXPORT_COLUMNS
+from gearpulse.schemas import LINE_KEY
 
 
 def test_help_describes_every_job(capsys):
@@ -19,3 +25,30 @@ def test_generated_samples_can_be_explored(spark, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines()[3].startswith("|an9")
     main(["preview_rows", data, "--n-rows", "4", "--save-to", saved])
     assert spark.read.parquet(saved).count() == 8
+
+
+def test_a_dirty_export_is_studied_with_chosen_settings(spark, tmp_path, outputs):
+    # An export made up for the test, with two broken lines.
+    chance = random.Random(0)
+    rows = [
+        [n, *(chance.gauss(0, 1 + 3 * (n % 2)) for _ in range(8)), ["healthy", "DAMAGED"][n % 2]]
+        for n in range(300)
+    ]
+    broken = {"1;2;3": "bad_shape", "7,1,2,3,4,5,6,7,NaN,HEALTHY": "bad_channel"}
+    export, saved = tmp_path / "export.csv", str(tmp_path / "scored")
+    lines = [",".join(map(str, row)) for row in [EXPORT_COLUMNS, *rows]]
+    export.write_text("\r\n".join([*lines, *broken]))
+    settings = "--file-format csv --table-format orc --depths 3 2 --rounds 2 --folds 2 --seed 7"
+    places = ["--output-dir", outputs.folder, "--save-to", saved]
+    main(["own_data_study", str(export), *settings.split(), *places])
+
+    scored = spark.read.parquet(saved)
+    assert scored.count() == 600
+    assert with_split(scored, LINE_KEY, seed=7).collect() == scored.collect()
+    quarantine = spark.read.parquet(outputs.path("quarantine"))
+    assert dict(quarantine.select("line_text", "reason").collect()) == broken
+    grid = spark.read.parquet(outputs.path("forest/cross_validation")).select("max_depth", "fold")
+    assert sorted(grid.collect()) == [(2, 0), (2, 1), (3, 0), (3, 1)]
+    _, scaler, boosted = PipelineModel.load(outputs.path("gbt/model")).stages
+    assert (len(scaler.std), boosted.getNumTrees, boosted.getSeed()) == (8, 2, 7)
+    assert spark.table("gearpulse_own_data.bronze_wt_data").inputFiles()[0].endswith(".orc")

@@ -5,8 +5,10 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import StandardScaler
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -15,10 +17,10 @@ from gearpulse.ml.classifiers import NoTrainingRows, random_forest, score_readin
 from gearpulse.ml.deployed import score_with_trees
 from gearpulse.ml.export import export_cut_forests
 from gearpulse.ml.features import with_label
-from gearpulse.ml.study import FINAL, GBT
+from gearpulse.ml.study import FINAL, FOREST, GBT
 from gearpulse.ml.tuning import Scores, tune
 from gearpulse.plans import training
-from gearpulse.plans.training_sql import SAMPLE_LABELS
+from gearpulse.plans.training_sql import LINE_LABELS, SAMPLE_LABELS
 from gearpulse.schemas import SAMPLE_KEY
 from gearpulse.sources.tables import read_samples
 from tests.compare import assert_matches_sql, assert_same_rows, auroc, frame
@@ -52,6 +54,7 @@ def test_tuned_model_and_its_reports(spark, data_dir, outputs, job, floor):
     assert (summary.n_train, summary.n_test) == (predictions.count() - len(test), len(test))
     assert summary.auroc == pytest.approx(auroc(test.p_damaged, test.label))
     assert summary.accuracy == pytest.approx((test.prediction == test.label).mean())
+    assert spark.sql("SELECT count(*) FROM predictions").first()[0] == len(test)
     importances = spark.read.parquet(outputs.path("importances"))
     assert importances.where("weight_rank = 1").first().feature == summary.top_feature
 
@@ -97,7 +100,10 @@ def test_untuned_models_clear_the_floor(spark, data_dir, job, floor):
 
 
 def test_full_study_replaces_an_earlier_run(spark, awkward_dir, data_dir, outputs):
-    training.full_study_run(spark, awkward_dir, outputs.folder)
+    options = {"table_format": "orc", "depths": [2], "rounds": 1, "folds": 2}
+    earlier = training.full_study_run(spark, awkward_dir, outputs.folder, **options)
+    assert {row.best_depth for row in earlier.collect()} == {2}
+    assert spark.table("gearpulse_study.bronze_wt_data").inputFiles()[0].endswith(".orc")
     overview = frame(training.full_study_run(spark, data_dir, outputs.folder))
     overview = overview.set_index("model_name")
     labels = frame(with_label(read_samples(spark, data_dir))).label
@@ -110,6 +116,39 @@ def test_full_study_replaces_an_earlier_run(spark, awkward_dir, data_dir, output
     assert spark.read.parquet(outputs.path("final/predictions")).count() == len(labels)
 
 
+def test_a_study_of_uploads_scores_every_usable_line_on_one_split(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    scored = training.own_data_study(spark, folder)
+    fixed = scored.select("file_name", "line_no", "model_name", "label")
+    assert_matches_sql(fixed, folder, LINE_LABELS)
+    rows = frame(scored)
+    assert set(rows.groupby(["file_name", "line_no"]).split.nunique()) == {1}
+    assert (rows.prediction == (rows.p_damaged > 0.5)).all() and set(rows.best_depth) <= {4, 5, 6}
+    in_sql = spark.sql("SELECT model_name, avg(int(prediction = label)) FROM predictions GROUP BY 1")
+    for name, accuracy in in_sql.collect():
+        own = rows[rows.model_name == name]
+        test = own[own.split == "test"]
+        assert abs(len(test) / len(own) - 0.2) < 2 / math.sqrt(len(own))
+        assert auroc(test.p_damaged, test.label) >= 0.85
+        assert np.allclose([accuracy, *own.test_accuracy], (test.prediction == test.label).mean())
+
+
+@pytest.mark.parametrize("recipe, n_scalers", [(FINAL, 4), (FOREST, 1)])
+def test_only_the_final_model_refits_its_scaling_per_fold(
+    spark, awkward_dir, monkeypatch, recipe, n_scalers
+):
+    deviations, fit = set(), StandardScaler._fit
+
+    def fit_and_note(scaler, rows):
+        fitted = fit(scaler, rows)
+        deviations.add(round(fitted.std[0], 9))
+        return fitted
+
+    monkeypatch.setattr(StandardScaler, "_fit", fit_and_note)
+    recipe.tune(read_samples(spark, awkward_dir))
+    assert len(deviations) == n_scalers
+
+
 def test_importances_add_up_and_single_out_the_widest_channel(spark, data_dir):
     weights = frame(training.feature_importance(spark, data_dir)).sort_values("weight_rank")
     for name, places in (("forest", 2), ("gbt", 4)):
@@ -146,6 +185,15 @@ def test_a_seeded_model_does_not_depend_on_the_input_layout(spark, small_dir):
     assert_same_rows(*(score_readings(rows, model).collect() for model in models))
 
 
+def test_a_seeded_model_does_not_depend_on_the_size_of_the_cluster(spark, data_root, monkeypatch):
+    rows, forests = with_label(read_samples(spark, str(data_root / "sf0.1"))), set()
+    for cores in (2, 4, 8):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forest = train_model(rows, SAMPLE_KEY, random_forest(), scale=False).stages[-1]
+        forests.add(forest.toDebugString.partition("\n")[2])
+    assert len(forests) == 1
+
+
 def test_models_score_in_a_session_that_has_used_an_observation(spark, small_dir):
     rows = with_label(read_samples(spark.newSession(), small_dir))
     rows.observe(Observation(), F.count("*")).collect()
