@@ -7,13 +7,14 @@ service from :mod:`gearpulse.streaming` with an interval.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from gearpulse.functions.readings import has_all_channels
 from gearpulse.ml.classifiers import with_probability
 from gearpulse.ml.study import build_fleet_model
-from gearpulse.operators.feed import distinct_readings
 from gearpulse.sources.outputs import Outputs
 from gearpulse.sources.tables import read_feed, read_samples, read_table, stream_table
 from gearpulse.streaming.alerting import ProviderAlerts, SlidingAlerts
@@ -52,10 +53,10 @@ def stream_score_fleet(
     model = PipelineModel.load(model_dir or outputs.path("model"))
     service = LiveScoring(outputs, current_model=lambda: (0, model))
     await_all(service.start(_live_feed(spark, data_dir)))
-    readings = distinct_readings(read_feed(spark, data_dir), has_all_channels())
-    in_batch = with_probability(readings, model, "p_batch").select("reading_id", "p_batch")
-    both = service.predictions.read().join(in_batch, "reading_id", "left")
-    return both.select("reading_id", "asset_id", "ts", "p_damaged", "prediction", "p_batch")
+    streamed = service.predictions.read().withColumnRenamed("prediction", "streamed")
+    return with_probability(streamed, model, "p_batch").selectExpr(
+        "reading_id", "asset_id", "ts", "p_damaged", "streamed AS prediction", "p_batch"
+    )
 
 
 def stream_damage_alerts(
@@ -72,10 +73,10 @@ def stream_monitor_and_notify(
 ) -> DataFrame:
     """Validate and score the live feed, and keep daily alerts for the maintenance providers."""
     trees = read_table(spark, data_dir, "model_trees")
-    records = read_table(spark, data_dir, "asset_records")
-    service = ProviderAlerts(Outputs(spark, output_dir), trees, model_name, records)
+    read_records = partial(read_table, spark, data_dir, "asset_records")
+    service = ProviderAlerts(Outputs(spark, output_dir), trees, model_name, read_records)
     await_all(service.start(_live_feed(spark, data_dir)))
-    return service.alerts.read()
+    return service.addressed_alerts()
 
 
 def stream_asset_state(
@@ -98,13 +99,20 @@ def stream_live_metrics(
 
 
 def stream_retrain_and_swap(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    samples_dir: str | None = None,
+    *,
+    expect_more: Callable[[], bool] = lambda: False,
 ) -> DataFrame:
-    """Score new readings with the best model so far, then challenge it with the new reviews.
+    """Score the feed while its reviews train challengers, and swap to any that proves better.
 
-    A promoted challenger scores the readings that arrive from then on.
+    Both queries run side by side. Whenever they have caught up, ``expect_more`` says whether to
+    keep them running. The labelled samples come from ``samples_dir`` if they lie apart from the
+    streamed tables. Returns every scored reading with its model's version and holdout AUROC.
     """
-    loop = RetrainingLoop(Outputs(spark, output_dir), read_samples(spark, data_dir))
-    await_all(loop.start_scoring(_live_feed(spark, data_dir)))
-    await_all(loop.start_retraining(stream_table(spark, data_dir, "label_reviews")))
+    loop = RetrainingLoop(Outputs(spark, output_dir), read_samples(spark, samples_dir or data_dir))
+    reviews = stream_table(spark, data_dir, "label_reviews")
+    loop.run(_live_feed(spark, data_dir), reviews, expect_more)
     return loop.predictions()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +19,6 @@ from gearpulse.schemas import FLEET_READINGS
 from gearpulse.sources.increments import IncrementalTable, KeyedTable, numbered
 from gearpulse.sources.outputs import Outputs
 from gearpulse.streaming.runtime import start_query
-from gearpulse.workspace import materialize
 
 
 class SlidingAlerts:
@@ -40,24 +41,26 @@ class SlidingAlerts:
 
 
 class ProviderAlerts:
-    """Keeps daily ``alerts`` of a deployed model, each addressed to a maintenance provider.
+    """Keeps daily ``alerts`` of a deployed model, and addresses them to maintenance providers.
 
-    Readings without turbine, time or all channels go to ``quarantine``. The model's trees and the
-    providers are read when the service is created.
+    Readings without turbine, time or all channels go to ``quarantine``. The model's trees are read
+    when the service starts. ``read_records`` gives the master records as they stand when called.
     """
 
     def __init__(
-        self, outputs: Outputs, trees: DataFrame, model_name: str, records: DataFrame
+        self,
+        outputs: Outputs,
+        trees: DataFrame,
+        model_name: str,
+        read_records: Callable[[], DataFrame],
     ) -> None:
         self.outputs = outputs
         self.trees = trees.where(F.col("model_name") == model_name)
-        providers = current_versions(records, "provider").select("asset_id", "provider")
-        self.providers = materialize(providers)
+        self.read_records = read_records
         self.alerts = KeyedTable(
             outputs,
             "alerts",
-            "asset_id bigint, alert_date date, n bigint, n_flagged bigint, max_p double, "
-            "provider string",
+            "asset_id bigint, alert_date date, n bigint, n_flagged bigint, max_p double",
             keys=["asset_id", "alert_date"],
         )
         self.quarantine = IncrementalTable(
@@ -77,12 +80,14 @@ class ProviderAlerts:
         )
         unusable = with_outcome(drop_repeats(feed.where(~is_usable())))
         return [
-            start_query(alerts, self._address, self.outputs, "alerts", interval, "update"),
+            start_query(alerts, self.alerts.upsert, self.outputs, "alerts", interval, "update"),
             start_query(unusable, self._set_aside, self.outputs, "quarantine", interval),
         ]
 
-    def _address(self, alerts: DataFrame, number: int) -> None:
-        self.alerts.upsert(alerts.join(self.providers, "asset_id", "left"), number)
+    def addressed_alerts(self) -> DataFrame:
+        """The alerts with their turbine's current ``provider``, who takes over earlier ones too."""
+        providers = current_versions(self.read_records(), "provider").select("asset_id", "provider")
+        return self.alerts.read().join(providers, "asset_id", "left")
 
     def _set_aside(self, readings: DataFrame, number: int) -> None:
         self.quarantine.add(numbered(number), readings)

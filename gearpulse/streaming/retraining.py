@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
+from functools import cached_property
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gearpulse.functions.aggregates import varies
 from gearpulse.functions.readings import CHANNELS
 from gearpulse.ml.classifiers import random_forest, save_model, train_model
 from gearpulse.ml.features import with_label
-from gearpulse.ml.tuning import has_both_classes, model_auroc
+from gearpulse.ml.tuning import model_auroc
 from gearpulse.operators.joins import lookup_join
 from gearpulse.operators.labels import REVIEW_ORDER, latest_verdicts
-from gearpulse.operators.sampling import TEST, TRAIN, in_split, split_sizes, with_split
-from gearpulse.schemas import SAMPLE_KEY
+from gearpulse.operators.sampling import TEST, TRAIN, in_split, with_split
+from gearpulse.schemas import CHANNEL_COLUMNS, SAMPLE_KEY
 from gearpulse.sources.increments import IncrementalTable, KeyedTable, numbered
 from gearpulse.sources.outputs import Outputs
 from gearpulse.streaming.runtime import start_query
 from gearpulse.streaming.scoring import LiveScoring
-from gearpulse.workspace import cached, small_table
+from gearpulse.workspace import cached, materialize_and_measure, run_concurrently, small_table
+
+POLL_INTERVAL = "200 milliseconds"
 
 
 class ModelVersions:
     """Saved models, and the table ``decisions`` that says which of them were promoted.
 
-    A model is saved before its decision is recorded, so a reader never meets half a model.
+    A model is saved before its decision is recorded, so a reader never meets half a model. The
+    name of a decision's increment holds its version, the checksum of the examples it was based on,
+    and its outcome, so none of these takes a Spark job to look up.
     """
 
     def __init__(self, outputs: Outputs) -> None:
@@ -38,32 +47,35 @@ class ModelVersions:
         )
         self._loaded: tuple[int, PipelineModel] | None = None
 
-    def has(self, version: int) -> bool:
-        """Whether the version has been decided on."""
-        return self.decisions.has(numbered(version))
+    def last_checksum(self) -> str | None:
+        """The checksum of the examples behind the latest decision; None before the first."""
+        names = self.decisions.increments()
+        return names[-1].split("-")[1] if names else None
 
     def consider(
         self,
-        version: int,
         model: PipelineModel,
-        sizes: dict[str, int] | None = None,
+        checksum: str,
+        sizes: tuple[int, int] = (0, 0),
         auroc: float | None = None,
         incumbent_auroc: float | None = None,
     ) -> None:
         """Promote ``model`` if it is the first, or if it beats the incumbent on the holdout."""
-        is_promoted = version == 0 or (auroc is not None and auroc > incumbent_auroc)
+        version = len(self.decisions.increments())
+        is_promoted = version == 0 or auroc > incumbent_auroc
         if is_promoted:
             save_model(model, self.outputs, self._name(version))
-        n_train, n_holdout = ((sizes or {}).get(side, 0) for side in (TRAIN, TEST))
-        record = version, n_train, n_holdout, auroc, incumbent_auroc, is_promoted
+        record = version, *sizes, auroc, incumbent_auroc, is_promoted
         decision = small_table(self.outputs.spark, [record], self.decisions.schema)
-        self.decisions.add(numbered(version), decision)
+        outcome = "promoted" if is_promoted else "rejected"
+        self.decisions.add(f"{numbered(version)}-{checksum}-{outcome}", decision)
         if is_promoted:
             self._loaded = version, model
 
     def current(self) -> tuple[int, PipelineModel]:
         """The latest promoted version and its model."""
-        version = self.decisions.read().where("is_promoted").agg(F.max("model_version")).first()[0]
+        names = self.decisions.increments()
+        version = max(number for number, name in enumerate(names) if name.endswith("promoted"))
         loaded = self._loaded
         if loaded is None or loaded[0] < version:
             loaded = version, PipelineModel.load(self.outputs.path(self._name(version)))
@@ -75,13 +87,71 @@ class ModelVersions:
         return f"models/{numbered(version)}"
 
 
+class ReviewedExamples:
+    """The latest verdict on each reviewed reading, and the channels of those that have arrived.
+
+    Channels are copied out of the ``scored`` readings once. A verdict whose reading is missing is
+    afterwards tried only against the increments that have been scored since.
+    """
+
+    def __init__(self, outputs: Outputs, scored: IncrementalTable) -> None:
+        self._scored = scored
+        self._channels = IncrementalTable(
+            outputs, "reviewed_readings", f"reading_id bigint, {CHANNEL_COLUMNS}"
+        )
+        self._verdicts = KeyedTable(
+            outputs,
+            "verdicts",
+            "reading_id bigint, reviewed_at timestamp_ntz, review_id bigint, reading_type string, "
+            "merge_no bigint",
+            keys=["reading_id"],
+        )
+
+    def add_reviews(self, reviews: DataFrame) -> None:
+        """Take in reviews, in any order or twice."""
+        merge_no = F.lit(self._verdicts.version() + 1).cast("bigint")
+        verdicts = latest_verdicts(reviews).withColumn("merge_no", merge_no)
+        self._verdicts.merge_newer(verdicts, REVIEW_ORDER)
+
+    def catch_up(self) -> bool:
+        """Fetch the channels that are due; return whether any verdicts or readings were new.
+
+        Each increment is named after the last merge of verdicts and the number of scored increments
+        that it covers.
+        """
+        scored, done = self._scored.increments(), self._channels.increments()
+        state = self._verdicts.version(), len(scored)
+        last_merge, n_searched = map(int, done[-1].split("-")) if done else (-1, 0)
+        if state[0] < 0 or not scored or state == (last_merge, n_searched):
+            return False
+        missing = self._verdicts.read().join(self._channels.read(), "reading_id", "left_anti")
+        is_new = F.col("merge_no") > last_merge
+        missing, n_new = materialize_and_measure(missing.dropna(), F.count_if(is_new))
+        found = self._look_up(missing, scored[n_searched:])
+        if n_new and n_searched:
+            found = found.union(self._look_up(missing.where(is_new), scored[:n_searched]))
+        self._channels.add("-".join(map(numbered, state)), found)
+        return True
+
+    def read(self) -> DataFrame:
+        """The channels, ``label`` and ``split`` of each reading with a verdict that stands."""
+        labels = with_label(self._verdicts.read().dropna(subset="reading_type"))
+        labelled = self._channels.read().join(labels.select("reading_id", "label"), "reading_id")
+        return with_split(labelled, ["reading_id"])
+
+    def _look_up(self, wanted: DataFrame, increments: list[str]) -> DataFrame:
+        readings = self._scored.read(increments).select("reading_id", *CHANNELS)
+        return lookup_join(readings, wanted.select("reading_id"), ["reading_id"], "inner")
+
+
 class RetrainingLoop:
-    """Scores the feed with the best model so far, and challenges it with every batch of reviews.
+    """Scores the feed with the best model so far, and challenges it whenever the examples change.
 
     Version 0 learns from the labelled ``samples``. A challenger also learns from four fifths of
     the reviewed readings. The other fifth, chosen by id and so never trained on by any version,
-    decides between challenger and incumbent. Scoring and retraining are separate queries: scoring
-    never waits for a fit, and picks up a promoted model with its next batch.
+    decides between challenger and incumbent; while it lacks a class, nothing is fitted. Scoring and
+    retraining are separate queries: scoring never waits for a fit, and picks up a promoted model
+    with its next batch.
     """
 
     def __init__(self, outputs: Outputs, samples: DataFrame) -> None:
@@ -89,25 +159,37 @@ class RetrainingLoop:
         self.samples = with_label(samples)
         self.versions = ModelVersions(outputs)
         self.scoring = LiveScoring(outputs, self.versions.current)
-        self.verdicts = KeyedTable(
-            outputs,
-            "verdicts",
-            "reading_id bigint, reviewed_at timestamp_ntz, review_id bigint, reading_type string",
-            keys=["reading_id"],
-        )
-
-    def start_scoring(self, feed: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Follow a stream of fleet readings."""
-        self._ensure_first_model()
-        return self.scoring.start(feed, interval)
+        self.examples = ReviewedExamples(outputs, self.scoring.predictions)
+        self._one_writer = threading.Lock()
+        self._may_have_changed = True
 
-    def start_retraining(
-        self, reviews: DataFrame, interval: str | None = None
+    def start(
+        self, feed: DataFrame, reviews: DataFrame, interval: str | None = None
     ) -> list[StreamingQuery]:
-        """Follow a stream of reviews; one whose reading is yet to come counts in a later fit."""
-        self._ensure_first_model()
+        """Follow streams of readings and reviews; a review ahead of its reading counts later."""
+        if self.versions.last_checksum() is None:
+            first = train_model(self.samples, SAMPLE_KEY, random_forest())
+            self.versions.consider(first, "samples")
         labels = reviews.drop("review_note")
-        return [start_query(labels, self._challenge, self.outputs, "retraining", interval)]
+        return [
+            *self.scoring.start(feed, interval),
+            start_query(labels, self._learn, self.outputs, "retraining", interval),
+        ]
+
+    def run(self, feed: DataFrame, reviews: DataFrame, expect_more: Callable[[], bool]) -> None:
+        """Keep both queries running until they have caught up and no more input is expected."""
+        queries = self.start(feed, reviews, POLL_INTERVAL)
+        try:
+            while True:
+                for query in queries:
+                    query.processAllAvailable()
+                with self._one_writer:
+                    self._challenge_if_changed()
+                if not expect_more():
+                    return
+        finally:
+            for query in queries:
+                query.stop()
 
     def predictions(self) -> DataFrame:
         """Every scored reading with its model's version and the evidence for promoting that."""
@@ -116,30 +198,39 @@ class RetrainingLoop:
         joined = lookup_join(scored, evidence, ["model_version"])
         return joined.select(*scored.columns, *evidence.columns[1:])
 
-    def _ensure_first_model(self) -> None:
-        if not self.versions.has(0):
-            self.versions.consider(0, train_model(self.samples, SAMPLE_KEY, random_forest()))
+    def _learn(self, reviews: DataFrame, _number: int) -> None:
+        with self._one_writer:
+            self.examples.add_reviews(reviews)
+            self._challenge_if_changed()
 
-    def _challenge(self, reviews: DataFrame, number: int) -> None:
-        version = number + 1
-        if self.versions.has(version):
+    def _challenge_if_changed(self) -> None:
+        # After a restart the examples may be ahead of the last decision, so they are looked at.
+        if not (self.examples.catch_up() or self._may_have_changed):
             return
-        self.verdicts.merge_newer(latest_verdicts(reviews), REVIEW_ORDER)
-        labels = with_label(self.verdicts.read().dropna(subset="reading_type"))
-        reviewed = self.scoring.predictions.read().join(labels, "reading_id")
-        examples = with_split(reviewed.select("reading_id", *CHANNELS, "label"), ["reading_id"])
-        with cached(examples):
-            sizes = dict(split_sizes(examples).collect())
-            challenger = self._train_with(examples.where(in_split(TRAIN)), sizes.get(TRAIN, 0))
-            _, incumbent = self.versions.current()
-            holdout = examples.where(in_split(TEST))
-            rivals = [challenger, incumbent] if has_both_classes(holdout) else []
-            aurocs = [model_auroc(model, holdout) for model in rivals]
-        self.versions.consider(version, challenger, sizes, *aurocs)
+        self._may_have_changed = False
+        with cached(self.examples.read()) as examples:
+            checksum, can_judge, *sizes = examples.agg(
+                F.hex(F.bit_xor(F.xxhash64("reading_id", "label"))),
+                varies(F.when(in_split(TEST), F.col("label"))),
+                F.count_if(in_split(TRAIN)),
+                F.count_if(in_split(TEST)),
+            ).first()
+            if not can_judge or checksum == self.versions.last_checksum():
+                return
+            challenger = self._train_with(examples.where(in_split(TRAIN)), sizes[0])
+            holdout, (_, incumbent) = examples.where(in_split(TEST)), self.versions.current()
+            aurocs = run_concurrently(
+                self.outputs.spark, lambda rival: model_auroc(rival, holdout), [challenger, incumbent]
+            )
+        self.versions.consider(challenger, checksum, sizes, *aurocs)
+
+    @cached_property
+    def _n_samples(self) -> int:
+        return self.samples.count()
 
     def _train_with(self, reviewed: DataFrame, n_reviewed: int) -> PipelineModel:
         """Reviews are few, so together they are given as much weight as all the samples."""
-        weight = max(1.0, self.samples.count() / max(n_reviewed, 1))
+        weight = max(1.0, self._n_samples / max(n_reviewed, 1))
         rows = self.samples.withColumn("weight", F.lit(1.0)).unionByName(
             reviewed.withColumn("weight", F.lit(weight)), allowMissingColumns=True
         )

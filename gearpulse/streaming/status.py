@@ -12,7 +12,7 @@ from gearpulse.operators.joins import lookup_join
 from gearpulse.sources.increments import IncrementalTable, KeyedTable, numbered
 from gearpulse.sources.outputs import Outputs
 from gearpulse.streaming.runtime import start_query
-from gearpulse.workspace import cached
+from gearpulse.workspace import cached, materialize_and_measure
 
 # Where a reading stands in its turbine's order.
 _PLACE = "struct<ts: timestamp_ntz, reading_id: bigint>"
@@ -22,10 +22,9 @@ _LATEST = ("last_ts", "last_reading_id", f"last_{ALERT_CHANNEL}")
 class TurbineStatus:
     """Keeps each turbine's totals, latest reading and current streak of flags in ``status``.
 
-    A late unflagged reading can cut a streak anywhere, so a counter is not enough. The flags after
-    each turbine's last unflagged reading are therefore kept as rows of a table. That reading only
-    moves forward, so a flag that it passes is dropped for good. Everything else is a sum or a
-    maximum, and a busy turbine is reduced before it is shuffled.
+    A batch is reduced to one row per turbine and added to those turbines' stored rows. A late
+    unflagged reading can cut a streak anywhere, so a counter is not enough: flags that extend a
+    streak are also appended to a table. It is read only for a turbine whose streak is cut midway.
     """
 
     def __init__(self, outputs: Outputs) -> None:
@@ -38,50 +37,62 @@ class TurbineStatus:
             f"last_unflagged {_PLACE}",
             keys=["asset_id"],
         )
-        self._streaks = IncrementalTable(outputs, "streaks", f"asset_id bigint, place {_PLACE}")
+        self._flags = IncrementalTable(outputs, "flags", f"asset_id bigint, place {_PLACE}")
 
     def start(self, feed: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Follow a stream of fleet readings."""
         return [start_query(flag_timeline(feed), self._store, self.outputs, "status", interval)]
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        # The status is written last, so its version names the streaks that belong to it.
-        previous = self.status.version()
-        if previous >= number:
+        # The status is written last, so a batch that it has taken in is wholly done.
+        if self.status.version() >= number:
             return
         readings = batch.withColumn("place", F.struct("ts", "reading_id"))
-        flags = readings.where("is_flagged").select("asset_id", "place")
-        if previous >= 0:
-            flags = flags.union(self._streaks.read([numbered(previous)]))
-
-        with cached(self._updated_totals(readings)) as totals:
-            is_open = F.isnull("last_unflagged") | (F.col("place") > F.col("last_unflagged"))
-            flags = lookup_join(flags, totals.select("asset_id", "last_unflagged"), ["asset_id"])
-            self._streaks.add(numbered(number), flags.where(is_open))
-            streaks = self._streaks.read([numbered(number)]).groupBy("asset_id").count()
-            status = totals.join(streaks, "asset_id", "left")
-            self.status.upsert(status.withColumn("flag_streak", F.zeroifnull("count")), number)
-
-    def _updated_totals(self, readings: DataFrame) -> DataFrame:
-        """The stored totals plus the new readings, for the turbines that have new readings."""
-        arrivals = readings.select(
+        with cached(_summarize(readings)) as arrivals:
+            totals, n_cut = materialize_and_measure(self._add_up(arrivals), F.count_if("is_cut"))
+
+        name = numbered(number)
+        self._flags.add(name, _in_streak(readings.where("is_flagged"), totals))
+        counted = self._flags.read([name])
+        if n_cut:
+            earlier = self._flags.read([each for each in self._flags.increments() if each < name])
+            counted = counted.union(_in_streak(earlier, totals.where("is_cut")))
+        status = totals.join(counted.groupBy("asset_id").count(), "asset_id", "left")
+        streak = F.zeroifnull("intact_streak") + F.zeroifnull("count")
+        self.status.upsert(status.withColumn("flag_streak", streak), number)
+
+    def _add_up(self, arrivals: DataFrame) -> DataFrame:
+        """The new totals of the batch's turbines, and what becomes of their stored streaks."""
+        stored = lookup_join(self.status.read(), arrivals.select("asset_id"), ["asset_id"], "inner")
+        before = stored.select("asset_id", F.struct("*").alias("old"))
+        old_latest = F.struct(*(f"old.{name}" for name in _LATEST))
+        old_end = F.struct("old.last_ts", "old.last_reading_id").cast(_PLACE)
+        last_unflagged = F.greatest("last_unflagged", "old.last_unflagged")
+        is_intact = last_unflagged.eqNullSafe(F.col("old.last_unflagged"))
+        return arrivals.join(before, "asset_id", "left").select(
             "asset_id",
-            F.lit(1).alias("n"),
-            F.col("is_flagged").cast("int").alias("n_flagged"),
-            *[F.col(name.removeprefix("last_")).alias(name) for name in _LATEST],
-            F.when(~F.col("is_flagged"), F.col("place")).alias("last_unflagged"),
-            F.lit(True).alias("is_new"),
-        )
-        return (
-            arrivals.unionByName(self.status.read(), allowMissingColumns=True)
-            .groupBy("asset_id")
-            .agg(
-                F.sum("n").alias("n"),
-                F.sum("n_flagged").alias("n_flagged"),
-                F.max(F.struct(*_LATEST)).alias("latest"),
-                F.max("last_unflagged").alias("last_unflagged"),
-                F.bool_or("is_new").alias("is_new"),
-            )
-            .where("is_new")
-            .select("asset_id", "n", "n_flagged", "latest.*", "last_unflagged")
+            (F.col("n") + F.zeroifnull("old.n")).alias("n"),
+            (F.col("n_flagged") + F.zeroifnull("old.n_flagged")).alias("n_flagged"),
+            *(F.greatest("latest", old_latest)[name].alias(name) for name in _LATEST),
+            last_unflagged.alias("last_unflagged"),
+            F.when(is_intact, F.col("old.flag_streak")).alias("intact_streak"),
+            (~is_intact & (last_unflagged < old_end)).alias("is_cut"),
         )
+
+
+def _summarize(readings: DataFrame) -> DataFrame:
+    latest = [F.col(name.removeprefix("last_")).alias(name) for name in _LATEST]
+    return readings.groupBy("asset_id").agg(
+        F.count("*").alias("n"),
+        F.count_if("is_flagged").alias("n_flagged"),
+        F.max(F.struct(*latest)).alias("latest"),
+        F.max(F.when(~F.col("is_flagged"), F.col("place"))).alias("last_unflagged"),
+    )
+
+
+def _in_streak(flags: DataFrame, totals: DataFrame) -> DataFrame:
+    """The flags of the turbines in ``totals`` that follow their last unflagged reading."""
+    starts = totals.select("asset_id", "last_unflagged")
+    follows = F.isnull("last_unflagged") | (F.col("place") > F.col("last_unflagged"))
+    matched = lookup_join(flags.select("asset_id", "place"), starts, ["asset_id"], "inner")
+    return matched.where(follows).select("asset_id", "place")

@@ -1,13 +1,18 @@
 """Streams end up with the batch result, whatever the arrival order, batching or interruptions."""
 
+import json
+from functools import partial
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gearpulse.plans import live, live_sql
 from gearpulse.sources.increments import IncrementalTable
-from gearpulse.sources.tables import read_samples, stream_table
-from gearpulse.streaming.alerting import SlidingAlerts
-from gearpulse.streaming.retraining import RetrainingLoop
+from gearpulse.sources.tables import read_table, stream_table
+from gearpulse.streaming import retraining
+from gearpulse.streaming.alerting import ProviderAlerts, SlidingAlerts
 from gearpulse.streaming.runtime import await_all
 from tests.awkward_tables import START, awkward_tables, write_table
 from tests.compare import assert_matches_sql, frame
@@ -92,6 +97,57 @@ def test_a_late_reading_cuts_a_streak(spark, inbox, outputs):
     assert streaks == [4, 2, 3]
 
 
+def test_a_small_batch_after_a_long_streak_writes_little(spark, inbox, outputs):
+    def rows_stored():
+        files = Path(outputs.folder).rglob("*.parquet")
+        return sum(pq.read_metadata(path).num_rows for path in files)
+
+    write_table(inbox, "fleet_readings", [reading(n, 9) for n in range(100_000)], part=0)
+    live.stream_asset_state(spark, inbox, outputs.folder)
+    before = rows_stored()
+    write_table(inbox, "fleet_readings", [reading(-1, 9, hour=1)], part=1)
+    assert live.stream_asset_state(spark, inbox, outputs.folder).first().flag_streak == 100_001
+    assert rows_stored() - before == 2
+
+
+def test_a_repeated_key_costs_no_reading(spark, inbox):
+    # A message made up for the test.
+    fields = '"ts": "2025-03-03T00:00:00Z", ' + ", ".join(f'"AN{n}": {n}' for n in range(3, 11))
+    elements = f'{{{fields}}}, {{"x": 1, "x": 2, {fields}}}, {{"x": 1, "x": 2}}, {{{fields}}}'
+    payload = f'{{"asset_id": 7, "readings": [{elements}]}}'
+    write_table(inbox, "gateway_messages", [(1, START, payload)])
+    stored = sorted(live.stream_ingest_gateway(spark, inbox).collect())
+    assert stored == [(1, place, 7, START, 3, 4, 5, 6, 7, 8, 9, 10) for place in (0, 1, 3)]
+
+
+def test_all_alerts_go_to_the_current_provider(spark, inbox, outputs):
+    def contract(part, provider):
+        record = json.dumps({"data": {"ContractedMaintenanceProvider": provider}})
+        write_table(inbox, "asset_records", [(part, 1, START, record)], part)
+
+    always_flags = (1, "forest_v2", "forest", 1.0, [(0, None, None, None, None, 1.0)])
+    write_table(inbox, "model_trees", [always_flags])
+    write_table(inbox, "fleet_readings", [reading(1, 0), reading(2, 0)], part=0)
+    contract(0, "Old")
+    table = partial(read_table, spark, inbox)
+    service = ProviderAlerts(
+        outputs, table("model_trees"), "forest_v2", partial(table, "asset_records")
+    )
+    queries = service.start(stream_table(spark, inbox, "fleet_readings"), "100 milliseconds")
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        assert service.addressed_alerts().first().provider == "Old"
+        contract(1, "New")
+        running = service.addressed_alerts().collect()
+    finally:
+        for query in queries:
+            query.stop()
+    resumed = live.stream_monitor_and_notify(spark, inbox, outputs.folder).collect()
+    fresh = live.stream_monitor_and_notify(spark, inbox).collect()
+    assert running == resumed == fresh == [(1, START.date(), 2, 2, 1.0, "New")]
+
+
 def test_gateway_faults_are_quarantined_with_their_reason(spark, awkward_dir, outputs):
     live.stream_ingest_gateway(spark, awkward_dir, outputs.folder)
     faults = frame(spark.read.parquet(outputs.path("quarantine")))
@@ -133,30 +189,45 @@ def test_stream_and_batch_give_the_same_scores(spark, inbox, outputs):
     assert_matches_sql(set_aside, inbox, live_sql.UNSCORED_READINGS)
 
 
-def test_only_a_better_model_takes_over_the_running_stream(spark, inbox, outputs):
+def test_only_a_better_model_takes_over_the_running_stream(spark, inbox, outputs, monkeypatch):
     # The samples know only damage that shows as high values; the fleet's shows as low ones.
     write_table(inbox, "healthy_readings", [(n, *[0.0] * 8, "HEALTHY") for n in range(50)])
     write_table(inbox, "damaged_readings", [(n, *[9.0] * 8, "DAMAGED") for n in range(50)])
-    loop = RetrainingLoop(outputs, read_samples(spark, inbox))
-    write_table(inbox, "fleet_readings", [], part="none")
-    feed = stream_table(spark, inbox, "fleet_readings")
-    (scoring,) = loop.start_scoring(feed, "100 milliseconds")
-    try:
-        for part in range(2):
-            ids = range(100 * part, 100 * (part + 1))
-            readings = [reading(n, -9 * (n % 2)) for n in [0, *ids]]
-            write_table(inbox, "fleet_readings", readings, part)
-            scoring.processAllAvailable()
-            reviews = [(n, n, START, ["HEALTHY", "DAMAGED"][n % 2], None) for n in ids]
-            write_table(inbox, "label_reviews", reviews, part)
-            await_all(loop.start_retraining(stream_table(spark, inbox, "label_reviews")))
-    finally:
-        scoring.stop()
-    decisions = loop.versions.decisions.read().select("model_version", "is_promoted").collect()
-    assert dict(decisions) == {0: True, 1: True, 2: False}
-
-    write_table(inbox, "fleet_readings", [reading(200, 0), reading(201, -9)], part="after_restart")
+    fits, train = [], retraining.train_model
+
+    def train_and_count(*arguments, **options):
+        fits.append(train(*arguments, **options))
+        return fits[-1]
+
+    def send(part, ids):
+        write_table(inbox, "fleet_readings", [reading(n, -9 * (n % 2)) for n in ids], part)
+        return True
+
+    def review(part, ids):
+        verdicts = [(1000 * part + n, n, START, ["HEALTHY", "DAMAGED"][n % 2], None) for n in ids]
+        write_table(inbox, "label_reviews", verdicts, part)
+        return True
+
+    def arrivals():
+        yield review(0, range(0, 100, 2))
+        assert len(fits) == 1, "a holdout of one class can judge no challenger"
+        yield review(1, range(200))
+        assert len(fits) == 2
+        yield review(2, [*range(50), 999])
+        assert len(fits) == 2, "confirmations and unknown readings change no example"
+        yield send(1, [0, *range(100, 200)])
+        assert len(fits) == 3, "reviews that were ahead of their readings count now"
+
+    monkeypatch.setattr(retraining, "train_model", train_and_count)
+    send(0, range(100))
+    expect_more = partial(next, arrivals(), False)
+    scored = live.stream_retrain_and_swap(spark, inbox, outputs.folder, expect_more=expect_more)
+    assert set(frame(scored).model_version) == {0, 1} and not spark.streams.active
+    decisions = spark.read.parquet(outputs.path("decisions")).select("model_version", "is_promoted")
+    assert dict(decisions.collect()) == {0: True, 1: True, 2: False}
+
+    send("after_restart", [200, 201])
     rows = frame(live.stream_retrain_and_swap(spark, inbox, outputs.folder).sort("reading_id"))
-    assert rows.reading_id.tolist() == list(range(202))
+    assert rows.reading_id.tolist() == list(range(202)) and len(fits) == 3
     assert rows.model_version.tolist() == [0] * 100 + [1] * 102
     assert rows.prediction.tolist() == [0] * 100 + [0, 1] * 51
