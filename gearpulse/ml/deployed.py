@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +18,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gearpulse.functions.readings import CHANNELS, predicted_label
-from gearpulse.ml.kernels import as_matrix, find_leaves, leaf_paths, pack_tree
+from gearpulse.ml.kernels import as_matrix, find_leaves, leaf_paths, pack_tree, shapley_values
+from gearpulse.operators.feed import channel_name, drop_repeats
 from gearpulse.operators.metrics import share_of
-from gearpulse.workspace import materialize
+from gearpulse.schemas import CHANNEL_COLUMNS
+from gearpulse.workspace import materialize, small_table
 
 log = logging.getLogger(__name__)
 
 # About 50 MB once packed. Larger model tables are applied in several passes over the readings.
 MAX_BROADCAST_NODES = 1_000_000
 
+# A contribution smaller than this is what rounding leaves of terms that cancel.
+NEGLIGIBLE_CONTRIBUTION = 1e-12
+
 _LEAF = ["tree_id", "node_no"]
 _TALLIES = ["n", "n_damaged", "n_healthy"]
 
@@ -59,11 +64,7 @@ def score_with_trees(
     names = [model.model_name for model in models]
 
     batches = _tree_batches(trees, sum(model.n_nodes for model in models), max_nodes)
-    rows, sums = readings, _leaf_sums(next(batches), names)
-    for batch in batches:
-        rows = rows.withColumn("_sums", sums)
-        rows = rows if rows.isStreaming else materialize(rows)
-        sums = F.zip_with("_sums", _leaf_sums(batch, names), lambda left, right: left + right)
+    rows, sums = _added_up(readings, (_leaf_sums(batch, names) for batch in batches))
 
     def of_model(field: str) -> Column:
         return F.get(F.lit([model[field] for model in models]), "_model_no")
@@ -77,6 +78,46 @@ def score_with_trees(
     return per_model.select(*readings.columns, *scores)
 
 
+def explain_alerts(
+    deliveries: DataFrame,
+    forest: DataFrame,
+    healthy: DataFrame,
+    max_nodes: int = MAX_BROADCAST_NODES,
+) -> DataFrame:
+    """One row per channel and distinct reading that one ``forest`` takes for damaged.
+
+    ``p_baseline`` is the score of the mean ``healthy`` sample. ``contribution`` is the channel's
+    exact Shapley value for the way from there to the reading's ``p_damaged``, so a reading's eight
+    add up to the difference. All channels must be finite. Without trees or healthy samples there
+    are no rows. Only the flagged deliveries are shuffled, to drop their repeats.
+    """
+    n_trees, n_nodes, is_boosted = forest.agg(
+        F.count("*"), F.zeroifnull(F.sum(F.size("nodes"))), F.bool_or(F.col("model_kind") == "gbt")
+    ).first()
+    if is_boosted:
+        raise ValueError("Boosted trees do not add up to a probability; name a forest.")
+    baseline = tuple(healthy.agg(*map(F.avg, CHANNELS)).first())
+    if n_trees and None not in baseline:
+        mean_sample = small_table(healthy.sparkSession, [baseline], CHANNEL_COLUMNS)
+        p_baseline = score_with_trees(mean_sample, forest, max_nodes).first().p_damaged
+    else:
+        deliveries, p_baseline = deliveries.limit(0), None
+
+    scored = score_with_trees(deliveries, forest, max_nodes).drop("model_name")
+    flagged = drop_repeats(scored.where(predicted_label(F.col("p_damaged")) == 1))
+    batches = _tree_batches(forest, n_nodes, max_nodes)
+    rows, sums = _added_up(flagged, (_shapley_sums(batch, baseline) for batch in batches))
+    share = F.try_divide("_sum", F.lit(n_trees))
+    return rows.select("*", F.posexplode(sums).alias("channel_no", "_sum")).select(
+        "reading_id",
+        channel_name(),
+        "asset_id",
+        "p_damaged",
+        F.lit(p_baseline).cast("double").alias("p_baseline"),
+        F.when(F.abs(share) < NEGLIGIBLE_CONTRIBUTION, 0.0).otherwise(share).alias("contribution"),
+    )
+
+
 def count_leaf_readings(
     readings: DataFrame, trees: DataFrame, max_nodes: int = MAX_BROADCAST_NODES
 ) -> DataFrame:
@@ -146,6 +187,28 @@ def _tree_batches(trees: DataFrame, n_nodes: int, max_nodes: int) -> Iterator[Br
         yield trees.sparkSession.sparkContext.broadcast(packed)
 
 
+def _added_up(rows: DataFrame, parts: Iterator[Column]) -> tuple[DataFrame, Column]:
+    """Add up lists that each come from one batch of trees, in one pass over a table per batch."""
+    sums = next(parts)
+    for part in parts:
+        rows = rows.withColumn("_sums", sums)
+        rows = rows if rows.isStreaming else materialize(rows)
+        sums = F.zip_with("_sums", part, lambda left, right: left + right)
+    return rows, sums
+
+
+def _shapley_sums(batch: Broadcast, baseline: Sequence[float]) -> Column:
+    """Per reading, the list of each channel's Shapley values summed over the batch's trees."""
+
+    @F.arrow_udf("array<double>")
+    def shapley_sums(*channels: pa.Array) -> pa.Array:
+        sums = shapley_values(batch.value, as_matrix(channels), baseline)
+        starts = np.arange(0, sums.size + 1, len(channels), dtype=np.int32)
+        return pa.ListArray.from_arrays(starts, sums.ravel())
+
+    return shapley_sums(*CHANNELS)
+
+
 def _leaf_sums(batch: Broadcast, names: list[str]) -> Column:
     """Per reading, the list of each model's weighted leaf values summed over the batch's trees."""
     model_no = {name: number for number, name in enumerate(names)}

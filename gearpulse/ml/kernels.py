@@ -6,6 +6,7 @@ need no copy of the package.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from types import SimpleNamespace
@@ -73,6 +74,42 @@ def find_leaves(tree: SimpleNamespace, readings: np.ndarray) -> np.ndarray:
     return node
 
 
+def shapley_values(
+    trees: Sequence[SimpleNamespace], readings: np.ndarray, baseline: Sequence[float]
+) -> np.ndarray:
+    """Each channel's exact Shapley value for the sum of the trees, against one baseline reading.
+
+    A mix of reading and baseline reaches a leaf if it takes from the reading every channel in which
+    the baseline leaves the leaf's path, and none in which the reading leaves it. Such a game has
+    its values in closed form (Lundberg et al., 2020), so each leaf is visited once.
+    """
+    shares, values = _leaf_shares(readings.shape[1]), np.zeros(readings.shape)
+    for tree in trees:
+        pending = [(tree.root, 0, np.zeros(len(readings), np.intp))]
+        while pending:
+            node, needed, barred = pending.pop()
+            children, channel = tree.children[2 * node : 2 * node + 2], tree.channel[node]
+            if children[0] == node:
+                values += (tree.value[node] * shares[needed]).take(barred, axis=0)
+                continue
+            goes_right = readings[:, channel] > tree.threshold[node]
+            baseline_goes_right = baseline[channel] > tree.threshold[node]
+            for is_right, child in enumerate(children):
+                now_needed = needed | (baseline_goes_right != is_right) << channel
+                pending.append((child, now_needed, barred | (goes_right != is_right) << channel))
+    return values
+
+
+def _leaf_shares(n_channels: int) -> np.ndarray:
+    """Each channel's share of a leaf's value, by the bit sets of needed and barred channels."""
+    members = np.arange(2**n_channels)[:, None] >> np.arange(n_channels) & 1
+    sizes, every_size = members.sum(axis=1), range(n_channels + 1)
+    orders = np.array([[math.comb(a + b, a) for b in every_size] for a in every_size])
+    chance = (members @ members.T == 0) / orders[np.ix_(sizes, sizes)]
+    even_split = members / np.maximum(sizes, 1)[:, None]
+    return chance[:, :, None] * (even_split[:, None] - even_split[None, :])
+
+
 def mixture_moments(
     readings: np.ndarray, components: Sequence[tuple[float, np.ndarray, np.ndarray]]
 ) -> np.ndarray:

@@ -111,6 +111,21 @@ def model_comparison(
     return history.read([run_id])
 
 
+def alert_explanations(
+    spark: SparkSession, data_dir: str, model_name: str = "forest_v2"
+) -> DataFrame:
+    """Tell crews which sensors made a deployed forest flag each reading, and by how much.
+
+    A reading's contributions add up to its probability less that of the mean healthy sample.
+    """
+    deliveries = read_feed(spark, data_dir).where(has_all_channels())
+    return deployed.explain_alerts(
+        deliveries.select("reading_id", "asset_id", *CHANNELS),
+        read_table(spark, data_dir, "model_trees").where(F.col("model_name") == model_name),
+        read_table(spark, data_dir, "healthy_readings"),
+    )
+
+
 def dead_sensor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much damage each deployed model would miss if one sensor were stuck at zero.
 

@@ -1,5 +1,7 @@
 """Scoring the fleet with saved models, deployed trees and models that need no labels."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +10,9 @@ from gearpulse.functions.readings import CHANNELS, DAMAGED, HEALTHY, has_all_cha
 from gearpulse.ml import deployed, unsupervised
 from gearpulse.operators.feed import distinct_readings
 from gearpulse.operators.generation import PROFILES, generate_readings
-from gearpulse.plans import scoring, scoring_sql
+from gearpulse.plans import live, scoring, scoring_sql
 from gearpulse.sources.tables import read_feed, read_table
-from tests.compare import assert_matches_sql, auroc, frame, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, auroc, frame, run_sql
 
 
 def with_readings(result, data_dir):
@@ -35,6 +37,60 @@ def test_a_saved_model_ranks_damage_and_skips_bad_channels(spark, data_dir, awkw
     assert_matches_sql(filled, awkward_dir, scoring_sql.SCORE_COVERAGE)
 
 
+def test_the_stream_ranks_damage_as_well(spark, data_dir):
+    rows = with_readings(live.stream_score_fleet(spark, data_dir), data_dir)
+    assert fleet_auroc(rows, "p_damaged") >= 0.86
+
+
+def forest_scores(trees, readings):
+    def descend(nodes, number):
+        node = nodes[number]
+        if node["channel"] is None:
+            return np.full(len(readings), node["leaf_value"])
+        goes_left = readings[:, CHANNELS.index(node["channel"])] <= node["threshold"]
+        return np.where(goes_left, *(descend(nodes, node[no]) for no in ("left_no", "right_no")))
+
+    by_number = [{node["node_no"]: node for node in tree["nodes"]} for tree in trees]
+    return np.mean([descend(nodes, 0) for nodes in by_number], axis=0)
+
+
+def explanations_from_all_coalitions(data_dir):
+    trees = run_sql(data_dir, "FROM model_trees WHERE model_name = 'forest_v2'").to_pylist()
+    healthy = run_sql(data_dir, "FROM healthy_readings").to_pandas()[list(CHANNELS)]
+    readings = run_sql(data_dir, scoring_sql.SCORABLE_READINGS).to_pandas().set_index("reading_id")
+    readings = readings[list(CHANNELS)]
+    flagged = readings[forest_scores(trees, readings.to_numpy()) > 0.5]
+    members = np.arange(256)[:, None] >> np.arange(8) & 1
+    mixes = np.where(members, flagged.to_numpy()[:, None], healthy.mean().to_numpy())
+    worths = forest_scores(trees, mixes.reshape(-1, 8)).reshape(-1, 256)
+    for place, channel in enumerate(CHANNELS):
+        without = np.flatnonzero(members[:, place] == 0)
+        chances = [1 / (8 * math.comb(7, size)) for size in members[without].sum(axis=1)]
+        values = (worths[:, without + 2**place] - worths[:, without]) @ chances
+        yield from zip(flagged.index, [channel] * len(values), worths[:, -1], worths[:, 0], values)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+def test_alerts_are_explained_by_exact_shapley_values(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    expected = list(explanations_from_all_coalitions(data_dir))
+    explained = scoring.alert_explanations(spark, data_dir).drop("asset_id")
+    assert expected
+    assert_same_rows(explained.collect(), expected)
+
+
+def test_explanations_need_a_forest_and_a_baseline_but_no_single_broadcast(spark, awkward_dir):
+    feed = read_feed(spark, awkward_dir).where(has_all_channels())
+    forest = read_table(spark, awkward_dir, "model_trees").where("model_name = 'forest_v2'")
+    healthy = read_table(spark, awkward_dir, "healthy_readings")
+    in_batches = deployed.explain_alerts(feed, forest, healthy, max_nodes=60)
+    assert_same_rows(in_batches.collect(), scoring.alert_explanations(spark, awkward_dir).collect())
+    assert deployed.explain_alerts(feed, forest.limit(0), healthy).collect() == []
+    assert deployed.explain_alerts(feed, forest, healthy.limit(0)).collect() == []
+    with pytest.raises(ValueError, match="name a forest"):
+        scoring.alert_explanations(spark, awkward_dir, "boosted")
+
+
 def test_trees_beyond_the_broadcast_limit_are_applied_in_batches(spark, awkward_dir):
     readings = distinct_readings(read_feed(spark, awkward_dir), has_all_channels())
     trees = read_table(spark, awkward_dir, "model_trees")
@@ -95,6 +151,15 @@ def test_the_mixture_recovers_the_components_it_was_drawn_from(spark):
         assert np.sqrt(np.diag(component.covariance)) == pytest.approx(spreads, rel=0.03)
 
 
+def test_the_mixture_never_returns_unsettled(monkeypatch):
+    overall = unsupervised.Normal(np.zeros(8), np.eye(8))
+    likelihoods, moments = iter([*range(700), 699, math.nan]), np.array([np.eye(9)] * 2)
+    monkeypatch.setattr(unsupervised, "_expectation", lambda *_: (next(likelihoods), moments))
+    unsupervised.fit_two_normals(None, overall)
+    with pytest.raises(ArithmeticError):
+        unsupervised.fit_two_normals(None, overall)
+
+
 def test_rough_running_is_damage_and_spikes_are_rough(spark, data_dir):
     rows = with_readings(scoring.vibration_mixture(spark, data_dir), data_dir)
     assert rows.p_rough.between(0, 1).all() and (rows.is_rough == (rows.p_rough > 0.5)).all()
