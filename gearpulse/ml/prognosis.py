@@ -6,6 +6,8 @@ turbine is bounded by the calendar however many readings it sends.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import AFTSurvivalRegression
@@ -20,9 +22,6 @@ from gearpulse.operators.joins import latest_per_key
 from gearpulse.operators.servicing import with_service_age
 from gearpulse.workspace import materialize
 
-# An amplitude counts at most this much, so that one spike does not pass for a rough day.
-MAX_AMPLITUDE = 20.0
-
 # How many days before the current one each average reaches back.
 _SPANS = {"day": 0, "3_days": -2, "week": -6, "ever": Window.unboundedPreceding}
 
@@ -38,11 +37,11 @@ _TURBINE_DAY = ["asset_id", "reading_date"]
 def turbine_days(readings: DataFrame) -> DataFrame:
     """One row per turbine and date: label counts, and features known by the end of that date.
 
-    The features are mean amplitudes of readings with all channels, which ``n`` counts. They never
-    use labels.
+    The features are mean log amplitudes, so that one spike does not pass for a rough day. They come
+    from the readings with all channels, which ``n`` counts, and never use labels.
     """
     is_complete = F.col("is_complete")
-    sizes = {name: F.least(F.abs(name), F.lit(MAX_AMPLITUDE)) for name in CHANNELS}
+    sizes = {name: F.log1p(F.abs(name)) for name in CHANNELS}
     signals = {"alert": sizes[ALERT_CHANNEL], "overall": sum(sizes.values()) / len(sizes)}
     days = (
         readings.withColumn("is_complete", has_all_channels())
@@ -95,20 +94,22 @@ def life_histories(readings: DataFrame, services: DataFrame) -> DataFrame:
 
     A day is damaged if most of its labels say so, and a day without labels keeps the state before
     it. ``days_survived`` runs to the next damaged day (``failed`` is 1) or to the turbine's last
-    reading (``failed`` is 0).
+    reading (``failed`` is 0). A service counts only from the day on which it was recorded.
     """
     today, n_damaged, n_healthy = F.col("reading_date"), F.col("n_damaged"), F.col("n_healthy")
     turbine = Window.partitionBy("asset_id")
     so_far, from_now = turbine.orderBy(today), turbine.orderBy(today.desc())
     verdict = F.when(n_damaged + n_healthy > 0, n_damaged > n_healthy)
     next_damage = F.min(F.when(verdict, today)).over(from_now)
+    last_date = F.max(today).over(from_now)
     outcomes = {
+        "last_date": last_date,
         "is_damaged": F.coalesce(F.last(verdict, ignorenulls=True).over(so_far), F.lit(False)),
         "failed": next_damage.isNotNull().cast("double"),
-        "days_survived": F.datediff(F.coalesce(next_damage, F.max(today).over(from_now)), today),
+        "days_survived": F.datediff(F.coalesce(next_damage, last_date), today),
     }
     days = turbine_days(readings).withColumns(outcomes).where(F.col("n") > 0)
-    return with_service_age(days, services).withColumns(
+    return with_service_age(days, services, as_recorded=True).withColumns(
         {
             "log_service_age": F.zeroifnull(F.log("service_age")),
             "was_serviced": F.isnotnull("service_age").cast("double"),
@@ -151,25 +152,32 @@ def with_days_left(history: DataFrame, days: DataFrame, risk: float = 0.1) -> Da
 
 
 def maintenance_windows(
-    readings: DataFrame, services: DataFrame, window_days: int = 7, planning_days: int = 365
+    readings: DataFrame, services: DataFrame, window_days: int = 7, risk: float = 0.1
 ) -> DataFrame:
     """Per turbine, the time left as of its latest day, and the days in which to service it.
 
-    The window closes when the chance of damage reaches one in ten, but no sooner than tomorrow
-    and no later than ``planning_days`` ahead.
+    The window closes when the chance of damage reaches ``risk``, and opens after the fleet's last
+    day. A turbine for which that moment has come by then ``is_overdue`` and gets the next day.
+    ``is_extrapolated`` marks a ``days_left`` longer than any life that was observed. A moment
+    beyond the end of the calendar gives no window.
     """
     history = materialize(life_histories(readings, services))
+    today, longest_life = history.agg(F.max("last_date"), F.max("days_survived")).first()
     latest = latest_per_key(history, ["asset_id"], ["reading_date"])
-    bounded = F.greatest(F.least("safe_days", F.lit(planning_days)), F.lit(1)).cast("int")
-    wait = F.when(F.isnotnull("safe_days"), bounded)
+    today = F.lit(today).cast("date")
+    due_in = F.col("safe_days") - F.datediff(today, "reading_date")
+    in_calendar = due_in <= F.datediff(F.lit(date.max), today)
+    wait = F.when(in_calendar, F.greatest(due_in, F.lit(1)).cast("int"))
     lead = F.least(wait, F.lit(window_days)) - 1
-    return with_days_left(history, latest).select(
+    return with_days_left(history, latest, risk).select(
         "asset_id",
         F.col("reading_date").alias("as_of_date"),
         "is_damaged",
         F.col("service_age").alias("days_since_service"),
         "days_left",
         "safe_days",
-        F.date_add("reading_date", wait - lead).alias("window_start"),
-        F.date_add("reading_date", wait).alias("window_end"),
+        F.date_add(today, wait - lead).alias("window_start"),
+        F.date_add(today, wait).alias("window_end"),
+        (due_in < 1).alias("is_overdue"),
+        (F.col("days_left") > F.lit(longest_life)).alias("is_extrapolated"),
     )

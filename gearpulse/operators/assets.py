@@ -95,10 +95,11 @@ def current_versions(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def service_dates(records: DataFrame) -> DataFrame:
-    """Every distinct ``service_date`` that any version of a turbine's record has named."""
+    """Every ``service_date`` that a turbine's record has named, and when it was ``recorded_on``."""
     versions = valid_versions(records, "last_maintenance_date")
-    dates = versions.select("asset_id", F.col("last_maintenance_date").alias("service_date"))
-    return dates.dropna().distinct()
+    dates = versions.withColumnRenamed("last_maintenance_date", "service_date").dropna()
+    first_named = F.min(date_of("modified_at")).alias("recorded_on")
+    return dates.groupBy("asset_id", "service_date").agg(first_named)
 
 
 def with_current_record(readings: DataFrame, records: DataFrame, *columns: str) -> DataFrame:

@@ -152,6 +152,11 @@ def max_up_to_row(value: Column | str) -> Running:
     return Running(value, F.max, F.greatest, "up_to_row")
 
 
+def min_from_row(value: Column | str) -> Running:
+    """The least value among the row and all rows after it."""
+    return Running(value, F.min, F.least, "from_row")
+
+
 def with_running(
     rows: DataFrame,
     group: Sequence[str],

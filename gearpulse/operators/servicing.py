@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gearpulse.functions.times import date_of
@@ -37,9 +37,16 @@ def service_effects(timeline: DataFrame, services: DataFrame, span_days: int = 7
     )
 
 
-def with_service_age(days: DataFrame, services: DataFrame) -> DataFrame:
-    """Add ``service_age``, the days since the last service strictly before ``reading_date``."""
+def with_service_age(days: DataFrame, services: DataFrame, as_recorded: bool = False) -> DataFrame:
+    """Add ``service_age``, the days since the last service strictly before ``reading_date``.
+
+    With ``as_recorded``, only services that had been recorded by that date count.
+    """
     effective = services.withColumn("counts_from", F.date_add("service_date", 1))
+    if as_recorded:
+        known = effective.withColumn("counts_from", F.greatest("counts_from", "recorded_on"))
+        so_far = Window.partitionBy("asset_id").orderBy("counts_from")
+        effective = known.withColumn("service_date", F.max("service_date").over(so_far))
     joined = as_of_join(days, effective, "asset_id", "reading_date", ["counts_from"])
     service_age = F.datediff("reading_date", "service_date")
     return joined.select(*days.columns, service_age.alias("service_age"))

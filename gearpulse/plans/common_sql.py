@@ -99,6 +99,17 @@ SERVICES = f"""(
     SELECT DISTINCT asset_id, {record_date("data.LastMaintenanceDate")} AS service_date
     FROM {VALID_RECORDS} WHERE service_date IS NOT NULL)"""
 
+OUTAGES = """(
+    WITH events AS (
+        SELECT *, upper(trim(event_type, ' ')) AS kind FROM service_log
+        WHERE kind IN ('FAILURE', 'REPAIR')),
+    changes AS (
+        FROM events WINDOW turbine AS (PARTITION BY asset_id ORDER BY event_at, event_id)
+        QUALIFY kind <> lag(kind, 1, 'REPAIR') OVER turbine)
+    SELECT asset_id, event_id, event_at AS opened_at, lead(event_at) OVER turbine AS closed_at
+    FROM changes WINDOW turbine AS (PARTITION BY asset_id ORDER BY event_at, event_id)
+    QUALIFY kind = 'FAILURE')"""
+
 _NODE_VALUE = "CASE n.channel " + " ".join(f"WHEN '{c}' THEN r.{c}" for c in CHANNELS) + " END"
 
 

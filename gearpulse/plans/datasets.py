@@ -6,10 +6,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearpulse.functions.readings import DAMAGED, HEALTHY, has_all_channels, has_label
+from gearpulse.functions.readings import DAMAGED, HEALTHY, has_all_channels, has_label, is_usable
 from gearpulse.ml.classifiers import save_model
 from gearpulse.ml.features import fit_featurizer, scaled_channels
-from gearpulse.operators import sampling
+from gearpulse.operators import outages, sampling
 from gearpulse.operators.feed import distinct_readings
 from gearpulse.operators.generation import generate_readings
 from gearpulse.operators.labels import with_label_index
@@ -106,3 +106,21 @@ def index_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the labels of the fleet's readings, exactly as written, by falling frequency."""
     labelled = read_feed(spark, data_dir).select("reading_id", "reading_type").dropna()
     return with_label_index(labelled.distinct())
+
+
+def label_from_service_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Label the feed by logged failures and repairs, for fleets whose readings nobody labels.
+
+    Replaces ``training_readings``, which has every usable reading once with its channels, and
+    reports the ``label_agreement`` with the labels entered by hand. Returns each reading's label,
+    and the failure that it suffers from or comes before.
+    """
+    outputs, log = Outputs(spark, output_dir), read_table(spark, data_dir, "service_log")
+    readings = distinct_readings(read_feed(spark, data_dir).drop("sent_at"), is_usable())
+    stored = outputs.write("training_readings", outages.with_log_label(readings.drop("label"), log))
+    outputs.report("label_agreement", outages.label_agreement(stored))
+    return stored.select(
+        "reading_id", "asset_id", "ts", "log_label", "failure_id", "hours_to_failure", "disagrees"
+    )

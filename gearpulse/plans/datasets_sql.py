@@ -1,7 +1,7 @@
 """The results of the dataset jobs that involve no chance, stated in DuckDB SQL."""
 
 from gearpulse.functions.readings import CHANNELS
-from gearpulse.plans.common_sql import COMPLETE, SAMPLES
+from gearpulse.plans.common_sql import ALL_FINITE, COMPLETE, OUTAGES, PLACED, SAMPLES
 
 ALL_SAMPLES = f"SELECT * FROM {SAMPLES}"
 
@@ -38,3 +38,15 @@ LABEL_NUMBERS = """
 
 READINGS_TO_SPLIT = f"""
     SELECT reading_id, reading_type FROM {COMPLETE} WHERE reading_type IS NOT NULL"""
+
+LOGGED_LABELS = f"""
+    SELECT reading_id, r.asset_id, ts,
+           CASE WHEN opened_at <= ts THEN 'DAMAGED' WHEN logged IS NOT NULL THEN 'HEALTHY'
+           END AS log_label,
+           event_id AS failure_id, (epoch_us(opened_at) - epoch_us(ts)) / 3.6e9 AS hours_to_failure,
+           reading_type <> log_label AS disagrees
+    FROM {PLACED} r
+    LEFT JOIN (SELECT DISTINCT asset_id AS logged FROM service_log) ON r.asset_id = logged
+    LEFT JOIN {OUTAGES} o ON r.asset_id = o.asset_id AND ts < coalesce(closed_at, 'infinity')
+    WHERE {ALL_FINITE}
+    QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY opened_at, event_id) = 1"""

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gearpulse.functions.readings import has_asset, has_label, has_time
 from gearpulse.functions.times import hours
 from gearpulse.ml import prognosis
-from gearpulse.operators import servicing
+from gearpulse.operators import outages, servicing
 from gearpulse.operators.alerts import service_order
-from gearpulse.operators.assets import service_dates
+from gearpulse.operators.assets import service_dates, with_current_record
 from gearpulse.operators.feed import (
     distinct_readings,
     flag_timeline,
@@ -54,7 +54,26 @@ def damage_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     return prognosis.early_warnings(_turbine_readings(spark, data_dir))
 
 
-def remaining_life_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each turbine's days until damage, and propose a window in which to service it."""
+def remaining_life_forecast(
+    spark: SparkSession, data_dir: str, window_days: int = 7, risk: float = 0.1
+) -> DataFrame:
+    """Estimate each turbine's days until damage, and propose a window in which to service it.
+
+    The window lies after the feed's last day and closes when the chance of damage reaches ``risk``.
+    Overdue turbines are marked, as are estimates longer than any life that was observed.
+    """
     readings = _turbine_readings(spark, data_dir)
-    return prognosis.maintenance_windows(readings, _services(spark, data_dir))
+    return prognosis.maintenance_windows(readings, _services(spark, data_dir), window_days, risk)
+
+
+def downtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report failures, repairs, downtime and repair times per month and gearbox maker.
+
+    An outage runs from a logged failure to its repair, or to the end of the log. The maker is that
+    of the turbine's current record, in upper case; unknown makers form a group of their own.
+    """
+    log, maker = read_table(spark, data_dir, "service_log"), "gearbox_manufacturer"
+    records = read_table(spark, data_dir, "asset_records")
+    found = with_current_record(outages.find_outages(log), records, maker)
+    end_of_log = log.agg(F.max("event_at")).scalar()
+    return outages.monthly_downtime(found.withColumn(maker, F.upper(maker)), end_of_log, maker)

@@ -1,6 +1,14 @@
 """The maintenance jobs' results, as far as they involve no model, stated in DuckDB SQL."""
 
-from gearpulse.plans.common_sql import ALL_FINITE, PLACED, SERVICES, TIMELINE
+from gearpulse.plans.common_sql import (
+    ALL_FINITE,
+    CURRENT_RECORDS,
+    OUTAGES,
+    PLACED,
+    SERVICES,
+    TIMELINE,
+    record_text,
+)
 
 SERVICE_ORDER = f"""
     WITH shares AS (
@@ -42,3 +50,20 @@ DAYS_BEFORE_DAMAGE = f"""
 
 LATEST_TURBINE_DAYS = f"""
     SELECT asset_id, max(ts)::DATE AS as_of_date FROM {PLACED} WHERE {ALL_FINITE} GROUP BY ALL"""
+
+MONTHLY_DOWNTIME = f"""
+    WITH touched AS (
+        SELECT *, coalesce(closed_at, now) AS ended_at,
+               unnest(generate_series(date_trunc('month', opened_at)::TIMESTAMP,
+                                      coalesce(closed_at, now), INTERVAL 1 MONTH)) AS month
+        FROM {OUTAGES} LEFT JOIN {CURRENT_RECORDS} USING (asset_id),
+             (SELECT max(event_at) AS now FROM service_log))
+    SELECT upper({record_text("data.GearboxManufacturer")}) AS gearbox_manufacturer,
+           month::DATE AS month_start, count(DISTINCT asset_id) AS n_assets,
+           count(*) FILTER (opened_at >= month) AS n_failures,
+           count(*) FILTER (closed_at < month + INTERVAL 1 MONTH) AS n_repairs,
+           sum(epoch_us(least(ended_at, month + INTERVAL 1 MONTH))
+               - epoch_us(greatest(opened_at, month))) / 8.64e10 AS downtime_days,
+           avg((epoch_us(closed_at) - epoch_us(opened_at)) / 8.64e10)
+               FILTER (closed_at < month + INTERVAL 1 MONTH) AS mean_repair_days
+    FROM touched GROUP BY ALL"""

@@ -44,6 +44,7 @@ STATEMENTS = {
     datasets.featurize_readings: datasets_sql.SAMPLE_FEATURES,
     datasets.featurize_new_readings: datasets_sql.FLEET_FEATURES,
     datasets.index_label: datasets_sql.LABEL_NUMBERS,
+    datasets.label_from_service_log: datasets_sql.LOGGED_LABELS,
     exploration.exploration_report: exploration_sql.SAMPLE_OVERVIEW,
     exploration.label_counts: exploration_sql.LABEL_COUNTS,
     exploration.describe_by_label: exploration_sql.CHANNEL_SUMMARIES,
@@ -71,6 +72,7 @@ STATEMENTS = {
     maintenance.maintenance_priority: maintenance_sql.SERVICE_ORDER,
     maintenance.maintenance_effect: maintenance_sql.SERVICE_EFFECTS,
     maintenance.damage_by_service_age: maintenance_sql.DAMAGE_BY_SERVICE_AGE,
+    maintenance.downtime_report: maintenance_sql.MONTHLY_DOWNTIME,
     scoring.stored_model_scores: scoring_sql.MODEL_SCORES,
     scoring.stored_model_leaf_counts: scoring_sql.LEAF_COUNTS,
     scoring.stored_model_calibration: scoring_sql.CALIBRATION,
@@ -90,6 +92,33 @@ def test_job_matches_sql(spark, any_dir, job):
     assert_matches_sql(job(spark, any_dir), any_dir, STATEMENTS[job])
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingestion.feed_quality_report,
+        ingestion.frozen_sensor_runs,
+        monitoring.asset_daily_condition,
+        monitoring.clipped_asset_baseline,
+        datasets.label_from_service_log,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_job_matches_sql_when_no_turbine_is_cut(spark, awkward_dir, default_slices, job):
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])
+
+
+def test_the_exploration_report_stores_the_tables_behind_its_charts(spark, awkward_dir, outputs):
+    exploration.exploration_report(spark, awkward_dir, outputs.folder)
+    stored = {
+        name: spark.read.parquet(outputs.path(name))
+        for name in ("histogram", "qq_points", "outliers")
+    }
+    assert_matches_sql(stored["histogram"], awkward_dir, exploration_sql.HISTOGRAMS)
+    assert_matches_sql(stored["qq_points"], awkward_dir, exploration_sql.QQ_POINTS)
+    outliers = stored["outliers"].select("reading_type", "id", "channel", "channel_value", "side")
+    assert_matches_sql(outliers, awkward_dir, exploration_sql.SAMPLE_OUTLIERS)
+
+
 def test_model_comparison_matches_sql(spark, any_dir):
     compared = scoring.model_comparison(spark, any_dir)
     assert_matches_sql(compared.drop("run_id"), any_dir, scoring_sql.MODEL_QUALITY)

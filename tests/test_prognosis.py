@@ -1,6 +1,6 @@
 """Forecasts use only the past, and order held-out turbines by how soon they fail."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pandas as pd
 import pytest
@@ -17,6 +17,8 @@ from gearpulse.sources.tables import read_feed, read_table
 from gearpulse.workspace import materialize
 from tests.compare import assert_matches_sql, assert_same_rows, auroc, frame
 
+SERVICES = "asset_id bigint, service_date date, recorded_on date"
+
 
 @pytest.fixture
 def readings(spark, data_dir):
@@ -28,7 +30,7 @@ def one_turbine(spark, labels):
     start = datetime(2025, 3, 3)
     rows = [(1, start + timedelta(days=n), *[1.0] * 8, label) for n, label in enumerate(labels)]
     schema = f"asset_id bigint, ts timestamp_ntz, {CHANNEL_COLUMNS}, label int"
-    no_services = spark.createDataFrame([], "asset_id bigint, service_date date")
+    no_services = spark.createDataFrame([], SERVICES)
     return spark.createDataFrame(rows, schema), no_services
 
 
@@ -77,10 +79,36 @@ def test_every_turbine_gets_a_window_that_closes_in_time(spark, any_dir):
     forecast = maintenance.remaining_life_forecast(spark, any_dir)
     fixed = forecast.select("asset_id", "as_of_date")
     assert_matches_sql(fixed, any_dir, maintenance_sql.LATEST_TURBINE_DAYS)
+    placed = read_feed(spark, any_dir).where(has_asset())
+    first_day, today = placed.selectExpr("date(min(ts))", "date(max(ts))").first()
     for row in forecast.collect():
         assert 0 <= row.safe_days <= row.days_left and (row.days_left == 0) == row.is_damaged
-        assert row.as_of_date < row.window_start <= row.window_end < row.window_start + timedelta(7)
-        assert (row.window_end - row.as_of_date).days <= max(row.safe_days, 1)
+        assert row.is_extrapolated or row.days_left <= (today - first_day).days
+        due_in = row.safe_days - (today - row.as_of_date).days
+        assert row.is_overdue == (due_in < 1)
+        assert today < row.window_start <= row.window_end < row.window_start + timedelta(7)
+        assert (row.window_end - today).days == int(max(due_in, 1))
+
+
+def test_about_a_tenth_of_held_out_turbines_fail_within_their_safe_days(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    readings = distinct_readings(read_feed(spark, folder), has_asset(), has_time())
+    services = service_dates(read_table(spark, folder, "asset_records"))
+    history = with_group_fold(materialize(prognosis.life_histories(readings, services)), "asset_id")
+    unseen = history.where("fold = 0 AND NOT is_damaged AND days_survived > 0")
+    days = frame(prognosis.with_days_left(history.where("fold > 0"), unseen))
+    # The Kaplan-Meier estimate, with each life measured in units of its own safe days.
+    days = days.assign(used=days.days_survived / days.safe_days).sort_values("used")
+    hazards = days.failed / range(len(days), 0, -1)
+    assert 1 - (1 - hazards[days.used <= 1]).prod() == pytest.approx(0.1, abs=0.03)
+
+
+def test_a_service_counts_from_the_day_it_is_recorded(spark):
+    readings, _ = one_turbine(spark, [0] * 5)
+    entries = [(1, date(2025, 3, 1), date(2025, 3, 5)), (1, date(2025, 1, 1), date(2025, 3, 6))]
+    history = prognosis.life_histories(readings, spark.createDataFrame(entries, SERVICES))
+    ages = [row.service_age for row in history.orderBy("reading_date").collect()]
+    assert ages == [None, None, 4, 5, 6]
 
 
 def test_without_any_failure_nothing_is_forecast(spark):
