@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ log = logging.getLogger(__name__)
 
 
 class Outputs:
-    """Named results below one folder. The folder itself is never replaced or removed."""
+    """Named results below one folder. A given folder is never replaced or removed."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         """Use ``folder``, or else a new one in the cluster's shared folder."""
@@ -73,3 +75,14 @@ class Outputs:
         """Hadoop's file system and path, which reach every store that Spark itself can write to."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+@contextmanager
+def temporary_outputs(spark: SparkSession) -> Iterator[Outputs]:
+    """A new folder below the shared one, which is removed again when the block ends."""
+    outputs = Outputs(spark)
+    try:
+        yield outputs
+    finally:
+        files, own_folder = outputs._locate("")
+        files.delete(own_folder, True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from gearpulse.operators.feed import distinct_readings
 from gearpulse.operators.labels import REVIEW_ORDER, latest_verdicts, unusable_reviews
 from gearpulse.schemas import ASSET_RECORDS, FLEET_READINGS, LABEL_REVIEWS
 from gearpulse.sources.increments import IncrementalTable, KeyedTable
-from gearpulse.sources.outputs import Outputs
+from gearpulse.sources.outputs import Outputs, temporary_outputs
 from gearpulse.workspace import run_together
 
 
@@ -28,22 +28,32 @@ class WeeklyArchive:
         """Add the readings of the feed, or of any part of it, oldest week first.
 
         An increment is named after its week and a checksum of that week's deliveries. A week with
-        new deliveries therefore gets a further increment, and an unchanged one is skipped.
+        new deliveries therefore gets a further increment, and an unchanged one is skipped. However
+        many weeks there are, the feed is read twice: for the checksums, and to sort it into weeks.
         """
-        checksum = F.hex(F.xxhash64(F.count("*"), F.sum(F.hash("reading_id").cast("decimal(20)"))))
-        for week, content in sorted(feed.groupBy(week_of("sent_at")).agg(checksum).collect()):
-            name = f"{week}_{content}"
-            if not self.readings.has(name):
-                self.readings.add(name, self._missing_readings(feed, week))
-
-    def _missing_readings(self, feed: DataFrame, week: date) -> DataFrame:
-        """Repeats share their ``sent_at``, so only the same week can hold a reading already."""
-        start, end = (F.lit(day).cast("timestamp_ntz") for day in (week, week + timedelta(weeks=1)))
-        readings = feed.where((F.col("sent_at") >= start) & (F.col("sent_at") < end)).distinct()
-        earlier = [name for name in self.readings.increments() if name.startswith(str(week))]
+        dated = feed.withColumns({"load_week": week_of("sent_at"), "reading_date": date_of("ts")})
+        id_hashes = F.sum(F.xxhash64("reading_id").cast("decimal(28)"))
+        checksums = dated.groupBy("load_week").agg(F.hex(F.xxhash64(F.count("*"), id_hashes)))
+        names = {week: f"{week}_{checksum}" for week, checksum in sorted(checksums.collect())}
+        pending = {week: name for week, name in names.items() if not self.readings.has(name)}
+        if not pending:
+            return
+        with temporary_outputs(feed.sparkSession) as staging:
+            missing = self._missing_readings(dated, list(pending)).hint("rebalance", "load_week")
+            missing.write.partitionBy("load_week").parquet(staging.path("weeks"))
+            staged = feed.sparkSession.read.schema(missing.schema).parquet(staging.path("weeks"))
+            for week, name in pending.items():
+                of_week = staged.where(F.col("load_week") == week)
+                self.readings.add(name, of_week.hint("rebalance", "reading_date"))
+
+    def _missing_readings(self, dated: DataFrame, weeks: list[date]) -> DataFrame:
+        """Repeats share their ``sent_at``, so only the same weeks can hold a reading already."""
+        readings = dated.where(F.col("load_week").isin(weeks)).distinct()
+        prefixes = tuple(map(str, weeks))
+        earlier = [name for name in self.readings.increments() if name.startswith(prefixes)]
         if earlier:
             readings = readings.join(self.readings.read(earlier), "reading_id", "left_anti")
-        return readings.withColumns({"load_week": F.lit(week), "reading_date": date_of("ts")})
+        return readings
 
 
 class ReviewedReadings:

@@ -1,19 +1,29 @@
 """Stored tables survive repeated, reordered and interrupted loads, and keep what they reject."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gearpulse.operators.uploads import check_samples
-from gearpulse.plans import ingestion, ingestion_sql, master_data, master_data_sql, scoring
+from gearpulse.functions.readings import CHANNELS
+from gearpulse.operators.uploads import EXPORT_COLUMNS
+from gearpulse.plans import (
+    datasets,
+    ingestion,
+    ingestion_sql,
+    master_data,
+    master_data_sql,
+    scoring,
+)
 from gearpulse.sources.database import reset_database
-from gearpulse.sources.files import EXPORT_COLUMNS, read_labelled_files, read_upload_lines
+from gearpulse.sources.files import read_upload_lines
 from gearpulse.sources.increments import IncrementalTable, KeyedTable
 from gearpulse.sources.stores import AssetMaster, ReviewedReadings, WeeklyArchive
 from gearpulse.sources.tables import read_feed, read_table
+from tests.awkward_tables import write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -79,6 +89,41 @@ def test_every_upload_line_is_skipped_accepted_or_quarantined(spark, awkward_dir
     assert reasons['8,1,2,3,4,5,6,7,8,"a,b"'] == "bad_label"
 
 
+def test_a_quote_that_does_not_enclose_its_field_is_content(spark, tmp_path, outputs):
+    # Lines made up for the test.
+    reasons = {
+        '1,1,2,3,4,5,6,7,8,"HEALTHY': "bad_label",
+        '2,1,2,3,4,5,6,7,8,"HEALTHY"\t': "bad_label",
+        '3,"1,2,3,4,5,6,7,8,HEALTHY': "bad_channel",
+        '4,"1,2,3,4,5,6,7,8,HEALTHY"': "bad_shape",
+    }
+    texts = ["header", '5,1,2,3,4,5,6,7,8, "HEALTHY" ', *reasons]
+    folder = write_tables(tmp_path, upload_lines=[("f", *line) for line in enumerate(texts, 1)])
+    accepted = ingestion.ingest_csv_uploads(spark, folder, outputs.folder)
+    assert [row.id for row in accepted.collect()] == [5]
+    quarantine = spark.read.parquet(outputs.path("quarantine"))
+    assert dict(quarantine.select("line_text", "reason").collect()) == reasons
+    assert ingestion.upload_validation_report(spark, folder).first() == ("f", 6, 1, 1, 0, 1, 2, 1)
+
+
+def test_flattening_keeps_the_text_of_malformed_records(spark, awkward_dir, outputs):
+    master_data.asset_master_flatten(spark, awkward_dir, outputs.folder)
+    quarantine = spark.read.parquet(outputs.path("quarantine"))
+    assert_matches_sql(quarantine, awkward_dir, master_data_sql.MALFORMED_RECORDS)
+
+
+def test_log_labels_replace_the_training_table_and_are_reported(spark, awkward_dir, outputs):
+    outputs.write("training_readings", spark.range(3))
+    rows = datasets.label_from_service_log(spark, awkward_dir, outputs.folder).collect()
+    stored = spark.read.parquet(outputs.path("training_readings"))
+    assert stored.select(*CHANNELS).dropna().count() == stored.count() == len(rows)
+    disagreeing = Counter(row.log_label for row in rows if row.disagrees)
+    sizes = Counter(row.log_label for row in rows)
+    assert set(sizes) == {"HEALTHY", "DAMAGED", None}
+    report = spark.read.parquet(outputs.path("label_agreement")).collect()
+    assert_same_rows(report, [(label, n, disagreeing[label]) for label, n in sizes.items()])
+
+
 def test_fleet_ingestion_can_be_repeated(spark, awkward_dir, outputs):
     for _ in range(2):
         outcomes = ingestion.ingest_fleet_readings(spark, awkward_dir, outputs.folder)
@@ -104,9 +149,30 @@ def test_weekly_load_tops_up_an_open_week_and_redoes_a_broken_one(spark, awkward
 def test_weekly_load_takes_equally_large_parts_of_one_week(spark, awkward_dir, outputs):
     archive = WeeklyArchive(outputs)
     one_reading = read_feed(spark, awkward_dir).orderBy("reading_id").limit(1)
-    for reading_id in (1, 2, 1):
+    # The 32-bit hashes of these two ids are equal.
+    ids = [239226717678, 520608561821]
+    for reading_id in ids * 2:
         archive.load(one_reading.withColumn("reading_id", F.lit(reading_id).cast("bigint")))
-    assert sorted(row.reading_id for row in archive.readings.read().collect()) == [1, 2]
+    assert sorted(row.reading_id for row in archive.readings.read().collect()) == ids
+
+
+def test_weekly_load_reads_the_feed_twice_and_writes_one_file_per_date(spark, small_dir, outputs):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    archive, feed = WeeklyArchive(outputs), read_feed(spark, small_dir)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        archive.load(feed.mapInArrow(counted, feed.schema))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(archive.readings.increments()) > 3 and n_read.value == 2 * feed.count()
+    files = Path(archive.readings.path).rglob("*.parquet")
+    assert set(Counter(path.parent for path in files).values()) == {1}
 
 
 def test_reviews_merge_in_any_order_and_change_only_labels(spark, awkward_dir, outputs):
@@ -145,7 +211,7 @@ def test_comparison_history_keeps_each_run_once(spark, awkward_dir, outputs):
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
-def test_labelled_files_are_typed_and_checked(spark, tmp_path, file_format):
+def test_labelled_files_are_typed_and_checked(spark, tmp_path, outputs, file_format):
     # Made-up rows: one good, and one each with a bad id, channel and label.
     rows = [[1, *[0.5] * 8, " damaged"], ["x", *[1] * 8, "HEALTHY"], [3, *["NaN"] * 8, "HEALTHY"]]
     rows.append([4, *[1] * 8, "fine"])
@@ -154,10 +220,11 @@ def test_labelled_files_are_typed_and_checked(spark, tmp_path, file_format):
         "json": [json.dumps(dict(zip(EXPORT_COLUMNS, row))) for row in rows],
     }
     (tmp_path / "export").write_text("\n".join(lines[file_format]))
-    samples = read_labelled_files(spark, str(tmp_path), file_format, EXPORT_COLUMNS)
-    accepted, rejected = check_samples(samples)
-    assert_same_rows(accepted.collect(), [(1, *[0.5] * 8, "DAMAGED")])
-    assert [row.reason for row in rejected.collect()] == ["bad_id", "bad_channel", "bad_label"]
+    for job in (ingestion.ingest_readings, ingestion.ingest_csv_uploads):
+        accepted = job(spark, str(tmp_path / "export"), outputs.folder, file_format)
+        assert_same_rows(accepted.drop("file_name").collect(), [(1, *[0.5] * 8, "DAMAGED")])
+        rejected = spark.read.parquet(outputs.path("quarantine")).collect()
+        assert sorted(row.reason for row in rejected) == ["bad_channel", "bad_id", "bad_label"]
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
