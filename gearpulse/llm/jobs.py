@@ -74,10 +74,8 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when the blocks of lines that an earlier one has are removed."""
-    return remove_aligned_lines(_texts(spark, data_dir)).select(
-        "doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256")
-    )
+    """Each document without the blocks of lines that an earlier one has, and which those were."""
+    return remove_aligned_lines(_texts(spark, data_dir))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
