@@ -7,17 +7,17 @@ agree and an empty table gives an empty result. Only the vocabulary is broadcast
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gearpulse.llm.bpe_streams import TextDecoder, TextEncoder, decoding_table
 from gearpulse.llm.bpe_vocabulary import Vocabulary
-from gearpulse.llm.columns import text_or_empty
+from gearpulse.llm.columns import fields_of, pack, text_or_empty, unpack
 from gearpulse.llm.execution import prefer_small_batches
 
 
@@ -27,10 +27,50 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No special token is added, but one that is spelled out in the text gets its id. Bytes that are
     not UTF-8 are read as U+FFFD.
     """
+    return docs.withColumn("token_ids", _from_ids(docs, vocabulary, lambda ids: ids, "array<int>"))
+
+
+def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, readable: bool = True) -> DataFrame:
+    """Add ``decoded``, the text of ``token_ids``; null lists, null ids and unknown ids add nothing.
+
+    The tokens' bytes are joined, with a space between words where the vocabulary marks their ends.
+    With ``readable=False``, a file that declares no decoder is taken at its word, as the
+    ``tokenizers`` library does: the result is then the tokens' spellings, separated by spaces.
+    """
+    prefer_small_batches(rows.sparkSession)
+    decode = F.arrow_udf(_decoder(rows, vocabulary, readable), "string")
+    return rows.withColumn("decoded", decode("token_ids"))
+
+
+def round_trip(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    describe: Callable[[pa.Array, pa.Array], dict[str, pa.Array]],
+    schema: str,
+    readable: bool = True,
+) -> DataFrame:
+    """Encode and decode each text in one task, and add the columns that ``describe`` makes of it.
+
+    ``describe`` gets a batch of the results of :func:`encode_texts` and :func:`decode_tokens`, and
+    returns the columns of ``schema`` by name. Whatever it leaves out is never sent back to Spark.
+    """
+    decode = _decoder(docs, vocabulary, readable)
+
+    def finish(ids: pa.Array) -> pa.Array:
+        return pa.record_batch(describe(ids, decode(ids))).to_struct_array()
+
+    rows = pack(docs, _from_ids(docs, vocabulary, finish, schema).alias("trip"))
+    return unpack(rows, **fields_of("trip", *rows.schema["trip"].dataType.names))
+
+
+def _from_ids(
+    docs: DataFrame, vocabulary: Vocabulary, finish: Callable[[pa.Array], pa.Array], schema: str
+) -> Column:
+    """What ``finish`` makes of the token ids of each ``text``."""
     prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(schema)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with closing(TextEncoder(Vocabulary(*shared.value))) as encoder:
             for texts in batches:
@@ -39,27 +79,20 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                     for ids in encoder.encode(text):
                         packed += ids
                     ends.append(len(packed) // 4)
-                yield pa.ListArray.from_arrays(ends, np.frombuffer(packed, np.int32))
+                yield finish(pa.ListArray.from_arrays(ends, np.frombuffer(packed, np.int32)))
 
     # Catalyst would otherwise repeat the call for every later expression that uses its result.
-    once = encode.asNondeterministic()
-    return docs.withColumn("token_ids", once(text_or_empty().cast("binary")))
-
+    return encode.asNondeterministic()(text_or_empty().cast("binary"))
 
-def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, readable: bool = True) -> DataFrame:
-    """Add ``decoded``, the text of ``token_ids``; null lists, null ids and unknown ids add nothing.
 
-    The tokens' bytes are joined, with a space between words where the vocabulary marks their ends.
-    With ``readable=False``, a file that declares no decoder is taken at its word, as the
-    ``tokenizers`` library does: the result is then the tokens' spellings, separated by spaces.
-    """
-    prefer_small_batches(rows.sparkSession)
+def _decoder(
+    rows: DataFrame, vocabulary: Vocabulary, readable: bool
+) -> Callable[[pa.Array], pa.Array]:
     shared = rows.sparkSession.sparkContext.broadcast(decoding_table(vocabulary, readable))
 
-    @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         decoder = TextDecoder(*shared.value)
         texts = [decoder.decode(ids.values) if ids.is_valid else "" for ids in lists]
         return pa.array(texts, pa.string())
 
-    return rows.withColumn("decoded", decode("token_ids"))
+    return decode

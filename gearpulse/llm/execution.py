@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gearpulse.workspace import materialize, shared_folder
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 4 * 2**20
+ARROW_BATCH_BYTES = 2**19
 
 # Once a step's table is stored, nothing reads its shuffle files again, so Spark may free them.
 STEP_SETTINGS = {
@@ -85,9 +85,10 @@ def _step_settings(spark: SparkSession) -> Iterator[None]:
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
-    """Have the session send Python a few megabytes at a time, unless it names a size itself.
+    """Have the session send Python half a megabyte at a time, unless it names a size itself.
 
-    Spark's default suits narrow rows. Texts grow severalfold in a worker, as hashes or tokens.
+    Spark's default suits narrow rows. Texts grow severalfold in a worker, as hashes or tokens,
+    and a result that outgrows the socket's buffer blocks the worker while its input piles up.
     """
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearpulse.llm.bpe import decode_tokens, encode_texts
+from gearpulse.llm.bpe import round_trip
 from gearpulse.llm.bpe_vocabulary import Vocabulary, read_vocabulary
 from gearpulse.llm.columns import single_spaced, word_count
 from gearpulse.llm.embedding_dedup import find_near_duplicates
@@ -120,14 +121,26 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoded text."""
-    vocabulary = standard_vocabulary(tokenizer_dir)
-    encoded = encode_texts(_texts(spark, data_dir), vocabulary)
-    return decode_tokens(encoded, vocabulary, readable=False).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return tokenized(_texts(spark, data_dir), standard_vocabulary(tokenizer_dir), keep_ids=False)
+
+
+def tokenized(docs: DataFrame, vocabulary: Vocabulary, keep_ids: bool = True) -> DataFrame:
+    """Replace ``text`` by ``n_tokens``, digests of the ids and their decoding, and ``token_ids``.
+
+    The ids are hashed as little-endian 32-bit integers, and decoded as the tokenizer's file says.
+    """
+
+    def describe(ids: pa.Array, decoded: pa.Array) -> dict[str, pa.Array]:
+        columns = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": _digests(each.values.to_numpy().astype("<u4") for each in ids),
+            "decoded_sha256": _digests(text.as_buffer() for text in decoded),
+        }
+        return columns | {"token_ids": ids} if keep_ids else columns
+
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    schema += ", token_ids array<int>" if keep_ids else ""
+    return round_trip(docs, vocabulary, describe, schema, readable=False).drop("text")
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -142,6 +155,5 @@ def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def _id_digests(lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+def _digests(buffers: Iterable) -> pa.Array:
+    return pa.array([hashlib.sha256(data).hexdigest() for data in buffers], pa.string())
