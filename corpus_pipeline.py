@@ -7,12 +7,10 @@ the last return rows with the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gearpulse.llm.bpe import decode_tokens, encode_texts
 from gearpulse.llm.exact_dedup import drop_exact_copies
 from gearpulse.llm.jaccard_join import drop_near_copies
-from gearpulse.llm.jobs import standard_recipe, standard_vocabulary
+from gearpulse.llm.jobs import standard_recipe, standard_vocabulary, tokenized
 from gearpulse.llm.language_id import fit_languages, keep_identified
 from gearpulse.llm.mixing import mix_sources
 from gearpulse.sources.outputs import Outputs
@@ -29,7 +27,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of texts that differ in white space at most, and keep it once."""
+    """Keep the smallest ``doc_id`` of texts that differ in white space at most, once."""
     return drop_exact_copies(docs)
 
 
@@ -44,17 +42,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, with their number and a digest of their decoding.
+    """Replace each text by its ``token_ids``, with digests of those and of their decoding.
 
     Every row is encoded, repeats included. A null or empty text has no tokens.
     """
-    vocabulary = standard_vocabulary()
-    decoded = decode_tokens(encode_texts(docs, vocabulary), vocabulary, readable=False)
-    summary = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "decoded_sha256": F.sha2("decoded", 256),
-    }
-    return decoded.withColumns(summary).drop("text", "decoded")
+    return tokenized(docs, standard_vocabulary())
 
 
 STAGES = [
