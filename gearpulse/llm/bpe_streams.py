@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import codecs
+import heapq
 import re
 import unicodedata
 from array import array
@@ -16,6 +17,7 @@ from gearpulse.llm.bpe_vocabulary import Vocabulary
 
 NO_MERGE = 2**30 - 1
 SLICE = 2**16
+SHORT_WORD = 48
 MEMO_ENTRIES = 300_000
 MAX_MEMO_KEY = 64
 
@@ -58,6 +60,8 @@ class MergeTransducer:
         """Merge the leftmost pair of lowest rank, until no pair has one."""
         ranks, products = self.vocabulary.ranks, self.vocabulary.products
         pairs = [ranks[left].get(right, NO_MERGE) for left, right in zip(symbols, symbols[1:])]
+        if len(symbols) > SHORT_WORD:
+            return self._merge_by_heap(symbols, pairs)
         while pairs and (rank := min(pairs)) != NO_MERGE:
             at = pairs.index(rank)
             merged = symbols[at] = products[rank]
@@ -68,6 +72,27 @@ class MergeTransducer:
                 pairs[at] = ranks[merged].get(symbols[at + 1], NO_MERGE)
         return symbols
 
+    def _merge_by_heap(self, symbols: list[int], pairs: list[int]) -> list[int]:
+        """The same merges on a linked list, where searching all pairs each time would be slow."""
+        ranks, products, size = self.vocabulary.ranks, self.vocabulary.products, len(symbols)
+        before, after = list(range(-1, size)), list(range(1, size + 1))
+        heap = sorted((rank, at) for at, rank in enumerate(pairs) if rank != NO_MERGE)
+        pairs.append(NO_MERGE)
+        while heap:
+            rank, at = heapq.heappop(heap)
+            if pairs[at] != rank:
+                continue
+            absorbed = after[at]
+            symbols[at], symbols[absorbed] = products[rank], None
+            pairs[at] = pairs[absorbed] = NO_MERGE
+            after[at], before[after[absorbed]] = after[absorbed], at
+            for left, right in ((before[at], at), (at, after[at])):
+                if left >= 0 and right < size:
+                    pairs[left] = ranks[symbols[left]].get(symbols[right], NO_MERGE)
+                    if pairs[left] != NO_MERGE:
+                        heapq.heappush(heap, (pairs[left], left))
+        return [symbol for symbol in symbols if symbol is not None]
+
 
 class TextEncoder:
     """Cuts texts into special tokens and normalized words, and streams those through the merges.
