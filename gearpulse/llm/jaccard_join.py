@@ -67,7 +67,7 @@ def drop_near_copies(
     kept once, even if they are blank.
     """
     groups = _groups(docs, threshold, words, False, BLOCK_TOKENS)
-    leaders = groups.where("id = leader.id AND variant = leader.variant").select(*KEY)
+    leaders = groups.where("id = leader.id AND variant = leader.variant").select(*KEY).distinct()
     place = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
     single = pack(docs, *document_key()).withColumn("place", place).where("place = 1")
     return unpack(single.join(leaders, list(KEY), "left_semi"))
@@ -219,7 +219,8 @@ def _probe_block(table: pa.Table, threshold: Fraction) -> pa.Table:
     visitors = table.filter(~is_resident).sort_by([("family", "ascending"), ("size", "ascending")])
     ids, sizes, copies = (residents[name].to_numpy() for name in ("set_id", "size", "copies"))
     lists = residents["tokens"].combine_chunks()
-    index = SkipIndex(lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), sizes, threshold)
+    lengths = lists.value_lengths().to_numpy()
+    index = SkipIndex(lists.flatten().to_numpy(), lengths, sizes, threshold)
 
     tokens = (each.values.to_numpy() for each in visitors["tokens"])
     cluster, n_matches, partners = np.arange(len(ids)), [], []

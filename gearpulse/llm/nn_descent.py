@@ -95,7 +95,7 @@ def find_links(nodes: DataFrame, settings: Descent, scratch: Scratch) -> tuple[D
 
 
 def _cells(nodes: DataFrame, settings: Descent, step: int, scratch: Scratch) -> DataFrame:
-    """Groups of nodes on the same sides of random planes; an overfull cell is dealt into several."""
+    """Groups of nodes on the same sides of random planes; an overfull cell is divided."""
 
     @F.arrow_udf("array<long>")
     def signs(embeddings: pa.Array) -> pa.Array:
@@ -167,7 +167,7 @@ def _best_lists(entries: DataFrame, settings: Descent) -> DataFrame:
 
 
 def _list_summaries(graph: DataFrame, settings: Descent, step: int) -> DataFrame:
-    """Per node: its links, whether the step added one, and the cosine that a new entry must beat."""
+    """Per node: its links, whether the step added one, and the cosine a new entry must beat."""
     is_link = F.col("cosine") >= settings.threshold
     n_links = F.count_if(is_link).cast("int")
     is_full = F.count("*") >= F.lit(settings.capacities)[n_links]

@@ -51,12 +51,13 @@ def test_the_summary_is_small_and_misses_no_heavy_digest(spark):
     chance = random.Random(0)
     values = [int(chance.paretovariate(0.5)) for _ in range(5000)]
     rows = [(at, value, at) for at, value in enumerate(values)]
-    digests, counts = documents(spark, rows, "doc_id long, digest long, row_no long"), Counter(values)
-    summary = dict(misra_gries(digests, 9).collect())
+    digests = documents(spark, rows, "doc_id long, digest long, row_no long")
+    summary, counts = dict(misra_gries(digests, 9).collect()), Counter(values)
     assert len(summary) <= 9
     assert all(0 <= n - summary.get(value, 0) <= 500 for value, n in counts.items())
     heavy = heavy_winners(digests, 5000, 9).select("digest", "winner.doc_id", "group_size")
-    assert_same_rows(heavy.collect(), [(v, values.index(v), n) for v, n in counts.items() if n > 500])
+    expected = [(value, values.index(value), n) for value, n in counts.items() if n > 500]
+    assert_same_rows(heavy.collect(), expected)
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -38,7 +38,7 @@ def all_pairs(rows):
 
 
 def related_documents():
-    """A large group around the threshold, a long chain, copies, and a passage that links nothing."""
+    """A large group around the threshold, a long chain, copies, and a widely shared passage."""
     base, passage, chain = prose(1, 90), prose(2, 40), prose(3, 500).split()
     texts = [edited(base, n, n % 5) for n in range(150)]
     texts += [" ".join(chain[at : at + 74]) for at in range(0, 400, 10)]
@@ -79,7 +79,7 @@ def test_groups_that_span_many_blocks_lose_no_link(spark, count_links):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
-    rows = [(3, text), (2, f"{text} more"), (None, text), (5, other), (5, other), (6, ""), (7, None)]
+    rows = [(3, text), (2, f"{text} more"), (None, text), *[(5, other)] * 2, (6, ""), (7, None)]
     kept = drop_near_copies(with_clashing_columns(documents(spark, rows)))
     assert Counter(row.doc_id for row in kept.collect()) == Counter([2, 5, 6, 7])
     assert_columns_survive(kept)
@@ -90,4 +90,5 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_job_matches_its_sql(spark, data_dir):
-    assert_matches_query(jobs.near_copy_groups(spark, data_dir), data_dir, jobs_sql.NEAR_COPY_GROUPS)
+    result = jobs.near_copy_groups(spark, data_dir)
+    assert_matches_query(result, data_dir, jobs_sql.NEAR_COPY_GROUPS)
