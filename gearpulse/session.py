@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# The library works in any session. With these, Spark discards checkpoints that are no longer used,
+# keeps the compiled code of jobs with many steps, and does not trace each expression as it is built.
+SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 
-def build_session(name: str) -> SparkSession:
-    """Start a session or join the active one; master and memory come from ``spark-submit``.
 
-    The library works in any session. This one has Spark discard checkpoints that are no longer
-    used, which keeps long-running streams from filling the shared folder.
-    """
-    settings = {
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        "spark.ui.enabled": "false",
-    }
-    builder = SparkSession.builder.appName(name).config(map=settings)
+def build_session(name: str) -> SparkSession:
+    """Start a session or join the active one; master and memory come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(name).config(map=SETTINGS)
     return SparkSession.getActiveSession() or builder.getOrCreate()

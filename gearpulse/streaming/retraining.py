@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -219,9 +219,8 @@ class RetrainingLoop:
                 return
             challenger = self._train_with(examples.where(in_split(TRAIN)), sizes[0])
             holdout, (_, incumbent) = examples.where(in_split(TEST)), self.versions.current()
-            aurocs = run_concurrently(
-                self.outputs.spark, lambda rival: model_auroc(rival, holdout), [challenger, incumbent]
-            )
+            measure = partial(model_auroc, rows=holdout)
+            aurocs = run_concurrently(self.outputs.spark, measure, [challenger, incumbent])
         self.versions.consider(challenger, checksum, sizes, *aurocs)
 
     @cached_property

@@ -124,8 +124,10 @@ def test_a_study_of_uploads_scores_every_usable_line_on_one_split(spark, data_ro
     rows = frame(scored)
     assert set(rows.groupby(["file_name", "line_no"]).split.nunique()) == {1}
     assert (rows.prediction == (rows.p_damaged > 0.5)).all() and set(rows.best_depth) <= {4, 5, 6}
-    in_sql = spark.sql("SELECT model_name, avg(int(prediction = label)) FROM predictions GROUP BY 1")
-    for name, accuracy in in_sql.collect():
+    in_sql = "SELECT model_name, avg(int(prediction = label)) FROM predictions GROUP BY 1"
+    accuracies = dict(spark.sql(in_sql).collect())
+    assert set(accuracies) == {"gbt", "forest"}
+    for name, accuracy in accuracies.items():
         own = rows[rows.model_name == name]
         test = own[own.split == "test"]
         assert abs(len(test) / len(own) - 0.2) < 2 / math.sqrt(len(own))
