@@ -6,8 +6,8 @@ pieces are shuffled by anchor to a matcher, which compares their real bytes; a h
 cost time but cannot change the result.
 
 An anchor with too many bytes, such as one in a passage that a third of all documents quote, is not
-sent to a task. Its identical pieces are combined before they are shuffled, and the distinct ones
-are cut again with longer anchors, which tell them apart.
+sent to a task. Its identical pieces are combined before they are shuffled. If the distinct ones are
+still too many, they are cut again with longer anchors, which tell them apart.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gearpulse.llm.arrays import byte_buffer, merge_spans, ranges, whole_groups
@@ -28,9 +28,13 @@ from gearpulse.llm.winnowing import MAX_WINDOW, Pieces
 
 MAX_ANCHOR_BYTES = 2**20
 
-# A stretch of text is known by its document and the byte at which it starts there.
+# Cutting again divides a piece into about this many, of which only the crowded ones go on.
+REFINEMENT = 7
+
+# A piece is known by its document and the byte at which it starts there.
 PLACE = (*KEY, "offset")
-PLACE_SCHEMA = f"{KEY_SCHEMA}, offset long"
+PIECE = (*PLACE, "anchor", "data")
+PIECE_SCHEMA = f"{KEY_SCHEMA}, offset long, data binary, anchor long, n_seeds long"
 
 
 @dataclass(frozen=True)
@@ -54,71 +58,83 @@ class Matcher:
     @property
     def gram_lengths(self) -> list[int]:
         """The anchor lengths to try in turn. At the last, one anchor stands for one window."""
-        return sorted({-(-self.window // 3), self.window - self.window // 8, self.window})
+        slacks = [2 * self.window // 3]
+        while slacks[-1]:
+            slacks.append(slacks[-1] // REFINEMENT)
+        return [self.window - slack for slack in slacks]
 
 
 def cut_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
     """The packed rows with ``cut``: the ``kept`` bytes and the maximal removed ``spans``."""
     prefer_small_batches(docs.sparkSession)
-    data = text_or_empty().cast("binary").alias("data")
-    texts = docs.select(*document_key(), F.lit(0).cast("long").alias("offset"), data)
+    texts = docs.select(*document_key(), text_or_empty().cast("binary").alias("data"))
     with Scratch(docs.sparkSession) as scratch:
-        found = reduce(DataFrame.union, _repeated_spans(texts, matcher, scratch))
-        spans = scratch.result(_span_lists(found, KEY))
+        spans = scratch.result(_span_lists(_repeated_spans(texts, matcher, scratch)))
 
     cut = F.arrow_udf(_without_spans, "kept binary, spans array<struct<start: long, end: long>>")
     rows = split_join(pack(docs, *document_key()), spans, KEY, "left")
     return rows.select("row", cut(text_or_empty("row.text").cast("binary"), "spans").alias("cut"))
 
 
-def _repeated_spans(texts: DataFrame, matcher: Matcher, scratch: Scratch) -> Iterator[DataFrame]:
-    """Yield stored tables of the document key and the ``start`` and ``end`` of repeated bytes."""
-    for gram in matcher.gram_lengths:
-        pieces = _shared_pieces(texts, matcher, gram, scratch)
-        yield scratch.store(_matched(pieces.where("NOT crowded"), matcher, gram))
-        crowded = pieces.where("crowded").withColumn("digest", F.unhex(F.sha2("data", 256)))
-        if crowded.count() == 0:
-            return
-        example = F.min_by(F.struct(*PLACE, "anchor", "data"), F.struct(*PLACE)).alias("example")
-        distinct = crowded.groupBy("digest").agg(example, F.count("*").alias("copies"))
-        texts = scratch.store(distinct.select("digest", "copies", "example.*"))
-        end = F.col("offset") + F.length("data")
-        spans = crowded.select("digest", *KEY, F.col("offset").alias("start"), end.alias("end"))
-        copied = spans.join(texts.where("copies > 1"), "digest", "left_semi")
-        yield scratch.store(copied.drop("digest"))
-        scratch.discard(pieces)
-    # Pieces of one and the same window are left, so any share of them shows that it repeats.
-    yield scratch.store(_matched(_salted(texts, matcher), matcher, matcher.window))
-
-
-def _shared_pieces(texts: DataFrame, matcher: Matcher, gram: int, scratch: Scratch) -> DataFrame:
-    """Store the bytes of every piece whose anchor has more than one seed in ``texts``."""
-    texts = texts.select(*PLACE, "data")
-    located = scratch.store(
-        texts.mapInArrow(
-            partial(_locate_pieces, matcher, gram),
-            f"{PLACE_SCHEMA}, anchor long, start long, end long, n_seeds long",
-        )
-    )
-    n_bytes = F.sum(F.col("end") - F.col("start"))
-    shared = scratch.store(
-        located.groupBy("anchor")
-        .agg(F.sum("n_seeds").alias("n"), (n_bytes > matcher.max_anchor_bytes).alias("crowded"))
-        .where("n > 1")
-    )
-    wanted = located.join(shared, "anchor").select(*PLACE, "start", "end", "anchor", "crowded")
-    orders = scratch.store(_span_lists(wanted, PLACE))
-    scratch.discard(located, shared)
-    schema = f"{PLACE_SCHEMA}, anchor long, crowded boolean, data binary"
-    pieces = scratch.store(texts.join(orders, list(PLACE)).mapInArrow(_copy_pieces, schema))
+def _repeated_spans(texts: DataFrame, matcher: Matcher, scratch: Scratch) -> DataFrame:
+    """The document key, ``start`` and ``end`` of repeated bytes; the spans may overlap."""
+    shared = _shared_pieces(texts, matcher, scratch)
+    to_match, copied, pieces = [shared.where("NOT crowded")], [], shared.where("crowded")
+    for gram in [*matcher.gram_lengths[1:], None]:
+        if pieces.count() == 0:
+            break
+        distinct, copies = _combine_copies(pieces, scratch)
+        anchors = scratch.store(_shared_anchors(distinct, F.length("data"), matcher))
+        copied.append(copies)
+        to_match.append(distinct.join(anchors.where("NOT crowded"), "anchor"))
+        crowded = distinct.join(anchors.where("crowded"), "anchor")
+        if anchors.where("crowded").count() == 0:
+            break
+        if gram:
+            pieces = scratch.store(crowded.mapInArrow(partial(_recut, matcher, gram), PIECE_SCHEMA))
+        else:
+            # These are pieces of one and the same window, so any share shows that it repeats.
+            to_match.append(_salted(crowded, matcher))
+    return reduce(DataFrame.union, copied, scratch.store(_matched(to_match, matcher)))
+
+
+def _shared_pieces(texts: DataFrame, matcher: Matcher, scratch: Scratch) -> DataFrame:
+    """Store the bytes of those pieces only whose anchor is shared."""
+    schema = f"{KEY_SCHEMA}, start long, end long, anchor long, n_seeds long"
+    located = scratch.store(texts.mapInArrow(partial(_locate_pieces, matcher), schema))
+    anchors = scratch.store(_shared_anchors(located, F.col("end") - F.col("start"), matcher))
+    wanted = located.join(anchors, "anchor").select(*located.columns, "crowded")
+    orders = scratch.store(_span_lists(wanted))
+    scratch.discard(located, anchors)
+    ordered = texts.join(orders, list(KEY))
+    pieces = scratch.store(ordered.mapInArrow(_copy_pieces, f"{PIECE_SCHEMA}, crowded boolean"))
     scratch.discard(orders)
     return pieces
 
 
-def _span_lists(spans: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """One list per text, which can be no longer than the text itself."""
-    span = F.struct(*(name for name in spans.columns if name not in keys))
-    return spans.groupBy(*keys).agg(F.collect_set(span).alias("spans"))
+def _shared_anchors(pieces: DataFrame, n_bytes: Column, matcher: Matcher) -> DataFrame:
+    """The anchors with more than one seed, and whether they are too ``crowded`` for one task."""
+    crowded = (F.sum(n_bytes) > matcher.max_anchor_bytes).alias("crowded")
+    counted = pieces.groupBy("anchor").agg(F.sum("n_seeds").alias("n"), crowded)
+    return counted.where("n > 1").drop("n")
+
+
+def _combine_copies(pieces: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """One piece of each content, and the spans of all pieces that have a copy."""
+    pieces = pieces.withColumn("digest", F.unhex(F.sha2("data", 256)))
+    example = F.min_by(F.struct(*PIECE, "n_seeds"), F.struct(*PLACE)).alias("example")
+    counted = pieces.groupBy("digest").agg(example, F.count("*").alias("copies"))
+    distinct = scratch.store(counted.select("digest", "copies", "example.*"))
+    end = F.col("offset") + F.length("data")
+    spans = pieces.select("digest", *KEY, F.col("offset").alias("start"), end.alias("end"))
+    has_copies = distinct.where("copies > 1").select("digest")
+    return distinct, spans.join(has_copies, "digest").drop("digest")
+
+
+def _span_lists(spans: DataFrame) -> DataFrame:
+    """One list per document, whose length the length of its text bounds."""
+    span = F.struct(*(name for name in spans.columns if name not in KEY))
+    return spans.groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
 
 
 def _salted(pieces: DataFrame, matcher: Matcher) -> DataFrame:
@@ -135,37 +151,54 @@ def _salted(pieces: DataFrame, matcher: Matcher) -> DataFrame:
     return salted.withColumn("anchor", F.xxhash64("anchor", "share"))
 
 
-def _matched(pieces: DataFrame, matcher: Matcher, gram: int) -> DataFrame:
-    by_anchor = pieces.select(*PLACE, "anchor", "data").repartition("anchor")
-    return by_anchor.sortWithinPartitions("anchor").mapInArrow(
-        partial(_match_pieces, matcher, gram), f"{KEY_SCHEMA}, start long, end long"
-    )
+def _matched(parts: list[DataFrame], matcher: Matcher) -> DataFrame:
+    pieces = reduce(DataFrame.union, [part.select(*PIECE) for part in parts])
+    by_anchor = pieces.repartition("anchor").sortWithinPartitions("anchor")
+    schema = f"{KEY_SCHEMA}, start long, end long"
+    return by_anchor.mapInArrow(partial(_match_pieces, matcher), schema)
 
 
-def _locate_pieces(
-    matcher: Matcher, gram: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _cut(matcher: Matcher, gram: int, texts: pa.Array) -> Pieces:
+    """The pieces of some texts, with their spans counted from the start of their text."""
+    data, bounds = byte_buffer(texts)
+    pieces = matcher.cut(data, bounds, matcher.window, gram)
+    origin = bounds[pieces.text]
+    return pieces._replace(start=pieces.start - origin, end=pieces.end - origin)
+
+
+def _locate_pieces(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, bounds = byte_buffer(batch["data"])
-        anchor, text, start, end, n_seeds = matcher.cut(data, bounds, matcher.window, gram)
-        start, end = start - bounds[text], end - bounds[text]
-        yield _rows(batch, text, PLACE, anchor=anchor, start=start, end=end, n_seeds=n_seeds)
+        anchor, text, start, end, n_seeds = _cut(matcher, matcher.gram_lengths[0], batch["data"])
+        yield _rows(batch, text, start=start, end=end, anchor=anchor, n_seeds=n_seeds)
 
 
 def _copy_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, owner = batch["data"].to_pylist(), batch["spans"].value_parent_indices().to_numpy()
-        start, end, anchor, crowded = batch["spans"].flatten().flatten()
-        spans = zip(owner.tolist(), start.to_numpy().tolist(), end.to_numpy().tolist())
-        data = pa.array((texts[text][low:high] for text, low, high in spans), batch["data"].type)
-        offset = batch["offset"].to_numpy()[owner] + start.to_numpy()
-        yield _rows(batch, owner, KEY, offset=offset, anchor=anchor, crowded=crowded, data=data)
+        text = batch["spans"].value_parent_indices().to_numpy()
+        start, end, anchor, n_seeds, crowded = batch["spans"].flatten().flatten()
+        data = _slices(batch["data"], text, start.to_numpy(), end.to_numpy())
+        pieces = _rows(batch, text, offset=start, data=data, anchor=anchor, n_seeds=n_seeds)
+        yield pieces.append_column("crowded", crowded)
 
 
-def _match_pieces(
+def _recut(
     matcher: Matcher, gram: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Match the distinct pieces of whole anchors, and hand what is found to each of their copies."""
+    for batch in batches:
+        anchor, text, start, end, n_seeds = _cut(matcher, gram, batch["data"])
+        offset = batch["offset"].to_numpy()[text] + start
+        data = _slices(batch["data"], text, start, end)
+        yield _rows(batch, text, offset=offset, data=data, anchor=anchor, n_seeds=n_seeds)
+
+
+def _slices(texts: pa.Array, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    whole, spans = texts.to_pylist(), zip(text.tolist(), start.tolist(), end.tolist())
+    return pa.array([whole[number][low:high] for number, low, high in spans], texts.type)
+
+
+def _match_pieces(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Match the distinct pieces of whole anchors, and hand what is found to all their copies."""
+    gram = matcher.gram_lengths[0]
     for batch in whole_groups(batches, "anchor"):
         encoded = batch["data"].dictionary_encode()
         piece_of_row = encoded.indices.to_numpy()
@@ -179,7 +212,7 @@ def _match_pieces(
         spans = ranges(span_bounds[piece_of_row], n_spans)
         rows = np.repeat(np.arange(len(batch)), n_spans)
         offset = batch["offset"].to_numpy()[rows]
-        yield _rows(batch, rows, KEY, start=offset + starts[spans], end=offset + ends[spans])
+        yield _rows(batch, rows, start=offset + starts[spans], end=offset + ends[spans])
 
 
 def _without_spans(texts: pa.Array, lists: pa.Array) -> pa.Array:
@@ -200,7 +233,7 @@ def _without_spans(texts: pa.Array, lists: pa.Array) -> pa.Array:
 def _spans_by_text(
     starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge spans within each text; return them counted from its start, and their bounds by text."""
+    """Merge spans within each text; give them counted from its start, and their bounds by text."""
     text = np.searchsorted(bounds, starts, "right") - 1
     # A gap of one after each text keeps spans from merging across its end.
     spaced_bounds = bounds + np.arange(len(bounds))
@@ -210,7 +243,6 @@ def _spans_by_text(
     return starts - shift, ends - shift, span_bounds
 
 
-def _rows(
-    batch: pa.RecordBatch, rows: np.ndarray, carried: tuple[str, ...], **added: object
-) -> pa.RecordBatch:
-    return pa.record_batch({name: batch[name].take(rows) for name in carried} | added)
+def _rows(batch: pa.RecordBatch, rows: np.ndarray, **added: object) -> pa.RecordBatch:
+    """The document keys of some rows of the batch, with further columns."""
+    return pa.record_batch({name: batch[name].take(rows) for name in KEY} | added)
