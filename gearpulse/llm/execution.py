@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gearpulse.workspace import materialize, shared_folder
 
@@ -100,6 +101,8 @@ def split_join(
     """Join ``rows`` with an aggregate per key, so that a hot key is split over many tasks.
 
     Adaptive execution splits an oversized partition only if both sides come straight from a
-    shuffle. An aggregate is already partitioned by its key, which would tie each key to one task.
+    shuffle. An aggregate is already partitioned by its key, which would tie each key to one task,
+    so it is dealt anew: by another hash of the key, which a retried task repeats exactly.
     """
-    return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return rows.join(summary.repartition(F.xxhash64(*keys)), keys, how)
