@@ -58,6 +58,8 @@ class Descent:
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 1 <= self.list_size <= self.max_list_size):
             raise ValueError("Needs 0 < threshold < 1 and 1 <= list_size <= max_list_size.")
+        if min(self.projections, self.cell_size, self.audit_size, self.max_steps) < 1:
+            raise ValueError("projections, cell_size, audit_size and max_steps must be positive.")
 
     @property
     def capacities(self) -> list[int]:

@@ -15,7 +15,7 @@ from gearpulse.llm.columns import pack, unpack
 ALLOW, BLOCK = "allow", "block"
 
 # Bounds the broadcast trie, which has at most one node per character of its rules.
-MAX_RULE_CHARS = 16_000_000
+MAX_RULE_CHARS = 4_000_000
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
