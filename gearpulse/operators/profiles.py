@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gearpulse.functions.aggregates import sample_deviation, varies
 from gearpulse.functions.readings import CHANNELS, DAMAGED, HEALTHY, finite_or_null, is_finite
 from gearpulse.operators.feed import aggregate_channels, all_channels, channel_name, channel_values
+from gearpulse.operators.ordering import IS_CUT, SLICE, SlicedRows
 
 SKETCH_SALTS = 256
 
@@ -127,7 +128,7 @@ def sketch_quantiles(
 def salted_quantiles(
     readings: DataFrame, by: Sequence[str], probabilities: Sequence[float], rank_error: float
 ) -> DataFrame:
-    """Like :func:`sketch_quantiles`, for a few groups that each span all input partitions.
+    """Like :func:`sketch_quantiles`, for a few groups that each span many input partitions.
 
     Their sketches are merged in ``SKETCH_SALTS`` shares, each of which is reduced to evenly spaced
     points. The points, weighted by the size of their share, then stand for the whole group. Half of
@@ -139,12 +140,29 @@ def salted_quantiles(
     weighted = F.percentile("point", _doubles(probabilities), F.col("n"))
     return (
         sketch_quantiles(salted, [*by, "salt"], midpoints, rank_error / 2)
-        .select(*by, "channel", "n", F.posexplode("estimates").alias("place", "point"))
+        .select("*", F.posexplode("estimates").alias("place", "point"))
         .groupBy(*by, "channel")
-        .agg(F.sum(F.when(F.col("place") == 0, F.col("n"))).alias("n"), weighted.alias("estimates"))
+        .agg(
+            F.sum(F.when(F.col("place") == 0, F.col("n"))).alias("n"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            weighted.alias("estimates"),
+        )
     )
 
 
+def sliced_quantiles(
+    sliced: SlicedRows, probabilities: Sequence[float], rank_error: float
+) -> DataFrame:
+    """Sketch each whole group where it lies, and merge the slices of cut ones in salted shares."""
+    rows, by = sliced.rows, sliced.group
+    whole = sketch_quantiles(rows.where(~F.col(IS_CUT)), [*by, SLICE], probabilities, rank_error)
+    if not sliced.cuts:
+        return whole.drop(SLICE)
+    cut = salted_quantiles(rows.where(IS_CUT), by, probabilities, rank_error)
+    return whole.drop(SLICE).unionByName(cut)
+
+
 def _doubles(values: Iterable[float]) -> Column:
     """A constant array, passed as one text because a literal per value is slow to plan."""
     return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")

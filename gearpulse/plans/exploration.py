@@ -120,7 +120,7 @@ def approx_quantiles_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_asset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every turbine's usual range per channel, each quantile within 0.5% in rank."""
     named = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
-    readings = readings_by_turbine(read_feed(spark, data_dir).where(has_asset())).rows
-    sketched = profiles.sketch_quantiles(readings, ["asset_id"], named.values(), rank_error=0.005)
+    readings = readings_by_turbine(read_feed(spark, data_dir).where(has_asset()))
+    sketched = profiles.sliced_quantiles(readings, list(named.values()), rank_error=0.005)
     estimates = [F.get("estimates", place).alias(name) for place, name in enumerate(named)]
     return sketched.select("asset_id", "channel", "n", "min_value", *estimates, "max_value")
