@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gearpulse.ml.classifiers import with_probability
 from gearpulse.ml.study import build_fleet_model
 from gearpulse.sources.outputs import Outputs
-from gearpulse.sources.tables import read_feed, read_samples, read_table, stream_table
+from gearpulse.sources.tables import read_samples, read_table, stream_table
 from gearpulse.streaming.alerting import ProviderAlerts, SlidingAlerts
 from gearpulse.streaming.ingestion import GatewayIngestion
 from gearpulse.streaming.retraining import RetrainingLoop

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # The library works in any session. With these, Spark discards checkpoints that are no longer used,
-# keeps the compiled code of jobs with many steps, and does not trace each expression as it is built.
+# keeps the compiled code of jobs with many steps, and does not trace expressions being built.
 SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
