@@ -6,8 +6,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gearpulse.functions.readings import DAMAGED, HEALTHY
 from gearpulse.operators.generation import STUDY_ROWS, generate_readings
@@ -27,6 +28,8 @@ from gearpulse.plans import (
 from gearpulse.session import build_session
 from gearpulse.sources.tables import table_path
 
+Job = Callable[..., DataFrame | None]
+
 AREAS = (
     ingestion,
     master_data,
@@ -42,46 +45,70 @@ AREAS = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules, by name."""
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' own public functions of a session and a data folder, by name."""
     return {
         name: job
-        for area in AREAS
-        for name, job in vars(area).items()
-        if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__
+        if not name.startswith("_") and "data_dir" in inspect.signature(job).parameters
     }
 
 
+def all_jobs() -> dict[str, Job]:
+    """Every condition-monitoring job, by name."""
+    return jobs_in(*AREAS)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` name."""
-    options = vars(_parser().parse_args(arguments))
+    run_command("gearpulse", __doc__, {"generate": generate} | all_jobs(), arguments)
+
+
+def run_command(
+    program: str, description: str, jobs: dict[str, Job], arguments: Sequence[str] | None = None
+) -> None:
+    """Run the one of ``jobs`` that ``arguments`` name, and show or save its result."""
+    options = vars(_parser(program, description, jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     if options.pop("verbose"):
         logging.getLogger("gearpulse").setLevel(logging.INFO)
-    command = options.pop("command")
-    if command == "generate":
-        _generate(**options)
+    name, save_to = options.pop("command"), options.pop("save_to")
+    result = jobs[name](build_session(f"{program} {name}"), **options)
+    if result is None:
+        return
+    if save_to:
+        result.write.parquet(save_to)
     else:
-        _run(command, **options)
+        result.show(truncate=False)
+
+
+def generate(
+    spark: SparkSession,
+    data_dir: str,
+    healthy_rows: int = STUDY_ROWS[HEALTHY],
+    damaged_rows: int = STUDY_ROWS[DAMAGED],
+) -> None:
+    """Write stand-in samples to a new data folder."""
+    for reading_type, n_rows in ((HEALTHY, healthy_rows), (DAMAGED, damaged_rows)):
+        readings = generate_readings(spark.range(n_rows), reading_type)
+        readings.write.parquet(table_path(data_dir, f"{reading_type.lower()}_readings"))
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(program: str, description: str, jobs: dict[str, Job]) -> argparse.ArgumentParser:
     """One command per job, whose options are the job's own parameters."""
-    parser = argparse.ArgumentParser(prog="gearpulse", description=__doc__)
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--verbose", action="store_true", help="log reports and written tables")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    generate = commands.add_parser("generate", help="Write stand-in samples to a new data folder.")
-    generate.add_argument("data_dir")
-    generate.add_argument("--healthy-rows", type=int, default=STUDY_ROWS[HEALTHY])
-    generate.add_argument("--damaged-rows", type=int, default=STUDY_ROWS[DAMAGED])
-
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
-        command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--save-to", help="write the result to this new folder")
+        command.add_argument("data_dir", help="the folder of tables")
+        command.set_defaults(save_to=None)
+        if job is not generate:
+            command.add_argument("--save-to", help="write the result to this new folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.kind is not parameter.KEYWORD_ONLY:
                 _add_option(command, parameter.name, parameter.default)
@@ -95,18 +122,3 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         command.add_argument(flag, type=type(default[0]), nargs="+", default=default)
     else:
         command.add_argument(flag, type=str if default is None else type(default), default=default)
-
-
-def _generate(data_dir: str, healthy_rows: int, damaged_rows: int) -> None:
-    spark = build_session("gearpulse generate")
-    for reading_type, n_rows in ((HEALTHY, healthy_rows), (DAMAGED, damaged_rows)):
-        readings = generate_readings(spark.range(n_rows), reading_type)
-        readings.write.parquet(table_path(data_dir, f"{reading_type.lower()}_readings"))
-
-
-def _run(name: str, data_dir: str, save_to: str | None, **job_options: object) -> None:
-    result = all_jobs()[name](build_session(f"gearpulse {name}"), data_dir, **job_options)
-    if save_to:
-        result.write.parquet(save_to)
-    else:
-        result.show(truncate=False)
