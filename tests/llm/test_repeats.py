@@ -4,13 +4,14 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gearpulse.llm import jobs, jobs_sql
+from gearpulse.llm import jobs, jobs_sql, repeats
 from gearpulse.llm.arrays import bounds_of
 from gearpulse.llm.substring_dedup import extend_seeds, remove_repeated_words
 from gearpulse.llm.suffix_array import common_prefixes, occurs_in, suffix_array
@@ -126,10 +127,18 @@ def test_repeats_are_found_across_shards_and_under_crowded_anchors(spark, limits
     assert_bytes_removed(remove_repeated_bytes(documents(spark, rows), 40, **limits), rows, 40)
 
 
-def test_crowded_anchors_lose_no_repeated_words(spark):
-    rows = crowded_documents()
+def test_crowded_anchors_are_divided_and_lose_no_repeated_words(spark, monkeypatch):
+    rows, n_bytes, matched = crowded_documents(), Counter(), repeats._matched
+
+    def weigh_and_match(parts, matcher):
+        for piece in (piece for part in parts for piece in part.collect()):
+            n_bytes[piece.anchor] += len(piece.data)
+        return matched(parts, matcher)
+
+    monkeypatch.setattr(repeats, "_matched", weigh_and_match)
     result = remove_repeated_words(documents(spark, rows), 12, max_anchor_bytes=300)
     assert_words_removed(result, rows, 12)
+    assert max(n_bytes.values()) <= 4 * 300
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_words])
