@@ -1,9 +1,10 @@
 """An exact Jaccard self-join on word shingles, with set-relation skipping.
 
 Equal sets are joined as one. The distinct sets are dealt into blocks of bounded size, similar ones
-mostly together. A set visits only the blocks in which another set has one of its prefix tokens, and
-there it probes the block's ``SkipIndex``. A visit returns a count and just enough links to connect
-what it found, so the pairs of a group of near copies are never written out.
+mostly together. A set visits only the blocks that hold one of its prefix tokens at a size and
+position which leave room for a link, and there it probes the block's ``SkipIndex``. A visit returns
+a count and just enough links to connect what it found, so the pairs of a group of near copies are
+never written out.
 """
 
 from __future__ import annotations
@@ -125,9 +126,9 @@ class _BlockJoin:
         self._threshold, self._block_tokens, self._scratch = threshold, block_tokens, scratch
         self._sets = scratch.store(self._in_blocks(ordered))
         scratch.discard(ordered)
-        prefix = F.explode(F.slice("tokens", 1, F.col("prefix_length"))).alias("token")
-        self._postings = self._sets.select("set_id", "weight", "block", prefix)
-        self._homes = scratch.store(self._postings.select("token", "block").distinct())
+        self._postings = _prefix_postings(self._sets, threshold)
+        room = F.min("size").alias("min_size"), F.max("reach").alias("max_reach")
+        self._homes = scratch.store(self._postings.groupBy("token", "block").agg(*room))
 
     def counted_components(self) -> DataFrame:
         """Make every visit, and count the rows of other sets that each set matches."""
@@ -138,13 +139,21 @@ class _BlockJoin:
     def components(self) -> DataFrame:
         """Make only the visits that can still connect something.
 
-        Each set first visits its own block and the first block of each of its prefix tokens, which
-        settles all tokens that are in two blocks at most. For every other token, the sets outside
-        its largest component then visit all its blocks. Of two linked sets that are not connected
-        yet, at least one is outside that component, so it finds the other.
+        Each set first visits its own block, and for each of its prefix tokens the block with the
+        smallest holder. That settles all tokens that are in two blocks at most. For every other
+        token, the sets outside its largest component then visit all its blocks. Of two linked sets
+        that are not connected yet, at least one is outside that component, so it finds the other.
         """
-        spread = self._homes.groupBy("token").agg(F.min("block"), F.count("*"))
-        spread = self._scratch.store(spread.toDF("token", "block", "n").where("n > 1"))
+        spread = self._scratch.store(
+            self._homes.groupBy("token")
+            .agg(
+                F.min(F.struct("min_size", "block")).alias("first"),
+                F.max("max_reach").alias("max_reach"),
+                F.count("*").alias("n"),
+            )
+            .where("n > 1")
+            .select("token", "first.*", "max_reach", "n")
+        )
         at_home = self._sets.select("set_id", "weight", "block")
         answers = self._answers(self._visits(self._postings, spread).union(at_home))
         roots = self._connect(self._links(answers))
@@ -166,7 +175,7 @@ class _BlockJoin:
     def _strays(self, tokens: DataFrame, roots: DataFrame) -> DataFrame:
         """The postings of ``tokens`` that lie outside their token's largest component."""
         rooted = self._scratch.store(
-            self._postings.join(tokens.select("token"), "token", "left_semi")
+            _with_room(self._postings, tokens)
             .join(roots, "set_id", "left")
             .withColumn("root", F.coalesce("root", "set_id"))
         )
@@ -177,7 +186,7 @@ class _BlockJoin:
 
     @staticmethod
     def _visits(postings: DataFrame, homes: DataFrame) -> DataFrame:
-        return postings.drop("block").join(homes, "token").select("set_id", "weight", "block")
+        return _with_room(postings, homes).select("set_id", "weight", "block")
 
     def _answers(self, visits: DataFrame) -> DataFrame:
         """Bring visitors and blocks together, a block once for each shift of its visitors."""
@@ -212,6 +221,24 @@ class _BlockJoin:
         return connected_components(links, self._scratch).toDF("set_id", "root")
 
 
+def _prefix_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per set and prefix token, with the ``reach`` of the set from that position on.
+
+    That is the size of the largest set with which it can link if they share no earlier token.
+    """
+    above, below = threshold.as_integer_ratio()
+    prefix = F.posexplode(F.slice("tokens", 1, F.col("prefix_length"))).alias("place", "token")
+    reach = F.expr(f"bigint(weight - place) * {above + below} div {above} - size")
+    postings = sets.select("set_id", "weight", "size", "block", prefix)
+    return postings.withColumn("reach", reach).drop("place")
+
+
+def _with_room(postings: DataFrame, homes: DataFrame) -> DataFrame:
+    """Each posting beside those homes of its token that it can reach and be reached from."""
+    beside = postings.drop("block").join(homes, "token")
+    return beside.where("min_size <= reach AND size <= max_reach")
+
+
 def _probe_block(table: pa.Table, threshold: Fraction) -> pa.Table:
     """Per visitor, the other rows that it matches, and one partner of each cluster found so far."""
     is_resident = table["resident"].to_numpy()

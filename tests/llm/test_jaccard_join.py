@@ -7,7 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from gearpulse.llm import jobs, jobs_sql
+from gearpulse.llm import jaccard_join, jobs, jobs_sql
 from gearpulse.llm.jaccard_join import drop_near_copies, jaccard_groups
 from gearpulse.llm.skip_index import SkipIndex
 from tests.compare import assert_same_rows
@@ -77,6 +77,23 @@ def test_groups_that_span_many_blocks_lose_no_link(spark, count_links):
     assert_same_rows(found.collect(), [row[: 3 + count_links] for row in all_pairs(rows)])
 
 
+def test_hot_groups_cost_a_few_visits_per_set(spark, monkeypatch):
+    base, template = prose(1, 100), prose(2, 84)
+    near_copies = [f"{base} copy{n}" for n in range(200)]
+    just_unlike = [f"{template} {prose(n + 10, 20, 10**9)}" for n in range(200)]
+    n_visits, answers = [], jaccard_join._BlockJoin._answers
+
+    def count_and_answer(join, visits):
+        n_visits.append(visits.distinct().count())
+        return answers(join, visits)
+
+    monkeypatch.setattr(jaccard_join._BlockJoin, "_answers", count_and_answer)
+    docs = documents(spark, list(enumerate(near_copies + just_unlike)))
+    groups = jaccard_groups(docs, block_tokens=500).orderBy("doc_id").collect()
+    assert [row.component_id for row in groups] == [0] * 200 + list(range(200, 400))
+    assert sum(n_visits) <= 2 * 400
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     rows = [(3, text), (2, f"{text} more"), (None, text), *[(5, other)] * 2, (6, ""), (7, None)]
