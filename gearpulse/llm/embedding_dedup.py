@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gearpulse.llm.components import connected_components
 from gearpulse.llm.execution import Scratch, prefer_small_batches, split_join
 from gearpulse.llm.nn_descent import Descent, find_links
-from gearpulse.llm.vectors import unit_vectors
+from gearpulse.llm.vectors import unit_lists, unit_vectors
 
 TILE_ROWS = 1024
 
@@ -149,26 +149,22 @@ def _dense_counts(members: DataFrame, threshold: float, scratch: Scratch) -> Dat
 
 
 def _with_core_flag(members: DataFrame, threshold: float) -> DataFrame:
-    units = _with_unit(members, "embedding", "unit")
-    totals = (
-        units.select("root", F.posexplode("unit"))
+    units = members.withColumn("unit", F.arrow_udf(unit_lists, "array<double>")("embedding"))
+    centres = (
+        units.select("root", F.posexplode_outer("unit"))
         .groupBy("root", "pos")
         .agg(F.sum("col").alias("total"))
         .groupBy("root")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("total"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"),
+            F.sqrt(F.sum(F.col("total") * F.col("total"))).alias("centre_norm"),
+        )
     )
-    centred = split_join(units, _with_unit(totals, "total", "centre"), "root")
     products = F.zip_with("unit", "centre", lambda own, other: own * other)
-    cosine = F.aggregate(products, F.lit(0.0), lambda total, more: total + more)
+    along = F.aggregate(products, F.lit(0.0), lambda total, more: total + more)
     half_angle_cosine = math.sqrt((1 + threshold) / 2)
-    core = F.coalesce(cosine >= half_angle_cosine + CORE_SLACK, F.lit(False))
-    return centred.select(*members.columns, core.alias("core"))
-
-
-def _with_unit(rows: DataFrame, vector: str, name: str) -> DataFrame:
-    normed = rows.withColumn("norm", F.aggregate(vector, F.lit(0.0), F.hypot))
-    unit = F.when(F.col("norm") > 0, F.transform(vector, lambda value: value / F.col("norm")))
-    return normed.withColumn(name, unit).drop("norm")
+    core = along > F.col("centre_norm") * (half_angle_cosine + CORE_SLACK)
+    return split_join(units, centres, "root").select(*members.columns, core.alias("core"))
 
 
 def _count_tile(tile: pa.Table, threshold: float) -> pa.Table:

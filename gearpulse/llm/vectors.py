@@ -18,6 +18,12 @@ def unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return _normalized(embeddings)[0].reshape(len(embeddings), -1)
 
 
+def unit_lists(embeddings: pa.Array) -> pa.Array:
+    """Finite, non-zero vectors of any lengths, as lists of doubles of norm 1."""
+    values, bounds = _normalized(embeddings)
+    return pa.ListArray.from_arrays(bounds, values)
+
+
 def unit_groups(embeddings: pa.Array, *keys: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """For each run of equal keys, its rows and their :func:`unit_vectors`."""
     values, bounds = _normalized(embeddings)
