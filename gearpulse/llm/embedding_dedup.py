@@ -8,6 +8,7 @@ listed, so that a large group of near copies does not fill the graph with all it
 from __future__ import annotations
 
 import math
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gearpulse.llm.components import connected_components
 from gearpulse.llm.execution import Scratch, prefer_small_batches, split_join
-from gearpulse.llm.nn_descent import Descent, find_links
+from gearpulse.llm.nn_descent import Descent, find_bridges, find_links
 from gearpulse.llm.vectors import unit_lists, unit_vectors
 
 TILE_ROWS = 1024
@@ -103,18 +104,38 @@ def _outcomes(nodes: DataFrame, edges: DataFrame, settings: Descent, scratch: Sc
         .join(connected_components(pairs, scratch), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    is_dense = (F.max("degree") >= settings.max_list_size).alias("dense")
+    is_saturated = F.col("degree") >= settings.max_list_size
+    any_saturated = members.where(is_saturated).count() > 0
+    if any_saturated:
+        members = _with_bridges(members, is_saturated, settings, scratch)
+    is_dense = F.bool_or(is_saturated).alias("dense")
     components = members.groupBy("root").agg(F.min("first_id").alias("component_id"), is_dense)
     members = members.join(scratch.store(components), "root")
 
     n_matches = F.zeroifnull("n_listed") + F.col("copies")
-    dense = members.where("dense").select("root", "node", "copies", "embedding")
-    if dense.count():
+    if any_saturated:
+        dense = members.where("dense").select("root", "node", "copies", "embedding")
         members = members.join(_dense_counts(dense, settings.threshold, scratch), "node", "left")
         n_matches = F.coalesce("n_matches", n_matches)
     return members.select("label", "embedding", (n_matches - 1).alias("n_links"), "component_id")
 
 
+def _with_bridges(
+    members: DataFrame, is_saturated: Column, settings: Descent, scratch: Scratch
+) -> DataFrame:
+    """Merge the components between which links were crowded out of the lists at both ends.
+
+    The saturated nodes are cut into new cells, until these show no link between two components.
+    """
+    for step in count(settings.max_steps + 1):
+        bridges = find_bridges(members.where(is_saturated), settings, step, scratch)
+        if bridges.count() == 0:
+            return members
+        merged = connected_components(bridges, scratch).toDF("root", "merged")
+        rooted = members.join(merged, "root", "left")
+        members = scratch.store(rooted.withColumn("root", F.nvl("merged", "root")).drop("merged"))
+
+
 def _dense_counts(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """Per node, exactly how many rows of its component reach the threshold, its own included.
 

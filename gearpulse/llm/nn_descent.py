@@ -96,7 +96,16 @@ def find_links(nodes: DataFrame, settings: Descent, scratch: Scratch) -> tuple[D
     return graph.where(F.col("cosine") >= settings.threshold), recall
 
 
-def _cells(nodes: DataFrame, settings: Descent, step: int, scratch: Scratch) -> DataFrame:
+def find_bridges(nodes: DataFrame, settings: Descent, step: int, scratch: Scratch) -> DataFrame:
+    """Links between nodes of different ``root`` in the cells of a step, one per node and cell."""
+    cells = _together(_cells(nodes, settings, step, scratch, "root"))
+    bridge = partial(_bridges, settings.threshold)
+    return scratch.store(cells.mapInArrow(bridge, "root long, other long"))
+
+
+def _cells(
+    nodes: DataFrame, settings: Descent, step: int, scratch: Scratch, *carried: str
+) -> DataFrame:
     """Groups of nodes on the same sides of random planes; an overfull cell is divided."""
 
     @F.arrow_udf("array<long>")
@@ -120,6 +129,7 @@ def _cells(nodes: DataFrame, settings: Descent, step: int, scratch: Scratch) ->
         "embedding",
         F.lit(NO_BAR).alias("bar"),
         F.lit(True).alias("fresh"),
+        *carried,
     )
 
 
@@ -147,9 +157,13 @@ def _neighbourhoods(
     return split_join(members.where("changed").drop("changed"), described, "node")
 
 
+def _together(groups: DataFrame) -> DataFrame:
+    return groups.repartition("group").sortWithinPartitions("group", "space", "node")
+
+
 def _compare(groups: DataFrame, settings: Descent, step: int) -> DataFrame:
-    together = groups.repartition("group").sortWithinPartitions("group", "space", "node")
-    offers = together.mapInArrow(partial(_offers, settings), "node long, other long, cosine double")
+    schema = "node long, other long, cosine double"
+    offers = _together(groups).mapInArrow(partial(_offers, settings), schema)
     return offers.withColumn("step", F.lit(step))
 
 
@@ -196,7 +210,8 @@ def _audited_counts(nodes: DataFrame, settings: Descent, scratch: Scratch) -> Da
 def _progress(lists: DataFrame, truth: DataFrame, settings: Descent) -> tuple[float, float]:
     """The audited recall, and the share of linked nodes whose unsaturated list gained a link.
 
-    Recall is averaged over nodes, so that large groups cannot hide missed pairs.
+    Recall is averaged over nodes, so that large groups cannot hide missed pairs. A list that is
+    saturated at its largest size counts as complete.
     """
     found, most = F.zeroifnull("n_links"), settings.max_list_size
     recall = F.when(F.isnotnull("n_true"), found / F.least("n_true", F.lit(most)))
@@ -242,6 +257,17 @@ def _offers(settings: Descent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch([*map(np.concatenate, zip(*offers))], ["node", "other", "cosine"])
 
 
+def _bridges(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, "group"):
+        roots = batch["root"].to_numpy()
+        others, keys = roots.copy(), (batch["group"].to_numpy(), batch["space"].to_numpy())
+        for rows, vectors in unit_groups(batch["embedding"], *keys):
+            apart = (vectors @ vectors.T >= threshold) & (roots[rows, None] != roots[rows])
+            first_met = roots[rows][apart.argmax(axis=1)]
+            others[rows] = np.where(apart.any(axis=1), first_met, roots[rows])
+        yield pa.record_batch({"root": roots, "other": others}).filter(roots != others)
+
+
 def _count_links(
     audited: pa.Table, batches: Iterator[pa.RecordBatch], threshold: float
 ) -> pa.RecordBatch:

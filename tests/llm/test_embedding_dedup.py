@@ -76,7 +76,10 @@ def test_descent_repairs_a_poor_start_and_its_audit_is_truthful(spark):
 def test_groups_beyond_the_longest_list_are_counted_exactly(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 50)
     tight, loose = clusters(1, [400], noise=0.05), clusters(2, [300], noise=0.2)
-    vectors = np.vstack([tight, loose, loose[:20], tight[[0] * 300], clusters(3, [1] * 200, 0)])
+    # All links between these two groups are weaker than those that fill their lists.
+    beside = tight[:100] + 0.2 * clusters(4, [1], 0)
+    copies = np.vstack([loose[:20], tight[[0] * 300]])
+    vectors = np.vstack([tight, beside, loose, copies, clusters(3, [1] * 200, 0)])
     found = find_near_duplicates(table(spark, vectors), Descent(max_list_size=16))
     expected = true_groups(range(len(vectors)), true_links(vectors))
     assert_same_rows(found.groups.collect(), expected)
