@@ -7,16 +7,22 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from gearpulse.llm.columns import pack, unpack
+from gearpulse.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# Bounds the broadcast trie, which has at most one node per character of its rules.
+# Bounds one broadcast trie, which has at most one node per character of its rules.
 MAX_RULE_CHARS = 4_000_000
 
+# What a trie holds for a rule; of two such entries, the greater takes precedence.
+ENTRY = "length int, host_length int, blocks boolean, rule string, verdict string"
+
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -33,7 +39,11 @@ class Rule(NamedTuple):
 
 
 def judge_urls(
-    pages: DataFrame, rules: Iterable[Rule], default: str = ALLOW, url: str = "url"
+    pages: DataFrame,
+    rules: Iterable[Rule],
+    default: str = ALLOW,
+    url: str = "url",
+    max_rule_chars: int = MAX_RULE_CHARS,
 ) -> DataFrame:
     """Add the ``host`` and ``path`` of each URL, the ``rule`` that decides, and its ``verdict``.
 
@@ -44,16 +54,9 @@ def judge_urls(
     Of the rules that fit, the one with the most characters wins, then the one with the longer host,
     then block over allow. If none fits, ``rule`` is null and the verdict is ``default``. Each row
     is judged alone and nothing is shuffled, so repeated rows and empty tables need no special care.
+    Rules beyond ``max_rule_chars`` go into further tries, each of which takes a pass of its own.
     """
     _check_verdict(default)
-    trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
-
-    @F.arrow_udf("rule string, verdict string")
-    def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        root = trie.value
-        found = [longest_match(root, *url) for url in zip(hosts.to_pylist(), paths.to_pylist())]
-        return pa.array(found, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
-
     address = F.coalesce(url, F.lit(""))
     host = F.regexp_extract(address, HOST_AND_PATH, 1)
     parsed = pack(
@@ -61,8 +64,13 @@ def judge_urls(
         F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"),
         F.regexp_extract(address, HOST_AND_PATH, 2).alias("path"),
     )
+    first, *further = _bounded_shares(rules, max_rule_chars)
+    matched = parsed.withColumn("match", _best_entry(pages, first))
+    for share in further:
+        better = F.greatest("match", _best_entry(pages, share))
+        matched = materialize(matched).withColumn("match", better)
     return unpack(
-        parsed.withColumn("match", decide("host", "path")),
+        matched,
         host=F.col("host"),
         path=F.col("path"),
         rule=F.col("match.rule"),
@@ -70,7 +78,7 @@ def judge_urls(
     )
 
 
-def build_trie(rules: Iterable[Rule], max_chars: int = MAX_RULE_CHARS) -> dict:
+def build_trie(rules: Iterable[Rule]) -> dict:
     """Index rules by their host's labels, last label first, and then by their path's segments.
 
     What follows a path's last slash need only begin a segment, so it is kept apart, by length.
@@ -81,8 +89,6 @@ def build_trie(rules: Iterable[Rule], max_chars: int = MAX_RULE_CHARS) -> dict:
         if not host or "/" in host or path[:1] not in ("", "/"):
             raise ValueError(f"Not a host and an absolute path: {host!r}, {path!r}.")
         name = host.translate(LOWER_ASCII) + path
-        if (max_chars := max_chars - len(name)) < 0:
-            raise ValueError("The rules are too many to broadcast.")
         *segments, ending = path.split("/")
         node = root
         for step in (*reversed(name[: len(host)].split(".")), PATHS, *segments, ENDINGS):
@@ -93,10 +99,33 @@ def build_trie(rules: Iterable[Rule], max_chars: int = MAX_RULE_CHARS) -> dict:
     return root
 
 
-def longest_match(trie: dict, host: str, path: str) -> tuple[str, str] | None:
-    """The name and verdict of the rule that takes precedence, if any fits."""
-    best = max(_fitting_entries(trie, host, path.split("/")), default=None)
-    return best and best[-2:]
+def longest_match(trie: dict, host: str, path: str) -> tuple | None:
+    """The ``ENTRY`` of the rule that takes precedence, if any fits."""
+    return max(_fitting_entries(trie, host, path.split("/")), default=None)
+
+
+def _bounded_shares(rules: Iterable[Rule], max_chars: int) -> Iterator[list[Rule]]:
+    share, n_chars = [], 0
+    for rule in map(Rule._make, rules):
+        size = len(rule.host) + len(rule.path)
+        if share and n_chars + size > max_chars:
+            yield share
+            share, n_chars = [], 0
+        share.append(rule)
+        n_chars += size
+    yield share
+
+
+def _best_entry(pages: DataFrame, rules: list[Rule]) -> Column:
+    trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
+    entry_type = to_arrow_type(StructType.fromDDL(ENTRY))
+
+    @F.arrow_udf(ENTRY)
+    def look_up(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        urls, root = zip(hosts.to_pylist(), paths.to_pylist()), trie.value
+        return pa.array([longest_match(root, *url) for url in urls], entry_type)
+
+    return look_up(F.make_valid_utf8("host"), F.make_valid_utf8("path"))
 
 
 def _fitting_entries(trie: dict, host: str, segments: list[str]) -> Iterator[tuple]:

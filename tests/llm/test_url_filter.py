@@ -27,10 +27,11 @@ def test_the_longest_fitting_rule_wins(rules, host, path):
         for r in rules
         if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)
     ]
-    assert longest_match(build_trie(rules), host, path) == (max(fitting)[3:] if fitting else None)
+    assert longest_match(build_trie(rules), host, path) == max(fitting, default=None)
 
 
-def test_odd_urls_are_judged(spark):
+@pytest.mark.parametrize("max_rule_chars", [20, 1000])
+def test_odd_urls_are_judged_by_one_trie_or_several(spark, max_rule_chars):
     deep, long_host = "/es/" + "x/" * 50_000, "a." * 50_000 + "com"
     expected = [
         (None, "", "", None, ALLOW),
@@ -46,19 +47,17 @@ def test_odd_urls_are_judged(spark):
         (f"http://{long_host}/de/\n", long_host, "/de/\n", "com/de/", BLOCK),
     ] * 2
     pages = with_clashing_columns(documents(spark, [row[:1] for row in expected], "url string"))
-    judged = judge_urls(pages, jobs.URL_RULES)
+    judged = judge_urls(pages, jobs.URL_RULES, max_rule_chars=max_rule_chars)
     assert_same_rows(judged.select("url", "host", "path", "rule", "verdict").collect(), expected)
     assert_columns_survive(judged, "host")
     assert judge_urls(pages, [], default=BLOCK).where("verdict != 'block'").collect() == []
     assert judge_urls(pages.limit(0), jobs.URL_RULES).collect() == []
 
 
-@pytest.mark.parametrize(
-    "rule", [Rule("maybe", "org"), Rule(ALLOW, ""), Rule(ALLOW, "org", "x"), Rule(ALLOW, "o" * 99)]
-)
-def test_malformed_or_oversized_rules_are_refused(rule):
+@pytest.mark.parametrize("rule", [Rule("maybe", "org"), Rule(ALLOW, ""), Rule(ALLOW, "org", "x")])
+def test_malformed_rules_are_refused(rule):
     with pytest.raises(ValueError):
-        build_trie([rule], max_chars=50)
+        build_trie([rule])
 
 
 def test_job_matches_its_sql_without_a_shuffle(spark, data_dir):
