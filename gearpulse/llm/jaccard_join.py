@@ -36,18 +36,19 @@ def jaccard_groups(
     docs: DataFrame,
     threshold: float = THRESHOLD,
     words: int = SHINGLE_WORDS,
-    count_links: bool = False,
+    count_links: bool = True,
     block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
     """Group the documents that are connected by links of at least ``threshold`` similarity.
 
     A document's set is its distinct runs of ``words`` words, with A-Z in lower case and compared by
     a 64-bit hash; a shorter text is one shingle. Returns one row per input row: ``doc_id``,
-    ``n_shingles`` and ``component_id``, the smallest id that links lead to.
+    ``n_shingles``, ``component_id``, the smallest id that links lead to, and ``n_links``, the exact
+    number of other rows linked directly.
 
-    ``count_links`` adds ``n_links``, the exact number of other rows linked directly. That has to
-    weigh every pair of different near copies; without it, sets that are already connected are not
-    compared again, and a group of near copies costs in proportion to its size.
+    Counting has to weigh every pair of different near copies. Without ``count_links`` that column
+    is left out and sets that are already connected are not compared again, so the same components
+    cost only in proportion to their size.
 
     A null or blank text has an empty set and links with nothing. Rows count separately whatever
     their id, so repeated rows link; ``component_id`` is null only where all its ids are. Texts may

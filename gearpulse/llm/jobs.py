@@ -71,7 +71,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents link if they share 75% of their five-word shingles."""
-    return jaccard_groups(_texts(spark, data_dir))
+    return jaccard_groups(_texts(spark, data_dir), count_links=False)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,7 @@ def _combine_copies(pieces: DataFrame, scratch: Scratch) -> tuple[DataFrame, Dat
 
 
 def _span_lists(spans: DataFrame) -> DataFrame:
-    """One list per document, whose length the length of its text bounds."""
+    """One list per document, which can grow only with that document's text."""
     span = F.struct(*(name for name in spans.columns if name not in KEY))
     return spans.groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
 

@@ -66,7 +66,7 @@ def test_skipping_and_deriving_lose_no_answer(threshold, monkeypatch):
 
 def test_odd_rows_are_grouped(spark):
     rows = odd_documents()
-    found = jaccard_groups(with_clashing_columns(documents(spark, rows)), count_links=True)
+    found = jaccard_groups(with_clashing_columns(documents(spark, rows)))
     assert_same_rows(found.collect(), all_pairs(rows))
 
 
