@@ -50,7 +50,7 @@ def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     )
     # Spark applies this limit in each input partition too, before it shuffles the texts.
     place = F.row_number().over(
-        Window.partitionBy("digest").orderBy(doc_id.asc_nulls_last(), "row.text")
+        Window.partitionBy("digest").orderBy(doc_id.asc_nulls_last(), F.hash("row.text"))
     )
     return unpack(contenders.withColumn("place", place).where("place = 1"))
 
