@@ -26,7 +26,8 @@ from gearpulse.llm.columns import KEY, KEY_SCHEMA, document_key, pack, text_or_e
 from gearpulse.llm.execution import Scratch, prefer_small_batches, split_join
 from gearpulse.llm.winnowing import MAX_WINDOW, Pieces
 
-MAX_ANCHOR_BYTES = 2**20
+# What one anchor may send to a task: about one batch. It has no bearing on the result.
+MAX_ANCHOR_BYTES = 2**19
 
 # Cutting again divides a piece into about this many, of which only the crowded ones go on.
 REFINEMENT = 7
