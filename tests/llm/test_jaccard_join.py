@@ -89,7 +89,7 @@ def test_hot_groups_cost_a_few_visits_per_set(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard_join._BlockJoin, "_answers", count_and_answer)
     docs = documents(spark, list(enumerate(near_copies + just_unlike)))
-    groups = jaccard_groups(docs, block_tokens=500).orderBy("doc_id").collect()
+    groups = jaccard_groups(docs, count_links=False, block_tokens=500).orderBy("doc_id").collect()
     assert [row.component_id for row in groups] == [0] * 200 + list(range(200, 400))
     assert sum(n_visits) <= 2 * 400
 

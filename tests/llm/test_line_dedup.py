@@ -27,7 +27,8 @@ def lines(*parts):
 
 
 def removed_on_one_machine(rows):
-    """Each document's number of lines and of removed lines, by the default settings."""
+    """Each document's shortened text, number of lines and removed lines, by default settings."""
+    texts = dict(rows)
     outlines = {n: tuple(line.strip() for line in text.split("\n")) for n, text in sorted(rows)}
     holders = defaultdict(list)
     for doc_id, outline in outlines.items():
@@ -44,7 +45,8 @@ def removed_on_one_machine(rows):
             if size == len(outline) or len("".join(outline[start : start + size])) >= 50
             for at in range(start, start + size)
         }
-        yield doc_id, len(outline), len(removed)
+        kept = (line for at, line in enumerate(texts[doc_id].split("\n")) if at not in removed)
+        yield doc_id, lines(*kept), len(outline), len(removed), sorted(removed)
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -104,4 +106,4 @@ def test_a_common_footer_is_no_overlap_but_a_large_group_of_copies_is(spark):
 def test_job_matches_a_version_on_one_machine(spark, data_dir):
     expected = list(removed_on_one_machine(query(data_dir, "SELECT doc_id, text FROM documents")))
     assert any(row[2] for row in expected)
-    assert_same_rows(jobs.line_dedup(spark, data_dir).drop("kept_sha256").collect(), expected)
+    assert_same_rows(jobs.line_dedup(spark, data_dir).collect(), expected)
