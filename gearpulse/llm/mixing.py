@@ -11,12 +11,14 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gearpulse.functions.randomness import DEFAULT_SEED, random_uniform
+from gearpulse.functions.readings import finite_or_null
 from gearpulse.llm.columns import pack, unpack, word_count
 from gearpulse.operators.joins import lookup_join
+from gearpulse.operators.ordering import sum_up_to_row, with_running
 from gearpulse.workspace import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -26,9 +28,10 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 class Recipe:
     """What a mix should consist of.
 
-    ``weight`` is evaluated on one row per ``source``; a source whose weight is null or not positive
-    is left out. The sources share ``budget`` times the size of the corpus, but none gives more than
-    ``max_epochs`` times its own size.
+    ``weight`` is evaluated on one row per ``source``, with its ``source_size`` and its ``place``,
+    counted from 1 in code point order with null last. A source whose weight is not a positive,
+    finite number is left out. The sources share ``budget`` times the size of the corpus, but none
+    gives more than ``max_epochs`` times its own size.
     """
 
     weight: Column
@@ -49,8 +52,8 @@ def weights_by_name(weights: Mapping[str | None, float], default: float = 0.0) -
 
 def weights_in_turn(*weights: float) -> Column:
     """Deal out the weights again and again to the sources in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
-    return F.lit([float(weight) for weight in weights])[(place - 1) % len(weights)]
+    turn = ((F.col("place") - 1) % len(weights)).cast("int")
+    return F.lit([float(weight) for weight in weights])[turn]
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
@@ -86,10 +89,12 @@ def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | None = None) ->
 
 def _rates(rows: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per source. The struct ``origin`` lets the null source take part in a join."""
+    sizes = rows.groupBy("origin.source").agg(F.sum("size").alias("source_size"))
+    sizes = sizes.withColumn("unnamed", F.isnull("source"))
     sources = materialize(
-        rows.groupBy("origin.source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("weight", F.greatest(recipe.weight.cast("double"), F.lit(0.0)))
+        with_running(sizes, [], ["unnamed", "source"], {"place": sum_up_to_row(F.lit(1))})
+        .withColumn("weight", recipe.weight.cast("double"))
+        .withColumn("weight", F.greatest(finite_or_null("weight"), F.lit(0.0)))
         .withColumn("limit", F.col("source_size") * float(recipe.max_epochs))
     )
     target = F.least("limit", F.col("weight") * _size_per_weight(sources, recipe.budget))

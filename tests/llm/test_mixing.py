@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from gearpulse.llm import jobs
-from gearpulse.llm.mixing import Recipe, mix_sources, plan_mix, weights_by_name
+from gearpulse.llm.mixing import Recipe, mix_sources, plan_mix, weights_by_name, weights_in_turn
 from tests.compare import frame, plan_of
 from tests.llm.corpora import (
     assert_columns_survive,
@@ -27,6 +27,21 @@ def test_excess_is_reshared_until_no_source_is_above_its_limit(spark):
     assert targets == pytest.approx({"B": 20, "a": 1200, "z": 0, "é": 580, None: 1200})
 
 
+def test_many_sources_take_their_weights_in_turn(spark):
+    names = [*sorted(f"{'aZé🙂ｚ'[n % 5]}{n}" for n in range(2999)), None]
+    docs = documents(spark, [(n, "two words", name) for n, name in enumerate(names)], SCHEMA)
+    planned = plan_mix(docs, Recipe(weights_in_turn(3, 1, 2)))
+    targets = dict(planned.select("source", "target").collect())
+    assert [targets[name] for name in names] == pytest.approx([3, 1, 2] * 1000)
+
+
+@pytest.mark.parametrize("weight", [-1, math.nan, math.inf])
+def test_a_source_without_a_usable_weight_is_left_out(spark, weight):
+    docs = documents(spark, [(1, "two words", "a"), (2, "two words", "b")], SCHEMA)
+    planned = plan_mix(docs, Recipe(weights_by_name({"a": weight, "b": 1})))
+    assert dict(planned.select("source", "copies").collect()) == {"a": 0, "b": 2}
+
+
 def test_rates_become_whole_copies_plus_one_by_chance(spark):
     rows = [(n, "two words", "abc"[n % 3]) for n in range(6000)]
     docs, recipe = documents(spark, rows, SCHEMA), Recipe(weights_by_name({"a": 9, "b": 1}))
