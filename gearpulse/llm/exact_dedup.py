@@ -17,6 +17,9 @@ from gearpulse.workspace import materialize, materialize_and_measure
 
 COUNTERS = 1000
 
+# A partition keeps this many times the counters that it reports, since it frees half at a time.
+HEADROOM = 8
+
 
 def exact_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Tell for every row which row of the same text stays.
@@ -56,34 +59,52 @@ def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 
 def heavy_winners(digests: DataFrame, n_rows: int, counters: int) -> DataFrame:
-    """The winner and size of each group with more than ``n_rows / (counters + 1)`` rows."""
-    candidates = F.broadcast(materialize(misra_gries(digests, counters).select("digest")))
-    counted = _winners(digests.join(candidates, "digest", "left_semi"))
+    """The winner and size of each group with more than ``n_rows / (counters + 1)`` rows.
+
+    Digests are summarized by a 64-bit hash; a collision only adds a candidate to be verified.
+    """
+    short = F.xxhash64("digest")
+    summary = misra_gries(digests.select(short.alias("digest")), counters)
+    candidates = F.broadcast(materialize(summary.select(F.col("digest").alias("short"))))
+    counted = _winners(digests.join(candidates, short == F.col("short"), "left_semi"))
     return materialize(counted.where(F.col("group_size") * (counters + 1) > n_rows))
 
 
 def misra_gries(digests: DataFrame, counters: int) -> DataFrame:
-    """Summarize the column ``digest`` in at most ``counters`` rows of ``digest`` and ``count``.
+    """Summarize an integer ``digest`` in at most ``counters`` rows of ``digest`` and ``count``.
+
+    Each partition streams its rows through a fixed number of counters, so only summaries are
+    shuffled. These are merged (Agarwal et al., 2012): counters are added up, and all are then
+    decremented by the largest one that has no room. A count falls short by at most
+    ``1 / (counters + 1)`` of all rows, so every digest above that share is present.
+    """
+    summaries = _partition_summaries(digests, counters)
+    merged = summaries.groupBy(F.col("digest").alias("item")).agg(F.sum("count").alias("count"))
+    largest = F.sort_array(F.collect_list(F.struct("count", "item")), asc=False).alias("largest")
+    return _decrement(merged.orderBy(F.desc("count")).limit(counters + 1).agg(largest), counters)
+
 
-    This is the mergeable form of the summary (Agarwal et al., 2012): counters are added up, and all
-    are then decremented by the largest one that has no room. It is applied to each partition, and
-    again to the sum of their summaries. A count falls short by at most ``1 / (counters + 1)`` of
-    all rows, so every digest above that share is present.
+def _partition_summaries(digests: DataFrame, counters: int) -> DataFrame:
+    """Spark's ``approx_top_k`` keeps Misra-Gries counters, but adds their decrements back on.
+
+    Each decrement took a row from many counters. An even share of the rows that the largest
+    counters do not account for is therefore enough to turn them into lower bounds again.
     """
-    local = digests.groupBy(F.spark_partition_id().alias("part"), "digest").count()
-    summaries = _decrement(local, counters)
-    merged = summaries.groupBy("digest").agg(F.sum("count").alias("count"))
-    largest = merged.orderBy(F.desc("count")).limit(counters + 1)
-    return _decrement(largest.withColumn("part", F.spark_partition_id()), counters)
+    largest = F.expr(f"approx_top_k(digest, {counters + 1}, {HEADROOM * (counters + 1)})")
+    accounted = F.aggregate("largest.count", F.lit(0).cast("long"), lambda total, n: total + n)
+    sketches = digests.groupBy(F.spark_partition_id()).agg(
+        largest.alias("largest"), F.count("*").alias("n_rows")
+    )
+    return _decrement(sketches, counters, F.floor((F.col("n_rows") - accounted) / (counters + 1)))
 
 
-def _decrement(counts: DataFrame, counters: int) -> DataFrame:
-    part = Window.partitionBy("part")
-    ranked = counts.withColumn("place", F.row_number().over(part.orderBy(F.desc("count"))))
-    overflow = F.max(F.when(F.col("place") > counters, F.col("count")).otherwise(0)).over(part)
+def _decrement(summaries: DataFrame, counters: int, at_least: Column | int = 0) -> DataFrame:
+    """Lower the falling counts in each list ``largest`` by the first one that has no room."""
+    step = F.greatest(F.get("largest.count", counters), F.lit(at_least)).alias("step")
     return (
-        ranked.where(F.col("place") <= counters + 1)
-        .select("digest", (F.col("count") - overflow).alias("count"))
+        summaries.select(step, "largest")
+        .select("step", F.inline("largest"))
+        .select(F.col("item").alias("digest"), (F.col("count") - F.col("step")).alias("count"))
         .where(F.col("count") > 0)
     )
 

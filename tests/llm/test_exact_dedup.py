@@ -9,6 +9,7 @@ import pytest
 
 from gearpulse.llm import jobs, jobs_sql
 from gearpulse.llm.exact_dedup import drop_exact_copies, exact_groups, heavy_winners, misra_gries
+from gearpulse.workspace import materialize
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpora import (
     assert_columns_survive,
@@ -60,6 +61,24 @@ def test_the_summary_is_small_and_misses_no_heavy_digest(spark):
     assert_same_rows(heavy.collect(), expected)
 
 
+@pytest.mark.parametrize("counters", [1, 9, 200])
+def test_counts_stay_lower_bounds_when_counters_overflow_many_times(spark, counters):
+    n_rows = 120_000
+    bound = n_rows // (counters + 1)
+    value = f"CASE WHEN id <= {bound} THEN -1 WHEN id % 7 = 0 THEN -2 ELSE id % 30011 END AS digest"
+    dealt = spark.range(n_rows).selectExpr(value).repartition(5)
+    digests = materialize(dealt.sortWithinPartitions("digest", ascending=False))
+    summary = dict(misra_gries(digests, counters).collect())
+    assert -1 in summary and len(summary) <= counters
+    counts = digests.groupBy("digest").count().collect()
+    assert all(0 <= n - summary.get(digest, 0) <= bound for digest, n in counts)
+
+
+def test_only_summaries_are_shuffled_to_find_heavy_digests(spark):
+    tree = plan_of(misra_gries(spark.range(100).toDF("digest"), 9)).split("\n\n")[0]
+    assert "ObjectHashAggregate" in tree.rpartition("Exchange")[2]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert exact_groups(documents(spark, [])).collect() == []
     assert drop_exact_copies(documents(spark, [])).collect() == []
