@@ -2,28 +2,47 @@
 
 A document is paired with the first holder of each of its rare lines, so it has no more partners
 than lines, however many copies of it there are. Each pair is aligned with patience diff on line
-hashes, and the texts themselves are touched only to delete what was found.
+hashes, and the texts themselves are touched only to delete what was found. The shorter document of
+a pair is sent to the longer, and its length alone decides what the pair costs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from gearpulse.llm.arrays import list_array, ranges
-from gearpulse.llm.columns import KEY, KEY_SCHEMA, document_key, pack, text_or_empty, unpack
+from gearpulse.llm.columns import KEY, document_key, pack, text_or_empty, unpack
 from gearpulse.llm.execution import Scratch, prefer_small_batches, split_join
-from gearpulse.llm.patience import common_blocks
+from gearpulse.llm.patience import IndexedLines, common_blocks
 
 MAX_HOLDERS = 100
 MIN_BLOCK_CHARS = 50
 LINE_PADDING = " \t\r\x0b\x0c"
-EARLIER = ("earlier_id", "earlier_variant")
+
+# A document takes partners of about this many lines at a time, or as many as it has itself.
+SHIFT_LINES = 4096
+
+ALIGNED = pa.schema({"id": pa.int64(), "variant": pa.int32(), "lines": pa.list_(pa.int64())})
+
+
+class _Outline(NamedTuple):
+    """A document's lines inside a task; outlines sort from earlier to later."""
+
+    key: tuple[int, int]
+    hashes: IndexedLines
+    lengths: list[int]
+
+    @classmethod
+    def of(cls, outline: pa.StructScalar) -> _Outline:
+        hashes, lengths = (outline[name].values.to_numpy() for name in ("hashes", "lengths"))
+        key = tuple(outline[name].as_py() for name in KEY)
+        return cls(key, IndexedLines(hashes.tolist()), lengths.tolist())
 
 
 def remove_aligned_lines(
@@ -48,12 +67,8 @@ def remove_aligned_lines(
     with Scratch(docs.sparkSession) as scratch:
         outlines = scratch.store(_outlines(docs))
         pairs = _overlapping_pairs(outlines, max_holders, scratch)
-        earlier = outlines.select(*KEY, "hashes").toDF(*EARLIER, "earlier_hashes")
-        aligned = (
-            pairs.join(outlines.select(*KEY, "hashes", "lengths"), list(KEY))
-            .join(earlier, list(EARLIER))
-            .mapInArrow(partial(_align, min_block_chars), f"{KEY_SCHEMA}, lines array<long>")
-        )
+        meetings = _meetings(outlines, pairs, scratch)
+        aligned = meetings.mapInArrow(partial(_align, min_block_chars), from_arrow_schema(ALIGNED))
         removed = scratch.result(
             aligned.select(*KEY, F.explode("lines").alias("line"))
             .groupBy(*KEY)
@@ -94,47 +109,77 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(outlines: DataFrame, max_holders: int, scratch: Scratch) -> DataFrame:
-    """Each document's key beside that of each earlier one that it overlaps.
+    """Each document with each earlier one that it overlaps, as ``host`` and shorter ``guest``.
 
     The whole outline counts as one more line, so that a copy finds its original even if other
     documents held each of its lines first.
     """
     hashes = F.array_append("hashes", F.xxhash64("hashes")).alias("line")
     lengths = F.array_append("lengths", F.col("n_chars")).alias("length")
+    holder, own = (*KEY, "n_lines", "n_chars"), F.struct(*KEY, "n_lines")
     holdings = scratch.store(
-        outlines.select(*KEY, "n_chars", F.inline(F.arrays_zip(hashes, lengths)))
+        outlines.withColumn("n_lines", F.size("hashes"))
+        .select(*holder, F.inline(F.arrays_zip(hashes, lengths)))
         .where("length > 0")
-        .groupBy(*KEY, "n_chars", "line")
+        .groupBy(*holder, "line")
         .agg(F.sum("length").alias("length"))
     )
     shared = scratch.store(
         holdings.groupBy("line")
-        .agg(F.count("*").alias("holders"), F.min(F.struct(*KEY)).alias("first"))
+        .agg(F.count("*").alias("holders"), F.min(own).alias("first"))
         .where("holders > 1")
     )
+    first, is_longer = F.col("first"), F.col("n_lines") > F.col("first.n_lines")
     return scratch.store(
         holdings.join(shared, "line")
-        .where(F.col("first") != F.struct(*KEY))
-        .groupBy(*KEY, "n_chars", "first")
+        .where(first != own)
+        .groupBy(*holder, "first")
         .agg(F.min("holders").alias("holders"), F.sum("length").alias("length"))
         .where((F.col("holders") <= max_holders) | (2 * F.col("length") >= F.col("n_chars")))
-        .select(*KEY, "first.*")
-        .toDF(*KEY, *EARLIER)
+        .select(
+            F.when(is_longer, own).otherwise(first).alias("host"),
+            F.when(is_longer, first).otherwise(own).alias("guest"),
+        )
+    )
+
+
+def _meetings(outlines: DataFrame, pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each host's ``outline`` beside those of its ``guests``, once per bounded shift of them."""
+    shift_lines = F.greatest("host.n_lines", F.lit(SHIFT_LINES))
+    n_shifts = F.ceil(F.sum("guest.n_lines") / shift_lines).alias("n_shifts")
+    busy = scratch.store(pairs.groupBy("host").agg(n_shifts).where("n_shifts > 1"))
+    whole = outlines.select(*KEY, F.struct(*KEY, "hashes", "lengths").alias("outline"))
+    return (
+        pairs.join(busy, "host", "left")
+        .select("host", F.pmod(F.xxhash64("guest"), "n_shifts").alias("shift"), "guest.*")
+        .join(whole, list(KEY))
+        .groupBy("host", "shift")
+        .agg(F.collect_list("outline").alias("guests"))
+        .select("host.*", "guests")
+        .join(whole, list(KEY))
+        .select("outline", "guests")
     )
 
 
 def _align(min_block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doomed = []
-        for pair in zip(batch["earlier_hashes"], batch["hashes"], batch["lengths"]):
-            earlier, later, lengths = (each.values.to_numpy().tolist() for each in pair)
-            blocks = [
-                (start, size)
-                for _, start, size in common_blocks(earlier, later)
-                if size == len(later) or sum(lengths[start : start + size]) >= min_block_chars
-            ]
-            doomed.append(ranges(*np.array(blocks, np.int64).reshape(-1, 2).T))
-        yield batch.select(KEY).append_column("lines", list_array(doomed))
+        for outline, guests in zip(batch["outline"], batch["guests"]):
+            host = _Outline.of(outline)
+            for guest in guests.values:
+                earlier, later = sorted([host, _Outline.of(guest)])
+                lines = _aligned_lines(earlier, later, min_block_chars)
+                doomed.append(dict(zip(KEY, later.key), lines=lines))
+        yield pa.RecordBatch.from_pylist(doomed, ALIGNED)
+
+
+def _aligned_lines(earlier: _Outline, later: _Outline, min_block_chars: int) -> list[int]:
+    return [
+        at
+        for _, start, size in common_blocks(earlier.hashes, later.hashes)
+        if size == len(later.hashes) or sum(later.lengths[start : start + size]) >= min_block_chars
+        for at in range(start, start + size)
+    ]
 
 
 def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:

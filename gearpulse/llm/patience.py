@@ -3,16 +3,37 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable, Sequence
+from operator import itemgetter
 
 Match = tuple[int, int]
 
 
+class IndexedLines(list):
+    """A sequence that knows where each line is, so that aligning it need not go through it all."""
+
+    def __init__(self, lines: Iterable[Hashable]) -> None:
+        super().__init__(lines)
+        self._places: dict[Hashable, list[int]] = {}
+        for at, line in enumerate(self):
+            self._places.setdefault(line, []).append(at)
+
+    def only_place(self, line: Hashable, part: range) -> int | None:
+        """Where the line is in ``part``, if it is there exactly once."""
+        places = self._places.get(line, ())
+        first = bisect_left(places, part.start)
+        return places[first] if bisect_left(places, part.stop, first) == first + 1 else None
+
+
 def common_blocks(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tuple[int, int, int]]:
-    """The maximal aligned blocks, in order, as start in ``old``, start in ``new`` and length."""
+    """The maximal aligned blocks, in order, as start in ``old``, start in ``new`` and length.
+
+    If the longer sequence comes as ``IndexedLines``, the work depends on the shorter one alone.
+    """
+    sides = (side if isinstance(side, IndexedLines) else IndexedLines(side) for side in (old, new))
     blocks: list[list[int]] = []
     previous = None
-    for at_old, at_new in sorted(_matches(old, new)):
+    for at_old, at_new in sorted(_matches(*sides)):
         if previous == (at_old - 1, at_new - 1):
             blocks[-1][2] += 1
         else:
@@ -21,14 +42,13 @@ def common_blocks(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tupl
     return [tuple(block) for block in blocks]
 
 
-def _matches(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[Match]:
+def _matches(old: IndexedLines, new: IndexedLines) -> list[Match]:
     """Match the unique lines that keep their order, or else equal ends; then look into the gaps."""
     matches: list[Match] = []
     gaps = [(range(len(old)), range(len(new)))]
     while gaps:
         in_old, in_new = gaps.pop()
-        once_old, once_new = _unique_lines(old, in_old), _unique_lines(new, in_new)
-        unique = [(once_old[line], at) for line, at in once_new.items() if line in once_old]
+        unique = _unique_matches(old, new, in_old, in_new)
         found = _longest_rising(unique) or _equal_ends(old, new, in_old, in_new)
         if not found:
             continue
@@ -40,11 +60,13 @@ def _matches(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[Match]:
     return matches
 
 
-def _unique_lines(lines: Sequence[Hashable], part: range) -> dict[Hashable, int]:
-    places: dict[Hashable, int] = {}
-    for at in part:
-        places[lines[at]] = -1 if lines[at] in places else at
-    return {line: at for line, at in places.items() if at >= 0}
+def _unique_matches(
+    old: IndexedLines, new: IndexedLines, in_old: range, in_new: range
+) -> list[Match]:
+    """The places of the lines that occur once in both parts, in the order of the new one."""
+    lines, part = (old, in_old) if len(in_old) < len(in_new) else (new, in_new)
+    places = ((old.only_place(lines[at], in_old), new.only_place(lines[at], in_new)) for at in part)
+    return sorted((match for match in places if None not in match), key=itemgetter(1))
 
 
 def _longest_rising(matches: list[Match]) -> list[Match]:

@@ -3,11 +3,12 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gearpulse.llm import jobs
-from gearpulse.llm.line_dedup import remove_aligned_lines
+from gearpulse.llm.line_dedup import SHIFT_LINES, remove_aligned_lines
 from gearpulse.llm.patience import common_blocks
 from tests.compare import assert_same_rows
 from tests.llm.corpora import (
@@ -103,6 +104,22 @@ def test_a_common_footer_is_no_overlap_but_a_large_group_of_copies_is(spark):
     assert_same_rows(result.select("doc_id", "text").collect(), expected)
 
 
+@pytest.mark.parametrize("comes_first", [True, False])
+def test_a_long_document_meets_thousands_of_partners(spark, comes_first):
+    parts = [lines(*(f"line {at} of part {n}" for at in range(8))) for n in range(10_000)]
+    rows = [*enumerate(parts, 1), (0 if comes_first else 10**6, lines(*parts))]
+    result = remove_aligned_lines(documents(spark, rows))
+    expected = [(n, text if (n in (0, 10**6)) == comes_first else "") for n, text in rows]
+    assert sorted(result.select("doc_id", "text").collect()) == sorted(expected)
+
+
+def test_the_partners_of_a_much_copied_document_are_aligned_in_shifts(spark):
+    rows = [(n, lines(A, B, f"copy {n}", C)) for n in range(SHIFT_LINES)]
+    result = remove_aligned_lines(documents(spark, rows))
+    expected = [rows[0], *((n, f"copy {n}") for n, _ in rows[1:])]
+    assert sorted(result.select("doc_id", "text").collect()) == expected
+
+
 def test_job_matches_a_version_on_one_machine(spark, data_dir):
     expected = list(removed_on_one_machine(query(data_dir, "SELECT doc_id, text FROM documents")))
     assert any(row[2] for row in expected)
