@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
-the last return rows with the columns of ``documents``.
+the last return rows with the columns of ``documents``. In every stage, texts count in full however
+long they are, further columns of any name are handed on, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -21,30 +22,43 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop texts that are not clearly in one of them.
 
     Null texts and texts without letters go. A row without ``lang`` is judged like any other, but
-    if no row has one, no language is known and nothing stays.
+    if no row has one, no language is known and nothing stays. A text that ties between two
+    languages goes, and repeated rows share their fate.
     """
     return keep_identified(docs, fit_languages(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of texts that differ in white space at most, once."""
+    """Keep the smallest ``doc_id`` of texts that differ in white space at most, once.
+
+    A null text equals an empty one, and a null id comes last. Of repeated rows, one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of near copies; blank texts are near nothing."""
+    """Keep the smallest ``doc_id`` of each group of near copies.
+
+    Null and blank texts are near nothing and stay. A null id comes last, a hash of the text decides
+    between equal ids, and of repeated rows one stays.
+    """
     return drop_near_copies(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out documents by the standard recipe; repeats keep their ``doc_id``."""
+    """Repeat and thin out documents by the standard recipe; repeats keep their ``doc_id``.
+
+    Null is a source like any other. Null and blank texts have size 0, and a source without words
+    gives nothing. Rows with the same source and id, null included, are taken equally often.
+    """
     return mix_sources(docs, standard_recipe())
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, with digests of those and of their decoding.
 
-    Every row is encoded, repeats included. A null or empty text has no tokens.
+    Every row is encoded, repeats included. A null or empty text has no tokens. A column that is
+    named like a result is replaced by it.
     """
     return tokenized(docs, standard_vocabulary())
 
