@@ -1,6 +1,6 @@
 """Removing blocks of lines that an earlier document has too, by pairwise alignment.
 
-A document is paired with the first holder of each of its rare lines, so it has no more partners
+A document is paired with the first holder of each of its lines, so it has no more partners
 than lines, however many copies of it there are. Each pair is aligned with patience diff on line
 hashes, and the texts themselves are touched only to delete what was found. The shorter document of
 a pair is sent to the longer, and its length alone decides what the pair costs.
@@ -21,7 +21,6 @@ from gearpulse.llm.columns import KEY, document_key, pack, text_or_empty, unpack
 from gearpulse.llm.execution import Scratch, prefer_small_batches, split_join
 from gearpulse.llm.patience import IndexedLines, common_blocks
 
-MAX_HOLDERS = 100
 MIN_BLOCK_CHARS = 50
 LINE_PADDING = " \t\r\x0b\x0c"
 
@@ -45,17 +44,14 @@ class _Outline(NamedTuple):
         return cls(key, IndexedLines(hashes.tolist()), lengths.tolist())
 
 
-def remove_aligned_lines(
-    docs: DataFrame, max_holders: int = MAX_HOLDERS, min_block_chars: int = MIN_BLOCK_CHARS
-) -> DataFrame:
+def remove_aligned_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """Delete from each document the blocks that align with an earlier, overlapping document.
 
     Lines end at a line feed and are compared by a 64-bit hash, without the white space around them.
-    A line that is not blank is rare if at most ``max_holders`` documents have it, and one such line
-    pairs a document with its first holder. Commoner lines do so only if they make up half of the
-    document: a shared footer is no overlap, but one of a million copies is. An aligned block goes
-    if it has ``min_block_chars`` characters or is the whole document. A block that has moved across
-    a longer one does not align and stays. The first holder of a line never loses it.
+    Each line that is not blank pairs a document with its first holder, however many documents have
+    it. An aligned block goes if it has ``min_block_chars`` characters or is the whole document. A
+    block that has moved across a longer one does not align and stays. The first holder of a line
+    never loses it.
 
     Every row is returned, with the shortened ``text``, ``n_lines``, ``n_removed`` and the
     ``removed_lines``, counted from 0. A null or empty text has no lines and stays as it is. Earlier
@@ -66,7 +62,7 @@ def remove_aligned_lines(
     prefer_small_batches(docs.sparkSession)
     with Scratch(docs.sparkSession) as scratch:
         outlines = scratch.store(_outlines(docs))
-        pairs = _overlapping_pairs(outlines, max_holders, scratch)
+        pairs = _overlapping_pairs(outlines, scratch)
         meetings = _meetings(outlines, pairs, scratch)
         aligned = meetings.mapInArrow(partial(_align, min_block_chars), from_arrow_schema(ALIGNED))
         removed = scratch.result(
@@ -108,34 +104,27 @@ def _outlines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _overlapping_pairs(outlines: DataFrame, max_holders: int, scratch: Scratch) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame, scratch: Scratch) -> DataFrame:
     """Each document with each earlier one that it overlaps, as ``host`` and shorter ``guest``.
 
     The whole outline counts as one more line, so that a copy finds its original even if other
     documents held each of its lines first.
     """
-    hashes = F.array_append("hashes", F.xxhash64("hashes")).alias("line")
-    lengths = F.array_append("lengths", F.col("n_chars")).alias("length")
-    holder, own = (*KEY, "n_lines", "n_chars"), F.struct(*KEY, "n_lines")
-    holdings = scratch.store(
-        outlines.withColumn("n_lines", F.size("hashes"))
-        .select(*holder, F.inline(F.arrays_zip(hashes, lengths)))
-        .where("length > 0")
-        .groupBy(*holder, "line")
-        .agg(F.sum("length").alias("length"))
-    )
+    lines = F.filter("hashes", lambda _, at: F.col("lengths")[at] > 0)
+    passages = F.array_distinct(F.array_append(lines, F.xxhash64("hashes")))
+    holder, own = (*KEY, F.size("hashes").alias("n_lines")), F.struct(*KEY, "n_lines")
+    holdings = scratch.store(outlines.select(*holder, F.explode(passages).alias("passage")))
     shared = scratch.store(
-        holdings.groupBy("line")
+        holdings.groupBy("passage")
         .agg(F.count("*").alias("holders"), F.min(own).alias("first"))
         .where("holders > 1")
     )
     first, is_longer = F.col("first"), F.col("n_lines") > F.col("first.n_lines")
     return scratch.store(
-        holdings.join(shared, "line")
+        holdings.join(shared, "passage")
         .where(first != own)
-        .groupBy(*holder, "first")
-        .agg(F.min("holders").alias("holders"), F.sum("length").alias("length"))
-        .where((F.col("holders") <= max_holders) | (2 * F.col("length") >= F.col("n_chars")))
+        .select(*KEY, "n_lines", "first")
+        .distinct()
         .select(
             F.when(is_longer, own).otherwise(first).alias("host"),
             F.when(is_longer, first).otherwise(own).alias("guest"),

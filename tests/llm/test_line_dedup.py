@@ -1,7 +1,7 @@
 """Aligned blocks leave the later document, and nothing else changes."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from gearpulse.llm import jobs
 from gearpulse.llm.line_dedup import SHIFT_LINES, remove_aligned_lines
-from gearpulse.llm.patience import common_blocks
+from gearpulse.llm.patience import IndexedLines, common_blocks
 from tests.compare import assert_same_rows
 from tests.llm.corpora import (
     assert_columns_survive,
@@ -36,9 +36,7 @@ def removed_on_one_machine(rows):
         for line in {*outline, outline} - {""}:
             holders[line].append(doc_id)
     for doc_id, outline in outlines.items():
-        partners = {holders[line][0] for line in outline if line and len(holders[line]) <= 100}
-        shares = Counter(holders[line][0] for line in outline for _ in line)
-        partners |= {first for first, n in shares.items() if 2 * n >= shares.total()}
+        partners = {holders[line][0] for line in outline if line}
         removed = {
             at
             for partner in (partners | {holders[outline][0]}) - {doc_id}
@@ -50,6 +48,20 @@ def removed_on_one_machine(rows):
         yield doc_id, lines(*kept), len(outline), len(removed), sorted(removed)
 
 
+def removed_by_all_pairs(rows):
+    """Each document's removed lines, if it is aligned with every earlier one."""
+    outlines = [(n, IndexedLines(text.split("\n"))) for n, text in sorted(rows)]
+    for place, (doc_id, outline) in enumerate(outlines):
+        blocks = {block[1:] for _, old in outlines[:place] for block in common_blocks(old, outline)}
+        removed = {
+            at
+            for start, size in blocks
+            if size == len(outline) or len("".join(outline[start : start + size])) >= 50
+            for at in range(start, start + size)
+        }
+        yield doc_id, sorted(removed)
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(SEQUENCES, SEQUENCES)
 def test_blocks_are_equal_ordered_and_maximal(old, new):
@@ -96,14 +108,23 @@ def test_odd_rows_lose_only_what_an_earlier_document_has(spark):
     assert remove_aligned_lines(docs.limit(0)).collect() == []
 
 
-def test_a_common_footer_is_no_overlap_but_a_large_group_of_copies_is(spark):
+def test_a_common_footer_and_a_large_group_of_copies_stay_once(spark):
     letters = [(n, lines(prose(n + 10, 40), FOOTER)) for n in range(20)]
     copies = [(n, lines(A, B, f"copy {n}", C)) for n in range(20, 40)]
-    result = remove_aligned_lines(documents(spark, letters + copies), max_holders=5)
-    expected = [*letters, copies[0], *((n, f"copy {n}") for n in range(21, 40))]
+    result = remove_aligned_lines(documents(spark, letters + copies))
+    expected = [letters[0], *((n, prose(n + 10, 40)) for n in range(1, 20))]
+    expected += [copies[0], *((n, f"copy {n}") for n in range(21, 40))]
     assert_same_rows(result.select("doc_id", "text").collect(), expected)
 
 
+def test_a_passage_that_thousands_of_long_documents_quote_stays_only_in_the_first(spark):
+    rows = [(n, lines(prose(n + 10, 90), A, B, C, D, prose(n + 5000, 90))) for n in range(2000)]
+    result = remove_aligned_lines(documents(spark, rows))
+    found = sorted(result.select("doc_id", "removed_lines").collect())
+    assert found == [(0, []), *((n, [1, 2, 3, 4]) for n in range(1, 2000))]
+    assert found[:300] == list(removed_by_all_pairs(rows[:300]))
+
+
 @pytest.mark.parametrize("comes_first", [True, False])
 def test_a_long_document_meets_thousands_of_partners(spark, comes_first):
     parts = [lines(*(f"line {at} of part {n}" for at in range(8))) for n in range(10_000)]
