@@ -1,9 +1,10 @@
 """Removing blocks of lines that an earlier document has too, by pairwise alignment.
 
-A document is paired with the first holder of each of its lines, so it has no more partners
-than lines, however many copies of it there are. Each pair is aligned with patience diff on line
-hashes, and the texts themselves are touched only to delete what was found. The shorter document of
-a pair is sent to the longer, and its length alone decides what the pair costs.
+A document is paired with the first holder of each of its lines, and of the shortest deletable block
+that starts there, so its partners grow with its lines and not with its copies. Each pair is aligned
+with patience diff on line hashes, and the texts themselves are touched only to delete what was
+found. The shorter document of a pair is sent to the longer, and its length alone decides what the
+pair costs.
 """
 
 from __future__ import annotations
@@ -12,11 +13,13 @@ from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from gearpulse.llm.arrays import bounds_of
 from gearpulse.llm.columns import KEY, document_key, pack, text_or_empty, unpack
 from gearpulse.llm.execution import Scratch, prefer_small_batches, split_join
 from gearpulse.llm.patience import IndexedLines, common_blocks
@@ -48,10 +51,10 @@ def remove_aligned_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS
     """Delete from each document the blocks that align with an earlier, overlapping document.
 
     Lines end at a line feed and are compared by a 64-bit hash, without the white space around them.
-    Each line that is not blank pairs a document with its first holder, however many documents have
-    it. An aligned block goes if it has ``min_block_chars`` characters or is the whole document. A
-    block that has moved across a longer one does not align and stays. The first holder of a line
-    never loses it.
+    An aligned block goes if it has ``min_block_chars`` characters or is the whole document. Each
+    line that is not blank, and each shortest block that could go, pairs a document with its first
+    holder, however many documents have it. A block that has moved across a longer one does not
+    align and stays. The first holder of a line never loses it.
 
     Every row is returned, with the shortened ``text``, ``n_lines``, ``n_removed`` and the
     ``removed_lines``, counted from 0. A null or empty text has no lines and stays as it is. Earlier
@@ -62,7 +65,8 @@ def remove_aligned_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS
     prefer_small_batches(docs.sparkSession)
     with Scratch(docs.sparkSession) as scratch:
         outlines = scratch.store(_outlines(docs))
-        pairs = _overlapping_pairs(outlines, scratch)
+        holdings = scratch.store(_holdings(outlines, min_block_chars, scratch))
+        pairs = _overlapping_pairs(holdings, scratch)
         meetings = _meetings(outlines, pairs, scratch)
         aligned = meetings.mapInArrow(partial(_align, min_block_chars), from_arrow_schema(ALIGNED))
         removed = scratch.result(
@@ -104,16 +108,66 @@ def _outlines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _overlapping_pairs(outlines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each document with each earlier one that it overlaps, as ``host`` and shorter ``guest``.
+def _holdings(outlines: DataFrame, min_block_chars: int, scratch: Scratch) -> DataFrame:
+    """Each document with the hash of every ``passage`` by which it may be paired.
 
-    The whole outline counts as one more line, so that a copy finds its original even if other
-    documents held each of its lines first.
+    Those are its lines, its shortest runs of lines that reach ``min_block_chars`` and its whole
+    outline, so that a block finds its original even if other documents held each line first.
     """
+    sizes = F.arrow_udf(lambda lengths: _run_sizes(lengths, min_block_chars), "array<int>")
     lines = F.filter("hashes", lambda _, at: F.col("lengths")[at] > 0)
-    passages = F.array_distinct(F.array_append(lines, F.xxhash64("hashes")))
-    holder, own = (*KEY, F.size("hashes").alias("n_lines")), F.struct(*KEY, "n_lines")
-    holdings = scratch.store(outlines.select(*holder, F.explode(passages).alias("passage")))
+    runs = F.transform("sizes", lambda size, at: F.when(size > 1, _run_hash(at, size)))
+    passages = F.concat(lines, F.array_compact(runs), F.array(F.xxhash64("hashes")))
+    holdings = _held(outlines.withColumn("sizes", sizes("lengths")), passages)
+    return holdings.union(_short_holdings(outlines, min_block_chars, scratch))
+
+
+def _short_holdings(outlines: DataFrame, min_block_chars: int, scratch: Scratch) -> DataFrame:
+    """The runs that may be the whole of a document with under ``min_block_chars`` characters.
+
+    Such a run has as many lines as that document, and its longest line in the same place.
+    """
+    lead = (F.array_position("lengths", F.array_max("lengths")) - 1).cast("int")
+    shapes = scratch.store(
+        outlines.where((F.col("n_chars") < min_block_chars) & (F.size("hashes") > 1))
+        .select(F.col("hashes")[lead], lead, F.size("hashes"))
+        .toDF("line", "lead", "size")
+        .distinct()
+    )
+    places = (
+        outlines.select(*KEY, F.posexplode("hashes").alias("at", "line"))
+        .join(shapes, "line")
+        .withColumn("start", F.col("at") - F.col("lead"))
+        .where("start >= 0")
+        .groupBy(*KEY)
+        .agg(F.collect_set(F.struct("start", "size")).alias("runs"))
+    )
+    runs = F.transform("runs", lambda run: _run_hash(run["start"], run["size"]))
+    return _held(outlines.join(places, list(KEY)), runs)
+
+
+def _held(outlines: DataFrame, passages: Column) -> DataFrame:
+    passage = F.explode(F.array_distinct(passages)).alias("passage")
+    return outlines.withColumn("n_lines", F.size("hashes")).select(*KEY, "n_lines", passage)
+
+
+def _run_hash(start: Column, size: Column) -> Column:
+    return F.xxhash64(F.slice("hashes", start + 1, size))
+
+
+def _run_sizes(lengths: pa.Array, min_block_chars: int) -> pa.Array:
+    """How many lines from each one on reach ``min_block_chars``; 0 if it is blank or none do."""
+    n_lines, chars = lengths.value_lengths().to_numpy(), lengths.flatten().to_numpy()
+    bounds, before = bounds_of(n_lines), bounds_of(chars)
+    ends = np.searchsorted(before, before[:-1] + min_block_chars)
+    fits = (chars > 0) & (ends <= np.repeat(bounds[1:], n_lines))
+    sizes = np.where(fits, ends - np.arange(len(chars)), 0)
+    return pa.ListArray.from_arrays(bounds, sizes.astype(np.int32))
+
+
+def _overlapping_pairs(holdings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each document with the first holders of its passages, as ``host`` and shorter ``guest``."""
+    own = F.struct(*KEY, "n_lines")
     shared = scratch.store(
         holdings.groupBy("passage")
         .agg(F.count("*").alias("holders"), F.min(own).alias("first"))

@@ -27,16 +27,26 @@ def lines(*parts):
     return "\n".join(parts)
 
 
+def runs(outline):
+    """The runs of lines from each start, up to the first that has 50 characters."""
+    for start in range(len(outline)):
+        for end in range(start + 1, len(outline) + 1):
+            yield outline[start:end]
+            if len("".join(outline[start:end])) >= 50:
+                break
+
+
 def removed_on_one_machine(rows):
     """Each document's shortened text, number of lines and removed lines, by default settings."""
     texts = dict(rows)
     outlines = {n: tuple(line.strip() for line in text.split("\n")) for n, text in sorted(rows)}
     holders = defaultdict(list)
     for doc_id, outline in outlines.items():
-        for line in {*outline, outline} - {""}:
+        for line in {*outline, *runs(outline), outline} - {""}:
             holders[line].append(doc_id)
     for doc_id, outline in outlines.items():
         partners = {holders[line][0] for line in outline if line}
+        partners |= {holders[run][0] for run in runs(outline) if run[0] and len("".join(run)) >= 50}
         removed = {
             at
             for partner in (partners | {holders[outline][0]}) - {doc_id}
@@ -125,6 +135,17 @@ def test_a_passage_that_thousands_of_long_documents_quote_stays_only_in_the_firs
     assert found[:300] == list(removed_by_all_pairs(rows[:300]))
 
 
+def test_a_block_goes_although_its_lines_first_appeared_apart(spark):
+    items = [f"item {n} of the list" for n in range(6)]
+    block = lines(*items[:2], *[""] * 60, *items[2:])
+    texts = [*items, lines("before", block, "after"), lines("own", block), lines(*items[3:5])]
+    rows = list(enumerate([*texts, lines("", items[2]), lines(items[4], items[3])]))
+    result = remove_aligned_lines(documents(spark, rows))
+    found = sorted(result.select("doc_id", "removed_lines", "text").collect())
+    assert [row.text for row in found[7:10]] == ["own", "", ""]
+    assert [row[:2] for row in found] == list(removed_by_all_pairs(rows))
+
+
 @pytest.mark.parametrize("comes_first", [True, False])
 def test_a_long_document_meets_thousands_of_partners(spark, comes_first):
     parts = [lines(*(f"line {at} of part {n}" for at in range(8))) for n in range(10_000)]
