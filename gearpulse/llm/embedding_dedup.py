@@ -2,23 +2,23 @@
 
 Identical vectors are one node. Neighbour lists grow while links saturate them, but only so far: in
 a component where even the longest list is saturated, links are counted exactly instead of being
-listed, so that a large group of near copies does not fill the graph with all its pairs.
+listed, so that a large group of near copies does not fill the graph with all its pairs. Such
+components are also compared exactly with each other, wherever they lie close enough for a link.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gearpulse.llm.components import connected_components
 from gearpulse.llm.execution import Scratch, prefer_small_batches, split_join
-from gearpulse.llm.nn_descent import Descent, find_bridges, find_links
+from gearpulse.llm.nn_descent import Descent, audited_counts, find_links, require_recall
 from gearpulse.llm.vectors import unit_lists, unit_vectors
 
 TILE_ROWS = 1024
@@ -26,13 +26,17 @@ TILE_ROWS = 1024
 # Keeps rounding from letting a vector into a core that lies just outside it.
 CORE_SLACK = 1e-9
 
+# Keeps rounding from ruling out a link; small angles magnify the error of their cosine.
+ANGLE_SLACK = 1e-5
+
 
 class NearDuplicates(NamedTuple):
     """What a search found.
 
     ``groups`` has one row per input row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
     ``edges`` has the graph's threshold edges as ``left_id``, ``right_id`` and ``cosine``, where the
-    smallest id stands for all copies of a vector. ``recall`` is the audit's estimate.
+    smallest id stands for all copies of a vector. ``recall`` is the share of their true links that
+    ``n_links`` counts, averaged over the audited vectors.
     """
 
     groups: DataFrame
@@ -58,10 +62,13 @@ def find_near_duplicates(vectors: DataFrame, settings: Descent = Descent()) -> N
     usable = rows.where(_is_usable())
     with Scratch(vectors.sparkSession) as scratch:
         nodes = _nodes(usable, scratch)
-        links, recall = find_links(nodes, settings, scratch)
+        truth = audited_counts(nodes, settings, scratch)
+        links = find_links(nodes, truth, settings, scratch)
         ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
         edges = scratch.store(links.groupBy(*ends).agg(F.max("cosine").alias("cosine")))
         outcomes = scratch.store(_outcomes(nodes, edges, settings, scratch))
+        recall = _recall(outcomes, truth)
+        require_recall(recall, settings)
 
         linked = usable.join(outcomes, ["label", "embedding"])
         alone = rows.where(~_is_usable()).select("vec_id", F.lit(0), "vec_id")
@@ -107,7 +114,7 @@ def _outcomes(nodes: DataFrame, edges: DataFrame, settings: Descent, scratch: Sc
     is_saturated = F.col("degree") >= settings.max_list_size
     any_saturated = members.where(is_saturated).count() > 0
     if any_saturated:
-        members = _with_bridges(members, is_saturated, settings, scratch)
+        members = _with_bridges(members, is_saturated, settings.threshold, scratch)
     is_dense = F.bool_or(is_saturated).alias("dense")
     components = members.groupBy("root").agg(F.min("first_id").alias("component_id"), is_dense)
     members = members.join(scratch.store(components), "root")
@@ -117,23 +124,95 @@ def _outcomes(nodes: DataFrame, edges: DataFrame, settings: Descent, scratch: Sc
         dense = members.where("dense").select("root", "node", "copies", "embedding")
         members = members.join(_dense_counts(dense, settings.threshold, scratch), "node", "left")
         n_matches = F.coalesce("n_matches", n_matches)
-    return members.select("label", "embedding", (n_matches - 1).alias("n_links"), "component_id")
+    n_links = (n_matches - 1).alias("n_links")
+    return members.select("node", "copies", "label", "embedding", n_links, "component_id")
+
+
+def _recall(outcomes: DataFrame, truth: DataFrame) -> float:
+    """The mean share of an audited node's links that were counted, leaving out its own copies."""
+    share = (F.col("n_links") - F.col("copies") + 1) / F.col("true_rows")
+    return outcomes.join(truth, "node").agg(F.least(F.avg(share), F.lit(1.0))).first()[0]
 
 
 def _with_bridges(
-    members: DataFrame, is_saturated: Column, settings: Descent, scratch: Scratch
+    members: DataFrame, is_saturated: Column, threshold: float, scratch: Scratch
 ) -> DataFrame:
     """Merge the components between which links were crowded out of the lists at both ends.
 
-    The saturated nodes are cut into new cells, until these show no link between two components.
+    A saturated component lies in a *ball* around its mean direction. By the triangle inequality
+    only nodes within the threshold's angle of that ball can link with it. All pairs of such nodes
+    are compared, in tiles of bounded size, so no link between two of these components is missed.
     """
-    for step in count(settings.max_steps + 1):
-        bridges = find_bridges(members.where(is_saturated), settings, step, scratch)
-        if bridges.count() == 0:
-            return members
-        merged = connected_components(bridges, scratch).toDF("root", "merged")
-        rooted = members.join(merged, "root", "left")
-        members = scratch.store(rooted.withColumn("root", F.nvl("merged", "root")).drop("merged"))
+    angle = math.acos(threshold) + ANGLE_SLACK
+    saturated = members.where(is_saturated).select("root").distinct()
+    dense = split_join(members.select("root", "space", "node", "embedding"), saturated, "root")
+    units = scratch.store(_with_units(dense).drop("embedding"))
+    centres = scratch.store(_centres(units))
+    # Stored first, since grouping straight after the join would tie each component to one task.
+    offset = _angle_to_centre().alias("offset")
+    offsets = scratch.store(split_join(units, centres, "root").select("root", "space", offset))
+    radii = offsets.groupBy("root", "space").agg(F.max("offset").alias("radius"))
+    balls = scratch.store(radii.join(centres, "root"))
+    near = scratch.store(_near_balls(balls, angle))
+    if near.count() == 0:
+        return members
+
+    targets = balls.drop("space").withColumnRenamed("root", "other")
+    facing = scratch.store(
+        units.join(near.join(targets, "other"), "root")
+        .where(_angle_to_centre() <= F.col("radius") + angle)
+        .select(F.sort_array(F.array("root", "other")).alias("pair"), "root", "node", "unit")
+    )
+    is_low = F.col("root") == F.col("pair")[0]
+    bridges = _tiles(facing.where(is_low), facing.where(~is_low), "pair").applyInArrow(
+        lambda tile: _bridge_tile(tile, threshold), "root long, other long"
+    )
+    merged = connected_components(bridges, scratch).toDF("root", "merged")
+    rooted = members.join(merged, "root", "left")
+    return scratch.store(rooted.withColumn("root", F.nvl("merged", "root")).drop("merged"))
+
+
+def _near_balls(balls: DataFrame, angle: float) -> DataFrame:
+    """Each ``root`` with each ``other`` of its space whose ball is at most ``angle`` away."""
+    tiles = _tiles(balls, balls, "space")
+    return tiles.applyInArrow(lambda tile: _near_tile(tile, angle), "root long, other long")
+
+
+def _tiles(down: DataFrame, across: DataFrame, key: str) -> GroupedData:
+    """Bounded groups, in which each row of one side meets each of the other with its key once."""
+    n_down, n_across = (
+        rows.groupBy(key).agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+        for rows, name in ((down, "n_down"), (across, "n_across"))
+    )
+
+    def side(rows: DataFrame, own: str, every: str) -> DataFrame:
+        return split_join(rows, n_down.join(n_across, key), key).select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), f"n_{own}").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"n_{every}") - 1)).alias(every),
+            F.lit(own == "down").alias("is_down"),
+        )
+
+    sides = side(down, "down", "across").unionByName(side(across, "across", "down"))
+    return sides.groupBy(key, "down", "across")
+
+
+def _near_tile(tile: pa.Table, angle: float) -> pa.Table:
+    names = ("is_down", "root", "radius", "centre_norm")
+    down, roots, radii, norms = (tile[name].to_numpy() for name in names)
+    centres = np.stack(tile["centre"].to_numpy()) / np.where(norms > 0, norms, 1)[:, None]
+    apart = np.arccos(np.clip(centres[down] @ centres[~down].T, -1, 1))
+    near = apart <= radii[down, None] + radii[~down] + angle
+    own, other = np.nonzero(near & (roots[down, None] != roots[~down]))
+    return pa.table({"root": roots[down][own], "other": roots[~down][other]})
+
+
+def _bridge_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """The roots of the tile's two sides, if any of their nodes link."""
+    down, roots = tile["is_down"].to_numpy(), tile["root"].to_numpy()
+    vectors = np.stack(tile["unit"].to_numpy())
+    n_bridges = int((vectors[down] @ vectors[~down].T >= threshold).any())
+    return pa.table({"root": roots[down][:n_bridges], "other": roots[~down][:n_bridges]})
 
 
 def _dense_counts(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
@@ -170,8 +249,18 @@ def _dense_counts(members: DataFrame, threshold: float, scratch: Scratch) -> Dat
 
 
 def _with_core_flag(members: DataFrame, threshold: float) -> DataFrame:
-    units = members.withColumn("unit", F.arrow_udf(unit_lists, "array<double>")("embedding"))
-    centres = (
+    units = _with_units(members)
+    half_angle_cosine = math.sqrt((1 + threshold) / 2)
+    core = _along_centre() > F.col("centre_norm") * (half_angle_cosine + CORE_SLACK)
+    return split_join(units, _centres(units), "root").select(*members.columns, core.alias("core"))
+
+
+def _with_units(members: DataFrame) -> DataFrame:
+    return members.withColumn("unit", F.arrow_udf(unit_lists, "array<double>")("embedding"))
+
+
+def _centres(units: DataFrame) -> DataFrame:
+    return (
         units.select("root", F.posexplode_outer("unit"))
         .groupBy("root", "pos")
         .agg(F.sum("col").alias("total"))
@@ -181,11 +270,17 @@ def _with_core_flag(members: DataFrame, threshold: float) -> DataFrame:
             F.sqrt(F.sum(F.col("total") * F.col("total"))).alias("centre_norm"),
         )
     )
+
+
+def _along_centre() -> Column:
     products = F.zip_with("unit", "centre", lambda own, other: own * other)
-    along = F.aggregate(products, F.lit(0.0), lambda total, more: total + more)
-    half_angle_cosine = math.sqrt((1 + threshold) / 2)
-    core = along > F.col("centre_norm") * (half_angle_cosine + CORE_SLACK)
-    return split_join(units, centres, "root").select(*members.columns, core.alias("core"))
+    return F.aggregate(products, F.lit(0.0), lambda total, more: total + more)
+
+
+def _angle_to_centre() -> Column:
+    """The largest angle stands in where a centre has no direction, which rules nothing out."""
+    cosine = F.try_divide(_along_centre(), "centre_norm")
+    return F.acos(F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0)))
 
 
 def _count_tile(tile: pa.Table, threshold: float) -> pa.Table:

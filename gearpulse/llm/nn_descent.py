@@ -69,13 +69,14 @@ class Descent:
         return [min(size, self.max_list_size) for size in doubled]
 
 
-def find_links(nodes: DataFrame, settings: Descent, scratch: Scratch) -> tuple[DataFrame, float]:
-    """The list entries that reach the threshold, and their audited recall.
+def find_links(
+    nodes: DataFrame, truth: DataFrame, settings: Descent, scratch: Scratch
+) -> DataFrame:
+    """The list entries that reach the threshold; ``truth`` has the :func:`audited_counts`.
 
     Steps go on until the graph has settled and the audit is satisfied. While it is not, each step
     also brings in the cells of new projections, which lead out of local optima.
     """
-    truth = _audited_counts(nodes, settings, scratch)
     groups = _cells(nodes, settings, 0, scratch)
     graph = scratch.store(_best_lists(_compare(groups, settings, 0), settings))
     lists, recall = scratch.store(_list_summaries(graph, settings, 0)), 1.0
@@ -91,21 +92,17 @@ def find_links(nodes: DataFrame, settings: Descent, scratch: Scratch) -> tuple[D
         log.info("Step %d: audited recall %.4f, %.4f of the lists grew", step, recall, growing)
         if recall >= settings.min_recall and growing < SETTLED_SHARE:
             break
-    if recall < settings.min_recall:
-        raise RecallNotReached(f"The audited recall is {recall:.3f}; allow more steps or cuts.")
-    return graph.where(F.col("cosine") >= settings.threshold), recall
+    require_recall(recall, settings)
+    return graph.where(F.col("cosine") >= settings.threshold)
 
 
-def find_bridges(nodes: DataFrame, settings: Descent, step: int, scratch: Scratch) -> DataFrame:
-    """Links between nodes of different ``root`` in the cells of a step, one per node and cell."""
-    cells = _together(_cells(nodes, settings, step, scratch, "root"))
-    bridge = partial(_bridges, settings.threshold)
-    return scratch.store(cells.mapInArrow(bridge, "root long, other long"))
+def require_recall(recall: float, settings: Descent) -> None:
+    """Raise ``RecallNotReached`` if an audited recall is too low."""
+    if recall < settings.min_recall:
+        raise RecallNotReached(f"The audited recall is {recall:.3f}; allow more steps or cuts.")
 
 
-def _cells(
-    nodes: DataFrame, settings: Descent, step: int, scratch: Scratch, *carried: str
-) -> DataFrame:
+def _cells(nodes: DataFrame, settings: Descent, step: int, scratch: Scratch) -> DataFrame:
     """Groups of nodes on the same sides of random planes; an overfull cell is divided."""
 
     @F.arrow_udf("array<long>")
@@ -129,7 +126,6 @@ def _cells(
         "embedding",
         F.lit(NO_BAR).alias("bar"),
         F.lit(True).alias("fresh"),
-        *carried,
     )
 
 
@@ -194,24 +190,29 @@ def _list_summaries(graph: DataFrame, settings: Descent, step: int) -> DataFrame
     )
 
 
-def _audited_counts(nodes: DataFrame, settings: Descent, scratch: Scratch) -> DataFrame:
-    """The true number of links of the audited nodes that have any, by brute force in one pass."""
-    vectors = nodes.select("node", "space", "embedding", "draw")
+def audited_counts(nodes: DataFrame, settings: Descent, scratch: Scratch) -> DataFrame:
+    """The true links of the audited nodes that have any, by brute force in one pass.
+
+    ``n_true`` counts the other nodes that link with one, and ``true_rows`` their ``copies``.
+    """
+    vectors = nodes.select("node", "space", "embedding", "draw", "copies")
     audited = vectors.orderBy("draw").limit(settings.audit_size).toArrow().sort_by("space")
     shared = nodes.sparkSession.sparkContext.broadcast(audited)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _count_links(shared.value, batches, settings.threshold)
 
-    counts = vectors.mapInArrow(count, "node long, n long").groupBy("node")
-    return scratch.store(counts.agg((F.sum("n") - 1).alias("n_true")).where("n_true > 0"))
+    counts = vectors.mapInArrow(count, "node long, copies long, n long, n_rows long")
+    n_true = (F.sum("n") - 1).alias("n_true")
+    true_rows = (F.sum("n_rows") - F.max("copies")).alias("true_rows")
+    return scratch.store(counts.groupBy("node").agg(n_true, true_rows).where("n_true > 0"))
 
 
 def _progress(lists: DataFrame, truth: DataFrame, settings: Descent) -> tuple[float, float]:
     """The audited recall, and the share of linked nodes whose unsaturated list gained a link.
 
     Recall is averaged over nodes, so that large groups cannot hide missed pairs. A list that is
-    saturated at its largest size counts as complete.
+    saturated at its largest size counts as complete here, since no step can add to it.
     """
     found, most = F.zeroifnull("n_links"), settings.max_list_size
     recall = F.when(F.isnotnull("n_true"), found / F.least("n_true", F.lit(most)))
@@ -257,22 +258,11 @@ def _offers(settings: Descent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch([*map(np.concatenate, zip(*offers))], ["node", "other", "cosine"])
 
 
-def _bridges(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "group"):
-        roots = batch["root"].to_numpy()
-        others, keys = roots.copy(), (batch["group"].to_numpy(), batch["space"].to_numpy())
-        for rows, vectors in unit_groups(batch["embedding"], *keys):
-            apart = (vectors @ vectors.T >= threshold) & (roots[rows, None] != roots[rows])
-            first_met = roots[rows][apart.argmax(axis=1)]
-            others[rows] = np.where(apart.any(axis=1), first_met, roots[rows])
-        yield pa.record_batch({"root": roots, "other": others}).filter(roots != others)
-
-
 def _count_links(
     audited: pa.Table, batches: Iterator[pa.RecordBatch], threshold: float
 ) -> pa.RecordBatch:
-    """How many of the given nodes reach the threshold with each audited one, itself included."""
-    counts, spaces = np.zeros(len(audited), np.int64), audited["space"].to_numpy()
+    """How many of the given nodes, and of their rows, match each audited one, itself included."""
+    (counts, n_rows), spaces = np.zeros((2, len(audited)), np.int64), audited["space"].to_numpy()
     groups = unit_groups(audited["embedding"].combine_chunks(), spaces)
     queries = {spaces[rows.start]: (rows, vectors) for rows, vectors in groups}
     for batch in batches:
@@ -281,5 +271,8 @@ def _count_links(
         for own, vectors in unit_groups(batch["embedding"], own_spaces, blocks):
             if own_spaces[own.start] in queries:
                 rows, asked = queries[own_spaces[own.start]]
-                counts[rows] += (asked @ vectors.T >= threshold).sum(axis=1)
-    return pa.record_batch({"node": audited["node"].to_numpy(), "n": counts}).filter(counts > 0)
+                matches = asked @ vectors.T >= threshold
+                counts[rows] += matches.sum(axis=1)
+                n_rows[rows] += matches @ batch["copies"].to_numpy()[own]
+    named = {name: audited[name].to_numpy() for name in ("node", "copies")}
+    return pa.record_batch(named | {"n": counts, "n_rows": n_rows}).filter(counts > 0)

@@ -86,6 +86,32 @@ def test_groups_beyond_the_longest_list_are_counted_exactly(spark, monkeypatch):
     assert found.edges.count() <= 16 * 700
 
 
+def two_groups_with_one_link():
+    vectors = 0.002 * np.random.default_rng(0).normal(size=(1200, 16))
+    angles = np.repeat([0.0, 0.12, 0.48, 0.6], [599, 1, 1, 599])
+    vectors[:, 0], vectors[:, 1] = np.cos(angles), np.sin(angles)
+    return vectors.astype(np.float32)
+
+
+def test_one_link_joins_two_groups_that_crowd_it_out_of_their_lists(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 200)
+    vectors = two_groups_with_one_link()
+    links = true_links(vectors)
+    assert links[:600, 600:].sum() == 1
+    found = find_near_duplicates(table(spark, vectors), Descent(max_list_size=8, cell_size=8))
+    assert_same_rows(found.groups.collect(), true_groups(range(len(vectors)), links))
+    assert found.recall == 1.0
+
+
+def test_the_audit_sees_links_that_are_missing_beyond_the_longest_list(spark, monkeypatch):
+    def too_few(members, *_):
+        return members.selectExpr("node", "50L AS n_matches")
+
+    monkeypatch.setattr(embedding_dedup, "_dense_counts", too_few)
+    with pytest.raises(RecallNotReached, match="0.495"):
+        find_near_duplicates(table(spark, clusters(1, [100], 0.05)), Descent(max_list_size=8))
+
+
 def test_a_result_that_fails_its_audit_is_refused(spark):
     hasty = Descent(list_size=1, projections=1, cell_size=1, max_steps=1)
     with pytest.raises(RecallNotReached):
