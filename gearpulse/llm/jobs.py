@@ -70,8 +70,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, where documents link if they share 75% of their five-word shingles."""
-    return jaccard_groups(_texts(spark, data_dir), count_links=False)
+    """Each document's group and number of links; documents link by 75% of five-word shingles."""
+    return jaccard_groups(_texts(spark, data_dir))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,3 +109,11 @@ def test_an_empty_table_has_no_groups(spark):
 def test_job_matches_its_sql(spark, data_dir):
     result = jobs.near_copy_groups(spark, data_dir)
     assert_matches_query(result, data_dir, jobs_sql.NEAR_COPY_GROUPS)
+
+
+def test_job_counts_the_links_of_each_document(spark, tmp_path):
+    words = [f"word{n}" for n in range(120)]
+    rows = [(n, " ".join(words[10 * n : 10 * n + 100])) for n in range(3)] + [(3, "alone")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = jobs.near_copy_groups(spark, str(tmp_path)).select("doc_id", "component_id", "n_links")
+    assert_same_rows(result.collect(), [(0, 0, 1), (1, 0, 2), (2, 0, 1), (3, 3, 0)])
