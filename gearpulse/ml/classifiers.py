@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Sequence
+from contextvars import ContextVar
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -21,7 +22,14 @@ from gearpulse.functions.readings import (
 )
 from gearpulse.ml.features import feature_stages
 from gearpulse.sources.outputs import Outputs
-from gearpulse.workspace import MAX_CONCURRENT_JOBS, Item, Result, cached, run_concurrently
+from gearpulse.workspace import (
+    MAX_CONCURRENT_JOBS,
+    Item,
+    Result,
+    cached,
+    run_concurrently,
+    storage_bytes,
+)
 
 # Learners make dozens of passes, so small tasks cost more to launch than they save. Once there
 # are ``SMALL_TASKS`` of them, tasks grow to their full size before more are added.
@@ -31,7 +39,11 @@ SMALL_TASKS = 32
 
 BOOSTING_ROUNDS = 5
 
-CONCURRENT_ROWS_PER_CORE = 200_000
+# What a tree learner caches per row, rounded up: its bins, and its sample counts or residuals.
+FIT_BYTES_PER_ROW = 256
+
+# The part of the executors' storage that this thread's fits may fill; the rest holds their input.
+_storage_share = ContextVar("storage_share", default=0.5)
 
 # Tells MLlib that there are two classes, also when the training rows hold only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "vals": [HEALTHY, DAMAGED]}}
@@ -74,11 +86,19 @@ def run_fits(
 ) -> list[Result]:
     """Run one fit per item, each on about ``n_rows`` rows, and return the results in order.
 
-    Small fits leave cores idle, so they run side by side. A large one fills the cluster by itself
-    and caches its own copy of the rows, so large fits take turns.
+    A fit leaves cores idle at the end of each of its many passes, but caches its own copy of the
+    rows. So as many run side by side as the executors have memory for, and the others wait their
+    turn. A fit that starts further fits divides its own share of that memory among them.
     """
-    room = spark.sparkContext.defaultParallelism * CONCURRENT_ROWS_PER_CORE // max(n_rows, 1)
-    return run_concurrently(spark, fit, items, max(1, min(room, MAX_CONCURRENT_JOBS)))
+    items, share = list(items), _storage_share.get()
+    room = int(share * storage_bytes(spark) / (FIT_BYTES_PER_ROW * max(n_rows, 1)))
+    at_once = max(1, min(room, len(items), MAX_CONCURRENT_JOBS))
+
+    def fit_within_share(item: Item) -> Result:
+        _storage_share.set(share / at_once)
+        return fit(item)
+
+    return run_concurrently(spark, fit_within_share, items, at_once)
 
 
 def fit_stages(rows: DataFrame, stages: Sequence[Estimator | Transformer]) -> list[Transformer]:

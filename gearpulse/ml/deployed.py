@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gearpulse.functions.readings import CHANNELS, predicted_label
-from gearpulse.ml.kernels import as_matrix, find_leaves, leaf_paths, pack_tree, shapley_values
+from gearpulse.ml.kernels import (
+    as_channels,
+    as_matrix,
+    find_leaves,
+    leaf_paths,
+    pack_tree,
+    shapley_values,
+)
 from gearpulse.operators.feed import channel_name, drop_repeats
 from gearpulse.operators.metrics import share_of
 from gearpulse.schemas import CHANNEL_COLUMNS
@@ -215,8 +222,8 @@ def _leaf_sums(batch: Broadcast, names: list[str]) -> Column:
 
     @F.arrow_udf("array<double>")
     def leaf_sums(*channels: pa.Array) -> pa.Array:
-        readings = as_matrix(channels)
-        sums = np.zeros((len(model_no), len(readings)))
+        readings = as_channels(channels)
+        sums = np.zeros((len(model_no), len(channels[0])))
         for tree in batch.value:
             sums[model_no[tree.model_name]] += tree.value[find_leaves(tree, readings)]
         starts = np.arange(0, sums.size + 1, len(model_no), dtype=np.int32)
@@ -229,7 +236,7 @@ def _leaf_tallies(rows: DataFrame, batch: Broadcast) -> DataFrame:
     def tally(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = [np.zeros((3, len(tree.node_no)), dtype=np.int64) for tree in batch.value]
         for chunk in chunks:
-            readings, labels = as_matrix(chunk.columns[:-1]), chunk["label"].to_numpy()
+            readings, labels = as_channels(chunk.columns[:-1]), chunk["label"].to_numpy()
             selections = (slice(None), np.flatnonzero(labels == 1), np.flatnonzero(labels == 0))
             for tree, tree_counts in zip(batch.value, counts):
                 leaves = find_leaves(tree, readings)

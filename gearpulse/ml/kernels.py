@@ -23,6 +23,11 @@ def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.column_stack([column.to_numpy() for column in columns])
 
 
+def as_channels(columns: Sequence[pa.Array]) -> np.ndarray:
+    """Arrow columns without nulls as a matrix with one row per channel."""
+    return np.stack([column.to_numpy() for column in columns])
+
+
 def leaf_paths(nodes: Sequence[dict]) -> Iterator[tuple[dict, list[str]]]:
     """A tree's leaves from left to right, each with the conditions that lead to it."""
     by_number = {node["node_no"]: node for node in nodes}
@@ -63,17 +68,34 @@ def pack_tree(tree: dict, channels: Sequence[str]) -> SimpleNamespace:
     )
 
 
-def find_leaves(tree: SimpleNamespace, readings: np.ndarray) -> np.ndarray:
-    """The index of the leaf that each reading reaches; all descend one level at a time."""
-    cells = readings.ravel()
-    row_start = np.arange(0, cells.size, readings.shape[1])
-    node = np.full(len(readings), tree.root)
+def find_leaves(tree: SimpleNamespace, channels: np.ndarray) -> np.ndarray:
+    """The index of the leaf that each reading reaches, given one row of values per channel.
+
+    If the indexes fit a byte, testing every split on whole channels is quicker than looking up each
+    reading's own. In a larger tree all readings descend one level at a time.
+    """
+    n_readings = channels.shape[1]
+    if len(tree.channel) <= 256:
+        return np.full(n_readings, _leaves_below(tree, tree.root, channels), dtype=np.intp)
+    cells, channel_start = channels.ravel(), tree.channel * n_readings
+    reading, node = np.arange(n_readings), np.full(n_readings, tree.root)
     for _ in range(tree.depth):
-        goes_right = cells[row_start + tree.channel[node]] > tree.threshold[node]
+        goes_right = cells[channel_start[node] + reading] > tree.threshold[node]
         node = tree.children[2 * node + goes_right]
     return node
 
 
+def _leaves_below(tree: SimpleNamespace, node: int, channels: np.ndarray) -> np.ndarray | np.uint8:
+    """The leaf that each reading would reach from ``node``."""
+    children = tree.children[2 * node : 2 * node + 2].tolist()
+    if children[0] == node:
+        return np.uint8(node)
+    left, right = [_leaves_below(tree, child, channels) for child in children]
+    goes_right = channels[tree.channel[node]] > tree.threshold[node]
+    # Unlike np.where, this choice between left and right takes no branch per reading.
+    return left ^ (goes_right.view(np.uint8) * (left ^ right))
+
+
 def shapley_values(
     trees: Sequence[SimpleNamespace], readings: np.ndarray, baseline: Sequence[float]
 ) -> np.ndarray:

@@ -100,7 +100,8 @@ def tune(
         score, to_fit = trials.score_one, candidates
         if cut_deepest:
             score, to_fit = trials.score_all_depths, [max(candidates)]
-        results = run_fits(train.sparkSession, score, product(to_fit, usable), sum(sizes.values()))
+        rows_per_fit = sum(sizes.values()) - min(sizes.values())
+        results = run_fits(train.sparkSession, score, product(to_fit, usable), rows_per_fit)
 
         found, folds = ChainMap(*results), range(n_folds)
         scores = Scores(
