@@ -8,7 +8,6 @@ from contextvars import ContextVar
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from gearpulse.functions.readings import (
     has_all_channels,
     predicted_label,
 )
-from gearpulse.ml.features import feature_stages
+from gearpulse.ml.features import apply_stages, feature_stages
 from gearpulse.sources.outputs import Outputs
 from gearpulse.workspace import (
     MAX_CONCURRENT_JOBS,
@@ -138,8 +137,9 @@ def save_model(model: PipelineModel, outputs: Outputs, name: str = "model") -> s
 
 def with_probability(rows: DataFrame, model: PipelineModel, name: str = "p_damaged") -> DataFrame:
     """Add the model's probability of label 1 to rows whose features are all finite."""
-    probability = vector_to_array("probability")[1]
-    return model.transform(rows).select(*rows.columns, probability.alias(name))
+    # MLlib's probabilities are dense vectors, so their values can be read in place.
+    probability = F.unwrap_udt("probability")["values"][1]
+    return apply_stages(rows, model.stages).select(*rows.columns, probability.alias(name))
 
 
 def score_readings(readings: DataFrame, model: PipelineModel) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import StandardScaler, StandardScalerModel, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gearpulse.functions.readings import CHANNELS, HEALTHY, label_number
@@ -30,6 +30,44 @@ def feature_stages(columns: Sequence[str] = CHANNELS, scale: bool = True) -> lis
     ]
 
 
+def apply_stages(rows: DataFrame, stages: Sequence[Transformer]) -> DataFrame:
+    """Transform ``rows`` as a pipeline of the fitted ``stages`` does.
+
+    Every MLlib stage unpacks and repacks a vector per row. Where the stages start as those of
+    :func:`feature_stages`, the plain columns are scaled instead and packed once, to equal values.
+    """
+    if not _packs_and_scales(rows, stages):
+        return PipelineModel(list(stages)).transform(rows)
+    assembler, scaler, *later = stages
+    scaled = [
+        _known(name) * (1 / deviation if deviation else 0.0)
+        for name, deviation in zip(assembler.getInputCols(), scaler.std.toArray().tolist())
+    ]
+    # Spark computes the unscaled vector only if something reads it.
+    unscaled, features = assembler.transform(rows), array_to_vector(F.array(scaled))
+    return PipelineModel(later).transform(unscaled.withColumn(scaler.getOutputCol(), features))
+
+
+def _packs_and_scales(rows: DataFrame, stages: Sequence[Transformer]) -> bool:
+    if [type(stage) for stage in stages[:2]] != [VectorAssembler, StandardScalerModel]:
+        return False
+    assembler, scaler, *_ = stages
+    doubles = {name for name, kind in rows.dtypes if kind == "double"}
+    return (
+        doubles.issuperset(assembler.getInputCols())
+        and assembler.getHandleInvalid() == "error"
+        and scaler.getInputCol() == assembler.getOutputCol()
+        and scaler.getWithStd()
+        and not scaler.getWithMean()
+    )
+
+
+def _known(name: str) -> Column:
+    """The named column, which stops the job where it is null or NaN, as MLlib's assembler does."""
+    value = F.nanvl(F.col(name), F.lit(None).cast("double"))
+    return F.coalesce(value, F.raise_error(f"The feature {name} is null or NaN."))
+
+
 def fit_featurizer(samples: DataFrame) -> PipelineModel:
     """Fit channel order, scaling and the numbering of classes by falling frequency as one model.
 
